@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.operators.rows import row_hash
 from shelfwork.scratch import Measured, measure
 
 
@@ -51,7 +52,7 @@ def lookup(
         hashed = side.withColumn("_key", key_hash)
         return hashed.join(F.broadcast(frequent.table), "_key", "left").fillna({"_parts": 1})
 
-    salted = with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_parts"))
+    salted = with_parts(rows).withColumn("_salt", F.pmod(row_hash(rows), "_parts"))
     copied = with_parts(measured.table).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
     )

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwork.operators.rows import row_hash
+
 # Up to this many rows per group, Spark prunes each task's input before the shuffle.
 _PRUNING_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 _SALTS = 256
@@ -39,6 +41,6 @@ def top_per_group(
         return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
     if count > int(df.sparkSession.conf.get(_PRUNING_LIMIT_SETTING)):
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(_SALTS))
+        salt = F.pmod(row_hash(df), F.lit(_SALTS))
         df = first_rows(df, [*group, salt]).drop(rank)
     return first_rows(df, group)

@@ -27,6 +27,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if small else df
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of each row to salt keys with. Unlike a random salt, it survives a task's retry."""
+    return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind))
+
+
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Like `withColumn`, but a costly `value` is computed once per row, even if it is filtered on.
 

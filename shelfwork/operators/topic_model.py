@@ -47,11 +47,16 @@ class TopicModel:
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TopicModel":
-        """Load a table of (term_id, term, weights) after checking its shape and size."""
+        """Load a table of (term_id, term, weights) after checking its shape and size.
+
+        An empty table gives a model that knows no term, and so tags nothing.
+        """
         size = F.array_size("weights")
         terms, least, most = table.agg(F.count("*"), F.min(size), F.max(size)).first()
-        if not terms or least != most:
-            raise ValueError("a model needs terms that all have the same number of weights")
+        if terms == 0:
+            return cls([], [], np.ones((0, 1)))
+        if least != most:
+            raise ValueError("all terms of a model must have the same number of weights")
         _check_size(terms, most)
         rows = table.select("term_id", "term", "weights").toArrow().sort_by("term_id")
         weights = rows["weights"].combine_chunks().flatten().to_numpy().reshape(terms, most)

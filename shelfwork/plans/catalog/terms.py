@@ -30,30 +30,27 @@ def tokenize_bibs(bibs: DataFrame, stop_words: Collection[str]) -> DataFrame:
 def estimate_frequent_terms(documents: DataFrame, one_in: int = 1000) -> DataFrame:
     """The terms that make up at least one in `one_in` tokens, from sketches of a fixed size.
 
-    With ten counters per possible result, an estimate is too high by at most 0.35 of that share.
-    So no such term is missed, and no term under 0.65 of the share is reported.
+    With twenty counters per possible result, an estimate is at most 0.14 of that share too high
+    and 0.27 too low. Reporting from 0.7 of the share up therefore misses no such term, and lets in
+    none that has less than half the share.
     """
-    counters = 10 * one_in
-    terms = documents.select(
-        (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"), F.explode_outer("tokens").alias("term")
-    )
-    sketches = (
-        terms.dropna()
+    counters = 20 * one_in
+    group = F.spark_partition_id() % _SKETCH_GROUPS
+    sketches = checkpoint(
+        documents.select(group.alias("group"), F.explode_outer("tokens").alias("term"))
+        .dropna()
         .groupBy("group")
         .agg(
-            F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
+            F.expr(f"approx_top_k(term, {counters}, {counters})").alias("estimates"),
             F.count("*").alias("tokens"),
         )
     )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
-        F.sum("tokens").alias("total_tokens"),
-    )
-    estimates = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
     return (
-        merged.where(F.col("total_tokens") > 0)
-        .select(F.inline(estimates).alias("term", "occurrences"), "total_tokens")
-        .where(F.col("occurrences") * one_in >= F.col("total_tokens"))
+        sketches.select(F.inline("estimates").alias("term", "estimate"))
+        .groupBy("term")
+        .agg(F.sum("estimate").alias("occurrences"))
+        .withColumn("total_tokens", sketches.agg(F.sum("tokens")).scalar())
+        .where(F.col("occurrences") >= 0.7 * F.col("total_tokens") / one_in)
     )
 
 

@@ -18,7 +18,7 @@ from shelfwork.sinks.stages import JobFolder, read_stage
 from shelfwork.sources.manifest import parse_manifest
 from shelfwork.sources.stop_words import read_stop_words
 from shelfwork.sources.tables import read_table
-from shelfwork.sources.web import LiveWeb
+from shelfwork.sources.web import FETCH_COLUMNS, LiveWeb
 
 GUIDE_TOPICS = TopicSettings(topics=10, iterations=15, min_count=MIN_COUNT)
 
@@ -50,11 +50,11 @@ def model_pages(
 ) -> DataFrame:
     """Fit topics to pages with `words`, and give their `page_mixtures`.
 
-    Pages with a null in any column are dropped first. The job stores their `tokens`, the stages
-    of `stage_model` and the `mixtures`.
+    Pages with a null in any column are dropped first; the fetch's own columns do not count, as a
+    good fetch has no error. The job stores `tokens`, the stages of `stage_model` and `mixtures`.
     """
     names = _page_columns(texts)
-    pages = job.stage("tokens", lambda: page_tokens(texts, stop_words, *names))
+    pages = job.stage("tokens", lambda: page_tokens(texts.drop(*FETCH_COLUMNS), stop_words, *names))
     model = stage_model(pages, names, settings, job)
     return job.stage("mixtures", lambda: page_mixtures(pages, model, settings.min_count))
 
@@ -69,8 +69,7 @@ def model_manifest(
 ) -> DataFrame:
     """Run `stage_pages`, store the pages' `text`, and run `model_pages`, as one restartable job."""
     pages = stage_pages(manifest, web, job)
-    fetch_details = ("attempts", "status", "content", "error")
-    texts = job.stage("text", lambda: page_words(pages, layout).drop(*fetch_details))
+    texts = job.stage("text", lambda: page_words(pages, layout).drop(*FETCH_COLUMNS))
     return model_pages(texts, stop_words, job, settings)
 
 
@@ -103,6 +102,8 @@ def manifest_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         read_stop_words(spark, data_dir, "guides"),
         job,
     )
-    totals = mixtures.agg(F.struct(F.count("*").alias("pages"), F.sum("counted_tokens").alias("counted_tokens")))
-    topics = read_stage(spark, job / "topics")
-    return topics.withColumn("corpus", totals.scalar()).select(*topics.columns, "corpus.*")
+    corpus = {
+        "pages": mixtures.agg(F.count("*")).scalar(),
+        "counted_tokens": mixtures.agg(F.sum("counted_tokens")).scalar(),
+    }
+    return read_stage(spark, job / "topics").withColumns(corpus)

@@ -12,7 +12,7 @@ from shelfwork.operators.topic_model import TopicModel, describe_topics, repeata
 from shelfwork.operators.vocabulary import VOCABULARY_SIZE, choose_terms, count_vectors
 from shelfwork.plans.catalog.terms import read_bib_tokens
 from shelfwork.scratch import checkpoint, fresh_folder
-from shelfwork.sinks.stages import stage
+from shelfwork.sinks.stages import JobFolder
 from shelfwork.sources.tables import read_table
 
 # A new term starts with this fraction of a topic's mean weight.
@@ -158,6 +158,17 @@ def model_drift(spark: SparkSession, old: TopicModel, new: TopicModel) -> DataFr
     return spark.createDataFrame(pa.table(report))
 
 
+def stage_refresh(documents: DataFrame, model: TopicModel, job: JobFolder) -> DataFrame:
+    """Store the `refresh_model` as `model` and its `model_drift` as `drift`; give the former."""
+
+    def refreshed() -> DataFrame:
+        return refresh_model(checkpoint(documents.select("tokens")), model).to_table(job.spark)
+
+    saved = job.stage("model", refreshed)
+    job.stage("drift", lambda: model_drift(job.spark, model, TopicModel.from_table(saved)))
+    return saved
+
+
 def read_shared_model(spark: SparkSession, data_dir: str) -> TopicModel:
     """The table `saved_model` as a model."""
     return TopicModel.from_table(read_table(spark, data_dir, "saved_model"))
@@ -199,8 +210,8 @@ def topic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     The result has the shape of `saved_model`, and tells which terms are new.
     """
     shared = read_shared_model(spark, data_dir)
-    refreshed = refresh_model(checkpoint(read_bib_tokens(spark, data_dir)), shared)
-    saved = stage(refreshed.to_table(spark), fresh_folder(spark, "refreshed-model"))
+    job = JobFolder(spark, fresh_folder(spark, "refresh"))
+    saved = stage_refresh(read_bib_tokens(spark, data_dir), shared, job)
     return saved.withColumn("is_new", F.col("term_id") > max(shared.term_ids))
 
 

@@ -59,6 +59,8 @@ def json_actions(
 def bulk_entries(actions: DataFrame, target: str) -> DataFrame:
     """The `entry` of each action, for a target of the form `index` or `index/type`."""
     index, _, kind = target.partition("/")
+    if not index:
+        raise ValueError(f"the target {target!r} names no index")
     address = F.struct(
         F.lit(index).alias("_index"),
         F.lit(kind or None).cast("string").alias("_type"),
@@ -88,9 +90,9 @@ def parse_entries(entries: DataFrame) -> DataFrame:
 
 
 class BulkFolder:
-    """The bulk files for one index target, as numbered sendings that apply in order."""
+    """Bulk files, as numbered sendings that apply in order. Only sending needs a `target`."""
 
-    def __init__(self, spark: SparkSession, path: str, target: str):
+    def __init__(self, spark: SparkSession, path: str, target: str = ""):
         self.spark = spark
         self.path = path
         self.target = target

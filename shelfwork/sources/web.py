@@ -23,6 +23,7 @@ from shelfwork.sources.tables import SCHEMAS
 log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 6
+FETCH_COLUMNS = ("attempts", "status", "content", "error")
 
 
 @dataclass(frozen=True)
@@ -135,4 +136,4 @@ def fetch_urls(
         F.col("failure").alias("error"),
     )
     fetched = lookup(df, outcomes, [url_col], "left").fillna({"attempts": 0})
-    return fetched.select(*df.columns, "attempts", "status", "content", "error")
+    return fetched.select(*df.columns, *FETCH_COLUMNS)

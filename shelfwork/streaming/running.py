@@ -48,3 +48,13 @@ def for_each_batch(
         .trigger(**trigger)
         .start()
     )
+
+
+def wait_for(*streams: StreamingQuery) -> None:
+    """Wait until all the streams have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
