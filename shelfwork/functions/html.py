@@ -15,6 +15,8 @@ from shelfwork.functions.parsing import parse_documents
 
 # Elements whose content is code, in which `<` starts no tag.
 CODE_ELEMENTS = ("script", "style")
+# Elements that have neither content nor an end tag.
+_VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 _COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+>?"""
@@ -32,6 +34,14 @@ _START_TAG = re.compile(rf"<[^\s/>]*+({_TAG_REST})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a character number of thousands of digits.
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
+
+
 class Region(NamedTuple):
     """The first element of a page with this tag name and, if given, this id."""
 
@@ -54,7 +64,7 @@ class _Page:
     def attribute(self, place: int, name: str) -> str | None:
         for found in _ATTRIBUTE.finditer(_START_TAG.match(self.markup[place])[1]):
             if found[1].lower() == name:
-                return unescape(found[2] or found[3] or found[4] or "")
+                return _decoded(found[2] or found[3] or found[4] or "")
         return None
 
     def meta(self, name: str) -> str | None:
@@ -83,7 +93,7 @@ class _Page:
             elif self.names[place] in CODE_ELEMENTS:
                 yield _START_TAG.sub("", self.markup[place], count=1)
             elif self.texts[place]:
-                yield unescape(self.texts[place])
+                yield _decoded(self.texts[place])
 
     def region(self, region: Region, drop: Collection[str]) -> str | None:
         for place in self.start_tags(region.tag.lower()):
@@ -106,7 +116,7 @@ def extract_html(
     page lacks is null.
     """
     meta = dict(meta or {})
-    dropped = frozenset(tag.lower() for tag in drop)
+    dropped = frozenset(tag.lower() for tag in drop) - _VOID_ELEMENTS
 
     def fields(text: str) -> tuple:
         page = _Page(text)

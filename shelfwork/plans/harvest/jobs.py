@@ -1,7 +1,7 @@
 """The harvest jobs: from a provider to Parquet, from Parquet to an index, and straight through."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,65 +9,114 @@ from pyspark.sql import functions as F
 from shelfwork.functions.oai import DC_ELEMENTS, dc_columns, dc_map
 from shelfwork.plans.harvest.envelopes import extract_dc, oai_records
 from shelfwork.plans.harvest.pages import chain_envelopes, chain_records, harvest_report, page_chain
-from shelfwork.scratch import fresh_folder
+from shelfwork.scratch import fresh_folder, measure
 from shelfwork.sinks.bulk import BulkFolder, map_actions, row_actions
-from shelfwork.sinks.stages import QUARANTINE, JobFolder, read_stage, write_stage
+from shelfwork.sinks.stages import (
+    QUARANTINE,
+    GrowingTable,
+    JobFolder,
+    finished_children,
+    read_stage,
+    write_stage,
+)
 from shelfwork.sources.oai import OaiProvider, harvest_oai
-from shelfwork.sources.tables import read_table
+from shelfwork.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
 STAGED_TARGET = "cdm/resource"
 DIRECT_TARGET = "cdm/records"
 
+_PAGE_SCHEMA = (
+    "harvest_id bigint, page_no int, response_id bigint, records bigint, next_token string, "
+    "list_size string, error_code string"
+)
+_RECORD_SCHEMA = (
+    "harvest_id bigint, page_no int, record_no int, set_id string, oai_identifier string"
+)
 
-def _harvest(source: OaiProvider | DataFrame, job: JobFolder) -> tuple[DataFrame, DataFrame]:
-    """Get the responses, and store their chain of `pages` and the `report` on each harvest."""
-    live = isinstance(source, OaiProvider)
-    responses = harvest_oai(job.spark, source, job / "responses") if live else source
-    chain = job.stage("pages", lambda: page_chain(responses))
-    report = job.stage("report", lambda: harvest_report(responses, chain))
-    if unfinished := report.where(~F.col("finished")).count():
-        log.warning("%d harvests failed or did not finish; see %s", unfinished, job / "report")
-    return responses, chain
+
+class _Harvest:
+    """The responses of a provider or a saved log, and the `pages` that they lead to.
+
+    Each run that reaches further pages, as a resumed one may, stores them as one more part and
+    writes a new `report`. The jobs deliver part by part, and so never lose or repeat a page.
+    """
+
+    def __init__(self, source: OaiProvider | DataFrame, job: JobFolder):
+        live = isinstance(source, OaiProvider)
+        self.responses = harvest_oai(job.spark, source, job / "responses") if live else source
+        self.pages = GrowingTable(job.spark, job / "pages", _PAGE_SCHEMA)
+
+        reached = page_chain(self.responses)
+        if self.pages.parts():
+            further = reached.join(self.pages.read(), ["harvest_id", "page_no"], "left_anti")
+            if (stored := measure(further)).rows:
+                self.pages.append(stored.table)
+        else:
+            self.pages.append(reached)
+
+        name = f"report/part={max(self.pages.parts()):09d}"
+        report = job.stage(name, lambda: harvest_report(self.responses, self.pages.read()))
+        if unfinished := report.where(~F.col("finished")).count():
+            log.warning("%d harvests failed or did not finish; see %s", unfinished, job / name)
+
+    def parts_beyond(self, delivered: Collection[int]) -> Iterator[tuple[int, DataFrame]]:
+        return ((n, self.pages.read(n)) for n in self.pages.parts() if n not in delivered)
+
+
+def read_report(job: JobFolder) -> DataFrame:
+    """The latest `harvest_report` of a harvest job."""
+    return read_stage(job.spark, job / f"report/{finished_children(job.spark, job / 'report')[-1]}")
+
+
+def _folder_name(set_id: Column) -> Column:
+    """The set id, or its hash where the id is empty, too long or otherwise unfit for a path."""
+    return F.when(set_id.rlike(r"\A[a-zA-Z0-9][ -~]{0,79}\z"), set_id).otherwise(F.sha1(set_id))
 
 
 def stage_harvest(
     source: OaiProvider | DataFrame, job: JobFolder, elements: Sequence[str] = DC_ELEMENTS
 ) -> DataFrame:
     """Harvest a provider, or take saved responses, and store the `records`, one folder per set."""
-    responses, chain = _harvest(source, job)
-
-    def records() -> DataFrame:
-        wide = chain_records(responses, chain).select(
+    schema = ", ".join([_RECORD_SCHEMA, *(f"`{name}` string" for name in elements)])
+    records = GrowingTable(job.spark, job / "records", schema, partition_by=["set"])
+    harvest = _Harvest(source, job)
+    for part, pages in harvest.parts_beyond(records.parts()):
+        wide = chain_records(harvest.responses, pages).select(
             "harvest_id",
             "page_no",
             "record_no",
             "set_id",
             F.col("identifier").alias("oai_identifier"),
             *dc_columns("elements", elements),
-            # Folder names do not keep every value, such as `007`, so they come from a copy.
-            F.col("set_id").alias("set"),
+            _folder_name(F.col("set_id")).alias("set"),
         )
         # Unlike a repartition, this splits a large set among tasks.
-        return wide.hint("rebalance", "set")
-
-    return job.stage("records", records, partition_by=["set"]).drop("set")
+        records.append(wide.hint("rebalance", "set"), part)
+    return records.read()
 
 
-def stage_envelopes(source: OaiProvider | DataFrame, job: JobFolder, first_id: int = 1) -> DataFrame:
+def stage_envelopes(
+    source: OaiProvider | DataFrame, job: JobFolder, first_id: int = 1
+) -> DataFrame:
     """Harvest a provider, or take saved responses, and store `envelopes` to merge or stream."""
-    responses, chain = _harvest(source, job)
-    return job.stage("envelopes", lambda: chain_envelopes(responses, chain, first_id))
+    envelopes = GrowingTable(job.spark, job / "envelopes", SCHEMAS["oai_envelopes"])
+    harvest = _Harvest(source, job)
+    for part, pages in harvest.parts_beyond(envelopes.parts()):
+        next_id = first_id + envelopes.read().count()
+        envelopes.append(chain_envelopes(harvest.responses, pages, next_id), part)
+    return envelopes.read()
 
 
 def index_harvest(
     source: OaiProvider | DataFrame, job: JobFolder, target: str = DIRECT_TARGET
 ) -> BulkFolder:
     """Harvest straight into `bulk` files, each document holding only its record's elements."""
-    records = chain_records(*_harvest(source, job))
     bulk = BulkFolder(job.spark, job / "bulk", target)
-    bulk.send(map_actions(records, dc_map("elements")), number=1)
+    harvest = _Harvest(source, job)
+    for part, pages in harvest.parts_beyond(bulk.sendings()):
+        bulk.send(map_actions(chain_records(harvest.responses, pages), dc_map("elements")), part)
     return bulk
 
 
@@ -100,7 +149,8 @@ def stage_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the delivered records, append them to a search index, and list its documents."""
     folder = fresh_folder(spark, "staged-index")
     records = extract_dc(oai_records(read_table(spark, data_dir, "oai_envelopes")))
-    write_stage(records.select("envelope_id", *dc_columns("elements"), QUARANTINE), f"{folder}/stage")
+    staged = records.select("envelope_id", *dc_columns("elements"), QUARANTINE)
+    write_stage(staged, f"{folder}/stage")
     bulk = BulkFolder(spark, f"{folder}/bulk", STAGED_TARGET)
     index_stage(f"{folder}/stage", bulk)
     return bulk.actions().select(

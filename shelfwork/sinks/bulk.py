@@ -137,7 +137,7 @@ class BulkFolder:
 
     def last_actions(self) -> DataFrame:
         """For each document id, the action that an index is left with after all sendings."""
-        return latest_per_key(self.actions(), ["doc_id"], ["sending"])
+        return latest_per_key(self.actions().dropna(subset=["doc_id"]), ["doc_id"], ["sending"])
 
     def documents(self, schema: StructType | str) -> DataFrame:
         """Every written document, as the columns of `schema`."""

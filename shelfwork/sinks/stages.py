@@ -50,7 +50,8 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the finished folders in a folder."""
-    return [name for name in files.children(spark, folder) if is_finished(spark, f"{folder}/{name}")]
+    names = files.children(spark, folder)
+    return [name for name in names if is_finished(spark, f"{folder}/{name}")]
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
@@ -60,7 +61,8 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
         return False
     if files.exists(spark, path):
         parent, _, name = path.rpartition("/")
-        aside = f"{parent}/_unfinished-{name}-{uuid.uuid4().hex}"
+        # Spark's readers skip names that start with an underscore and have no equals sign.
+        aside = f"{parent}/_unfinished-{name.replace('=', '-')}-{uuid.uuid4().hex}"
         log.warning("keeping the unfinished %s as %s", path, aside)
         files.rename(spark, path, aside)
     write(path)
@@ -170,14 +172,18 @@ class JobFolder:
 class GrowingTable:
     """A table that is appended to in numbered parts, and shows a part once it is fully written."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
 
     def parts(self) -> list[int]:
         """The numbers of the finished parts."""
-        return [int(name.removeprefix("part=")) for name in finished_children(self.spark, self.path)]
+        names = finished_children(self.spark, self.path)
+        return [int(name.removeprefix("part=")) for name in names]
 
     def part_path(self, number: int) -> str:
         """The stage that holds a part."""
@@ -187,7 +193,8 @@ class GrowingTable:
         """Store the rows as the next part, or as the part `number` unless that exists."""
         if number is None:
             number = max(self.parts(), default=0) + 1
-        write_once(self.spark, self.part_path(number), lambda path: write_stage(rows, path))
+        path = self.part_path(number)
+        write_once(self.spark, path, lambda target: write_stage(rows, target, self.partition_by))
 
     def read(self, number: int | None = None) -> DataFrame:
         """The accepted rows of one part, or of all."""

@@ -92,7 +92,12 @@ class HarvestProgress:
             has_error.cast("bigint").alias("errors"),
             F.col("harvested_at").alias("last_at"),
         )
-        return for_each_batch(delivered_once(events), self.counts.merge, self.output, every)
+        return for_each_batch(delivered_once(events), self._add_counts, self.output, every)
+
+    def _add_counts(self, events: DataFrame, batch: int) -> None:
+        if not self.counts.merge(events, batch):
+            # A batch that comes again must still be read, or its ids would not enter the state.
+            events.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
         """The counts so far: (set_id, day, records, errors, last_at)."""

@@ -12,11 +12,13 @@ from shelfwork.sources.tables import SCHEMAS, read_table, table_path
 _FILES_PER_COPIED_BATCH = 4
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the schema of a known table."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+def stream_table(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The Parquet files that land under a folder, as a stream with the schema of a known table."""
     # By default, Spark would skip a file that is a week older than the newest.
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(SCHEMAS[name]).parquet(path, recursiveFileLookup=True)
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark import cloudpickle
 
 import tests
 from shelfwork.session import build_session
-from tests.odd_tables import ROWS, write_table
-from tests.support import Tables
+from tests.odd_tables import ROWS
+from tests.support import Tables, write_table
 
 # Tests hand their own transports to tasks.
 cloudpickle.register_pickle_by_value(tests)
@@ -67,7 +67,7 @@ def sample(pytestconfig):
 def odd(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     for name, build in ROWS.items():
-        write_table(folder, name, build())
+        write_table(folder / f"{name}.parquet", name, build())
     return Tables(folder)
 
 
@@ -75,7 +75,7 @@ def odd(spark, tmp_path_factory):
 def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name, build in ROWS.items():
-        write_table(folder, name, build() if name == "saved_model" else [])
+        write_table(folder / f"{name}.parquet", name, build() if name == "saved_model" else [])
     return Tables(folder)
 
 

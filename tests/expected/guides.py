@@ -27,6 +27,8 @@ class Events(HTMLParser):
     def handle_comment(self, data):
         self.events.append(("other", None, None))
 
+    handle_decl = handle_pi = handle_comment
+
     def handle_data(self, data):
         if self.cdata_elem in ("script", "style"):
             return

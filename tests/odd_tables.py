@@ -2,15 +2,10 @@
 
 import json
 import random
-from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from shelfwork.sources.tables import SCHEMAS
 from tests.samples import (
+    AWKWARD_DC,
+    AWKWARD_MARC,
     DELETED_LEADER,
     LEADER,
     OAI_DC,
@@ -30,32 +25,6 @@ from tests.samples import (
 
 WORDS = "mill river map atlas rock cave opera score piano ship harbour trade".split()
 
-AWKWARD_DC = dc_record(
-    " oai:1 ",
-    " 2024-01-02\n",
-    "<dc:title> Mills &amp; \"Rivers\" \\ </dc:title><dc:subject>Mills; ÉTÉ ;; mills</dc:subject>"
-    "<dc:subject>Rivers</dc:subject><dc:rights>Open</dc:rights><dc:rights/><dc:type> </dc:type>"
-    "<dc:description>a<!-- note -->b<![CDATA[<c>]]>&#13;&#x1F600;<i>d</i>e</dc:description>"
-    "<dc:Title>Other case</dc:Title><index>no prefix</index><dc:date.created>1</dc:date.created>"
-    "<dc:format><i>nested only</i></dc:format>",
-    more=f'<about><x><d:dc xmlns:d="{OAI_DC}"><creator>Deep</creator></d:dc></x></about>'
-    '<dc xmlns="urn:other"><title>Wrong namespace</title></dc>',
-)
-
-AWKWARD_MARC = marc_record(
-    "0099",
-    data_field("245", "aRiver towns :", "ba &quot;history&quot; \\ /", "cA. Writer.", "aSecond"),
-    data_field("505", "tMills", "tBridges"),
-    '<controlfield tag="008">late control field</controlfield>',
-    data_field("500", "aIncludes<!-- c --> <![CDATA[<index>]]>."),
-    data_field("500", "a "),
-    data_field("533", "bCity", "a", "aMicrofilm", "zNot wanted"),
-    data_field("651", "aUnited States", "y1861-1865."),
-    data_field("650", "aCAFÉS.", "2local", "Aupper", "x--", "z"),
-    data_field("650", "aCafés"),
-    data_field("647", "aNot a subject"),
-)
-
 
 def oai_responses():
     one = titled("a", "One")
@@ -321,14 +290,6 @@ def pages():
     return [(n, None, html) for n, html in enumerate(texts)]
 
 
-def write_table(folder: Path, name: str, rows: list[tuple], file_name: str | None = None) -> None:
-    """Store rows with the declared schema of a table. A Spark session must be running."""
-    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    folder.mkdir(exist_ok=True)
-    pq.write_table(table, folder / f"{file_name or name}.parquet")
-
-
 ROWS = {
     build.__name__: build
     for build in (

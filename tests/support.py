@@ -6,8 +6,14 @@ from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from shelfwork.sources.tables import SCHEMAS
 
 
 class Tables:
@@ -66,3 +72,29 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         for number, wanted_number in zip(numbers, wanted_numbers, strict=True):
             assert math.isclose(number, wanted_number, rel_tol=1e-9, abs_tol=1e-12), text
     assert len(got) == len(wanted)
+
+
+def evaluate(spark: SparkSession, values: list, kind: str, function) -> list:
+    """Apply a column function to values of a Spark type, keeping their order."""
+    df = table(spark, f"place int, value {kind}", list(enumerate(values)))
+    return [row[1] for row in sorted(tuples(df.select("place", function(F.col("value")))))]
+
+
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows as an Arrow table; `schema` is a DDL string or the name of an input table."""
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> None:
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(schema, rows), path)
+
+
+def failing(df: DataFrame) -> DataFrame:
+    """The same columns, but any action on them fails, as a job that is stopped would."""
+    return df.where(F.raise_error(F.lit("made-up failure")).isNull())
