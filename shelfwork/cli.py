@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.oai import DC_ELEMENTS
 from shelfwork.operators.topic_model import TopicModel, TopicSettings
-from shelfwork.plans.catalog.load import load_catalog, preview
+from shelfwork.plans.catalog.load import audit_folder, load_catalog, preview
 from shelfwork.plans.catalog.terms import tokenize_bibs
 from shelfwork.plans.catalog.topics import (
     CATALOG_TARGET,
@@ -198,6 +198,12 @@ def guides(spark: SparkSession, args: Args) -> None:
     )
 
 
+@_command(_path("--input", "folder of MARCXML files"), _OUTPUT)
+def audit_marc(spark: SparkSession, args: Args) -> None:
+    """Tell for each file of a folder how many of its records can be loaded."""
+    write_stage(audit_folder(spark, args.input), args.output)
+
+
 @_command(
     _path("--input", "folder of MARCXML files"),
     _OUTPUT,
@@ -264,12 +270,15 @@ def index(spark: SparkSession, args: Args) -> None:
     _path("--bulk", "folder of bulk files"),
     _option("--nodes", "base URLs of the search cluster", nargs="+", required=True),
     _option("--connections", "requests in flight at once", type=int, default=32),
+    _option("--require-index", "stop unless this index exists, rather than let it be created"),
     _OUTPUT,
     _RESUME,
 )
 def post(spark: SparkSession, args: Args) -> None:
     """Post bulk files to a search cluster, and store a receipt for every document."""
     cluster = SearchCluster(tuple(args.nodes), connections=args.connections)
+    if args.require_index and not cluster.has_index(args.require_index):
+        raise SystemExit(f"shelfwork: the index {args.require_index} does not exist")
     deliver(BulkFolder(spark, args.bulk), cluster, _job(spark, args))
 
 

@@ -49,6 +49,24 @@ class Region(NamedTuple):
     id: str | None = None
 
 
+def _attribute(start_tag: str, name: str) -> str | None:
+    for found in _ATTRIBUTE.finditer(_START_TAG.match(start_tag)[1]):
+        if found[1].lower() == name:
+            return _decoded(found[2] or found[3] or found[4] or "")
+    return None
+
+
+def _meta_contents(html: str, names: Collection[str]) -> list[str | None]:
+    """The content of the first meta tag of each name, reading no further than that takes."""
+    contents, missing = {}, set(names)
+    tags = (found[1] for found in _MARKUP.finditer(html) if found[2].lower() == "meta")
+    while missing and (tag := next(tags, None)):
+        if (name := _attribute(tag, "name")) in missing:
+            missing.remove(name)
+            contents[name] = _attribute(tag, "content")
+    return [contents.get(name) for name in names]
+
+
 class _Page:
     """A page as parallel lists: each piece of markup, its tag name and the text after it."""
 
@@ -58,21 +76,6 @@ class _Page:
         self.names = [name.lower() for name in pieces[2::3]]
         self.texts = pieces[3::3]
 
-    def start_tags(self, tag: str) -> Iterator[int]:
-        return (place for place, name in enumerate(self.names) if name == tag)
-
-    def attribute(self, place: int, name: str) -> str | None:
-        for found in _ATTRIBUTE.finditer(_START_TAG.match(self.markup[place])[1]):
-            if found[1].lower() == name:
-                return _decoded(found[2] or found[3] or found[4] or "")
-        return None
-
-    def meta(self, name: str) -> str | None:
-        for place in self.start_tags("meta"):
-            if self.attribute(place, "name") == name:
-                return self.attribute(place, "content")
-        return None
-
     def end_of(self, start: int) -> int:
         """Where an element closes. Only its own tag nests, so other unclosed tags do no harm."""
         tag, depth = self.names[start], 0
@@ -96,8 +99,9 @@ class _Page:
                 yield _decoded(self.texts[place])
 
     def region(self, region: Region, drop: Collection[str]) -> str | None:
-        for place in self.start_tags(region.tag.lower()):
-            if region.id is None or self.attribute(place, "id") == region.id:
+        tag = region.tag.lower()
+        for place, name in enumerate(self.names):
+            if name == tag and region.id in (None, _attribute(self.markup[place], "id")):
                 return " ".join(self.text_nodes(place, drop))
         return None
 
@@ -119,10 +123,8 @@ def extract_html(
     dropped = frozenset(tag.lower() for tag in drop) - _VOID_ELEMENTS
 
     def fields(text: str) -> tuple:
-        page = _Page(text)
-        return (
-            *(page.meta(name) for name in meta.values()),
-            *(page.region(region, dropped) for region in regions.values()),
-        )
+        page = _Page(text) if regions else None
+        texts = (page.region(region, dropped) for region in regions.values())
+        return (*_meta_contents(text, meta.values()), *texts)
 
     return parse_documents(html, fields, ", ".join(f"`{key}` string" for key in (*meta, *regions)))

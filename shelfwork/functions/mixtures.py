@@ -42,6 +42,11 @@ def top_topics(mixture: Column | str, count: int = 4) -> Column:
     return F.when(F.array_max(mixture) > 0, F.slice(F.sort_array(scored, asc=False), 1, count))
 
 
+def by_topic(topic: Column | str, values: Sequence, kind: str) -> Column:
+    """The value, of Spark type `kind`, for a topic number. It is in the plan, so needs no join."""
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>"), topic)
+
+
 def topic_label(topic: Column | str, labels: Sequence[str]) -> Column:
-    """The label of a topic number. The labels are part of the plan, so nothing is joined."""
-    return F.get(F.from_json(F.lit(json.dumps(list(labels))), "array<string>"), topic)
+    """The label of a topic number."""
+    return by_topic(topic, labels, "string")

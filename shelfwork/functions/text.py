@@ -5,10 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What counts as one token in lower-cased text, by tokenizer name.
+# What counts as one token in lower-cased text, by tokenizer name. `word` knows only ASCII.
 TOKEN_PATTERNS = {
     "whitespace": r"\S+",
-    "word": r"[a-z0-9_]+",
+    "word": r"\w+",
     "unicode": r"[\p{L}\p{M}]+",
 }
 

@@ -42,6 +42,11 @@ def _blocks(term_ids: pa.Array, counts: pa.Array, topics: int) -> Iterator[tuple
             yield rows, flat_ids[cells], flat_counts[cells] * filled.astype(np.float64)
 
 
+def _explained(likelihoods: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
+    """The probability of each document's terms under its mixture."""
+    return (likelihoods @ mixtures[:, :, None])[:, :, 0]
+
+
 def _most_likely_mixtures(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Expectation maximization for a block of documents by terms by topics.
 
@@ -52,7 +57,7 @@ def _most_likely_mixtures(likelihoods: np.ndarray, counts: np.ndarray) -> np.nda
     mixtures = np.full((documents, topics), 1 / topics)
     active, shares = np.arange(documents), counts / counts.sum(axis=1, keepdims=True)
     for _ in range(_MAX_STEPS):
-        explained = (likelihoods @ mixtures[active, :, None])[:, :, 0]
+        explained = _explained(likelihoods, mixtures[active])
         gradients = ((shares / explained)[:, None, :] @ likelihoods)[:, 0, :]
         mixtures[active] *= gradients
         going_on = gradients.max(axis=1) > np.exp(_TOLERANCE)
@@ -110,8 +115,8 @@ def log_likelihood(counted: DataFrame, model: TopicModel) -> DataFrame:
         result = np.zeros(len(term_ids))
         for rows, ids, block_counts in _blocks(term_ids, counts, topics):
             likelihoods = shared.value[ids]
-            explained = likelihoods @ _most_likely_mixtures(likelihoods, block_counts)[:, :, None]
-            result[rows] = (block_counts * np.log(explained[:, :, 0])).sum(axis=1)
+            explained = _explained(likelihoods, _most_likely_mixtures(likelihoods, block_counts))
+            result[rows] = (block_counts * np.log(explained)).sum(axis=1)
         return pa.array(result)
 
     return counted.withColumn("log_likelihood", F.arrow_udf(totals, "double")("term_ids", "counts"))
@@ -149,8 +154,12 @@ def expected_counts(counted: DataFrame, model: TopicModel) -> DataFrame:
         for batch in batches:
             for _, ids, counts in _blocks(*batch.columns, topics):
                 likelihoods = shared.value[ids]
-                joint = likelihoods * _most_likely_mixtures(likelihoods, counts)[:, None, :]
-                np.add.at(totals, ids, joint * (counts / joint.sum(axis=2))[:, :, None])
+                mixtures = _most_likely_mixtures(likelihoods, counts)
+                present, columns = np.unique(ids, return_inverse=True)
+                surprise = np.zeros((len(ids), len(present)))
+                cells = np.arange(len(ids))[:, None], columns
+                np.add.at(surprise, cells, counts / _explained(likelihoods, mixtures))
+                totals[present] += shared.value[present] * (surprise.T @ mixtures)
         seen = np.flatnonzero(totals.any(axis=1))
         yield pa.record_batch({"place": seen, "totals": _as_lists(totals[seen])})
 

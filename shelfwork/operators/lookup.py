@@ -1,4 +1,8 @@
-"""A many-to-one join that neither trusts size estimates nor lets one key overload a task."""
+"""Many-to-one joins that neither trust size estimates nor let one key overload a task.
+
+They join `rows`, whose keys may be very frequent, to a `table` with few rows per key. `how` is
+`inner`, `left`, `left_semi` or `left_anti`.
+"""
 
 import re
 from collections.abc import Sequence
@@ -27,34 +31,40 @@ def _frequent_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     return sizes.select("_key", parts.alias("_parts")).where(F.col("_parts") > 1)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, whose keys may be very frequent, to a `table` with few rows per key.
+    """Shuffle both sides, splitting each frequent key of `rows` by the rows' other columns.
 
-    The table is written and measured. If it is within the session's broadcast limit, it is
-    broadcast and `rows` stay where they are. Otherwise `rows` are read once more to find their
-    frequent keys, and each of those is split over several tasks by the rows' other columns.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    Only the table's rows for those keys are copied. `rows` are read once more to find the keys.
     """
-    measured = table if isinstance(table, Measured) else measure(table)
-    if measured.bytes <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(measured.table), list(on), how)
-
     # Equal keys only hash alike if they have the same type on both sides.
     types = dict(rows.dtypes)
     key_hash = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
     frequent = measure(_frequent_keys(rows, key_hash))
+    # The hints keep Spark from broadcasting a large table because its files compress well.
     if frequent.rows == 0:
-        return rows.join(measured.table.hint("merge"), list(on), how)
+        return rows.join(table.hint("merge"), list(on), how)
 
     def with_parts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key", key_hash)
-        return hashed.join(F.broadcast(frequent.table), "_key", "left").fillna({"_parts": 1})
-
-    salted = with_parts(rows).withColumn("_salt", F.pmod(row_hash(rows), "_parts"))
-    copied = with_parts(measured.table).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    )
-    copied = copied.drop("_key", "_parts").hint("merge")
-    return salted.drop("_key", "_parts").join(copied, [*on, "_salt"], how).drop("_salt")
+        return hashed.join(F.broadcast(frequent.table), "_key", "left").drop("_key")
+
+    parts = F.coalesce("_parts", F.lit(1))
+    salted = with_parts(rows).withColumn("_salt", F.pmod(row_hash(rows), parts))
+    copied = with_parts(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    joined = salted.join(copied.drop("_parts").hint("merge"), [*on, "_salt"], how)
+    return joined.drop("_parts", "_salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast the table if its measured size is within the session's limit, else `salted_join`.
+
+    A table that is not yet measured is written to the shared folder for that.
+    """
+    measured = table if isinstance(table, Measured) else measure(table)
+    if measured.bytes <= _broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(measured.table), list(on), how)
+    return salted_join(rows, measured.table, on, how)

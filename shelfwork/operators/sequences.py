@@ -11,31 +11,35 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwork.operators.lookup import lookup
-from shelfwork.scratch import checkpoint
+from shelfwork.scratch import Measured, checkpoint, measure
 
 _SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in sequences: one for each value of the non-null `keys`, sorted by `order`."""
+    """Rows in sequences: one for each value of the non-null `keys`, sorted by `order`.
+
+    `handovers` names each key and slice that the key goes on from, with the slice that it goes on
+    in. Only one key can straddle each boundary, so there is at most one per slice.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    handovers: Measured
 
     def with_previous(self, name: str, value: Column) -> "Sequences":
         """Add the `value` of the row before as the column `name`; null in a key's first row."""
-        tails = self._summaries(F.max_by(value, F.struct(*self.order)))
-        carried = self._carry(tails, F.lag("_summary").over(self._slices))
+        carried = self._carried(F.max_by(value, F.struct(*self.order)), F.col("_summary"))
         opens_slice = F.row_number().over(self._inside) == 1
         previous = F.when(opens_slice, F.col("_carry")).otherwise(F.lag(value).over(self._inside))
         return replace(self, table=carried.withColumn(name, previous).drop("_carry"))
 
     def with_running_total(self, name: str, value: Column) -> "Sequences":
         """Add the sum of `value` up to and including each row as the column `name`."""
-        earlier = self._slices.rowsBetween(Window.unboundedPreceding, -1)
-        carried = self._carry(self._summaries(F.sum(value)), F.sum("_summary").over(earlier))
+        slices_so_far = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carried = self._carried(F.sum(value), F.sum("_summary").over(slices_so_far))
         so_far = self._inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         total = F.coalesce("_carry", F.lit(0)) + F.sum(value).over(so_far)
         return replace(self, table=carried.withColumn(name, total).drop("_carry"))
@@ -48,21 +52,30 @@ class Sequences:
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
-    @property
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _summaries(self, summary: Column) -> DataFrame:
-        return self.table.groupBy(*self.keys, _SLICE).agg(summary.alias("_summary"))
-
-    def _carry(self, summaries: DataFrame, carry: Column) -> DataFrame:
-        # Only one key can straddle each boundary, so at most one row per slice is left.
-        carries = summaries.select(*self.keys, _SLICE, carry.alias("_carry")).dropna()
-        return lookup(self.table, carries, [*self.keys, _SLICE], "left")
+    def _carried(self, summary: Column, carry: Column) -> DataFrame:
+        """The rows with the `_carry` that the key's earlier slices hand over to theirs."""
+        place = [*self.keys, _SLICE]
+        carries = (
+            lookup(self.table, self.handovers, place)
+            .groupBy(*self.keys, F.col("_next").alias(_SLICE))
+            .agg(summary.alias("_summary"))
+            .select(*place, carry.alias("_carry"))
+        )
+        if self.handovers.rows == 0:
+            no_carry = F.lit(None).cast(carries.schema["_carry"].dataType)
+            return self.table.withColumn("_carry", no_carry)
+        return lookup(self.table, carries, place, "left")
 
 
 def sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
     """Prepare `df` for ordered work per key. It is read twice, once to choose the boundaries."""
     ranges = df.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     # The boundaries come from a sample, so the slices are stored rather than computed again.
-    return Sequences(checkpoint(ranges), tuple(keys), tuple(order))
+    table = checkpoint(ranges)
+    # Only a slice's first and last key can also be in another slice.
+    key = F.struct(*keys, _SLICE)
+    outer_keys = table.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("outer"))
+    handovers = outer_keys.select(F.inline(F.array_distinct("outer"))).withColumn(
+        "_next", F.lead(_SLICE).over(Window.partitionBy(*keys).orderBy(_SLICE))
+    )
+    return Sequences(table, tuple(keys), tuple(order), measure(handovers.dropna()))

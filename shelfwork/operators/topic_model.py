@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.vocabulary import VOCABULARY_SIZE, choose_terms, count_vectors
+from shelfwork.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -105,7 +107,7 @@ def repeatable(weights: np.ndarray) -> np.ndarray:
 
 
 def describe_topics(model_table: DataFrame, count: int = TERMS_PER_TOPIC) -> DataFrame:
-    """Each topic's heaviest terms with their probabilities: (topic, rank, term_id, term, weight)."""
+    """Each topic's heaviest terms and their probabilities: (topic, rank, term_id, term, weight)."""
     cells = model_table.select("term_id", "term", F.posexplode("weights").alias("topic", "weight"))
     totals = cells.groupBy("topic").agg(F.sum("weight").alias("total"))
     heaviest = top_per_group(cells, ["topic"], [F.desc("weight"), "term_id"], count)
@@ -129,7 +131,7 @@ def fit_topics(
     for any order of the input. Without any counts, all weights are equal.
     """
     _check_size(len(terms), settings.topics)
-    training = counted.where(F.array_size("term_ids") > 0)
+    training = counted.where(F.col("counted_tokens") > 0)
     documents = training.count()
     log.info("fitting %d topics to %d documents", settings.topics, documents)
     if documents == 0:
@@ -153,14 +155,24 @@ def fit_topics(
     return TopicModel(range(len(terms)), terms, repeatable(fitted.topicsMatrix().toArray()))
 
 
-def learn_topics(documents: DataFrame, key: Sequence[str], settings: TopicSettings) -> TopicModel:
-    """Choose a vocabulary for tokenized documents, fit topics, and log both.
+class Fit(NamedTuple):
+    """A model, and the documents that it was fitted to, with counts in place of their tokens."""
 
-    `documents` is read three times, so it should be a stored table or a checkpoint.
-    """
+    model: TopicModel
+    counted: DataFrame
+
+
+def count_corpus(documents: DataFrame, settings: TopicSettings) -> tuple[list[str], DataFrame]:
+    """Choose a vocabulary for tokenized documents, which are read twice, and store their counts."""
     terms = choose_terms(documents, settings.vocabulary_size, settings.min_documents)
     log.info("vocabulary of %d terms: %s", len(terms), " ".join(terms))
-    model = fit_topics(count_vectors(documents, terms, settings.min_count), terms, key, settings)
+    return terms, checkpoint(count_vectors(documents, terms, settings.min_count).drop("tokens"))
+
+
+def learn_topics(documents: DataFrame, key: Sequence[str], settings: TopicSettings) -> Fit:
+    """Run `count_corpus` and `fit_topics`, and log each topic's terms with their ids."""
+    terms, counted = count_corpus(documents, settings)
+    model = fit_topics(counted, terms, key, settings)
     for topic, places in enumerate(model.heaviest()):
         log.info("topic %d: %s", topic, " ".join(f"{terms[place]}({place})" for place in places))
-    return model
+    return Fit(model, counted)

@@ -18,7 +18,7 @@ from shelfwork.functions.text import merge_fields
 from shelfwork.operators.rows import spread
 from shelfwork.scratch import fresh_folder
 from shelfwork.sinks.stages import quarantine_note, stage, write_stage
-from shelfwork.sources.marcxml import is_export, read_marcxml, split_records
+from shelfwork.sources.marcxml import is_export, read_delivery, read_marcxml, split_records
 from shelfwork.sources.tables import read_table
 
 
@@ -53,14 +53,14 @@ def load_catalog(spark: SparkSession, folder: str, output: str, append: bool = F
     return write_stage(bib_table(read_marcxml(spark, folder)), output, append=append)
 
 
-def audit_files(delivery: DataFrame) -> DataFrame:
-    """Per file: whether a load reads it, and its good, bad and repaired records.
+def audit_files(delivery: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file of a delivery: whether a load reads it, and its good, bad and repaired `records`.
 
     A repaired record is a good one that holds U+FFFD, the mark left by an invalid byte.
     """
     good = F.col("good")
     counts = (
-        spread(split_records(delivery.select("file_path", "content")))
+        spread(records)
         .withColumn("good", is_well_formed("marcxml"))
         .groupBy("file_path")
         .agg(
@@ -73,6 +73,11 @@ def audit_files(delivery: DataFrame) -> DataFrame:
     return listing.join(counts, "file_path", "left").fillna(0)
 
 
+def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """`audit_files` for a real folder."""
+    return audit_files(read_delivery(spark, folder), read_marcxml(spark, folder))
+
+
 def preview(table: DataFrame, rows: int = 10) -> DataFrame:
     """Any `rows` rows of a table, numbered in `row_no`, with the whole table's `total_rows`."""
     some = table.limit(rows).agg(F.collect_list(F.struct("*")).alias("some"))
@@ -91,7 +96,8 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marc_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each delivered file how many of its records can be loaded."""
-    return audit_files(read_table(spark, data_dir, "marc_files"))
+    delivery = read_table(spark, data_dir, "marc_files")
+    return audit_files(delivery, split_records(delivery))
 
 
 def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:

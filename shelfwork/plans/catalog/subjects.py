@@ -46,15 +46,15 @@ def related_subjects(bibs: DataFrame, min_together: int = 2) -> DataFrame:
     pairs = checkpoint(count_pairs(lists, frequent, min_together))
     for side in ("a", "b"):
         pairs = lookup(pairs, frequent.renamed(item=side, records=f"records_{side}"), [side])
-    with_subjects = lists.agg(F.sum("copies")).scalar().cast("double")
-    lift = F.col("together") * with_subjects / (F.col("records_a").cast("double") * F.col("records_b"))
+    with_subjects = lists.agg(F.sum("copies")).scalar()
+    by_chance = F.col("records_a").cast("double") * F.col("records_b") / with_subjects
     return pairs.select(
         F.col("a").alias("subject_a"),
         F.col("b").alias("subject_b"),
         "together",
         "records_a",
         "records_b",
-        lift.alias("lift"),
+        (F.col("together") / by_chance).alias("lift"),
     )
 
 

@@ -5,14 +5,15 @@ from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators.inference import infer_topics, label_topics, log_likelihood, tag_columns
 from shelfwork.operators.rows import spread
-from shelfwork.operators.topic_model import TopicModel, TopicSettings, fit_topics
-from shelfwork.operators.vocabulary import choose_terms, count_vectors
+from shelfwork.operators.topic_model import TopicModel, TopicSettings, count_corpus, fit_topics
+from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.plans.catalog.load import bib_table
 from shelfwork.plans.catalog.terms import read_bib_tokens, tokenize_bibs
 from shelfwork.plans.topics.fitting import stage_model
@@ -65,9 +66,8 @@ def index_with_topics(
     The job stores the `tokens`, the stages of `stage_model` and the `bulk` files.
     """
     names = _record_columns(bibs)
-    records = job.stage(
-        "tokens", lambda: tokenize_bibs(spread(bibs), stop_words).select(*names, "subjects", "tokens")
-    )
+    tokenized = tokenize_bibs(spread(bibs), stop_words).select(*names, "subjects", "tokens")
+    records = job.stage("tokens", lambda: tokenized)
     model = stage_model(records, names, settings, job)
     bulk = BulkFolder(job.spark, job / "bulk", target)
     documents = search_documents(tag_records(records, model, settings.min_count))
@@ -100,33 +100,33 @@ def compare_topic_counts(
     topics if there is too little text to tell.
     """
     spark = documents.sparkSession
-    terms = choose_terms(documents, settings.vocabulary_size, settings.min_documents)
-    counted = count_vectors(documents, terms, settings.min_count).drop("tokens")
-    counted = checkpoint(counted).where(F.col("counted_tokens") > 0)
+    terms, counted = count_corpus(documents.select(key, "tokens"), settings)
+    counted = counted.where(F.col("counted_tokens") > 0)
     draw = F.pmod(F.xxhash64(key, F.lit(settings.seed)), F.lit(100))
     records, lowest_draw = counted.agg(F.count("*"), F.min(draw)).first()
     # Even a table of a few records holds one out.
     is_held_out = draw <= max(held_out_percent - 1, lowest_draw or 0)
 
     @inheritable_thread_target(spark)
-    def evaluate(topics: int) -> tuple[int, int, float | None]:
+    def evaluate(topics: int) -> Row:
         training = counted.where(~is_held_out)
         model = fit_topics(training, terms, [key], replace(settings, topics=topics))
         per_token = F.try_divide(F.sum("log_likelihood"), F.sum("counted_tokens"))
         scored = log_likelihood(counted.where(is_held_out), model)
-        return topics, *scored.agg(F.count("*"), F.round(F.exp(-per_token), 6)).first()
+        return scored.agg(F.count("*"), F.round(F.exp(-per_token), 6)).first()
 
     # A fit is a long series of short jobs, so running the fits side by side fills the cluster.
     with ThreadPoolExecutor(len(topic_counts)) as pool:
-        results = list(pool.map(evaluate, topic_counts))
-    best = min((perplexity or math.inf, topics) for topics, _, perplexity in results)[1]
-    rows = [
-        (topics, records, held_out, perplexity, topics == best)
-        for topics, held_out, perplexity in results
-    ]
-    return spark.createDataFrame(
-        rows, "topics int, records bigint, held_out bigint, perplexity double, chosen boolean"
-    )
+        held_out, perplexities = zip(*pool.map(evaluate, topic_counts), strict=True)
+    _, best = min(zip((value or math.inf for value in perplexities), topic_counts, strict=True))
+    comparison = {
+        "topics": pa.array(topic_counts, pa.int32()),
+        "records": [records] * len(topic_counts),
+        "held_out": held_out,
+        "perplexity": pa.array(perplexities, pa.float64()),
+        "chosen": [topics == best for topics in topic_counts],
+    }
+    return spark.createDataFrame(pa.table(comparison))
 
 
 def _indexed_records(bulk: BulkFolder, name_schema: str) -> DataFrame:

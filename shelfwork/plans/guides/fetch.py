@@ -125,6 +125,6 @@ def redirect_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each manifest line whether to keep, move, retry or drop its url in the next crawl."""
+    """Tell for each manifest line whether the next crawl should keep, move, retry or drop it."""
     manifest = parse_manifest(read_table(spark, data_dir, "manifest_lines"))
     return repair_manifest(manifest, read_table(spark, data_dir, "web_responses"))

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.operators.lookup import lookup
+from shelfwork.operators.lookup import salted_join
 from shelfwork.operators.rows import arrival_batches, cached, keep_present
 from shelfwork.operators.sequences import sliced
 from shelfwork.plans.guides.text import page_words
-from shelfwork.scratch import fresh_folder
+from shelfwork.scratch import checkpoint, fresh_folder
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sources.tables import read_table
 
@@ -76,8 +76,8 @@ class PageHistory:
 
     def read(self) -> DataFrame:
         """One row per page and version, with its `words`, its period and its number of fetches."""
-        versions = lookup(text_versions(self.sightings.read()), self.texts.read(), ["digest"])
-        return versions.select(
+        versions = checkpoint(text_versions(self.sightings.read()))
+        return salted_join(versions, self.texts.read(), ["digest"]).select(
             "page_id", "version", "words", "first_fetch_id", "valid_from", "valid_to", "fetches"
         )
 

@@ -110,7 +110,7 @@ def stage_text(pages: DataFrame, path: str, layout: PageLayout = GUIDE_LAYOUT) -
 
 
 def page_losses(pages: DataFrame, layout: PageLayout = GUIDE_LAYOUT) -> DataFrame:
-    """Per site, how many pages are lost at each step before topics are fitted, and how many stay."""
+    """Per site, the pages lost at each step before topics are fitted, and the pages kept."""
     has_null = F.array_contains(F.array(*(F.isnull(name) for name in pages.columns)), True)
     fate = (
         F.when(F.isnull("content"), "no_content")

@@ -75,8 +75,7 @@ def model_manifest(
 
 def guide_profiles(pages: DataFrame, settings: TopicSettings = GUIDE_TOPICS) -> DataFrame:
     """Fit topics to tokenized pages, and average the mixtures of each guide's pages."""
-    model = learn_topics(pages, _page_columns(pages), settings)
-    counted = count_vectors(pages, model.terms, settings.min_count)
+    model, counted = learn_topics(pages, _page_columns(pages), settings)
     return mean_mixtures(counted, model, "guide_id").withColumnRenamed("documents", "pages")
 
 

@@ -65,9 +65,9 @@ def extract_dc(records: DataFrame) -> DataFrame:
 
 def validate_records(envelopes: DataFrame, path: str) -> DataFrame:
     """Store the state of every distinct record at `path`, with the broken ones in quarantine."""
-    records = extract_dc(delivered_once(oai_records(envelopes)))
+    records = extract_dc(oai_records(envelopes))
     states = records.select("envelope_id", "id", "set_id", "state", "datestamp", QUARANTINE)
-    return stage_all(states, path)
+    return stage_all(delivered_once(states), path)
 
 
 def set_directory(envelopes: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def error_report(envelopes: DataFrame) -> DataFrame:
     )
     deliveries = oai_records(envelopes).groupBy("set_id").agg(F.max("harvested_at").alias("latest"))
     recovered = F.coalesce(F.col("latest") > F.col("last_at"), F.lit(False))
-    return errors.join(deliveries, "set_id", "left").withColumn("recovered", recovered).drop("latest")
+    joined = errors.join(deliveries, "set_id", "left")
+    return joined.withColumn("recovered", recovered).drop("latest")
 
 
 def oai_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,16 +69,18 @@ def estimate_distinct_values(records: DataFrame) -> DataFrame:
 
     Only sketches are shuffled, never the values, and redelivered records change nothing.
     """
-    sketch = F.hll_sketch_agg("value", _SKETCH_PRECISION)
-    return (
+    sketches = checkpoint(
         element_values(records)
         .dropna(subset=["value"])
-        .groupingSets([["set_id", "element"], ["element"]], "set_id", "element")
-        .agg(
-            F.when(F.grouping("set_id") == 1, "all").otherwise("set").alias("scope"),
-            F.hll_sketch_estimate(sketch).alias("distinct_values"),
-        )
-        .select("scope", "set_id", "element", "distinct_values")
+        .groupBy("set_id", "element")
+        .agg(F.hll_sketch_agg("value", _SKETCH_PRECISION).alias("sketch"))
+    )
+    overall = sketches.groupBy("element").agg(F.hll_union_agg("sketch").alias("sketch"))
+    estimate = F.hll_sketch_estimate("sketch").alias("distinct_values")
+    return (
+        sketches.withColumn("scope", F.lit("set"))
+        .unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
+        .select("scope", "set_id", "element", estimate)
     )
 
 

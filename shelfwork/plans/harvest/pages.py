@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.oai import page_contents, page_records, page_summary
 from shelfwork.operators.chains import LINKS_PER_TASK, chain_positions
-from shelfwork.operators.lookup import lookup
 from shelfwork.operators.ranking import latest_per_key
 from shelfwork.operators.rows import spread
 from shelfwork.operators.sequences import sliced
@@ -83,71 +82,74 @@ def harvest_report(responses: DataFrame, chain: DataFrame) -> DataFrame:
     """`resume_points` with each harvest's endpoint, set and the protocol error that ended it."""
     requests = responses.select("harvest_id", "response_id", "endpoint", "set_id")
     named = latest_per_key(requests, ["harvest_id"], ["response_id"]).drop("response_id")
-    errors = chain.where(F.col("error_code").isNotNull()).groupBy("harvest_id")
+    last_error = F.max_by("error_code", "page_no").alias("error_code")
+    errors = chain.dropna(subset=["error_code"]).groupBy("harvest_id").agg(last_error)
     return (
         named.join(resume_points(responses, chain), "harvest_id")
-        .join(errors.agg(F.max_by("error_code", "page_no").alias("error_code")), "harvest_id", "left")
+        .join(errors, "harvest_id", "left")
         .withColumn("finished", ~F.col("state").isin(*UNFINISHED_STATES))
     )
 
 
-def _reached_bodies(responses: DataFrame, pages: DataFrame) -> DataFrame:
-    return lookup(spread(responses), pages, ["response_id"])
+def _reached_responses(responses: DataFrame, chain: DataFrame) -> DataFrame:
+    return spread(responses).join(chain.select("response_id", "page_no"), "response_id")
 
 
 def chain_records(responses: DataFrame, chain: DataFrame) -> DataFrame:
     """Every record on the reached pages, parsed, with its place: nothing is deduplicated."""
-    pages = _reached_bodies(responses, chain.select("response_id", "page_no"))
-    records = pages.select(
-        "harvest_id", "page_no", "set_id", F.posexplode(page_records("body")).alias("place", "record")
-    )
+    listed = F.posexplode(page_records("body")).alias("place", "record")
+    records = _reached_responses(responses, chain).select("harvest_id", "page_no", "set_id", listed)
     return records.select(
         "harvest_id", "page_no", (F.col("place") + 1).alias("record_no"), "set_id", "record.*"
     )
 
 
+def _envelope(part: str, **fields: Column) -> Column:
+    """An envelope's three structs, of which only `part` is filled."""
+    filled = F.struct(*(value.alias(name) for name, value in fields.items()))
+    parts = ("oai_record", "oai_set", "oai_error")
+    return F.struct(*((filled if name == part else F.lit(None)).alias(name) for name in parts))
+
+
+def _page_envelopes(contents: Column, set_id: Column, is_first: Column) -> Column:
+    def of_record(record: Column) -> Column:
+        return _envelope("oai_record", id=record["id"], set_id=set_id, document=record["document"])
+
+    def of_error(error: Column) -> Column:
+        return _envelope("oai_error", set_id=set_id, code=error["code"], message=error["message"])
+
+    of_set = _envelope("oai_set", id=set_id, name=F.lit(None).cast("string"))
+    return F.concat(
+        F.array_repeat(of_set, is_first.cast("int")),
+        F.transform(contents["records"], of_record),
+        F.transform(contents["errors"], of_error),
+    )
+
+
 def chain_envelopes(responses: DataFrame, chain: DataFrame, first_id: int = 1) -> DataFrame:
     """The reached pages as a table in the shape of `oai_envelopes`, for the merges and reports.
 
     Each harvest gives an envelope for its set, and each page one per record and per error. The
     ids count on from `first_id` in the order of arrival.
     """
-    pages = _reached_bodies(responses, chain.select("response_id", "page_no"))
-    set_id = F.col("set_id")
-
-    def envelope(**filled) -> Column:
-        parts = ("oai_record", "oai_set", "oai_error")
-        return F.struct(*(filled.get(part, F.lit(None)).alias(part) for part in parts))
-
-    listing = F.struct(set_id.alias("id"), F.lit(None).cast("string").alias("name"))
-    envelopes = F.concat(
-        F.array_repeat(envelope(oai_set=listing), (F.col("page_no") == 1).cast("int")),
-        F.transform(
-            "contents.records",
-            lambda record: envelope(
-                oai_record=F.struct(record["id"].alias("id"), set_id, record["document"].alias("document"))
-            ),
-        ),
-        F.transform(
-            "contents.errors",
-            lambda error: envelope(
-                oai_error=F.struct(set_id, error["code"].alias("code"), error["message"].alias("message"))
-            ),
-        ),
-    )
-    parsed = pages.withColumn("contents", page_contents("body"))
-    listed = checkpoint(parsed.select("requested_at", "response_id", envelopes.alias("envelopes")))
+    arrival = ["requested_at", "response_id"]
+    parsed = _reached_responses(responses, chain).withColumn("contents", page_contents("body"))
+    envelopes = _page_envelopes(F.col("contents"), F.col("set_id"), F.col("page_no") == 1)
+    pages = sliced(checkpoint(parsed.select(*arrival, envelopes.alias("envelopes"))), [], arrival)
     count = F.array_size("envelopes")
-    numbered = sliced(listed, [], ["requested_at", "response_id"]).with_running_total("so_far", count)
-    unpacked = numbered.rows().select(
-        (F.col("so_far") - count + first_id).alias("page_id"),
-        "requested_at",
-        F.posexplode("envelopes").alias("place", "envelope"),
-    )
-    return unpacked.select(
-        (F.col("page_id") + F.col("place")).alias("envelope_id"),
-        F.col("requested_at").alias("harvested_at"),
-        "envelope.*",
+    return (
+        pages.with_running_total("so_far", count)
+        .rows()
+        .select(
+            (first_id + F.col("so_far") - count).alias("first_on_page"),
+            "requested_at",
+            F.posexplode("envelopes").alias("place", "envelope"),
+        )
+        .select(
+            (F.col("first_on_page") + F.col("place")).alias("envelope_id"),
+            F.col("requested_at").alias("harvested_at"),
+            "envelope.*",
+        )
     )
 
 

@@ -16,7 +16,6 @@ from shelfwork.functions.text import (
 from shelfwork.operators.inference import mean_mixtures
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.topic_model import TopicSettings, learn_topics
-from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.plans.harvest.versions import current_records
 from shelfwork.scratch import checkpoint
 from shelfwork.sources.stop_words import read_stop_words
@@ -58,8 +57,7 @@ def set_topics(
     text = join_text(*(all_values("elements", name) for name in TEXT_ELEMENTS))
     tokens = remove_stop_words(tokenize(text), stop_words)
     records = checkpoint(current_records(envelopes, tokens=tokens).drop("id"))
-    model = learn_topics(records, ["envelope_id"], settings)
-    counted = count_vectors(records, model.terms, settings.min_count)
+    model, counted = learn_topics(records, ["envelope_id"], settings)
     return mean_mixtures(counted, model, "set_id").withColumnRenamed("documents", "records")
 
 

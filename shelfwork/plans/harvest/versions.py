@@ -53,9 +53,9 @@ class RecordStore:
 
     def merge(self, envelopes: DataFrame, batch: int | str) -> bool:
         """Insert, update and delete by record id. Order and repetition of batches do not matter."""
-        rows = record_versions(oai_records(envelopes)).select(
-            "id", "envelope_id", "set_id", "datestamp", "deleted", *dc_columns("elements"), QUARANTINE
-        )
+        header = ("id", "envelope_id", "set_id", "datestamp", "deleted")
+        versions = record_versions(oai_records(envelopes))
+        rows = versions.select(*header, *dc_columns("elements"), QUARANTINE)
         return self.table.merge(rows, batch)
 
     def read(self) -> DataFrame:

@@ -87,7 +87,7 @@ def subject_coverage(documents: DataFrame, min_holdings: int = 5) -> DataFrame:
 
 
 def reading_lists(pages: DataFrame, bibs: DataFrame, count: int = 10) -> DataFrame:
-    """For each guide, the records that share most of its subjects, the newest first among equals."""
+    """For each guide, the records that share most of its subjects; among equals, the newest."""
     guides = (
         page_subjects(pages.dropna(subset=["guide_id"]))
         .select(F.col("guide_id").alias("seeker"), F.explode("subjects").alias("item"))

@@ -10,7 +10,7 @@ from shelfwork.functions.text import remove_stop_words, strip_punct, tokenize
 from shelfwork.operators.inference import TAGS_PER_RECORD, infer_topics
 from shelfwork.operators.rows import spread
 from shelfwork.operators.topic_model import TopicSettings, learn_topics
-from shelfwork.operators.vocabulary import VOCABULARY_SIZE, build_vocabularies, count_vectors
+from shelfwork.operators.vocabulary import VOCABULARY_SIZE, build_vocabularies
 from shelfwork.scratch import checkpoint
 from shelfwork.sources.stop_words import read_stop_words
 from shelfwork.sources.tables import read_table
@@ -31,8 +31,8 @@ def main_topics(
     """
     tokens = remove_stop_words(tokenize(strip_punct("text")), stop_words)
     tokenized = checkpoint(spread(documents).select("doc_id", tokens.alias("tokens")))
-    model = learn_topics(tokenized, ["doc_id"], settings)
-    inferred = infer_topics(count_vectors(tokenized, model.terms, settings.min_count), model)
+    model, counted = learn_topics(tokenized, ["doc_id"], settings)
+    inferred = infer_topics(counted, model)
     leading = F.posexplode(top_topics("mixture", count)).alias("place", "leading")
     return inferred.select("doc_id", leading).select(
         "doc_id",

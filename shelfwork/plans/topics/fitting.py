@@ -17,7 +17,12 @@ def stage_model(
     The stage `model` holds the vocabulary with its weights, in the shape of `saved_model`, and
     the stage `topics` lists each topic's heaviest terms with their ids.
     """
-    saved = job.stage("model", lambda: learn_topics(documents, key, settings).to_table(job.spark))
+
+    def fitted() -> DataFrame:
+        fit = learn_topics(documents.select(*key, "tokens"), key, settings)
+        return fit.model.to_table(job.spark)
+
+    saved = job.stage("model", fitted)
     term_id = F.col("term_id").cast("int")
     job.stage("topics", lambda: describe_topics(saved).withColumn("term_id", term_id))
     return TopicModel.from_table(saved)

@@ -6,7 +6,7 @@ They are not checked on arrival, so every job here leaves out the mixtures that
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.functions.mixtures import best_topic, is_usable, padded, topic_label
+from shelfwork.functions.mixtures import best_topic, by_topic, is_usable, padded, topic_label
 from shelfwork.operators.inference import label_topics, tag_columns
 from shelfwork.operators.neighbours import nearest_neighbours
 from shelfwork.operators.ranking import latest_per_key, top_per_group
@@ -48,12 +48,20 @@ def prevalence(mixtures: DataFrame, topics: int = SHARED_TOPICS) -> DataFrame:
 
 def exemplars(mixtures: DataFrame, model: TopicModel, count: int = 10) -> DataFrame:
     """The records with the greatest weight in each topic, counting a resent record once."""
+    key, names = ["library_code", "id"], ["mixture_id", "library_code", "id"]
     usable = mixtures.where(F.col("id").isNotNull() & is_usable("mixture", model.topics))
-    names = ["mixture_id", "library_code", "id"]
-    latest = latest_per_key(usable.select(*names, "mixture"), ["library_code", "id"], ["mixture_id"])
+    latest = checkpoint(latest_per_key(usable.select(*names, "mixture"), key, ["mixture_id"]))
+
+    # Ranking each record under its heaviest topic alone gives a weight that every exemplar of the
+    # topic must reach. That spares sorting one row per record and topic.
+    leads = latest.select(best_topic("mixture").alias("topic"), F.array_max("mixture").alias("top"))
+    best_leads = top_per_group(leads, ["topic"], [F.desc("top")], count)
+    bars = dict(best_leads.where(F.col("rank") == count).drop("rank").head(model.topics))
+    bar = by_topic("topic", [bars.get(topic, 0.0) for topic in range(model.topics)], "double")
+
     weights = latest.select(*names, F.posexplode("mixture").alias("topic", "weight"))
-    held = weights.where(F.col("weight") > 0)
-    ranked = top_per_group(held, ["topic"], [F.desc("weight"), "mixture_id"], count)
+    contenders = weights.where((F.col("weight") > 0) & (F.col("weight") >= bar))
+    ranked = top_per_group(contenders, ["topic"], [F.desc("weight"), "mixture_id"], count)
     label = topic_label("topic", model.labels()).alias("label")
     return ranked.select("topic", "rank", *names, "weight", label)
 
@@ -63,9 +71,9 @@ def similar_records(mixtures: DataFrame, topics: int = SHARED_TOPICS, count: int
     points = mixtures.where(is_usable("mixture", topics)).select(
         F.col("mixture_id").alias("id"), padded("mixture", topics).alias("vector")
     )
-    return nearest_neighbours(checkpoint(spread(points)), count).select(
-        F.col("id").alias("mixture_id"), "rank", F.col("neighbour").alias("related_id"), "similarity"
-    )
+    found = nearest_neighbours(checkpoint(spread(points)), count)
+    named = found.withColumnsRenamed({"id": "mixture_id", "neighbour": "related_id"})
+    return named.select("mixture_id", "rank", "related_id", "similarity")
 
 
 def topic_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,7 @@ def coherence(documents: DataFrame, model: TopicModel) -> DataFrame:
         pa.table({"topic": topic, "a": heaviest[topic, first], "b": heaviest[topic, second]}),
         "topic int, a int, b int",
     )
+    # This has one row per term at most, and the model's size was checked when it was loaded.
     partners = wanted.groupBy("a").agg(F.collect_set("b").alias("partners"))
     together = checkpoint(
         count_vectors(documents, model.terms)
@@ -95,9 +96,9 @@ def subject_crosswalk(bibs: DataFrame, model: TopicModel, count: int = 5) -> Dat
         .groupBy("topic", "subject")
         .agg(F.count("*").alias("records"))
     )
-    sizes = counts.where(F.isnull("subject")).select("topic", F.col("records").alias("topic_records"))
+    sizes = counts.where(F.isnull("subject")).drop("subject").toDF("topic", "topic_records")
     ranked = top_per_group(counts.dropna(), ["topic"], [F.desc("records"), "subject"], count)
-    return ranked.join(sizes, "topic").select("topic", "rank", "subject", "records", "topic_records")
+    return ranked.select("topic", "rank", "subject", "records").join(sizes, "topic")
 
 
 def refresh_model(

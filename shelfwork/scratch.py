@@ -52,7 +52,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A written table with the figures that were taken while it was written."""
+    """A table that is cheap to read again, with its number of rows and its uncompressed size."""
 
     table: DataFrame
     rows: int
@@ -71,6 +71,16 @@ def _width(field: StructField) -> Column:
     return 16 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 
 
+def _size(df: DataFrame) -> list[Column]:
+    row_bytes = sum((_width(field) for field in df.schema), F.lit(8).cast("bigint"))
+    return [F.count("*").alias("rows"), F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")]
+
+
+def measure_stored(df: DataFrame) -> Measured:
+    """Measure a table that is already stored or cached, without writing it again."""
+    return Measured(df, *df.agg(*_size(df)).first(), {})
+
+
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Write `df` to the shared folder and measure its uncompressed size in the same pass.
 
@@ -79,14 +89,9 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "table")
-    row_bytes = sum((_width(field) for field in df.schema), F.lit(8).cast("bigint"))
     observation = Observation()
-    df.observe(
-        observation,
-        F.count("*").alias("rows"),
-        F.sum(row_bytes).alias("bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ).write.parquet(path)
+    named = (metric.alias(name) for name, metric in metrics.items())
+    df.observe(observation, *_size(df), *named).write.parquet(path)
     figures = observation.get
     table = spark.read.schema(df.schema).parquet(path)
-    return Measured(table, figures.pop("rows"), figures.pop("bytes") or 0, figures)
+    return Measured(table, figures.pop("rows"), figures.pop("bytes"), figures)

@@ -37,6 +37,13 @@ class SearchCluster:
     retries: Retries = Retries(attempts=6, wait_seconds=1.0, backoff=2.0)
     connections: int = 32
 
+    def has_index(self, index: str) -> bool:
+        """Whether an index exists. A cluster creates a missing one at its first document."""
+        reply = self.transport(Request(f"{self.nodes[0].rstrip('/')}/{index}/_settings"))
+        if reply.status not in (200, 404):
+            raise ConnectionError(f"the cluster answered with status {reply.status}")
+        return reply.status == 200
+
 
 class _ItemReply(NamedTuple):
     outcome: str

@@ -5,11 +5,12 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork import files
 from shelfwork.operators.rows import cached
 from shelfwork.sinks.stages import (
     QUARANTINE,
     accepted_rows,
-    finished_children,
+    is_finished,
     quarantined_rows,
     read_folders,
     write_once,
@@ -19,6 +20,10 @@ from shelfwork.sinks.stages import (
 _SNAPSHOT = "snapshot"
 
 
+def _label(part: str) -> str:
+    return part.partition("-")[2]
+
+
 class MergedTable:
     """A table whose rows are the `fold` of all the batches merged so far.
 
@@ -27,7 +32,7 @@ class MergedTable:
 
     Merging writes only the folded batch, as a new Parquet folder, so its cost does not grow with
     the table, and a merge that stops half way is never seen by readers. Reading folds the last
-    snapshot with the batches after it. A snapshot is written after every `compact_every` batches.
+    snapshot with the batches after it. Once those are `compact_every`, a snapshot is written.
     """
 
     def __init__(
@@ -50,8 +55,7 @@ class MergedTable:
         Rows with a quarantine note go to the stage `quarantine/batch-<name>` instead.
         """
         label = f"batch-{quote(str(batch), safe='')}"
-        parts = self._parts()
-        if any(part.partition("-")[2] == label for part in parts):
+        if any(self._is_finished(part) for part in self._parts() if _label(part) == label):
             return False
         if QUARANTINE in rows.columns:
             with cached(rows):
@@ -60,46 +64,54 @@ class MergedTable:
                     f"{self.path}/{QUARANTINE}/{label}",
                     lambda path: write_stage(quarantined_rows(rows), path),
                 )
-                self._add(parts, label, self.fold(accepted_rows(rows)))
+                self._add(label, self.fold(accepted_rows(rows)))
         else:
-            self._add(parts, label, self.fold(rows))
-        if len(self._live(parts)) + 1 >= self.compact_every:
+            self._add(label, self.fold(rows))
+        if len(self._live()) >= self.compact_every:
             self.compact()
         return True
 
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        paths = [f"{self.path}/parts/{part}" for part in self._live(self._parts())]
+        paths = [self._folder(part) for part in self._live()]
         rows = read_folders(self.spark, paths, self.schema)
         return self.fold(rows) if len(paths) > 1 else rows
 
     def compact(self) -> None:
         """Write the current table as one snapshot, which reads without a shuffle."""
-        self._add(self._parts(), _SNAPSHOT, self.read())
+        self._add(_SNAPSHOT, self.read())
 
     def superseded(self) -> list[str]:
-        """The folders that a snapshot has replaced, for the owner to archive or remove.
+        """The folders that no read needs any more, for the owner to archive or remove.
 
         The latest batch is never among them: its name is what stops a restarted stream from
         merging it again.
         """
-        parts = self._parts()
-        latest_batch = [part for part in parts if not self._is_snapshot(part)][-1:]
-        needed = {*self._live(parts), *latest_batch}
-        return [f"{self.path}/parts/{part}" for part in parts if part not in needed]
+        parts = [part for part in self._parts() if self._is_finished(part)]
+        latest_batch = [part for part in parts if _label(part) != _SNAPSHOT][-1:]
+        needed = {*self._live(), *latest_batch}
+        return [self._folder(part) for part in parts if part not in needed]
 
     def _parts(self) -> list[str]:
-        return finished_children(self.spark, f"{self.path}/parts")
-
-    @staticmethod
-    def _is_snapshot(part: str) -> bool:
-        return part.partition("-")[2] == _SNAPSHOT
-
-    def _live(self, parts: list[str]) -> list[str]:
-        snapshots = [place for place, part in enumerate(parts) if self._is_snapshot(part)]
-        return parts[max(snapshots, default=0) :]
-
-    def _add(self, parts: list[str], label: str, rows: DataFrame) -> None:
-        number = int(parts[-1].partition("-")[0]) + 1 if parts else 1
-        path = f"{self.path}/parts/{number:09d}-{label}"
-        write_once(self.spark, path, lambda target: write_stage(rows, target))
+        """The folders `<number>-<label>` in the order of writing, finished or not."""
+        names = files.children(self.spark, f"{self.path}/parts")
+        return [name for name in names if name[0].isdigit()]
+
+    def _live(self) -> list[str]:
+        """The finished parts, back to the last snapshot."""
+        live = []
+        for part in filter(self._is_finished, reversed(self._parts())):
+            live.append(part)
+            if _label(part) == _SNAPSHOT:
+                break
+        return live
+
+    def _folder(self, part: str) -> str:
+        return f"{self.path}/parts/{part}"
+
+    def _is_finished(self, part: str) -> bool:
+        return is_finished(self.spark, self._folder(part))
+
+    def _add(self, label: str, rows: DataFrame) -> None:
+        number = 1 + max((int(part.partition("-")[0]) for part in self._parts()), default=0)
+        write_stage(rows, self._folder(f"{number:09d}-{label}"))

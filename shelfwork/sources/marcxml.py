@@ -62,7 +62,11 @@ def _scan(reader, folder: str) -> DataFrame:
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as (file_path, delivered_at, content), each read as a whole."""
+    """Every file under a folder as (file_path, delivered_at, content).
+
+    Spark does not list empty files or names that start with `_` or `.`, and can read `content`
+    only up to 2 GB.
+    """
     return _scan(spark.read, folder).select(_delivery_columns(spark, folder))
 
 

@@ -105,7 +105,7 @@ def _request_pages(frontier: DataFrame, provider: OaiProvider, tasks: int) -> Da
 
 def _frontier(harvests: DataFrame, responses: DataFrame, retry_failed: bool) -> DataFrame:
     """The harvests that have a page left to request: (harvest_id, set_id, token, last_id)."""
-    progress = responses.select("harvest_id", "response_id", "request_token", "usable", "next_token")
+    progress = responses.drop("endpoint", "set_id", "requested_at", "status", "body")
     last = latest_per_key(progress, ["harvest_id"], ["response_id"])
     unfinished = F.when(F.col("usable"), F.col("next_token").isNotNull()).otherwise(retry_failed)
     answered = progress.where("usable").select(

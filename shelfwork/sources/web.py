@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfwork.operators.lookup import lookup
+from shelfwork.operators.lookup import salted_join
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.scratch import measure
 from shelfwork.sinks.stages import GrowingTable
@@ -25,6 +25,9 @@ log = logging.getLogger(__name__)
 MAX_ATTEMPTS = 6
 FETCH_COLUMNS = ("attempts", "status", "content", "error")
 
+# Every pass scans the list of urls, so a very long list gets larger passes instead of more.
+_MAX_PASSES = 100
+
 
 @dataclass(frozen=True)
 class LiveWeb:
@@ -112,7 +115,7 @@ def crawl(urls: DataFrame, web: LiveWeb, log_folder: str) -> DataFrame:
     passes = GrowingTable(urls.sparkSession, log_folder, SCHEMAS["web_responses"])
     wanted = urls.select("url").dropna().distinct()
     pending = measure(wanted.join(passes.read(), "url", "left_anti"))
-    count = math.ceil(pending.rows / web.urls_per_pass)
+    count = min(math.ceil(pending.rows / web.urls_per_pass), _MAX_PASSES)
     log.info("fetching %d urls in %d passes", pending.rows, count)
     for number in range(count):
         share = pending.table.where(F.pmod(F.hash("url"), F.lit(count)) == number)
@@ -135,5 +138,5 @@ def fetch_urls(
         F.when(F.col("status") == 200, F.col("body")).alias("content"),
         F.col("failure").alias("error"),
     )
-    fetched = lookup(df, outcomes, [url_col], "left").fillna({"attempts": 0})
+    fetched = salted_join(df, outcomes, [url_col], "left").fillna({"attempts": 0})
     return fetched.select(*df.columns, *FETCH_COLUMNS)

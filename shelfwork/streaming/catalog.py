@@ -134,9 +134,10 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     stop_words = read_stop_words(spark, data_dir, "catalog")
     vocabulary = RunningVocabulary(spark, fresh_folder(spark, "vocabulary"), stop_words)
     vocabulary.start(replay(spark, data_dir, "stored_bibs")).awaitTermination()
-    shared = read_table(spark, data_dir, "saved_model").select("term").distinct()
-    flagged = vocabulary.read().join(shared.withColumn("in_saved_model", F.lit(True)), "term", "left")
-    return flagged.fillna({"in_saved_model": False})
+    known = read_table(spark, data_dir, "saved_model").select(
+        "term", F.lit(True).alias("in_saved_model")
+    )
+    return vocabulary.read().join(known, "term", "left").fillna({"in_saved_model": False})
 
 
 def stream_topic_tagging(spark: SparkSession, data_dir: str) -> DataFrame:

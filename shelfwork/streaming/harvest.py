@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.oai import dc_map
+from shelfwork.operators.lookup import lookup
 from shelfwork.operators.rows import cached
 from shelfwork.plans.harvest.envelopes import delivered_once, oai_records
 from shelfwork.plans.harvest.jobs import DIRECT_TARGET, listed_fields
 from shelfwork.plans.harvest.versions import VERSION_ORDER, latest_versions, record_versions
-from shelfwork.scratch import fresh_folder
+from shelfwork.scratch import fresh_folder, measure_stored
 from shelfwork.sinks.bulk import BulkFolder, json_actions
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sinks.stages import QUARANTINE, accepted_rows, quarantined_rows
@@ -39,12 +40,14 @@ class HarvestIndexer:
         body = F.when(~F.col("deleted"), F.to_json(dc_map("elements"))).alias("body")
         parsed = record_versions(records).select("id", *VERSION_ORDER, body, QUARANTINE)
         version = F.struct(*VERSION_ORDER)
-        sent = self.versions.read().select("id", version.alias("sent"))
         with cached(parsed):
             arrived = accepted_rows(parsed)
+            # For a small batch, the stored versions are only scanned and not shuffled.
+            ids = measure_stored(arrived.select("id").distinct())
+            sent = lookup(self.versions.read(), ids, ["id"], "left_semi")
             newer = (
                 latest_versions(arrived)
-                .join(sent, "id", "left")
+                .join(sent.select("id", version.alias("sent")), "id", "left")
                 .where(F.isnull("sent") | (version > F.col("sent")))
             )
             # The sending goes first. If the batch comes again, either it exists and is skipped, or

@@ -22,11 +22,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("shelfwork-tests", "local[4]", settings)
+    session = build_session("shelfwork-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -156,8 +156,9 @@ def marc_subfields(tables):
                 yield row["entry_id"], field_no, 0, tag, None, None, None, content
                 continue
             numbered = list(enumerate(pairs(content["subfields"]), 1)) or [(0, (None, None))]
-            for no, subfield in numbered:
-                yield row["entry_id"], field_no, no, tag, content["ind1"], content["ind2"], *subfield
+            indicators = content["ind1"], content["ind2"]
+            for subfield_no, subfield in numbered:
+                yield row["entry_id"], field_no, subfield_no, tag, *indicators, *subfield
 
 
 def marc_notes_extended(tables):

@@ -46,7 +46,8 @@ class Events(HTMLParser):
         texts, depth = None, 0
         for kind, value, attributes in self.events:
             if texts is None:
-                if (kind, value) == ("start", wanted) and element_id in (None, attributes.get("id")):
+                opens = (kind, value) == ("start", wanted)
+                if opens and element_id in (None, attributes.get("id")):
                     texts, depth = [], 1
             elif kind == "text":
                 texts.append(value)

@@ -42,7 +42,7 @@ def shared_terms_within_and_between(topics, term_sets):
 
 
 def neighbour_recall(vectors, rows, count=5, tolerance=0.05):
-    """Check (id, rank, neighbour, similarity) rows, and give the share close to the exact answer."""
+    """Check (id, rank, neighbour, similarity) rows, and give the share that is nearly exact."""
     units = {key: vector / np.linalg.norm(vector) for key, vector in vectors.items()}
     matrix = np.array(list(units.values()))
     found = grouped(sorted(rows), lambda row: row[0])

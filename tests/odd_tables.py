@@ -27,10 +27,10 @@ WORDS = "mill river map atlas rock cave opera score piano ship harbour trade".sp
 
 
 def oai_responses():
-    one = titled("a", "One")
+    one, notice = titled("a", "One"), dc_record(deleted=True)
     requests = [
         (1, None, 2, 200, oai_page(titled("late", "Fetched again"), token="x")),
-        (1, None, 1, 200, oai_page(AWKWARD_DC, dc_record(deleted=True), token=" a&amp;b\n", size=9)),
+        (1, None, 1, 200, oai_page(AWKWARD_DC, notice, token=" a&amp;b\n", size=9)),
         (1, "a&b", 3, None, None),
         (1, "a&b", 4, 200, oai_page(one, token="c")[:-5]),
         (1, "a&b", 5, 200, "<html><body>Busy</body></html>"),
@@ -54,8 +54,8 @@ def oai_responses():
     ]
     set_ids = {1: "007", 2: "a/b=c%", 4: "", 6: "__HIVE_DEFAULT_PARTITION__"}
     return [
-        (number, harvest, "https://oai.example", set_ids.get(harvest, "maps"), token, at(hour), *rest)
-        for number, (harvest, token, hour, *rest) in enumerate(requests, 1)
+        (n, harvest, "https://oai.example", set_ids.get(harvest, "maps"), token, at(hour), *rest)
+        for n, (harvest, token, hour, *rest) in enumerate(requests, 1)
     ]
 
 
@@ -149,8 +149,9 @@ def guide_pages():
         '<meta name="DC.Description"><!-- <div id="s-lg-guide-main">hidden -->'
         '<span id="s-lg-guide-main">span</span><div data-id="s-lg-guide-main">look-alike</div>'
         "<DIV title='a>b' ID='s-lg-guide-header-info'><h1>Field 101 notes</h1></DIV >"
-        '<div id="s-lg-guide-main"><div>Old</div>maps<script>var s="</div>";</script>x<!-- </div> -->'
-        "y<p>caf&eacute;&nbsp;&amp shop 1 < 2 a<3b<style>p{}</style><div>never closed</body>end"
+        '<div id="s-lg-guide-main"><div>Old</div>maps<script>var s="</div>";</script>'
+        "x<!-- </div> -->y<p>caf&eacute;&nbsp;&amp shop 1 < 2 a<3b<style>p{}</style>"
+        "<div>never closed</body>end"
     )
     recrawls = [(1, "mill"), (5, "mill"), (3, "river"), (3, "<b>river</b>"), (7, None), (9, "mill")]
     return [
@@ -175,11 +176,12 @@ def guide_pages():
 
 def marc_files():
     good = marc_record("1", data_field("245", "aMill river"))
+    malformed, unclosed = good.replace("Mill", "&"), good.removesuffix("</record>")
     contents = {
         "plain.xml": collection(AWKWARD_MARC, marc_record(None), "<record/>", good, good),
         "prefixed.xml": b"\xef\xbb\xbf" + collection(prefixed(good), prefixed(good, "m21")),
         "lone.xml": good.replace("<record>", '<record xmlns="urn:marc" >').encode(),
-        "broken.xml": collection(good.replace("Mill", "&"), good[:-9], good, "<records/>", good)[:-40],
+        "broken.xml": collection(malformed, unclosed, good, "<records/>", good)[:-40],
         "bytes.xml": collection(good, good).replace(b"Mill", b"M\xff\xe2\x82i\xed\xa0\x80ll", 1),
         "null.xml": None,
         "empty.xml": b"",
@@ -195,6 +197,7 @@ def marc_records():
         return marc_record(number, fields, data_field("650", "aMaps"), leader=leader)
 
     no_attributes = "<datafield><subfield>x</subfield><subfield/></datafield><controlfield/>"
+    chain = [step * 7 % 30 for step in range(30)]
     exports = [
         ("a", 1, AWKWARD_MARC),
         ("b", 1, prefixed(marc_record("0099", data_field("245", "bOnly b"), leader="short"))),
@@ -208,7 +211,7 @@ def marc_records():
         ("a", 3, numbered("tied", "(UNX)0", "")),
         ("b", 3, numbered("tied", "(UNX)0", " ", "n50")),
         ("c", 1, marc_record("bare")),
-        *(("ab"[n % 2], 1, numbered(f"{n * 7 % 30}", f" n{n * 7 % 30}\n", f"n{n * 7 % 30 + 1}")) for n in range(30)),
+        *(("ab"[link % 2], 1, numbered(link, f" n{link}\n", f"n{link + 1}")) for link in chain),
     ]
     return [(n, library, at(hour), xml) for n, (library, hour, xml) in enumerate(exports, 1)]
 
@@ -216,7 +219,7 @@ def marc_records():
 def marc_json():
     fields = [
         {"001": "7"},
-        {"245": {"subfields": [{"b": "and more"}, {"a": 'Café "{x}"\n'}], "ind2": " ", "ind1": "1"}},
+        {"245": {"subfields": [{"b": "more"}, {"a": 'Café "{x}"\n'}], "ind2": " ", "ind1": "1"}},
         {"650": {"ind1": " ", "ind2": "0", "subfields": [{"a": ""}, {"2": "x"}, {"v": "Maps"}]}},
         {"651": {"ind1": " ", "ind2": "0", "subfields": []}},
     ]
@@ -235,6 +238,7 @@ def marc_json():
 
 def stored_bibs():
     many = [f"heading {number}" for number in range(150)]
+    common = ["maps", "opera", "x"]
     draw = random.Random(1)
     rows = [
         ("007", "a", 1, ["Mill_river, CAFÉ 1861-1865"], ["Maps.", " maps", None, "Rivers"], [""]),
@@ -246,7 +250,7 @@ def stored_bibs():
         ("longer", "b", 5, ["mill"], ["rivers", *many[40:], "rare"], []),
         ("wordless", "c", 6, ["..."], [], []),
         *(
-            (f"r{n}", "a", n % 4, draw.choices(WORDS, k=4), draw.sample(["maps", "opera", "x"], 2), [])
+            (f"r{n}", "a", n % 4, draw.choices(WORDS, k=4), draw.sample(common, 2), [])
             for n in range(30)
         ),
     ]
@@ -267,7 +271,8 @@ def received_mixtures():
 def saved_model():
     draw = random.Random(2)
     terms = [*WORDS[:-2], "maps", "the", "never"]
-    return [(9 * n + 5, t, draw.choices([0.01, 0.02, 4.0, 9.0], k=100)) for n, t in enumerate(terms)]
+    weights = [0.01, 0.02, 4.0, 9.0]
+    return [(9 * n + 5, term, draw.choices(weights, k=100)) for n, term in enumerate(terms)]
 
 
 def stop_terms():

@@ -49,7 +49,7 @@ def test_harvest_stage_and_index(spark, tmp_path, odd, run, stored):
     for _ in range(2):
         run("index --input ~/out/records --bulk ~/bulk")
     documents = BulkFolder(spark, str(tmp_path / "bulk")).documents("`date.created` string")
-    assert documents.count() == 2 * records and documents.dropna().count() == 2
+    assert documents.count() == 2 * records and documents.toDF("made").dropna().count() == 2
 
 
 def test_harvest_envelopes_feed_the_merge_and_the_stream(spark, tmp_path, run):
@@ -91,9 +91,9 @@ def test_catalog_job_restarts_at_the_unfinished_stage(spark, tmp_path, odd, run)
     run(f"{command} --resume")
 
     assert finished.items() <= written_at(tmp_path / "whole").items()
-    steps, whole = (BulkFolder(spark, f"{tmp_path}/{name}/bulk").actions() for name in ("steps", "whole"))
+    whole = BulkFolder(spark, str(tmp_path / "whole/bulk")).actions()
     assert whole.count() == len(list(catalog.catalog_load(odd)))
-    assert_same_rows(whole, steps)
+    assert_same_rows(whole, BulkFolder(spark, str(tmp_path / "steps/bulk")).actions())
 
 
 def test_deliveries_are_loaded_as_they_land(spark, tmp_path, odd, run):

@@ -1,10 +1,9 @@
 """Column functions, on worked examples and against independent implementations."""
 
 import json
+import random
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, Tokenizer
 from pyspark.sql import functions as F
 
@@ -90,12 +89,13 @@ def test_subject_tags_and_notes_are_parameters(spark):
         record = marc.parse_marcxml(marcxml)
         return F.concat(marc.marc_subjects(record, ["647"]), marc.marc_notes(record, {"533": "zq"}))
 
-    assert evaluate(spark, [AWKWARD_MARC], "string", chosen) == [["Not a subject", "Not wanted", None]]
+    (values,) = evaluate(spark, [AWKWARD_MARC], "string", chosen)
+    assert values == ["Not a subject", "Not wanted", None]
 
 
 def test_marc_survives_conversion_to_json_and_back(spark, sample):
     records = readable_records(read_table(spark, sample.path, "marc_records"))
-    stored = records.select(F.col("record").alias("original"), to_marc_json(F.col("record")).alias("marc"))
+    stored = records.select("record", to_marc_json(F.col("record"))).toDF("original", "marc")
     for original, record in tuples(parse_stored_json(stored).select("original", "record")):
         assert original == record
 
@@ -106,7 +106,9 @@ def test_page_words_example(spark):
     pages = table(spark, "content string", [(page,)])
     expected = "Geology " * 19 + "Rock maps " * 9 + "Field notesOld maps caf shop"
     assert page_words(pages).first().words == expected
-    plain = PageLayout(subject_copies=1, description_copies=0, region_separator=" ", letters=r"\p{L}")
+    plain = PageLayout(
+        subject_copies=1, description_copies=0, region_separator=" ", letters=r"\p{L}"
+    )
     assert page_words(pages, plain).first().words == "Geology Field notes Old maps café shop"
 
 
@@ -129,19 +131,18 @@ def test_dropped_elements_are_a_parameter(spark, drop, expected):
 
 
 HTML_PIECES = [
-    *("<div>", "</div>", "</DIV >", "<div id=x>", "<DIV class='a>b' ID=\"x\">", "<div id='&#120;'>"),
+    *("<div>", "</div>", "</DIV >", "<div id=x>", "<DIV class='a>b' ID=\"x\">"),
     *("<div data-id='x'>", '<div id="y" id="x">', "<span id='x'>", "<p>", "</p>", "<br/>"),
     *('<a title="<div id=x>">', "<!-- </div> -->", "<!DOCTYPE html>", "<?php 1 ?>", "<divx>"),
     *("<script>'</div>'<div id=x></script>", "<STYLE a='>'>p{}</Style>", "<meta name=m>"),
-    *("<meta name=m content='1 &lt; 2'>", '<meta content=c\nname = "m"/>'),
+    *("<meta name=m content='1 &lt; 2'>", '<meta content=c\nname = "m"/>', "<div id='&#120;'>"),
     *("word", " ", "\n", "&amp;", "&amp ", "&nbsp;", "&#233;", "1 < 2", ">", "it's", "é"),
 ]
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True)
-@given(st.randoms(use_true_random=True))
-def test_html_agrees_with_the_standard_parser(spark, draw):
-    pages = ["".join(draw.choices(HTML_PIECES, k=draw.randrange(40))) for _ in range(1000)]
+def test_html_agrees_with_the_standard_parser(spark):
+    draw = random.Random(1)
+    pages = ["".join(draw.choices(HTML_PIECES, k=draw.randrange(40))) for _ in range(5000)]
     found = evaluate(
         spark, pages, "string", lambda c: extract_html(c, {"r": Region("div", "x")}, {"m": "m"})
     )

@@ -80,7 +80,8 @@ def test_unified_ids_are_stable_and_deleted_records_leave(spark, tmp_path):
     bulk = BulkFolder(spark, str(tmp_path), "all")
     for delivered in (envelopes, envelopes + later):
         sources = {"marc_records": exports, "oai_envelopes": delivered, "guide_pages": []}
-        index_unified(unified_documents(*(table(spark, *source) for source in sources.items())), bulk)
+        inputs = (table(spark, name, rows) for name, rows in sources.items())
+        index_unified(unified_documents(*inputs), bulk)
     assert dict(tuples(bulk.last_actions().select("doc_id", "action"))) == {
         "catalog:a%3Ab:c": "index",
         "catalog:a:b%3Ac": "index",
@@ -139,8 +140,9 @@ def test_only_newer_versions_are_sent(spark, tmp_path, monkeypatch):
         # The job dies between writing a sending and remembering its versions.
         patch.setattr(indexer.versions, "merge", None)
         arrive("first", *first)
-    late, deletion = titled("a", "Older"), dc_record("b", "2024-03-01", deleted=True)
-    arrive("second", *first, envelope(3, "a", late), envelope(4, "b", deletion), envelope(5, "c", "<"))
+    late = envelope(3, "a", titled("a", "Older"))
+    deletion = envelope(4, "b", dc_record("b", "2024-03-01", deleted=True))
+    arrive("second", *first, late, deletion, envelope(5, "c", "<"))
 
     assert_same_rows(
         indexer.bulk.actions().select("sending", "action", "doc_id"),

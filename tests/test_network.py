@@ -26,6 +26,7 @@ from shelfwork.sources.web import LiveWeb
 from tests.samples import oai_error, oai_page, titled
 from tests.support import assert_same_rows, table, tuples
 
+ENDPOINT = "http://oai.invalid"
 AT_ONCE = Retries(attempts=3, wait_seconds=0)
 
 
@@ -63,21 +64,22 @@ def provider_answer(request, times):
         return Reply(503)
     if set_id == "refused":
         return Reply(200, oai_error("badArgument"))
-    following = {"long": page + 1 if page < 5 else None, "loop": page % 3 + 2, "down": 2 if page == 1 else None}
-    token = following.get(set_id) and f"{set_id}&amp;page={following[set_id]}"
+    links = {"long": {1: 2, 2: 3, 3: 4, 4: 5}, "loop": {1: 2, 2: 3, 3: 4, 4: 2}, "down": {1: 2}}
+    following = links.get(set_id, {}).get(page)
+    token = following and f"{set_id}&amp;page={following}"
     return Reply(200, oai_page(titled(f"{set_id}:{page}", "Title"), token=token))
 
 
 def test_live_harvest_pages_retries_and_resumes(spark, tmp_path):
     transport = Recording(tmp_path / "requests", provider_answer)
     sets = ["long", "loop", "down", "refused", None]
-    provider = OaiProvider("http://oai.invalid", sets, "oai_dc", transport, AT_ONCE, pages_per_pass=2)
+    provider = OaiProvider(ENDPOINT, sets, "oai_dc", transport, AT_ONCE, pages_per_pass=2)
 
     def run(resume):
         job = JobFolder(spark, str(tmp_path / "job"), resume)
-        records = stage_harvest(provider, job).select("set_id", "page_no")
+        records = tuples(stage_harvest(provider, job).select("set_id", "page_no"))
         report = read_report(job).select("set_id", "state", "error_code")
-        return Counter(set_id for set_id, _ in set(tuples(records))), records.count(), tuples(report)
+        return Counter(set_id for set_id, _ in set(records)), len(records), tuples(report)
 
     pages, records, report = run(resume=False)
     assert pages == {"long": 5, "loop": 4, "down": 1, None: 1} and records == pages.total()
@@ -94,9 +96,9 @@ def test_live_harvest_pages_retries_and_resumes(spark, tmp_path):
 def test_a_log_of_other_sets_is_refused(spark, tmp_path):
     transport = Recording(tmp_path / "requests", provider_answer)
     log_folder = str(tmp_path / "log")
-    harvest_oai(spark, OaiProvider("http://oai.invalid", ["a"], transport=transport), log_folder)
+    harvest_oai(spark, OaiProvider(ENDPOINT, ["a"], transport=transport), log_folder)
     with pytest.raises(ValueError, match="other sets"):
-        harvest_oai(spark, OaiProvider("http://oai.invalid", ["b"], transport=transport), log_folder)
+        harvest_oai(spark, OaiProvider(ENDPOINT, ["b"], transport=transport), log_folder)
 
 
 def test_live_fetch_resumes_without_fetching_stored_pages(spark, tmp_path):
@@ -144,13 +146,13 @@ def test_live_fetch_resumes_without_fetching_stored_pages(spark, tmp_path):
 def cluster_answer(request, times):
     assert request.url.endswith(".invalid/_bulk") and request.body.endswith("\n")
     lines = [json.loads(line) for line in request.body.splitlines()]
-    actions = [(verb, line[verb]["_id"]) for line in lines for verb in ("index", "delete") if verb in line]
+    actions = [(verb, address["_id"]) for line in lines for verb, address in line.items()]
     if len(actions) > 4:
         if times == 1:
             raise ConnectionError("reset")
         return Reply(413)
     statuses = {"bad": 400, "busy": 429 if len(actions) > 2 else 201, "never": 503, "gone": 404}
-    items = [{verb: {"_id": key, "status": statuses.get(key, 201), "error": "why"}} for verb, key in actions]
+    items = [{verb: {"_id": key, "status": statuses.get(key, 201)}} for verb, key in actions]
     return Reply(200, json.dumps({"errors": True, "items": items}))
 
 
@@ -178,6 +180,14 @@ def test_delivery_checks_every_item(spark, tmp_path):
     assert deliver(bulk, cluster, job) == [receipts] and transport.requests() == sent
 
 
+def test_a_missing_index_can_be_detected():
+    def answer(request):
+        return Reply(200 if request.url == "http://one.invalid/books/_settings" else 404)
+
+    cluster = SearchCluster(("http://one.invalid",), answer)
+    assert cluster.has_index("books") and not cluster.has_index("maps")
+
+
 def canned(raw_response: bytes, seen: list, **options) -> HttpTransport:
     """The real transport, with the socket replaced by fixed bytes."""
 
@@ -196,9 +206,9 @@ def canned(raw_response: bytes, seen: list, **options) -> HttpTransport:
 
 
 def test_http_reports_redirects_and_decodes_bodies():
-    raw = b"HTTP/1.1 302 Found\r\nLocation: ../b\r\nContent-Type: text/html; charset=latin-1\r\n\r\n\xe9"
+    head = b"HTTP/1.1 302 Found\r\nLocation: ../b\r\nContent-Type: text/html; charset=latin-1"
     seen = []
-    reply = canned(raw, seen)(Request("http://a.invalid/x/é y?q=%20"))
+    reply = canned(head + b"\r\n\r\n\xe9", seen)(Request("http://a.invalid/x/é y?q=%20"))
     assert reply == Reply(302, "é", "http://a.invalid/b")
     assert [request.full_url for request in seen] == ["http://a.invalid/x/%C3%A9%20y?q=%20"]
 

@@ -54,7 +54,8 @@ def test_length_quantiles_are_within_one_percent(spark, tables):
         assert (records, longest) == (len(lengths), lengths.max())
         for share, estimate in zip((0.1, 0.5, 0.9), quantiles, strict=True):
             assert estimate in lengths
-            assert np.mean(lengths < estimate) - 0.01 <= share <= np.mean(lengths <= estimate) + 0.01
+            assert np.mean(lengths < estimate) <= share + 0.01
+            assert np.mean(lengths <= estimate) >= share - 0.01
 
 
 def test_preview_shows_stored_rows(spark, tables):
@@ -130,8 +131,8 @@ def test_envelopes_hold_the_reached_pages_in_order(spark, tables):
         return identifier, harvest.is_deleted(record), harvest.values(record)
 
     expected = []
-    in_order = sorted(harvest.pages(tables), key=lambda p: (p[1]["requested_at"], p[1]["response_id"]))
-    for page_no, page in in_order:
+    pages = harvest.pages(tables)
+    for page_no, page in sorted(pages, key=lambda p: (p[1]["requested_at"], p[1]["response_id"])):
         contents = [
             *(["listed"] if page_no == 1 else []),
             *map(summary, page["records"]),

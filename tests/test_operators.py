@@ -38,17 +38,17 @@ def test_salted_lookup_equals_a_join(spark, as_if_large, how):
 
 def test_lookup_splits_a_frequent_key(spark, as_if_large, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") >= 15_000, F.col("id")).otherwise(0))
+    rows = spark.range(30_000).withColumn("key", F.greatest("id", F.lit(15_000)))
     names = spark.range(30_000).select(F.col("id").alias("key"), F.hash("id").alias("name"))
     assert largest_task_share(lookup(rows, names, ["key"])) < 0.15
 
 
 def test_top_rows_beyond_the_pruning_limit(spark, configure):
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": "2"})
-    rows = table(spark, "key string, value int", [(None if n % 9 else "a", n) for n in range(900)])
+    rows = table(spark, "key string, value int", [(None if n % 9 else "a", n) for n in range(99)])
     assert_same_rows(
         top_per_group(rows, ["key"], [F.desc("value")], 3),
-        [(None, 899, 1), (None, 898, 2), (None, 897, 3), ("a", 891, 1), ("a", 882, 2), ("a", 873, 3)],
+        [(None, 98, 1), (None, 97, 2), (None, 96, 3), ("a", 90, 1), ("a", 81, 2), ("a", 72, 3)],
     )
 
 
@@ -66,8 +66,11 @@ def test_sequences_carry_across_slices(spark, as_if_large, configure):
     rows = [(draw.choice("hhhhhabc"), n, draw.choice([None, 1, 5])) for n in range(400)]
     expected = []
     for sequence in grouped(rows, lambda row: row[0]).values():
-        values = [None] + [row[2] for row in sequence]
-        expected += [(*row, values[n], sum(filter(None, values[: n + 2]))) for n, row in enumerate(sequence)]
+        previous, total = None, 0
+        for key, time, value in sequence:
+            total += value or 0
+            expected.append((key, time, value, previous, total))
+            previous = value
     sequences = sliced(table(spark, "key string, time int, value int", rows), ["key"], ["time"])
     assert largest_task_share(sequences.table) < 0.2
     result = sequences.with_previous("previous", F.col("value"))
@@ -102,13 +105,15 @@ def test_chain_positions(spark, links_per_task):
         for size in range(40)
     ]
     chains += [{None: 0, **{n: n + 1 for n in range(150)}, 150: 70, 999: 5}, {1: 2, 2: None}]
-    rows = [(c, node, following) for c, links in enumerate(chains) for node, following in links.items()]
-    ids = {row[:2]: number for number, row in enumerate(rows)}
-    links = table(spark, "id bigint, chain int, node int, next int", [(ids[r[:2]], *r) for r in rows])
-    assert_same_rows(
-        chain_positions(links, links_per_task),
-        [(ids[c, node], no) for c, links in enumerate(chains) for node, no in walk(links, None)[0].items()],
-    )
+    rows, expected = [], []
+    for chain, links in enumerate(chains):
+        positions, _ = walk(links, None)
+        for node, following in links.items():
+            if node in positions:
+                expected.append((len(rows), positions[node]))
+            rows.append((len(rows), chain, node, following))
+    linked = table(spark, "id bigint, chain int, node int, next int", rows)
+    assert_same_rows(chain_positions(linked, links_per_task), expected)
 
 
 def test_components_across_many_tasks(spark, configure):
@@ -130,7 +135,8 @@ def test_components_across_many_tasks(spark, configure):
 def test_pair_counts(spark, piece_size):
     draw = random.Random(5)
     items = [f"i{n}" for n in range(60)]
-    lists = Counter(tuple(sorted(draw.sample(items, draw.choice([1, 2, 3, 20])))) for _ in range(60))
+    lists = Counter(tuple(sorted(draw.sample(items, size))) for size in [1, 2, 3, 20] * 15)
+    lists.update(list(lists)[:8])
     uses = Counter(item for listed in lists.elements() for item in listed)
     pairs = Counter(pair for listed in lists.elements() for pair in combinations(listed, 2))
     frequent = measure(table(spark, "item string", [(i,) for i, n in uses.items() if n >= 3]))
@@ -164,12 +170,14 @@ def test_best_overlaps_are_exact(spark, common_items, tuning):
     expected = []
     for seeker, wanted in enumerate(seekers):
         best = sorted(((len(wanted & held), n) for n, held in enumerate(offers)), reverse=True)[:3]
-        expected += [(seeker, n, shared, rank) for rank, (shared, n) in enumerate(best, 1) if shared]
-    sides = (
-        table(spark, f"{name} int, item string", [(n, i) for n, held in enumerate(side) for i in held])
-        for name, side in (("seeker", seekers), ("offer", offers))
-    )
-    assert_same_rows(best_overlaps(*sides, 3, **tuning), expected)
+        expected += [(seeker, n, size, rank) for rank, (size, n) in enumerate(best, 1) if size]
+
+    def side(name, members):
+        rows = [(number, item) for number, held in enumerate(members) for item in held]
+        return table(spark, f"{name} int, item string", rows)
+
+    found = best_overlaps(side("seeker", seekers), side("offer", offers), 3, **tuning)
+    assert_same_rows(found, expected)
 
 
 def neighbours_of(spark, matrix, **options):

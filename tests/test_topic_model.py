@@ -28,7 +28,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(corpus):
-    return learn_topics(corpus, ["id"], SETTINGS)
+    return learn_topics(corpus, ["id"], SETTINGS).model
 
 
 def test_each_theme_gets_its_own_topic(corpus, model):
@@ -40,7 +40,7 @@ def test_each_theme_gets_its_own_topic(corpus, model):
 
 
 def test_a_refit_ignores_the_layout_of_the_input(corpus, model):
-    refit = learn_topics(corpus.repartition(7, "tokens"), ["id"], SETTINGS)
+    refit = learn_topics(corpus.repartition(7, "tokens"), ["id"], SETTINGS).model
     assert refit.terms == model.terms and np.array_equal(refit.weights, model.weights)
 
 

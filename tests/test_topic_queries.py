@@ -80,7 +80,8 @@ def assert_described(rows, terms, topics):
     assert len(rows) == topics * min(20, len(terms))
     for ranked in grouped(sorted(rows, key=lambda r: r["rank"]), lambda r: r["topic"]).values():
         weights = [row["weight"] for row in ranked]
-        assert [row["rank"] for row in ranked] == list(range(1, len({r["term"] for r in ranked}) + 1))
+        assert [row["rank"] for row in ranked] == list(range(1, len(ranked) + 1))
+        assert len({row["term"] for row in ranked}) == len(ranked)
         assert all(terms[row["term"]] == row["term_id"] for row in ranked)
         assert weights == sorted(weights, reverse=True)
         assert min(weights) > 0 and sum(weights) <= 1 + 1e-12
@@ -88,7 +89,7 @@ def assert_described(rows, terms, topics):
 
 def assert_indexed(rows):
     terms = vocabulary(row["stop_removed"] for row in rows)
-    assert all(row["tagged"] == any(token in terms for token in row["stop_removed"]) for row in rows)
+    assert all(row["tagged"] == bool(terms.keys() & row["stop_removed"]) for row in rows)
     assert_tags([(row["stop_removed"], map(row.get, tag_columns())) for row in rows], terms, 100)
 
 
