@@ -72,6 +72,6 @@ def test_reports_do_not_read_documents(spark, many_files, plan_of, name):
 
 
 def test_frequent_keys_shrink_before_the_shuffle(spark, plan_of):
-    rows = spark.range(0, 100, 1, 2).withColumn("key", F.col("id") % 2)
+    rows = spark.range(0, 100_000, 1, 2).withColumn("key", F.col("id") % 2)
     assert "partial_max_by" in plan_of(latest_per_key(rows, ["key"], ["id"]))
     assert "1000, Partial" in plan_of(top_per_group(rows, ["key"], ["id"], 1000))
