@@ -54,6 +54,7 @@ from shelfwork.streaming.running import stream_table, wait_for
 Args = argparse.Namespace
 Command = Callable[[SparkSession, Args], None]
 Option = Callable[[argparse.ArgumentParser], object]
+Store = RecordStore | CatalogStore | PageHistory
 
 _COMMANDS: dict[Command, Sequence[Option]] = {}
 
@@ -99,13 +100,17 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
         parser.add_argument(name, type=int)
 
 
+def _merge_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--store", metavar="PATH", required=True, help="folder of the stored table")
+    parser.add_argument("--batch", required=True, help="name of this batch; a name is merged once")
+    parser.add_argument("--export", metavar="PATH", help="also write the table as plain Parquet")
+
+
 _OUTPUT = _path("--output", "folder to write; an existing one is refused")
 _RESUME = _option("--resume", "go on in the output of a stopped run", action="store_true")
 _MANIFEST = _path("--manifest", "JSON Lines file or folder that lists the pages")
 _RECORDED_WEB = _option("--responses", "recorded web responses to use", metavar="PATH")
 _TIMEOUT = _option("--timeout", "seconds allowed per request", type=float, default=30.0)
-_BATCH = _option("--batch", "name of this batch; a name is merged once", required=True)
-_STORE = _path("--store", "folder of the stored table")
 _STREAM_OUTPUT = _path("--output", "folder for the results and the stream's progress")
 _EVERY = _option("--every", "keep running and look for input this often, such as '5 minutes'")
 
@@ -282,22 +287,28 @@ def post(spark: SparkSession, args: Args) -> None:
     deliver(BulkFolder(spark, args.bulk), cluster, _job(spark, args))
 
 
-@_command(_path("--input", "envelopes"), _STORE, _BATCH)
+def _merge(spark: SparkSession, args: Args, store: Store) -> None:
+    store.merge(read_stage(spark, args.input), args.batch)
+    if args.export:
+        write_stage(store.read(), args.export)
+
+
+@_command(_path("--input", "envelopes"), _merge_options)
 def merge_harvest(spark: SparkSession, args: Args) -> None:
     """Merge a harvest into the table of current records."""
-    RecordStore(spark, args.store).merge(read_stage(spark, args.input), args.batch)
+    _merge(spark, args, RecordStore(spark, args.store))
 
 
-@_command(_path("--input", "exported records"), _STORE, _BATCH)
+@_command(_path("--input", "exported records"), _merge_options)
 def merge_catalog(spark: SparkSession, args: Args) -> None:
     """Merge a catalog export into the current bibliographic table."""
-    CatalogStore(spark, args.store).merge(read_stage(spark, args.input), args.batch)
+    _merge(spark, args, CatalogStore(spark, args.store))
 
 
-@_command(_path("--input", "fetched guide pages"), _STORE, _BATCH)
+@_command(_path("--input", "fetched guide pages"), _merge_options)
 def merge_crawl(spark: SparkSession, args: Args) -> None:
     """Merge a crawl into the history of page texts."""
-    PageHistory(spark, args.store).merge(read_stage(spark, args.input), args.batch)
+    _merge(spark, args, PageHistory(spark, args.store))
 
 
 @_command(_path("--input", "folder of envelopes"), _target(DIRECT_TARGET), _STREAM_OUTPUT, _EVERY)

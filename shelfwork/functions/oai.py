@@ -100,6 +100,16 @@ def _record(record: Element) -> tuple:
     )
 
 
+def _document(record: Element) -> str | None:
+    """A record as XML of its own; None if it is nested too deeply to be written."""
+    record.tail = None
+    try:
+        # A parser would read a literal carriage return back as a line feed.
+        return ElementTree.tostring(record, encoding="unicode").replace("\r", "&#13;")
+    except RecursionError:
+        return None
+
+
 def read_page(body: str) -> Page | None:
     """Summarize one response body; None unless it is well-formed XML with the root OAI-PMH."""
     root = _root(body, "OAI-PMH")
@@ -133,10 +143,8 @@ def page_contents(body: Column | str) -> Column:
     """Each page's records as XML documents of their own, and its protocol errors."""
 
     def standalone(record: Element) -> tuple:
-        record.tail = None
-        # A parser would read a literal carriage return back as a line feed.
-        document = ElementTree.tostring(record, encoding="unicode").replace("\r", "&#13;")
-        return _first_child([_first_child([record], "header")], "identifier").text, document
+        header = _first_child([record], "header")
+        return _first_child([header], "identifier").text, _document(record)
 
     def contents(text: str) -> tuple | None:
         root = _root(text, "OAI-PMH")

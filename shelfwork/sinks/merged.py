@@ -6,16 +6,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork import files
-from shelfwork.operators.rows import cached
-from shelfwork.sinks.stages import (
-    QUARANTINE,
-    accepted_rows,
-    is_finished,
-    quarantined_rows,
-    read_folders,
-    write_once,
-    write_stage,
-)
+from shelfwork.sinks.stages import is_finished, read_stages, write_stage
 
 _SNAPSHOT = "snapshot"
 
@@ -24,15 +15,19 @@ def _label(part: str) -> str:
     return part.partition("-")[2]
 
 
+def _batch_label(batch: int | str) -> str:
+    return f"batch-{quote(str(batch), safe='')}"
+
+
 class MergedTable:
-    """A table whose rows are the `fold` of all the batches merged so far.
+    """A merge-on-read table, whose rows are the `fold` of all the batches merged so far.
 
     `fold` reduces rows to one per key, and must give the same result whether it sees the rows at
     once or its own partial results: the latest version per id, say, or sums per term.
 
-    Merging writes only the folded batch, as a new Parquet folder, so its cost does not grow with
-    the table, and a merge that stops half way is never seen by readers. Reading folds the last
-    snapshot with the batches after it. Once those are `compact_every`, a snapshot is written.
+    Merging writes only the batch's changes, as a new stage. So its cost does not grow with the
+    table, and a merge that stops half way is never seen by readers. Reading folds the last
+    snapshot with the batches after it; once those number `compact_every`, they become a snapshot.
     """
 
     def __init__(
@@ -49,33 +44,28 @@ class MergedTable:
         self.fold = fold
         self.compact_every = compact_every
 
-    def merge(self, rows: DataFrame, batch: int | str) -> bool:
+    def merge(self, changes: DataFrame, batch: int | str) -> bool:
         """Merge rows as the named batch, unless it was merged before; tell whether it was new.
 
-        Rows with a quarantine note go to the stage `quarantine/batch-<name>` instead.
+        Rows with a quarantine note stay out of the table, in the quarantine at `batch_path`.
         """
-        label = f"batch-{quote(str(batch), safe='')}"
-        if any(self._is_finished(part) for part in self._parts() if _label(part) == label):
+        if self.batch_path(batch) is not None:
             return False
-        if QUARANTINE in rows.columns:
-            with cached(rows):
-                write_once(
-                    self.spark,
-                    f"{self.path}/{QUARANTINE}/{label}",
-                    lambda path: write_stage(quarantined_rows(rows), path),
-                )
-                self._add(label, self.fold(accepted_rows(rows)))
-        else:
-            self._add(label, self.fold(rows))
+        self._add(_batch_label(batch), changes)
         if len(self._live()) >= self.compact_every:
             self.compact()
         return True
 
+    def batch_path(self, batch: int | str) -> str | None:
+        """The stage that holds a batch, if it has been merged."""
+        attempts = (part for part in self._parts() if _label(part) == _batch_label(batch))
+        return next((self._folder(part) for part in attempts if self._is_finished(part)), None)
+
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
-        paths = [self._folder(part) for part in self._live()]
-        rows = read_folders(self.spark, paths, self.schema)
-        return self.fold(rows) if len(paths) > 1 else rows
+        live = self._live()
+        rows = read_stages(self.spark, [self._folder(part) for part in live], self.schema)
+        return rows if all(_label(part) == _SNAPSHOT for part in live) else self.fold(rows)
 
     def compact(self) -> None:
         """Write the current table as one snapshot, which reads without a shuffle."""
@@ -94,8 +84,7 @@ class MergedTable:
 
     def _parts(self) -> list[str]:
         """The folders `<number>-<label>` in the order of writing, finished or not."""
-        names = files.children(self.spark, f"{self.path}/parts")
-        return [name for name in names if name[0].isdigit()]
+        return [name for name in files.children(self.spark, self.path) if name[0].isdigit()]
 
     def _live(self) -> list[str]:
         """The finished parts, back to the last snapshot."""
@@ -107,7 +96,7 @@ class MergedTable:
         return live
 
     def _folder(self, part: str) -> str:
-        return f"{self.path}/parts/{part}"
+        return f"{self.path}/{part}"
 
     def _is_finished(self, part: str) -> bool:
         return is_finished(self.spark, self._folder(part))

@@ -125,16 +125,16 @@ def stage_all(df: DataFrame, path: str) -> DataFrame:
     return _scan(df.sparkSession, path, df.schema).drop(QUARANTINE, _SPLIT)
 
 
-def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The rows of several Parquet folders; an empty table if there are none."""
-    if not paths:
-        return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*")
+def read_stages(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The accepted rows of several stages; an empty table if there are none."""
+    folders = []
+    for path in paths:
+        if files.exists(spark, f"{path}/{_SPLIT}=accepted"):
+            folders.append(f"{path}/{_SPLIT}=accepted")
+        elif not files.exists(spark, f"{path}/{_SPLIT}=quarantined"):
+            folders.append(path)
     # The recursive lookup keeps Spark from reading folder names as partition columns.
-    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup="true")
-
-
-def _struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
 
 class JobFolder:
@@ -198,10 +198,5 @@ class GrowingTable:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The accepted rows of one part, or of all."""
-        paths = []
-        for path in map(self.part_path, self.parts() if number is None else [number]):
-            if files.exists(self.spark, f"{path}/{_SPLIT}=accepted"):
-                paths.append(f"{path}/{_SPLIT}=accepted")
-            elif not files.exists(self.spark, f"{path}/{_SPLIT}=quarantined"):
-                paths.append(path)
-        return read_folders(self.spark, paths, self.schema)
+        numbers = self.parts() if number is None else [number]
+        return read_stages(self.spark, [self.part_path(n) for n in numbers], self.schema)

@@ -41,7 +41,10 @@ class CurrentTexts:
             failed.cast("bigint").alias("failures"),
             F.when(~failed, F.struct("fetched_at", "fetch_id", "words")).alias("latest"),
         )
-        return for_each_batch(fetches, self.texts.merge, self.output, every)
+        return for_each_batch(fetches, self._add_fetches, self.output, every)
+
+    def _add_fetches(self, fetches: DataFrame, batch: int) -> None:
+        self.texts.merge(_page_totals(fetches), batch)
 
     def read(self) -> DataFrame:
         """Each page's fetches and failures, and the id, time and words of its last good fetch."""

@@ -98,7 +98,7 @@ class HarvestProgress:
         return for_each_batch(delivered_once(events), self._add_counts, self.output, every)
 
     def _add_counts(self, events: DataFrame, batch: int) -> None:
-        if not self.counts.merge(events, batch):
+        if not self.counts.merge(_daily_totals(events), batch):
             # A batch that comes again must still be read, or its ids would not enter the state.
             events.write.format("noop").mode("append").save()
 

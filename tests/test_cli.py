@@ -5,7 +5,6 @@ import logging
 import pytest
 
 from shelfwork.cli import main
-from shelfwork.plans.harvest.versions import RecordStore
 from shelfwork.sinks.bulk import BulkFolder
 from shelfwork.sinks.stages import read_quarantine, read_stage
 from shelfwork.streaming.catalog import CatalogLoader
@@ -52,11 +51,11 @@ def test_harvest_stage_and_index(spark, tmp_path, odd, run, stored):
     assert documents.count() == 2 * records and documents.toDF("made").dropna().count() == 2
 
 
-def test_harvest_envelopes_feed_the_merge_and_the_stream(spark, tmp_path, run):
+def test_harvest_envelopes_feed_the_merge_and_the_stream(spark, tmp_path, run, stored):
     run("harvest-envelopes --responses @/oai_responses.parquet --sets 007 --output ~/out")
-    run("merge-harvest --input ~/out/envelopes --store ~/store --batch monday")
+    run("merge-harvest --input ~/out/envelopes --store ~/store --batch monday --export ~/current")
     run("follow-harvest --input ~/out/envelopes --output ~/followed")
-    current = RecordStore(spark, str(tmp_path / "store")).read()
+    current = stored("current")
     indexed = HarvestIndexer(spark, str(tmp_path / "followed/index")).read().dropna()
     assert_same_rows(current.select("id"), [("a",), ("r",), (" oai:1 ",)])
     assert_same_rows(current.select("id", "envelope_id"), indexed.select("doc_id", "envelope_id"))
@@ -106,6 +105,15 @@ def test_deliveries_are_loaded_as_they_land(spark, tmp_path, odd, run):
     )
 
 
+def test_a_refreshed_model_tags_arriving_records(spark, tmp_path, run, stored):
+    bibs = "--input @/stored_bibs.parquet --stop-terms @/stop_terms.parquet"
+    run(f"refresh-model {bibs} --model @/saved_model.parquet --output ~/refreshed")
+    assert stored("refreshed/drift").count() == 100
+    run("query stage_preview --tables @ --output ~/arrivals")
+    run("follow-catalog --input ~/arrivals --model ~/refreshed/model --output ~/out")
+    assert BulkFolder(spark, str(tmp_path / "out/index/bulk")).actions().count() == 10
+
+
 def test_query_and_show(run, capsys):
     run("query oai_set_directory --tables @ --output ~/sets")
     run("show --input ~/sets")

@@ -54,8 +54,9 @@ def test_merges_ignore_order_replays_and_stops(spark, tmp_path, odd, store_type,
     ],
 )
 def test_merges_quarantine_with_reasons(spark, tmp_path, store_type, source, reasons):
-    store_type(spark, str(tmp_path)).merge(table(spark, source, ROWS[source]()), 1)
-    rejects = read_quarantine(spark, str(tmp_path / "quarantine/batch-1"))
+    store = store_type(spark, str(tmp_path))
+    store.merge(table(spark, source, ROWS[source]()), 1)
+    rejects = read_quarantine(spark, store.table.batch_path(1))
     assert dict(tuples(rejects.groupBy("reason").count())) == reasons
 
 
