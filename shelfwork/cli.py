@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -57,6 +58,8 @@ Option = Callable[[argparse.ArgumentParser], object]
 Store = RecordStore | CatalogStore | PageHistory
 
 _COMMANDS: dict[Command, Sequence[Option]] = {}
+# The options that a resumed job may change, because its stages do not depend on them.
+_FREE_ON_RESUME = ("conf", "connections", "nodes", "output", "require_index", "resume", "timeout")
 
 
 def _command(*options: Option) -> Callable[[Command], Command]:
@@ -141,7 +144,9 @@ def _settings(args: Args, defaults: TopicSettings) -> TopicSettings:
 
 
 def _job(spark: SparkSession, args: Args) -> JobFolder:
-    return JobFolder(spark, args.output, args.resume)
+    given = {name: value for name, value in vars(args).items() if name not in _FREE_ON_RESUME}
+    description = json.dumps(given | {"run": args.run.__name__}, sort_keys=True)
+    return JobFolder(spark, args.output, args.resume, description)
 
 
 @_command(

@@ -1,6 +1,6 @@
 """Folder bookkeeping through the session's Hadoop file systems (local, HDFS, object stores)."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path):
@@ -20,10 +20,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def uri_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file, named as `DataFrame.inputFiles` names it."""
-    system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(location).getLen()
+def input_count(df: DataFrame) -> int:
+    """How many files a DataFrame reads. Unlike `inputFiles`, this does not fetch their names."""
+    return len(df._jdf.inputFiles())
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The total length of the files that a DataFrame reads, at one request per file."""
+    spark = df.sparkSession
+    located = (_locate(spark, spark._jvm.java.net.URI(uri)) for uri in df.inputFiles())
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -31,7 +37,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # Joining the paths in the JVM takes one call however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def head(spark: SparkSession, path: str, length: int) -> bytes:
@@ -49,3 +58,13 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = _locate(spark, path)
     if not system.rename(location, _locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()

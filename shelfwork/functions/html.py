@@ -34,6 +34,13 @@ _START_TAG = re.compile(rf"<[^\s/>]*+({_TAG_REST})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
 
 
+class Region(NamedTuple):
+    """The first element of a page with this tag name and, if given, this id."""
+
+    tag: str
+    id: str | None = None
+
+
 def _decoded(text: str) -> str:
     try:
         return unescape(text)
@@ -42,13 +49,6 @@ def _decoded(text: str) -> str:
         return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))
 
 
-class Region(NamedTuple):
-    """The first element of a page with this tag name and, if given, this id."""
-
-    tag: str
-    id: str | None = None
-
-
 def _attribute(start_tag: str, name: str) -> str | None:
     for found in _ATTRIBUTE.finditer(_START_TAG.match(start_tag)[1]):
         if found[1].lower() == name:

@@ -18,13 +18,10 @@ def spread(df: DataFrame) -> DataFrame:
     An input whose files already fill the cores is returned as it is, so large tables are never
     shuffled for this.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    paths = [] if df.isStreaming else df.inputFiles()
-    if not 0 < len(paths) < cores:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or not 0 < files.input_count(df) < cores:
         return df
-    small = sum(files.uri_size(spark, path) for path in paths) < cores * _BYTES_PER_CORE
-    return df.repartition(cores) if small else df
+    return df.repartition(cores) if files.input_bytes(df) < cores * _BYTES_PER_CORE else df
 
 
 def row_hash(df: DataFrame) -> Column:
@@ -63,15 +60,10 @@ def keep_present(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull())
 
 
-def arrival_batches(df: DataFrame, row_id: str, batches: int = 3) -> list[DataFrame]:
-    """Cut a table into consecutive batches of similar size that together hold every row.
+def in_batches(df: DataFrame, row_id: str, batches: int = 3) -> list[DataFrame]:
+    """Deal a table's rows into batches that together hold every row exactly once.
 
-    `row_id` is a non-null number that follows arrival, so each batch skips most of the files.
+    Each batch draws evenly on all files, so it keeps all tasks busy without a shuffle.
     """
-    shares = [number / batches for number in range(1, batches)]
-    cuts = df.agg(F.percentile_approx(row_id, shares)).first()[0] if shares else None
-    parts, rest = [], df
-    for cut in sorted(set(cuts or ())):
-        parts.append(rest.where(F.col(row_id) <= cut))
-        rest = df.where(F.col(row_id) > cut)
-    return [*parts, rest]
+    batch = F.pmod(F.xxhash64(row_id), F.lit(batches))
+    return [df.where(batch == number) for number in range(batches)]

@@ -26,6 +26,11 @@ MAX_MODEL_WEIGHTS = 20_000_000
 # Mini-batches of fewer documents are too noisy to tell topics apart.
 _MIN_BATCH_DOCUMENTS = 1000
 
+# Training work is counted in terms by topics, and a document costs as much as this many terms.
+_WORK_PER_DOCUMENT = 30
+_WORK_FOR_ONE_TASK = 75_000
+_MAX_DOCUMENTS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class TopicSettings:
@@ -116,9 +121,10 @@ def describe_topics(model_table: DataFrame, count: int = TERMS_PER_TOPIC) -> Dat
     )
 
 
-def _training_partitions(documents: int) -> int:
+def _training_partitions(documents: int, work_per_iteration: float) -> int:
     """Each task returns a whole matrix per iteration, so tasks grow in size as well as number."""
-    return math.ceil(max(math.sqrt(documents) / 13, documents / 1_000_000))
+    by_work = math.sqrt(work_per_iteration / _WORK_FOR_ONE_TASK)
+    return math.ceil(max(by_work, documents / _MAX_DOCUMENTS_PER_TASK))
 
 
 def fit_topics(
@@ -127,29 +133,30 @@ def fit_topics(
     """Fit latent Dirichlet allocation to `count_vectors` by online variational Bayes.
 
     What MLlib learns depends on how the documents are laid out. They are therefore laid out by
-    their `key` columns and their number alone, which makes the model the same on any cluster and
+    their `key` columns and their counts alone, which makes the model the same on any cluster and
     for any order of the input. Without any counts, all weights are equal.
     """
     _check_size(len(terms), settings.topics)
     training = counted.where(F.col("counted_tokens") > 0)
-    documents = training.count()
+    documents, cells = training.agg(F.count("*"), F.sum(F.array_size("term_ids"))).first()
     log.info("fitting %d topics to %d documents", settings.topics, documents)
     if documents == 0:
         return TopicModel(range(len(terms)), terms, np.ones((len(terms), settings.topics)))
 
+    # The mini-batches add up to at least one pass over the corpus.
+    batch_share = min(1.0, max(1 / settings.iterations, _MIN_BATCH_DOCUMENTS / documents))
+    work = batch_share * settings.topics * (cells + _WORK_PER_DOCUMENT * documents)
     laid_out = (
         training.select(F.xxhash64(*key, "term_ids", "counts").alias("place"), "features")
-        .repartition(_training_partitions(documents), "place")
+        .repartition(_training_partitions(documents, work), "place")
         .sortWithinPartitions("place")
     )
-    # The mini-batches add up to at least one pass over the corpus. MLlib's default learning offset
-    # suits thousands of iterations; after a few, it would leave the topics mostly random.
-    batch_share = max(1 / settings.iterations, _MIN_BATCH_DOCUMENTS / documents)
     fitted = LDA(
         k=settings.topics,
         maxIter=settings.iterations,
         seed=settings.seed,
-        subsamplingRate=min(1.0, batch_share),
+        subsamplingRate=batch_share,
+        # The default suits thousands of iterations; after twenty it leaves topics mostly random.
         learningOffset=1.0,
     ).fit(laid_out)
     return TopicModel(range(len(terms)), terms, repeatable(fitted.topicsMatrix().toArray()))

@@ -66,7 +66,7 @@ def audit_files(delivery: DataFrame, records: DataFrame) -> DataFrame:
         .agg(
             F.count_if(good).alias("good_records"),
             F.count_if(~good).alias("bad_records"),
-            F.count_if(good & F.col("marcxml").contains("�")).alias("repaired_records"),
+            F.count_if(good & F.col("marcxml").contains("\ufffd")).alias("repaired_records"),
         )
     )
     listing = delivery.select("file_path", is_export("file_path").alias("is_read"))

@@ -25,6 +25,7 @@ from shelfwork.sources.stop_words import read_stop_words
 from shelfwork.sources.tables import read_table
 
 CATALOG_TOPICS = TopicSettings(topics=100)
+# The default index target of catalog records, as index/type.
 CATALOG_TARGET = "marc/record"
 
 # The columns that name a record. A table has either a row id or the file that it came from.

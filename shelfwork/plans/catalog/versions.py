@@ -14,7 +14,7 @@ from shelfwork.functions.text import is_filled, trim_white_space
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.ranking import latest_per_key
-from shelfwork.operators.rows import arrival_batches
+from shelfwork.operators.rows import in_batches
 from shelfwork.plans.catalog.load import parse_records
 from shelfwork.scratch import checkpoint, fresh_folder
 from shelfwork.sinks.merged import MergedTable
@@ -112,7 +112,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge successive catalog exports, batch by batch, into one current bibliographic table."""
     store = CatalogStore(spark, fresh_folder(spark, "current-catalog"))
     feed = read_table(spark, data_dir, "marc_records")
-    for number, batch in enumerate(arrival_batches(feed, "entry_id")):
+    for number, batch in enumerate(in_batches(feed, "entry_id")):
         store.merge(batch, number)
     return store.read()
 

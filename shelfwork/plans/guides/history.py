@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.operators.lookup import salted_join
-from shelfwork.operators.rows import arrival_batches, cached, keep_present
+from shelfwork.operators.rows import cached, in_batches, keep_present
 from shelfwork.operators.sequences import sliced
 from shelfwork.plans.guides.text import page_words
 from shelfwork.scratch import checkpoint, fresh_folder
@@ -86,6 +86,6 @@ def guide_recrawl_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge repeated crawls, batch by batch, into a history of each page's text."""
     history = PageHistory(spark, fresh_folder(spark, "page-history"))
     pages = read_table(spark, data_dir, "guide_pages")
-    for number, batch in enumerate(arrival_batches(pages, "fetch_id")):
+    for number, batch in enumerate(in_batches(pages, "fetch_id")):
         history.merge(batch, number)
     return history.read()

@@ -24,6 +24,7 @@ from shelfwork.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
+# The default index targets, as index/type, of staged and of directly indexed records.
 STAGED_TARGET = "cdm/resource"
 DIRECT_TARGET = "cdm/records"
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.oai import DC_ELEMENTS, dc_columns, dc_map
 from shelfwork.operators.ranking import latest_per_key
-from shelfwork.operators.rows import arrival_batches
+from shelfwork.operators.rows import in_batches
 from shelfwork.operators.sequences import sliced
 from shelfwork.plans.harvest.envelopes import delivered_once, extract_dc, oai_records
 from shelfwork.scratch import checkpoint, fresh_folder
@@ -94,7 +94,7 @@ def dc_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge repeated harvests, batch by batch, into one table of current records."""
     store = RecordStore(spark, fresh_folder(spark, "current-records"))
     envelopes = read_table(spark, data_dir, "oai_envelopes")
-    for number, batch in enumerate(arrival_batches(envelopes, "envelope_id")):
+    for number, batch in enumerate(in_batches(envelopes, "envelope_id")):
         store.merge(batch, number)
     return store.read().select(
         "id", "envelope_id", "set_id", "datestamp", "title", "creator", "subject", "date"

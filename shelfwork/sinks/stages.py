@@ -54,11 +54,11 @@ def finished_children(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names if is_finished(spark, f"{folder}/{name}")]
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> bool:
-    """Call `write(path)` unless the folder is finished, and tell whether it was called."""
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
+    """Call `write(path)` unless the folder is finished."""
     if is_finished(spark, path):
         log.info("%s is already finished", path)
-        return False
+        return
     if files.exists(spark, path):
         parent, _, name = path.rpartition("/")
         # Spark's readers skip names that start with an underscore and have no equals sign.
@@ -66,7 +66,6 @@ def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -
         log.warning("keeping the unfinished %s as %s", path, aside)
         files.rename(spark, path, aside)
     write(path)
-    return True
 
 
 def write_stage(
@@ -113,9 +112,9 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return stage.select("*", f"{QUARANTINE}.*").drop(QUARANTINE, _SPLIT)
 
 
-def stage(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stage(df: DataFrame, path: str) -> DataFrame:
     """Write a new stage and read its accepted rows back."""
-    write_stage(df, path, partition_by)
+    write_stage(df, path)
     return read_stage(df.sparkSession, path, df.schema)
 
 
@@ -140,29 +139,39 @@ def read_stages(spark: SparkSession, paths: Sequence[str], schema: str) -> DataF
 class JobFolder:
     """The output of one job: a folder of named stages.
 
-    An existing folder is refused, unless `resume` says that an earlier run of the same job on the
-    same input left it.
+    An existing folder is refused, unless `resume` says that an earlier run of the same job left
+    it. If both runs give a `description` of their input and settings, the two must be equal, so
+    that stages made in different ways are never mixed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, resume: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, resume: bool = False, description: str | None = None
+    ):
         if not resume and files.exists(spark, path):
             raise FileExistsError(f"{path} exists; resume the job or choose another folder")
         self.spark = spark
         self.path = path.rstrip("/")
+        if description is not None:
+            self._claim(description)
+
+    def _claim(self, description: str) -> None:
+        note = self / "_job.txt"
+        if not files.exists(self.spark, note):
+            files.create(self.spark, note, description.encode())
+        elif (earlier := files.head(self.spark, note, 1 << 24).decode()) != description:
+            raise FileExistsError(f"{self.path} belongs to another job: {earlier}")
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The accepted rows of a stage. `build` only runs if the stage is not finished."""
         schema = None
 
         def write(path: str) -> None:
             nonlocal schema
             df = build()
-            write_stage(df, path, partition_by)
+            write_stage(df, path)
             schema = df.schema
 
         write_once(self.spark, self / name, write)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from shelfwork import files
 
-# Larger files are read in splits, by many tasks.
-WHOLE_FILE_BYTES = 64 << 20
+# Larger files are shared among several tasks.
+WHOLE_FILE_BYTES = 16 << 20
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HEAD_BYTES = 1 << 16
@@ -33,18 +33,23 @@ def is_export(file_path: Column | str) -> Column:
     return F.endswith(file_path, F.lit(".xml")) & ~F.contains(file_path, F.lit("/"))
 
 
-def _record_texts(content: Column) -> Column:
-    text = F.make_valid_utf8(content.cast("string"))
-    return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+def _cut(delivery: DataFrame) -> DataFrame:
+    """Replace the `content` of each export by its records' `marcxml` and their `_place`."""
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
+    exports = delivery.where(is_export("file_path"))
+    return exports.select("*", F.posexplode(records).alias("_place", "marcxml")).drop("content")
 
 
-def split_records(delivery: DataFrame) -> DataFrame:
+def split_records(delivery: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """One row per record, good or bad, of each export in a table of (file_path, content, ...).
 
-    The record's text replaces `content` as `marcxml`. Invalid UTF-8 becomes U+FFFD.
+    The record's text replaces `content` as `marcxml`, with U+FFFD for invalid UTF-8. The records
+    of files above `whole_file_bytes` are shuffled, so that many tasks parse them.
     """
-    exports = delivery.where(is_export("file_path"))
-    return exports.withColumn("marcxml", F.explode(_record_texts(F.col("content")))).drop("content")
+    is_large = F.octet_length("content") > whole_file_bytes
+    scattered = _cut(delivery.where(is_large)).repartition("file_path", "_place")
+    return _cut(delivery.where(~is_large)).unionByName(scattered).drop("_place")
 
 
 def _delivery_columns(spark: SparkSession, folder: str) -> list[Column]:
@@ -89,7 +94,7 @@ def _read_in_splits(spark: SparkSession, paths: list[str], start_tag: str) -> Da
     """Read files as lines that each hold one record, so that Spark can split them anywhere."""
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     line = F.col("value")
-    is_prolog = line.rlike(r"\A﻿?\s*+(?:<|\z)")
+    is_prolog = line.rlike(r"\A\ufeff?\s*+(?:<|\z)")
     return spark.read.text(literal_paths, lineSep=start_tag).select(
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_path"),
         F.when(is_prolog, line).otherwise(F.concat(F.lit(start_tag), line)).alias("content"),
@@ -119,4 +124,4 @@ def read_marcxml(
     for start_tag, alike in by_start_tag.items():
         lines = _read_in_splits(spark, alike, start_tag)
         pieces = pieces.unionByName(lines.withColumn("content", content.cast("binary")))
-    return split_records(pieces)
+    return _cut(pieces).drop("_place")

@@ -14,7 +14,7 @@ from shelfwork.scratch import fresh_folder, measure_stored
 from shelfwork.sinks.bulk import BulkFolder, json_actions
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sinks.stages import QUARANTINE, accepted_rows, quarantined_rows
-from shelfwork.streaming.running import for_each_batch, replay
+from shelfwork.streaming.running import for_each_batch, replay, state_on_disk
 
 _SECONDS_PER_DAY = 86_400
 
@@ -74,11 +74,12 @@ class HarvestProgress:
     """Keeps a table of records and errors per set and UTC day.
 
     A redelivery can come months after the original, so the stream's state holds the id of every
-    envelope. `build_session` keeps such state on disk, in RocksDB.
+    envelope, on disk and in `state_partitions` parts.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, state_partitions: int | None = None):
         self.output = output
+        self.state_partitions = state_partitions
         schema = "set_id string, day date, records bigint, errors bigint, last_at timestamp"
         self.counts = MergedTable(spark, f"{output}/counts", schema, _daily_totals)
 
@@ -95,7 +96,8 @@ class HarvestProgress:
             has_error.cast("bigint").alias("errors"),
             F.col("harvested_at").alias("last_at"),
         )
-        return for_each_batch(delivered_once(events), self._add_counts, self.output, every)
+        with state_on_disk(envelopes.sparkSession, self.state_partitions):
+            return for_each_batch(delivered_once(events), self._add_counts, self.output, every)
 
     def _add_counts(self, events: DataFrame, batch: int) -> None:
         if not self.counts.merge(_daily_totals(events), batch):

@@ -1,11 +1,13 @@
 """Opening stored tables as streams, and starting the jobs that consume them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfwork import files
 from shelfwork.scratch import fresh_folder
 from shelfwork.sources.tables import SCHEMAS, read_table, table_path
 
@@ -27,11 +29,38 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     A batch consists of whole files, so a table of too few files is first copied into more.
     """
     table = read_table(spark, data_dir, name)
-    path, files = table_path(data_dir, name), len(table.inputFiles())
-    if files < batches:
-        path, files = fresh_folder(spark, "replay"), batches * _FILES_PER_COPIED_BATCH
-        table.repartition(files).write.parquet(path)
-    return stream_table(spark, path, name, math.ceil(files / batches))
+    path, file_count = table_path(data_dir, name), files.input_count(table)
+    if file_count < batches:
+        path, file_count = fresh_folder(spark, "replay"), batches * _FILES_PER_COPIED_BATCH
+        table.repartition(file_count).write.parquet(path)
+    return stream_table(spark, path, name, math.ceil(file_count / batches))
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Make the streams started in the block keep their state in RocksDB, so that it can grow.
+
+    Every batch commits every partition of the state, so by default there is one per core. A stream
+    keeps both choices for life, and the session gets its own settings back afterwards.
+    """
+    wanted = {
+        "spark.sql.shuffle.partitions": partitions or spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def for_each_batch(

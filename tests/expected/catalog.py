@@ -122,7 +122,7 @@ def marc_file_audit(tables):
     for row in tables["marc_files"]:
         texts = file_records(row)
         good = [text for text in texts or () if parse(text)]
-        repaired = sum("�" in text for text in good)
+        repaired = sum("\ufffd" in text for text in good)
         yield row["file_path"], texts is not None, len(good), len(texts or ()) - len(good), repaired
 
 

@@ -88,6 +88,8 @@ def test_catalog_job_restarts_at_the_unfinished_stage(spark, tmp_path, odd, run)
         (tmp_path / "whole" / stage / "_SUCCESS").unlink()
     run(f"{command} --resume")
     run(f"{command} --resume")
+    with pytest.raises(SystemExit, match="another job"):
+        run(f"{command} --resume --seed 1")
 
     assert finished.items() <= written_at(tmp_path / "whole").items()
     whole = BulkFolder(spark, str(tmp_path / "whole/bulk")).actions()

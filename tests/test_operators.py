@@ -15,7 +15,7 @@ from shelfwork.operators.lookup import lookup
 from shelfwork.operators.neighbours import Sweep, nearest_neighbours
 from shelfwork.operators.overlap import best_overlaps
 from shelfwork.operators.ranking import top_per_group
-from shelfwork.operators.rows import arrival_batches
+from shelfwork.operators.rows import in_batches
 from shelfwork.operators.sequences import sliced
 from shelfwork.scratch import measure
 from tests.expected.common import grouped
@@ -53,9 +53,9 @@ def test_top_rows_beyond_the_pruning_limit(spark, configure):
 
 
 @pytest.mark.parametrize("batches", [1, 4])
-def test_arrival_batches_hold_every_row_once(spark, batches):
+def test_batches_hold_every_row_once(spark, batches):
     rows = table(spark, "id bigint", [(n // 3,) for n in range(-30, 30)])
-    parts = [tuples(part) for part in arrival_batches(rows, "id", batches)]
+    parts = [tuples(part) for part in in_batches(rows, "id", batches)]
     assert len(parts) == batches and all(parts)
     assert_same_rows([row for part in parts for row in part], rows)
 
