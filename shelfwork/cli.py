@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from pathlib import Path
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,7 @@ Store = RecordStore | CatalogStore | PageHistory
 
 _COMMANDS: dict[Command, Sequence[Option]] = {}
 # The options that a resumed job may change, because its stages do not depend on them.
-_FREE_ON_RESUME = ("conf", "connections", "nodes", "output", "require_index", "resume", "timeout")
+_FREE_ON_RESUME = "conf connections headers nodes output require_index resume timeout".split()
 
 
 def _command(*options: Option) -> Callable[[Command], Command]:
@@ -280,13 +281,17 @@ def index(spark: SparkSession, args: Args) -> None:
     _path("--bulk", "folder of bulk files"),
     _option("--nodes", "base URLs of the search cluster", nargs="+", required=True),
     _option("--connections", "requests in flight at once", type=int, default=32),
+    _option("--timeout", "seconds allowed per request", type=float, default=120.0),
+    _option("--headers", "JSON file of request headers, such as Authorization", type=Path),
     _option("--require-index", "stop unless this index exists, rather than let it be created"),
     _OUTPUT,
     _RESUME,
 )
 def post(spark: SparkSession, args: Args) -> None:
     """Post bulk files to a search cluster, and store a receipt for every document."""
-    cluster = SearchCluster(tuple(args.nodes), connections=args.connections)
+    headers = json.loads(args.headers.read_text()) if args.headers else {}
+    transport = HttpTransport(args.timeout, headers)
+    cluster = SearchCluster(tuple(args.nodes), transport, connections=args.connections)
     if args.require_index and not cluster.has_index(args.require_index):
         raise SystemExit(f"shelfwork: the index {args.require_index} does not exist")
     deliver(BulkFolder(spark, args.bulk), cluster, _job(spark, args))

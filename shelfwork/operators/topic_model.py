@@ -30,6 +30,7 @@ _MIN_BATCH_DOCUMENTS = 1000
 _WORK_PER_DOCUMENT = 30
 _WORK_FOR_ONE_TASK = 75_000
 _MAX_DOCUMENTS_PER_TASK = 1_000_000
+_COPIES_PER_GROUP = 256
 
 
 @dataclass(frozen=True)
@@ -127,14 +128,31 @@ def _training_partitions(documents: int, work_per_iteration: float) -> int:
     return math.ceil(max(by_work, documents / _MAX_DOCUMENTS_PER_TASK))
 
 
-def fit_topics(
-    counted: DataFrame, terms: Sequence[str], key: Sequence[str], settings: TopicSettings
-) -> TopicModel:
-    """Fit latent Dirichlet allocation to `count_vectors` by online variational Bayes.
+def _laid_out(counted: DataFrame, partitions: int) -> DataFrame:
+    """The `features` in an arrangement that depends on nothing but their values.
 
-    What MLlib learns depends on how the documents are laid out. They are therefore laid out by
-    their `key` columns and their counts alone, which makes the model the same on any cluster and
-    for any order of the input. Without any counts, all weights are equal.
+    Equal documents are counted and then dealt out in small groups, so that many copies of one
+    document do not all land in one task.
+    """
+    dealt = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_GROUP)))
+    copies = F.least(F.col("count") - F.col("dealt"), F.lit(_COPIES_PER_GROUP)).cast("int")
+    return (
+        counted.groupBy("features")
+        .count()
+        .withColumn("dealt", dealt)
+        .withColumn("place", F.xxhash64("features", "dealt"))
+        .repartition(partitions, "place")
+        .sortWithinPartitions("place")
+        .select("features", F.explode(F.array_repeat(F.lit(0), copies)))
+    )
+
+
+def fit_topics(counted: DataFrame, terms: Sequence[str], settings: TopicSettings) -> TopicModel:
+    """Fit latent Dirichlet allocation to `count_vectors`, read twice, by online variational Bayes.
+
+    What MLlib learns depends on how the documents are laid out, so they get a fixed layout. The
+    model is then the same on any cluster and for any order of the input. Without any counts, all
+    weights are equal.
     """
     _check_size(len(terms), settings.topics)
     training = counted.where(F.col("counted_tokens") > 0)
@@ -146,11 +164,6 @@ def fit_topics(
     # The mini-batches add up to at least one pass over the corpus.
     batch_share = min(1.0, max(1 / settings.iterations, _MIN_BATCH_DOCUMENTS / documents))
     work = batch_share * settings.topics * (cells + _WORK_PER_DOCUMENT * documents)
-    laid_out = (
-        training.select(F.xxhash64(*key, "term_ids", "counts").alias("place"), "features")
-        .repartition(_training_partitions(documents, work), "place")
-        .sortWithinPartitions("place")
-    )
     fitted = LDA(
         k=settings.topics,
         maxIter=settings.iterations,
@@ -158,7 +171,7 @@ def fit_topics(
         subsamplingRate=batch_share,
         # The default suits thousands of iterations; after twenty it leaves topics mostly random.
         learningOffset=1.0,
-    ).fit(laid_out)
+    ).fit(_laid_out(training, _training_partitions(documents, work)))
     return TopicModel(range(len(terms)), terms, repeatable(fitted.topicsMatrix().toArray()))
 
 
@@ -176,10 +189,10 @@ def count_corpus(documents: DataFrame, settings: TopicSettings) -> tuple[list[st
     return terms, checkpoint(count_vectors(documents, terms, settings.min_count).drop("tokens"))
 
 
-def learn_topics(documents: DataFrame, key: Sequence[str], settings: TopicSettings) -> Fit:
+def learn_topics(documents: DataFrame, settings: TopicSettings) -> Fit:
     """Run `count_corpus` and `fit_topics`, and log each topic's terms with their ids."""
     terms, counted = count_corpus(documents, settings)
-    model = fit_topics(counted, terms, key, settings)
+    model = fit_topics(counted, terms, settings)
     for topic, places in enumerate(model.heaviest()):
         log.info("topic %d: %s", topic, " ".join(f"{terms[place]}({place})" for place in places))
     return Fit(model, counted)

@@ -17,7 +17,7 @@ from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.plans.catalog.load import bib_table
 from shelfwork.plans.catalog.terms import read_bib_tokens, tokenize_bibs
 from shelfwork.plans.topics.fitting import stage_model
-from shelfwork.scratch import checkpoint, fresh_folder
+from shelfwork.scratch import fresh_folder
 from shelfwork.sinks.bulk import BulkFolder, row_actions
 from shelfwork.sinks.stages import JobFolder, read_stage
 from shelfwork.sources.marcxml import split_records
@@ -69,7 +69,7 @@ def index_with_topics(
     names = _record_columns(bibs)
     tokenized = tokenize_bibs(spread(bibs), stop_words).select(*names, "subjects", "tokens")
     records = job.stage("tokens", lambda: tokenized)
-    model = stage_model(records, names, settings, job)
+    model = stage_model(records, settings, job)
     bulk = BulkFolder(job.spark, job / "bulk", target)
     documents = search_documents(tag_records(records, model, settings.min_count))
     bulk.send(row_actions(documents), number=1)
@@ -111,7 +111,7 @@ def compare_topic_counts(
     @inheritable_thread_target(spark)
     def evaluate(topics: int) -> Row:
         training = counted.where(~is_held_out)
-        model = fit_topics(training, terms, [key], replace(settings, topics=topics))
+        model = fit_topics(training, terms, replace(settings, topics=topics))
         per_token = F.try_divide(F.sum("log_likelihood"), F.sum("counted_tokens"))
         scored = log_likelihood(counted.where(is_held_out), model)
         return scored.agg(F.count("*"), F.round(F.exp(-per_token), 6)).first()
@@ -140,8 +140,7 @@ def _indexed_records(bulk: BulkFolder, name_schema: str) -> DataFrame:
 def catalog_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 100 catalog topics, save the model, and describe the saved topics by their terms."""
     job = JobFolder(spark, fresh_folder(spark, "catalog-model"))
-    bibs = checkpoint(read_bib_tokens(spark, data_dir, "bib_id", "id"))
-    stage_model(bibs, _record_columns(bibs), CATALOG_TOPICS, job)
+    stage_model(read_bib_tokens(spark, data_dir), CATALOG_TOPICS, job)
     return read_stage(spark, job / "topics")
 
 

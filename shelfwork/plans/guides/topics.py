@@ -55,7 +55,7 @@ def model_pages(
     """
     names = _page_columns(texts)
     pages = job.stage("tokens", lambda: page_tokens(texts.drop(*FETCH_COLUMNS), stop_words, *names))
-    model = stage_model(pages, names, settings, job)
+    model = stage_model(pages, settings, job)
     return job.stage("mixtures", lambda: page_mixtures(pages, model, settings.min_count))
 
 
@@ -75,7 +75,7 @@ def model_manifest(
 
 def guide_profiles(pages: DataFrame, settings: TopicSettings = GUIDE_TOPICS) -> DataFrame:
     """Fit topics to tokenized pages, and average the mixtures of each guide's pages."""
-    model, counted = learn_topics(pages, _page_columns(pages), settings)
+    model, counted = learn_topics(pages, settings)
     return mean_mixtures(counted, model, "guide_id").withColumnRenamed("documents", "pages")
 
 
@@ -88,8 +88,7 @@ def guide_topic_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guide_topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll page mixtures up to whole guides, to show which topics each guide covers."""
-    names = _page_columns(read_table(spark, data_dir, "guide_pages"))
-    return guide_profiles(checkpoint(read_page_tokens(spark, data_dir, *names)))
+    return guide_profiles(checkpoint(read_page_tokens(spark, data_dir, "guide_id")))
 
 
 def manifest_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def set_topics(
     """Fit topics to the records' titles, subjects and descriptions, and average them per set."""
     text = join_text(*(all_values("elements", name) for name in TEXT_ELEMENTS))
     tokens = remove_stop_words(tokenize(text), stop_words)
-    records = checkpoint(current_records(envelopes, tokens=tokens).drop("id"))
-    model, counted = learn_topics(records, ["envelope_id"], settings)
+    records = checkpoint(current_records(envelopes, tokens=tokens).select("set_id", "tokens"))
+    model, counted = learn_topics(records, settings)
     return mean_mixtures(counted, model, "set_id").withColumnRenamed("documents", "records")
 
 

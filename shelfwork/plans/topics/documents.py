@@ -31,7 +31,7 @@ def main_topics(
     """
     tokens = remove_stop_words(tokenize(strip_punct("text")), stop_words)
     tokenized = checkpoint(spread(documents).select("doc_id", tokens.alias("tokens")))
-    model, counted = learn_topics(tokenized, ["doc_id"], settings)
+    model, counted = learn_topics(tokenized, settings)
     inferred = infer_topics(counted, model)
     leading = F.posexplode(top_topics("mixture", count)).alias("place", "leading")
     return inferred.select("doc_id", leading).select(

@@ -1,7 +1,5 @@
 """The stages that every topic job shares."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,20 +7,14 @@ from shelfwork.operators.topic_model import TopicModel, TopicSettings, describe_
 from shelfwork.sinks.stages import JobFolder
 
 
-def stage_model(
-    documents: DataFrame, key: Sequence[str], settings: TopicSettings, job: JobFolder
-) -> TopicModel:
+def stage_model(documents: DataFrame, settings: TopicSettings, job: JobFolder) -> TopicModel:
     """Fit topics to tokenized documents, unless the job already has, and give the stored model.
 
     The stage `model` holds the vocabulary with its weights, in the shape of `saved_model`, and
     the stage `topics` lists each topic's heaviest terms with their ids.
     """
-
-    def fitted() -> DataFrame:
-        fit = learn_topics(documents.select(*key, "tokens"), key, settings)
-        return fit.model.to_table(job.spark)
-
-    saved = job.stage("model", fitted)
+    tokens = documents.select("tokens")
+    saved = job.stage("model", lambda: learn_topics(tokens, settings).model.to_table(job.spark))
     term_id = F.col("term_id").cast("int")
     job.stage("topics", lambda: describe_topics(saved).withColumn("term_id", term_id))
     return TopicModel.from_table(saved)

@@ -35,6 +35,7 @@ class Reply(NamedTuple):
     status: int
     body: str | None = None
     location: str | None = None
+    retry_after_seconds: int = 0
 
 
 # Sends one request, and raises OSError if there is no answer.
@@ -95,10 +96,12 @@ class HttpTransport:
                 if time.monotonic() > deadline:
                     raise TimeoutError(f"no complete answer in {self.timeout_seconds} seconds")
             location = response.headers.get("Location")
+            retry_after = response.headers.get("Retry-After", "")
             return Reply(
                 response.status,
                 _decode(content, response.headers.get_content_charset("utf-8")),
                 location and urljoin(request.url, location),
+                int(retry_after) if retry_after.isdecimal() else 0,
             )
 
     @functools.cached_property

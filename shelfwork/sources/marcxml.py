@@ -20,7 +20,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _HEAD_BYTES = 1 << 16
 _HEAD_READERS = 16
 
-_NAME = r"(?:[^\s<>/:!?]++:)?record(?![^\s/>])"
+_NAME = r"(?:[^\s<>/:!?]++:)?record(?=[\s/>])"
 _COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
 _CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
 _CONTENT = rf"(?:[^<]++|{_COMMENT}|{_CDATA}|<(?!/?{_NAME}))*+"

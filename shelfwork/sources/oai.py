@@ -7,6 +7,7 @@ starts. A lost executor or a stopped job therefore repeats at most one pass.
 
 import itertools
 import logging
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -30,6 +31,7 @@ log = logging.getLogger(__name__)
 _LOG_SCHEMA = f"{SCHEMAS['oai_responses']}, usable boolean, next_token string"
 # A response id is its harvest's id times this, plus the request's number within the harvest.
 _IDS_PER_HARVEST = 1 << 32
+_MAX_PAUSE_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,16 @@ class OaiProvider:
         return f"{self.endpoint}{joint}{urlencode({'verb': 'ListRecords', **arguments})}"
 
 
+def _get(provider: OaiProvider, url: str) -> tuple[int | None, str | None]:
+    """The status and body of one attempt, after any pause that a busy provider asks for."""
+    try:
+        reply = provider.transport(Request(url))
+    except OSError:
+        return None, None
+    time.sleep(min(reply.retry_after_seconds, _MAX_PAUSE_SECONDS))
+    return reply.status, reply.body
+
+
 def _follow(provider: OaiProvider, harvest: dict) -> Iterator[dict]:
     """Request one harvest's next pages, giving a log row for every attempt."""
     token, requested = harvest["token"], set()
@@ -65,11 +77,7 @@ def _follow(provider: OaiProvider, harvest: dict) -> Iterator[dict]:
         page = None
         for _ in provider.retries:
             requested_at = datetime.now(UTC)
-            try:
-                reply = provider.transport(Request(provider.page_url(harvest["set_id"], token)))
-                status, body = reply.status, reply.body
-            except OSError:
-                status, body = None, None
+            status, body = _get(provider, provider.page_url(harvest["set_id"], token))
             page = read_page(body) if status == 200 and body else None
             yield {
                 "response_id": next(response_ids),

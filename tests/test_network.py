@@ -214,9 +214,9 @@ def test_http_reports_redirects_and_decodes_bodies():
 
 
 def test_http_posts_bodies_with_headers():
-    seen = []
-    transport = canned(b"HTTP/1.1 500 Oops\r\n\r\n", seen, headers={"X-Team": "maps"})
-    assert transport(Request("http://a.invalid", "é", "text/plain")).status == 500
+    busy, seen = b"HTTP/1.1 503 Busy\r\nRetry-After: 7\r\n\r\n", []
+    transport = canned(busy, seen, headers={"X-Team": "maps"})
+    assert transport(Request("http://a.invalid", "é", "text/plain")) == Reply(503, "", None, 7)
     assert (seen[0].get_method(), seen[0].data) == ("POST", "é".encode())
     assert {("X-team", "maps"), ("Content-type", "text/plain")} <= set(seen[0].header_items())
 

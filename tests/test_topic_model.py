@@ -28,7 +28,7 @@ def corpus(spark):
 
 @pytest.fixture(scope="module")
 def model(corpus):
-    return learn_topics(corpus, ["id"], SETTINGS).model
+    return learn_topics(corpus, SETTINGS).model
 
 
 def test_each_theme_gets_its_own_topic(corpus, model):
@@ -40,10 +40,16 @@ def test_each_theme_gets_its_own_topic(corpus, model):
 
 
 def test_a_refit_ignores_the_layout_of_the_input(corpus, model):
-    refit = learn_topics(corpus.repartition(7, "tokens"), ["id"], SETTINGS).model
+    refit = learn_topics(corpus.repartition(7, "tokens"), SETTINGS).model
     assert refit.terms == model.terms and np.array_equal(refit.weights, model.weights)
 
 
+def test_every_copy_of_a_document_counts(spark, corpus):
+    copies = table(spark, SCHEMA, [(0, "map", ["map1"] * 30)] * 1200)
+    weights = learn_topics(corpus.union(copies), SETTINGS).model.weights
+    assert weights[0].sum() / weights.sum() == pytest.approx(0.5, abs=0.05)
+
+
 def test_a_model_survives_storage(spark, model):
     loaded = TopicModel.from_table(model.to_table(spark).repartition(3))
     assert loaded.terms == model.terms and np.array_equal(loaded.weights, model.weights)
