@@ -1,8 +1,8 @@
 """The terms of a bibliographic table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork.functions.text import join_text, remove_stop_words, tokenize
@@ -55,18 +55,24 @@ def estimate_frequent_terms(documents: DataFrame, one_in: int = 1000) -> DataFra
     )
 
 
-def estimate_record_lengths(bibs: DataFrame) -> DataFrame:
-    """Per library: its records, its most `tokens` in one, and estimated quantiles of that."""
-    length = F.array_size("tokens").cast("bigint")
-    percents = (10, 50, 90)
-    lengths = bibs.select("library_code", length.alias("length"))
-    summary = lengths.groupBy("library_code").agg(
-        F.count("*").alias("records"),
-        F.max("length").alias("longest"),
-        F.percentile_approx("length", [percent / 100 for percent in percents]).alias("quantiles"),
+def record_lengths(bibs: DataFrame, percents: Sequence[int] = (10, 50, 90)) -> DataFrame:
+    """Per library: its records, its most `tokens` in one, and percentiles of that number.
+
+    Lengths are small whole numbers, so their histogram is smaller than a sketch, and exact.
+    """
+    length = F.array_size("tokens").cast("bigint").alias("length")
+    histogram = bibs.groupBy("library_code", length).agg(F.count("*").alias("records"))
+    library = Window.partitionBy("library_code")
+    no_longer = F.sum("records").over(library.orderBy("length"))
+    percentiles = (
+        F.min(F.when(F.col("percent") >= percent, F.col("length"))).alias(f"p{percent}")
+        for percent in percents
+    )
+    return (
+        histogram.withColumn("percent", 100 * no_longer / F.sum("records").over(library))
+        .groupBy("library_code")
+        .agg(F.sum("records").alias("records"), F.max("length").alias("longest"), *percentiles)
     )
-    quantiles = {f"p{percent}": F.col("quantiles")[place] for place, percent in enumerate(percents)}
-    return summary.withColumns(quantiles).drop("quantiles")
 
 
 def read_bib_tokens(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
@@ -103,5 +109,5 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_record_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long each library's records are, to see whose are too thin for topic tags."""
-    return estimate_record_lengths(read_bib_tokens(spark, data_dir, "library_code"))
+    """Tell how long each library's records are, to see whose are too thin for topic tags."""
+    return record_lengths(read_bib_tokens(spark, data_dir, "library_code"))

@@ -108,7 +108,6 @@ def compare_topic_counts(
     # Even a table of a few records holds one out.
     is_held_out = draw <= max(held_out_percent - 1, lowest_draw or 0)
 
-    @inheritable_thread_target(spark)
     def evaluate(topics: int) -> Row:
         training = counted.where(~is_held_out)
         model = fit_topics(training, terms, replace(settings, topics=topics))
@@ -118,7 +117,8 @@ def compare_topic_counts(
 
     # A fit is a long series of short jobs, so running the fits side by side fills the cluster.
     with ThreadPoolExecutor(len(topic_counts)) as pool:
-        held_out, perplexities = zip(*pool.map(evaluate, topic_counts), strict=True)
+        fits = [pool.submit(inheritable_thread_target(spark)(evaluate), k) for k in topic_counts]
+    held_out, perplexities = zip(*(fit.result() for fit in fits), strict=True)
     _, best = min(zip((value or math.inf for value in perplexities), topic_counts, strict=True))
     comparison = {
         "topics": pa.array(topic_counts, pa.int32()),

@@ -1,14 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark import cloudpickle
 
 import tests
+from shelfwork.queries import all_queries
 from shelfwork.session import build_session
 from tests.odd_tables import ROWS
 from tests.support import Tables, write_table
 
+# Makes small tables take the paths of large ones: no broadcasts, and many tasks and batches.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
+
 # Tests hand their own transports to tasks.
 cloudpickle.register_pickle_by_value(tests)
 
@@ -21,8 +30,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "6g",
         "spark.default.parallelism": "2",
+        "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -49,19 +58,13 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: no broadcasts, many tasks and batches."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
 def sample(pytestconfig):
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / pytestconfig.getoption("--sample"))
+    name = pytestconfig.getoption("--sample", "sf0.01")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @pytest.fixture(scope="session")
@@ -82,7 +85,42 @@ def empty(spark, tmp_path_factory):
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def tables(request):
-    """Each set of tables in turn, the odd one run `as_if_large`."""
-    if request.param == "odd":
-        request.getfixturevalue("as_if_large")
+    """Each set of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+def wanted_results(item):
+    """The (query, set of tables) that a test asks for with its `queries` mark."""
+    marks = item.iter_markers("queries")
+    return [(name, item.callspec.params["tables"]) for mark in marks for name in mark.args]
+
+
+@pytest.fixture(scope="session")
+def running_queries(request, spark):
+    """Every query that the selected tests ask for, started a few at a time.
+
+    A query on small tables mostly waits for its next job, so this shortens the suite a lot.
+    """
+
+    def run(name, folder, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting, value)
+        return all_queries()[name](session, folder).toArrow()
+
+    wanted = dict.fromkeys(key for item in request.session.items for key in wanted_results(item))
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, kind): pool.submit(
+                run, name, request.getfixturevalue(kind).path, AS_IF_LARGE if kind == "odd" else {}
+            )
+            for name, kind in wanted
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def results(request, tables, running_queries):
+    """By name, the rows that each query of the test's `queries` mark gives on `tables`."""
+    wanted = wanted_results(request.node)
+    return {name: running_queries[name, kind].result().to_pylist() for name, kind in wanted}

@@ -35,8 +35,12 @@ def dicts(df: DataFrame) -> list[dict]:
     return df.toArrow().to_pylist()
 
 
+def values(rows: Iterable[dict]) -> list[tuple]:
+    return [tuple(row.values()) for row in rows]
+
+
 def tuples(df: DataFrame) -> list[tuple]:
-    return [tuple(row.values()) for row in dicts(df)]
+    return values(dicts(df))
 
 
 def _exact_part(value) -> str:

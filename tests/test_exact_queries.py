@@ -10,7 +10,7 @@ import shelfwork
 from shelfwork.queries import all_queries
 from shelfwork.sources.tables import SCHEMAS, table_path
 from tests.expected import catalog, guides, harvest, search
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, values
 
 SQL_FILES = {path.stem: path for path in Path(shelfwork.__file__).parent.rglob("*.sql")}
 BRUTE_FORCE = {
@@ -23,20 +23,24 @@ BRUTE_FORCE = {
 WITH_JSON = ("marc_to_json", "index_ready_json")
 
 
-@pytest.mark.parametrize("name", sorted(SQL_FILES))
-def test_matches_sql(spark, tables, name):
+def each_query(names):
+    cases = [pytest.param(name, marks=pytest.mark.queries(name)) for name in sorted(names)]
+    return pytest.mark.parametrize("name", cases)
+
+
+@each_query(SQL_FILES)
+def test_matches_sql(tables, results, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(table_path(tables.path, table)).create_view(table)
         expected = database.sql(SQL_FILES[name].read_text(encoding="utf-8")).to_arrow_table()
-    result = all_queries()[name](spark, tables.path)
-    assert result.columns == expected.column_names
-    assert_same_rows(result, (tuple(row.values()) for row in expected.to_pylist()))
+    assert all(list(row) == expected.column_names for row in results[name])
+    assert_same_rows(results[name], expected.to_pylist())
 
 
-@pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_matches_brute_force(spark, tables, name):
-    rows = tuples(all_queries()[name](spark, tables.path))
+@each_query(BRUTE_FORCE)
+def test_matches_brute_force(tables, results, name):
+    rows = values(results[name])
     if name in WITH_JSON:
         assert not any("\n" in text or "\r" in text for _, text, *_ in rows)
         rows = [(key, json.loads(text), *rest) for key, text, *rest in rows]

@@ -7,47 +7,41 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from shelfwork.plans.catalog.load import stage_preview
-from shelfwork.plans.catalog.subjects import subject_suggestions
-from shelfwork.plans.catalog.terms import approx_frequent_terms, approx_record_lengths
-from shelfwork.plans.guides.fetch import guide_fetch_to_stage, manifest_repairs, redirect_targets
-from shelfwork.plans.harvest.fields import approx_distinct_dc_values
-from shelfwork.plans.harvest.pages import harvest_envelopes
-from shelfwork.plans.search.indexing import index_bulk_batches
-from shelfwork.plans.topics.received import related_records
-from shelfwork.sources.tables import read_table
 from tests.expected import harvest
 from tests.expected.common import clean_subjects, grouped, ranked, stop_words, word_tokens, xml_root
 from tests.expected.topics import bib_tokens, neighbour_recall
-from tests.support import dicts, tuples
+from tests.support import arrow_table, values
 
 
-def test_distinct_values_are_within_five_percent(spark, tables):
-    values = {}
+@pytest.mark.queries("approx_distinct_dc_values")
+def test_distinct_values_are_within_five_percent(tables, results):
+    distinct = {}
     for row in harvest.readable(tables):
         for name, listed in harvest.values(row["root"]).items():
             for key in (("set", row["set_id"], name), ("all", None, name)):
-                values.setdefault(key, set()).update(filter(None, listed))
-    estimates = {row[:3]: row[3] for row in tuples(approx_distinct_dc_values(spark, tables.path))}
-    assert set(estimates) == {key for key, found in values.items() if found}
+                distinct.setdefault(key, set()).update(filter(None, listed))
+    estimates = {row[:3]: row[3] for row in values(results["approx_distinct_dc_values"])}
+    assert set(estimates) == {key for key, found in distinct.items() if found}
     for key, estimate in estimates.items():
-        assert estimate == pytest.approx(len(values[key]), rel=0.05, abs=2) and estimate >= 1
+        assert estimate == pytest.approx(len(distinct[key]), rel=0.05, abs=2) and estimate >= 1
 
 
-def test_frequent_terms_are_all_found(spark, tables):
+@pytest.mark.queries("approx_frequent_terms")
+def test_frequent_terms_are_all_found(tables, results):
     counts = Counter(token for tokens in bib_tokens(tables).values() for token in tokens)
     total = counts.total()
-    rows = tuples(approx_frequent_terms(spark, tables.path))
+    rows = values(results["approx_frequent_terms"])
     assert {term for term, n in counts.items() if n >= total / 1000} <= {row[0] for row in rows}
     for term, estimate, total_tokens in rows:
         assert total_tokens == total
         assert counts[term] >= total / 2000 >= abs(estimate - counts[term])
 
 
-def test_length_quantiles_are_within_one_percent(spark, tables):
+@pytest.mark.queries("approx_record_lengths")
+def test_length_quantiles_are_within_one_percent(tables, results):
     tokens = bib_tokens(tables)
     libraries = grouped(tables["stored_bibs"], lambda row: row["library_code"])
-    rows = tuples(approx_record_lengths(spark, tables.path))
+    rows = values(results["approx_record_lengths"])
     assert len(rows) == len(libraries)
     for library, records, longest, *quantiles in rows:
         lengths = np.array([len(tokens[row["bib_id"]]) for row in libraries[library]])
@@ -58,15 +52,17 @@ def test_length_quantiles_are_within_one_percent(spark, tables):
             assert np.mean(lengths <= estimate) >= share - 0.01
 
 
-def test_preview_shows_stored_rows(spark, tables):
+@pytest.mark.queries("stage_preview")
+def test_preview_shows_stored_rows(tables, results):
     stored = {row["bib_id"]: (row["id"], row["titles"]) for row in tables["stored_bibs"]}
-    rows = tuples(stage_preview(spark, tables.path))
+    rows = values(results["stage_preview"])
     assert sorted(row[0] for row in rows) == list(range(1, min(10, len(stored)) + 1))
     assert len({row[1] for row in rows}) == len(rows)
     assert all(row[2:] == (*stored[row[1]], len(stored)) for row in rows)
 
 
-def test_every_record_is_in_one_payload(spark, tables):
+@pytest.mark.queries("index_bulk_batches")
+def test_every_record_is_in_one_payload(tables, results):
     action = '{"index":{"_index":"marc","_type":"record"}}'
     expected = {}
     for row in tables["stored_bibs"]:
@@ -74,21 +70,22 @@ def test_every_record_is_in_one_payload(spark, tables):
         document = {name: row[name] for name in names if row[name] is not None}
         text = json.dumps(document, ensure_ascii=False, separators=(",", ":"))
         expected[row["bib_id"]] = row["id"], len(f"{action}\n{text}\n".encode())
-    rows = dicts(index_bulk_batches(spark, tables.path))
+    rows = results["index_bulk_batches"]
     assert {row["bib_id"]: (row["id"], row["bytes"]) for row in rows} == expected
     assert len(rows) == len(expected)
     for payload in grouped(rows, lambda row: row["batch"]).values():
         assert len(payload) <= 1000 and sum(row["bytes"] for row in payload) <= 2**20
 
 
-def test_related_records_are_nearly_the_nearest(spark, tables):
+@pytest.mark.queries("related_records")
+def test_related_records_are_nearly_the_nearest(tables, results):
     vectors = {}
     for row in tables["received_mixtures"]:
         weights = np.array(row["mixture"] or [], dtype=float)
         if len(weights) <= 100 and np.isfinite(weights).all() and (weights >= 0).all():
             if weights.any():
                 vectors[row["mixture_id"]] = np.pad(weights, (0, 100 - len(weights)))
-    assert neighbour_recall(vectors, tuples(related_records(spark, tables.path))) >= 0.9
+    assert neighbour_recall(vectors, values(results["related_records"])) >= 0.9
 
 
 def suggestion_from(others, terms):
@@ -103,7 +100,8 @@ def suggestion_from(others, terms):
     return ranked(votes or Counter(subject for subject, _ in others), 1)[0][1]
 
 
-def test_suggestions_equal_a_refit_without_the_record(spark, tables):
+@pytest.mark.queries("subject_suggestions")
+def test_suggestions_equal_a_refit_without_the_record(tables, results):
     stop = stop_words(tables, "catalog")
     records = {
         row["bib_id"]: (
@@ -112,7 +110,7 @@ def test_suggestions_equal_a_refit_without_the_record(spark, tables):
         )
         for row in tables["stored_bibs"]
     }
-    rows = tuples(subject_suggestions(spark, tables.path))
+    rows = values(results["subject_suggestions"])
     assert len(rows) == len(records)
     for bib_id, main_subject, suggestion in rows:
         others = [record for key, record in records.items() if key != bib_id and record[0]]
@@ -125,7 +123,8 @@ def test_suggestions_equal_a_refit_without_the_record(spark, tables):
         assert sum(subject == suggestion for subject, suggestion in judged) > always_commonest
 
 
-def test_envelopes_hold_the_reached_pages_in_order(spark, tables):
+@pytest.mark.queries("harvest_envelopes")
+def test_envelopes_hold_the_reached_pages_in_order(tables, results):
     def summary(record):
         identifier = harvest.header_text(record, "identifier")
         return identifier, harvest.is_deleted(record), harvest.values(record)
@@ -140,10 +139,10 @@ def test_envelopes_hold_the_reached_pages_in_order(spark, tables):
         ]
         expected += [(page["requested_at"], page["set_id"], content) for content in contents]
 
-    result = harvest_envelopes(spark, tables.path)
-    assert result.dtypes == read_table(spark, tables.path, "oai_envelopes").dtypes
+    rows = results["harvest_envelopes"]
+    assert arrow_table("oai_envelopes", values(rows)).to_pylist() == rows
     found = {}
-    for number, harvested_at, record, listing, error in tuples(result):
+    for number, harvested_at, record, listing, error in values(rows):
         if record:
             found[number] = harvested_at, record["set_id"], summary(xml_root(record["document"]))
         elif listing:
@@ -153,11 +152,12 @@ def test_envelopes_hold_the_reached_pages_in_order(spark, tables):
     assert found == dict(enumerate(expected, 1))
 
 
-def test_repairs_follow_from_fetches_and_redirects(spark, tables):
-    redirects = dicts(redirect_targets(spark, tables.path))
+@pytest.mark.queries("redirect_targets", "guide_fetch_to_stage", "manifest_repairs")
+def test_repairs_follow_from_fetches_and_redirects(tables, results):
+    redirects = results["redirect_targets"]
     moves = {row["url"]: row["final_url"] for row in redirects if row["outcome"] == "found"}
     expected = {}
-    for row in dicts(guide_fetch_to_stage(spark, tables.path)):
+    for row in results["guide_fetch_to_stage"]:
         url, status = row["url"], row["status"]
         if status == 200:
             expected[row["line_id"]] = "ok", url
@@ -167,5 +167,5 @@ def test_repairs_follow_from_fetches_and_redirects(spark, tables):
             expected[row["line_id"]] = "retry", url
         else:
             expected[row["line_id"]] = "dead", None
-    rows = dicts(manifest_repairs(spark, tables.path))
+    rows = results["manifest_repairs"]
     assert {row["line_id"]: (row["verdict"], row["next_url"]) for row in rows} == expected

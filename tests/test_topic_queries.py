@@ -6,27 +6,6 @@ import numpy as np
 import pytest
 
 from shelfwork.operators.inference import tag_columns
-from shelfwork.plans.catalog.topics import (
-    catalog_topic_terms,
-    catalog_topics_to_index,
-    marc_files_to_index,
-    topic_count_selection,
-)
-from shelfwork.plans.guides.fetch import guide_fetch_to_stage
-from shelfwork.plans.guides.topics import (
-    guide_topic_model,
-    guide_topic_profiles,
-    manifest_to_topics,
-)
-from shelfwork.plans.harvest.sets import dc_set_topics
-from shelfwork.plans.topics.documents import document_topics
-from shelfwork.plans.topics.shared_model import (
-    saved_topic_terms,
-    topic_inference,
-    topic_model_drift,
-    topic_model_refresh,
-)
-from shelfwork.streaming.catalog import stream_topic_tagging
 from tests.expected import catalog, guides, harvest
 from tests.expected.common import NO_PUNCTUATION, grouped, stop_words, vocabulary, word_tokens
 from tests.expected.topics import (
@@ -35,7 +14,7 @@ from tests.expected.topics import (
     shortfall_bound,
     term_probabilities,
 )
-from tests.support import assert_same_rows, dicts
+from tests.support import assert_same_rows, values
 
 
 def assert_one_value_per_key(pairs):
@@ -93,27 +72,29 @@ def assert_indexed(rows):
     assert_tags([(row["stop_removed"], map(row.get, tag_columns())) for row in rows], terms, 100)
 
 
-def test_document_topics(spark, tables):
+@pytest.mark.queries("document_topics")
+def test_document_topics(tables, results):
     stop = stop_words(tables, "catalog")
     tokens = {
         row["doc_id"]: word_tokens(stop, [(row["text"] or "").translate(NO_PUNCTUATION)])
         for row in tables["documents"]
     }
-    rows = sorted(dicts(document_topics(spark, tables.path)), key=lambda row: row["rank"])
+    rows = sorted(results["document_topics"], key=lambda row: row["rank"])
     tags = grouped(rows, lambda row: row["doc_id"])
     assert_tags([(tokens[key], tags[key]) for key in tokens], vocabulary(tokens.values()), 10)
 
 
-def test_catalog_topics(spark, tables):
+@pytest.mark.queries("catalog_topics_to_index", "catalog_topic_terms")
+def test_catalog_topics(tables, results):
     tokens = bib_tokens(tables)
-    rows = dicts(catalog_topics_to_index(spark, tables.path))
+    rows = results["catalog_topics_to_index"]
     assert_same_rows(
         (tuple(row.values())[:4] for row in rows),
         ((r["bib_id"], r["id"], r["subjects"], tokens[r["bib_id"]]) for r in tables["stored_bibs"]),
     )
     assert_indexed(rows)
 
-    described = sorted(dicts(catalog_topic_terms(spark, tables.path)), key=lambda row: row["rank"])
+    described = sorted(results["catalog_topic_terms"], key=lambda row: row["rank"])
     assert_described(described, vocabulary(tokens.values()), 100)
     # The two queries fit separately, and must arrive at the same topics.
     by_topic = grouped(described, lambda row: row["topic"])
@@ -121,9 +102,10 @@ def test_catalog_topics(spark, tables):
         assert tag["value"] == " ".join(row["term"] for row in by_topic[tag["cluster_id"]])
 
 
-def test_marc_files_to_index(spark, tables):
+@pytest.mark.queries("marc_files_to_index")
+def test_marc_files_to_index(tables, results):
     stop = stop_words(tables, "catalog")
-    rows = dicts(marc_files_to_index(spark, tables.path))
+    rows = results["marc_files_to_index"]
     assert_same_rows(
         (tuple(row.values())[:4] for row in rows),
         (
@@ -134,10 +116,11 @@ def test_marc_files_to_index(spark, tables):
     assert_indexed(rows)
 
 
-def test_guide_topics(spark, tables):
+@pytest.mark.queries("guide_topic_model", "guide_topic_profiles")
+def test_guide_topics(tables, results):
     terms, pages = guides.with_counts(guides.kept_pages(tables))
     counts = {page["fetch_id"]: page["counts"] for page in pages}
-    rows = dicts(guide_topic_model(spark, tables.path))
+    rows = results["guide_topic_model"]
     names = ("fetch_id", "guide_id", "guide_name", "page_id", "page_name")
     assert_same_rows(
         (tuple(row.values())[:6] for row in rows),
@@ -155,9 +138,10 @@ def test_guide_topics(spark, tables):
         [row["best_topic"] for row in counted], [set(counts[row["fetch_id"]]) for row in counted]
     )
 
-    profiles = guide_topic_profiles(spark, tables.path).drop("terms")
+    profiles = values(results["guide_topic_profiles"])
+    assert_labels([(profile[1], profile[4]) for profile in profiles], terms)
     assert_same_rows(
-        profiles,
+        (profile[:4] for profile in profiles),
         (
             (guide_id, topic, len(its_pages), float(weight))
             for guide_id, its_pages in grouped(counted, lambda row: row["guide_id"]).items()
@@ -166,23 +150,25 @@ def test_guide_topics(spark, tables):
     )
 
 
-def test_manifest_to_topics(spark, tables):
-    fetched = dicts(guide_fetch_to_stage(spark, tables.path).drop("error"))
+@pytest.mark.queries("guide_fetch_to_stage", "manifest_to_topics")
+def test_manifest_to_topics(tables, results):
+    fetched = [row | {"error": ""} for row in results["guide_fetch_to_stage"]]
     terms, pages = guides.with_counts(guides.kept_pages(tables, fetched))
-    rows = dicts(manifest_to_topics(spark, tables.path))
+    rows = results["manifest_to_topics"]
     assert_described(rows, terms, 10)
     corpus = len(pages), sum(sum(page["counts"].values()) for page in pages)
     assert all((row["pages"], row["counted_tokens"]) == corpus for row in rows)
 
 
-def test_set_topics(spark, tables):
+@pytest.mark.queries("dc_set_topics")
+def test_set_topics(tables, results):
     stop, records = stop_words(tables, "catalog"), []
     for row in harvest.current(tables):
         texts = map(harvest.values(row["root"]).get, ("title", "subject", "description"))
         records.append((row["set_id"], word_tokens(stop, *texts)))
     terms = vocabulary(tokens for _, tokens in records)
     sizes = Counter(set_id for set_id, tokens in records if terms.keys() & tokens)
-    rows = dicts(dc_set_topics(spark, tables.path))
+    rows = results["dc_set_topics"]
     assert_same_rows(
         (tuple(row.values())[:3] for row in rows),
         ((set_id, topic, size) for set_id, size in sizes.items() for topic in range(10)),
@@ -192,11 +178,12 @@ def test_set_topics(spark, tables):
         assert sum(row["weight"] for row in shares) == pytest.approx(1)
 
 
-def test_topic_count_selection(spark, tables):
+@pytest.mark.queries("topic_count_selection")
+def test_topic_count_selection(tables, results):
     token_lists = bib_tokens(tables).values()
     terms = vocabulary(token_lists)
     records = sum(bool(terms.keys() & tokens) for tokens in token_lists)
-    rows = sorted(dicts(topic_count_selection(spark, tables.path)), key=lambda row: row["topics"])
+    rows = sorted(results["topic_count_selection"], key=lambda row: row["topics"])
     assert [(row["topics"], row["records"]) for row in rows] == [
         (topics, records) for topics in (10, 25, 50, 100)
     ]
@@ -206,9 +193,10 @@ def test_topic_count_selection(spark, tables):
         assert 1 <= row["perplexity"] < len(terms)
 
 
-def test_inference_is_close_to_the_best_fit(spark, tables):
+@pytest.mark.queries("topic_inference")
+def test_inference_is_close_to_the_best_fit(tables, results):
     tokens, probabilities = bib_tokens(tables), term_probabilities(tables["saved_model"])
-    rows = dicts(topic_inference(spark, tables.path))
+    rows = results["topic_inference"]
     assert len(rows) == len(tokens)
     for row in rows:
         known = [token for token in tokens[row["bib_id"]] if token in probabilities]
@@ -217,11 +205,12 @@ def test_inference_is_close_to_the_best_fit(spark, tables):
         assert not known or shortfall_bound(probabilities, known, row["mixture"]) < 0.1
 
 
-def test_streamed_tags_follow_from_the_same_mixtures(spark, tables):
-    rows = dicts(stream_topic_tagging(spark, tables.path))
-    inferred = {row["bib_id"]: row["mixture"] for row in dicts(topic_inference(spark, tables.path))}
+@pytest.mark.queries("stream_topic_tagging", "topic_inference", "saved_topic_terms")
+def test_streamed_tags_follow_from_the_same_mixtures(tables, results):
+    rows = results["stream_topic_tagging"]
+    inferred = {row["bib_id"]: row["mixture"] for row in results["topic_inference"]}
     assert len(rows) == len(inferred)
-    described = sorted(dicts(saved_topic_terms(spark, tables.path)), key=lambda row: row["rank"])
+    described = sorted(results["saved_topic_terms"], key=lambda row: row["rank"])
     labels = grouped(described, lambda row: row["topic"])
     for row in rows:
         assert row["mixture"] == inferred[row["bib_id"]]
@@ -232,9 +221,10 @@ def test_streamed_tags_follow_from_the_same_mixtures(spark, tables):
             assert row[name] == (tag if row["known_tokens"] else None)
 
 
-def test_refresh_keeps_term_ids_and_topic_numbers(spark, tables):
+@pytest.mark.queries("topic_model_refresh", "topic_model_drift")
+def test_refresh_keeps_term_ids_and_topic_numbers(tables, results):
     old = term_probabilities(tables["saved_model"])
-    rows = dicts(topic_model_refresh(spark, tables.path))
+    rows = results["topic_model_refresh"]
     assert len({row["term_id"] for row in rows}) == len({row["term"] for row in rows}) == len(rows)
     assert_same_rows(
         ((row["term_id"], row["term"]) for row in rows if not row["is_new"]),
@@ -247,5 +237,5 @@ def test_refresh_keeps_term_ids_and_topic_numbers(spark, tables):
 
     moved = sum(np.abs(weights - old.get(term, 0)) for term, weights in new.items()) / 2
     assert moved.max() < 0.26
-    reported = topic_model_drift(spark, tables.path).select("topic", "drift")
+    reported = [(row["topic"], row["drift"]) for row in results["topic_model_drift"]]
     assert_same_rows(reported, enumerate(moved.tolist()))
