@@ -23,7 +23,7 @@ QUARANTINE = "quarantine"
 # Makes a write leave its `_SUCCESS` file even on clusters that turn that off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_SPLIT = "rows"
+_SPLIT, _ACCEPTED, _QUARANTINED = "rows", "accepted", "quarantined"
 
 
 def quarantine_note(reason: Column, raw: Column | str) -> Column:
@@ -75,7 +75,7 @@ def write_stage(
     set_aside = F.lit(False)
     if QUARANTINE in df.columns:
         set_aside = F.col(QUARANTINE).isNotNull()
-        df = df.withColumn(_SPLIT, F.when(set_aside, "quarantined").otherwise("accepted"))
+        df = df.withColumn(_SPLIT, F.when(set_aside, _QUARANTINED).otherwise(_ACCEPTED))
         partition_by = [_SPLIT, *partition_by]
 
     counts = Observation()
@@ -85,7 +85,8 @@ def write_stage(
     written, quarantined = counts.get["all"], counts.get["aside"]
     if partition_by and written == 0:
         # Without rows there are no partition folders, and no file would hold the schema.
-        df.limit(0).write.parquet(path, mode="append")
+        folder = "/".join(f"{name}={_ACCEPTED}" for name in partition_by)
+        df.drop(*partition_by).limit(0).write.parquet(f"{path}/{folder}", mode="append")
     log.info("wrote %d rows to %s and quarantined %d", written - quarantined, path, quarantined)
     return written - quarantined
 
@@ -103,12 +104,12 @@ def read_stage(spark: SparkSession, path: str, schema: StructType | None = None)
     stage = _scan(spark, path, schema)
     if not {QUARANTINE, _SPLIT} <= set(stage.columns):
         return stage
-    return stage.where(F.col(_SPLIT) == "accepted").drop(QUARANTINE, _SPLIT)
+    return stage.where(F.col(_SPLIT) == _ACCEPTED).drop(QUARANTINE, _SPLIT)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows of a stage, each with its `reason` and its `raw` text."""
-    stage = spark.read.parquet(path).where(F.col(_SPLIT) == "quarantined")
+    stage = spark.read.parquet(path).where(F.col(_SPLIT) == _QUARANTINED)
     return stage.select("*", f"{QUARANTINE}.*").drop(QUARANTINE, _SPLIT)
 
 
@@ -128,9 +129,9 @@ def read_stages(spark: SparkSession, paths: Sequence[str], schema: str) -> DataF
     """The accepted rows of several stages; an empty table if there are none."""
     folders = []
     for path in paths:
-        if files.exists(spark, f"{path}/{_SPLIT}=accepted"):
-            folders.append(f"{path}/{_SPLIT}=accepted")
-        elif not files.exists(spark, f"{path}/{_SPLIT}=quarantined"):
+        if files.exists(spark, f"{path}/{_SPLIT}={_ACCEPTED}"):
+            folders.append(f"{path}/{_SPLIT}={_ACCEPTED}")
+        elif not files.exists(spark, f"{path}/{_SPLIT}={_QUARANTINED}"):
             folders.append(path)
     # The recursive lookup keeps Spark from reading folder names as partition columns.
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
