@@ -23,8 +23,8 @@ TERMS_PER_TOPIC = 20
 # Every task holds the whole model, so its size is checked: this many weights take 160 MB.
 MAX_MODEL_WEIGHTS = 20_000_000
 
-# Mini-batches of fewer documents are too noisy to tell topics apart.
-_MIN_BATCH_DOCUMENTS = 1000
+# Mini-batches with fewer term counts, those of about 1,000 catalog records, are too noisy.
+_MIN_BATCH_CELLS = 15_000
 
 # Training work is counted in terms by topics, and a document costs as much as this many terms.
 _WORK_PER_DOCUMENT = 30
@@ -162,7 +162,7 @@ def fit_topics(counted: DataFrame, terms: Sequence[str], settings: TopicSettings
         return TopicModel(range(len(terms)), terms, np.ones((len(terms), settings.topics)))
 
     # The mini-batches add up to at least one pass over the corpus.
-    batch_share = min(1.0, max(1 / settings.iterations, _MIN_BATCH_DOCUMENTS / documents))
+    batch_share = min(1.0, max(1 / settings.iterations, _MIN_BATCH_CELLS / cells))
     work = batch_share * settings.topics * (cells + _WORK_PER_DOCUMENT * documents)
     fitted = LDA(
         k=settings.topics,

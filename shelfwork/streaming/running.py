@@ -11,7 +11,7 @@ from shelfwork import files
 from shelfwork.scratch import fresh_folder
 from shelfwork.sources.tables import SCHEMAS, read_table, table_path
 
-_FILES_PER_COPIED_BATCH = 4
+_MAX_FILES_PER_COPIED_BATCH = 64
 
 
 def stream_table(
@@ -31,7 +31,8 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> D
     table = read_table(spark, data_dir, name)
     path, file_count = table_path(data_dir, name), files.input_count(table)
     if file_count < batches:
-        path, file_count = fresh_folder(spark, "replay"), batches * _FILES_PER_COPIED_BATCH
+        per_batch = min(spark.sparkContext.defaultParallelism, _MAX_FILES_PER_COPIED_BATCH)
+        path, file_count = fresh_folder(spark, "replay"), batches * per_batch
         table.repartition(file_count).write.parquet(path)
     return stream_table(spark, path, name, math.ceil(file_count / batches))
 
