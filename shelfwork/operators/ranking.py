@@ -9,6 +9,7 @@ from shelfwork.operators.rows import row_hash
 
 # Up to this many rows per group, Spark prunes each task's input before the shuffle.
 _PRUNING_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_ROWS_PER_TASK = 1_000_000
 _SALTS = 256
 
 
@@ -33,14 +34,16 @@ def top_per_group(
     """The first `count` rows of each group by `order`, numbered from 1 in the column `rank`.
 
     No task sees a whole group: Spark keeps only each task's first rows before the shuffle, and
-    for counts too large for that the group is first ranked in salted parts.
+    where that would still leave too many, the group is first ranked in salted parts.
     """
 
     def first_rows(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= count)
 
-    if count > int(df.sparkSession.conf.get(_PRUNING_LIMIT_SETTING)):
+    settings = df.sparkSession.conf
+    left_by_pruning = count * int(settings.get("spark.sql.shuffle.partitions"))
+    if count > int(settings.get(_PRUNING_LIMIT_SETTING)) or left_by_pruning > _ROWS_PER_TASK:
         salt = F.pmod(row_hash(df), F.lit(_SALTS))
         df = first_rows(df, [*group, salt]).drop(rank)
     return first_rows(df, group)

@@ -1,7 +1,8 @@
 """Posting bulk payloads to a search cluster.
 
-A bulk request can succeed while single items fail, so every item's reply is checked. Tasks may
-run twice, so only documents with ids are sure to be indexed exactly once.
+A bulk request can succeed while single items fail, so every item's reply is checked. A document
+that fails is set aside, but a cluster that is unreachable or refuses access fails the job. Tasks
+may run twice, so only documents with ids are sure to be indexed exactly once.
 """
 
 import json
@@ -21,7 +22,8 @@ from shelfwork.sinks.bulk import ENTRY_PATTERN
 from shelfwork.sinks.stages import quarantine_note
 from shelfwork.sources.http import PASSING_STATUSES, HttpTransport, Request, Retries, Transport
 
-_TOO_LARGE = 413
+# With these statuses a request is malformed or too large. Halving it finds the entries at fault.
+_PAYLOAD_REFUSED = (400, 413)
 _RECEIPT_SCHEMA = (
     "batch string, doc_id string, outcome string, status int, attempts int, error string, "
     "entry string"
@@ -52,41 +54,36 @@ class _ItemReply(NamedTuple):
     doc_id: str | None = None
 
 
-def _failure(status: int | None, error: str | None) -> _ItemReply:
-    passing = status is None or status in PASSING_STATUSES
-    return _ItemReply("undelivered" if passing else "rejected", status, error)
-
-
 def _item_reply(item: dict) -> _ItemReply:
     ((verb, result),) = item.items()
     status = result["status"]
     already_gone = verb == "delete" and status == 404
     if 200 <= status < 300 or already_gone:
         return _ItemReply("delivered", status, None, result.get("_id"))
-    return _failure(status, json.dumps(result.get("error")))
+    outcome = "undelivered" if status in PASSING_STATUSES else "rejected"
+    return _ItemReply(outcome, status, json.dumps(result.get("error")))
 
 
-def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply]:
-    """Send one request and give a reply for each entry."""
+def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
+    """Send one request and give a reply for each entry, or None where there was none."""
     payload = "".join(f"{entry}\n" for entry in entries)
+    request = Request(f"{node.rstrip('/')}/_bulk", payload, "application/x-ndjson")
     try:
-        reply = cluster.transport(
-            Request(f"{node.rstrip('/')}/_bulk", payload, "application/x-ndjson")
-        )
-    except OSError as error:
-        return [_failure(None, f"{type(error).__name__}: {error}")] * len(entries)
-    if reply.status == _TOO_LARGE and len(entries) > 1:
+        reply = cluster.transport(request)
+    except OSError:
+        return [None] * len(entries)
+    if reply.status in _PAYLOAD_REFUSED:
+        if len(entries) == 1:
+            return [_ItemReply("rejected", reply.status, reply.body)]
         half = len(entries) // 2
         return _post(cluster, node, entries[:half]) + _post(cluster, node, entries[half:])
-    if reply.status != 200:
-        return [_failure(reply.status, reply.body)] * len(entries)
+    if reply.status != 200 and reply.status not in PASSING_STATUSES:
+        raise ConnectionError(f"{node} answers bulk requests with status {reply.status}")
     try:
         replies = [_item_reply(item) for item in json.loads(reply.body)["items"]]
     except (AttributeError, KeyError, TypeError, ValueError):
         replies = []
-    if len(replies) != len(entries):
-        return [_failure(None, "the reply does not answer every item")] * len(entries)
-    return replies
+    return replies if len(replies) == len(entries) else [None] * len(entries)
 
 
 def _receipts(cluster: SearchCluster, batch: str, payload: str) -> Iterator[dict]:
@@ -95,16 +92,16 @@ def _receipts(cluster: SearchCluster, batch: str, payload: str) -> Iterator[dict
     for attempt in cluster.retries:
         node = cluster.nodes[(zlib.crc32(batch.encode()) + attempt) % len(cluster.nodes)]
         replies = list(zip(waiting, _post(cluster, node, waiting), strict=True))
-        waiting = []
+        can_retry, waiting = attempt < cluster.retries.attempts, []
         for entry, reply in replies:
-            if reply.outcome == "undelivered" and attempt < cluster.retries.attempts:
+            if reply is None or (reply.outcome == "undelivered" and can_retry):
                 waiting.append(entry)
-            elif reply.outcome == "delivered":
-                yield reply._asdict() | {"batch": batch, "attempts": attempt}
             else:
-                yield reply._asdict() | {"batch": batch, "attempts": attempt, "entry": entry}
+                kept = None if reply.outcome == "delivered" else entry
+                yield reply._asdict() | {"batch": batch, "attempts": attempt, "entry": kept}
         if not waiting:
             return
+    raise ConnectionError(f"no usable answer from {', '.join(cluster.nodes)}")
 
 
 def post_payloads(payloads: DataFrame, cluster: SearchCluster) -> DataFrame:

@@ -180,6 +180,17 @@ def test_delivery_checks_every_item(spark, tmp_path):
     assert deliver(bulk, cluster, job) == [receipts] and transport.requests() == sent
 
 
+@pytest.mark.parametrize(("status", "complaint"), [(401, "status 401"), (503, "no usable answer")])
+def test_an_unusable_cluster_leaves_the_sending_to_a_later_run(spark, tmp_path, status, complaint):
+    bulk = BulkFolder(spark, str(tmp_path / "bulk"), "books")
+    bulk.send(table(spark, "doc_id string, body string", [("a", "{}")]))
+    job, nodes = JobFolder(spark, str(tmp_path / "job")), ("http://one.invalid",)
+    with pytest.raises(PythonException, match=complaint):
+        deliver(bulk, SearchCluster(nodes, lambda _: Reply(status), AT_ONCE), job)
+    (receipts,) = deliver(bulk, SearchCluster(nodes, lambda sent: cluster_answer(sent, 1)), job)
+    assert tuples(read_stage(spark, receipts).select("doc_id", "outcome")) == [("a", "delivered")]
+
+
 def test_a_missing_index_can_be_detected():
     def answer(request):
         return Reply(200 if request.url == "http://one.invalid/books/_settings" else 404)
