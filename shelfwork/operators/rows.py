@@ -12,16 +12,30 @@ from shelfwork import files
 _BYTES_PER_CORE = 4 << 20
 
 
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
+
+def _leaves_cores_idle(df: DataFrame) -> bool:
+    few_files = not df.isStreaming and 0 < files.input_count(df) < _cores(df)
+    return few_files and files.input_bytes(df) < _cores(df) * _BYTES_PER_CORE
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Share a small input among all cores before costly per-row work.
 
     An input whose files already fill the cores is returned as it is, so large tables are never
     shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or not 0 < files.input_count(df) < cores:
-        return df
-    return df.repartition(cores) if files.input_bytes(df) < cores * _BYTES_PER_CORE else df
+    return df.repartition(_cores(df)) if _leaves_cores_idle(df) else df
+
+
+def gathered(df: DataFrame, column: str) -> DataFrame:
+    """Bring equal values together, so that a write partitioned by them makes few files."""
+    if _leaves_cores_idle(df):
+        return df.repartition(_cores(df), column)
+    # Unlike a repartition, this splits a frequent value among tasks.
+    return df.hint("rebalance", column)
 
 
 def row_hash(df: DataFrame) -> Column:

@@ -7,8 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.oai import DC_ELEMENTS, dc_columns, dc_map
+from shelfwork.operators.rows import gathered
 from shelfwork.plans.harvest.envelopes import extract_dc, oai_records
-from shelfwork.plans.harvest.pages import chain_envelopes, chain_records, harvest_report, page_chain
+from shelfwork.plans.harvest.pages import (
+    UNFINISHED_STATES,
+    chain_envelopes,
+    chain_records,
+    harvest_report,
+    page_chain,
+)
 from shelfwork.scratch import fresh_folder, measure
 from shelfwork.sinks.bulk import BulkFolder, map_actions, row_actions
 from shelfwork.sinks.stages import (
@@ -59,7 +66,7 @@ class _Harvest:
 
         name = f"report/part={max(self.pages.parts()):09d}"
         report = job.stage(name, lambda: harvest_report(self.responses, self.pages.read()))
-        if unfinished := report.where(~F.col("finished")).count():
+        if unfinished := report.where(F.col("state").isin(*UNFINISHED_STATES)).count():
             log.warning("%d harvests failed or did not finish; see %s", unfinished, job / name)
 
     def parts_beyond(self, delivered: Collection[int]) -> Iterator[tuple[int, DataFrame]]:
@@ -93,8 +100,7 @@ def stage_harvest(
             *dc_columns("elements", elements),
             _folder_name(F.col("set_id")).alias("set"),
         )
-        # Unlike a repartition, this splits a large set among tasks.
-        records.append(wide.hint("rebalance", "set"), part)
+        records.append(gathered(wide, "set"), part)
     return records.read()
 
 

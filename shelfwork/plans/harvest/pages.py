@@ -43,11 +43,12 @@ def page_chain(responses: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Da
     )
 
 
-def resume_points(responses: DataFrame, chain: DataFrame) -> DataFrame:
+def harvest_report(responses: DataFrame, chain: DataFrame) -> DataFrame:
     """How far each harvest of the log got, and with which token a stopped one must go on.
 
-    `state` is `complete`, `empty`, `error`, `loop` or `stopped`. `announced` is the number of
-    records that the first page promised, to compare with the `records` that arrived.
+    `state` is `complete`, `empty`, `error`, `loop` or `stopped`, and `error_code` is the protocol
+    error that ended the harvest. `announced` is the number of records that the first page
+    promised, to compare with the `records` that arrived.
     """
     # The tokens that a chain requested are those of all its pages but the last, so it ends in a
     # loop exactly if one of its tokens comes twice.
@@ -67,27 +68,18 @@ def resume_points(responses: DataFrame, chain: DataFrame) -> DataFrame:
         .when(F.col("loops"), "loop")
         .otherwise("stopped")
     )
-    harvests = responses.select("harvest_id").distinct().join(totals, "harvest_id", "left")
-    return harvests.fillna(0, ["pages", "records"]).select(
+    requests = responses.select("harvest_id", "endpoint", "set_id", "response_id")
+    harvests = latest_per_key(requests, ["harvest_id"], ["response_id"])
+    return harvests.join(totals, "harvest_id", "left").select(
         "harvest_id",
-        "pages",
-        "records",
+        "endpoint",
+        "set_id",
+        F.coalesce("pages", F.lit(0)).alias("pages"),
+        F.coalesce("records", F.lit(0)).alias("records"),
         F.col("list_size").try_cast("bigint").alias("announced"),
         state.alias("state"),
         F.when(state == "stopped", next_token).alias("resume_token"),
-    )
-
-
-def harvest_report(responses: DataFrame, chain: DataFrame) -> DataFrame:
-    """`resume_points` with each harvest's endpoint, set and the protocol error that ended it."""
-    requests = responses.select("harvest_id", "response_id", "endpoint", "set_id")
-    named = latest_per_key(requests, ["harvest_id"], ["response_id"]).drop("response_id")
-    last_error = F.max_by("error_code", "page_no").alias("error_code")
-    errors = chain.dropna(subset=["error_code"]).groupBy("harvest_id").agg(last_error)
-    return (
-        named.join(resume_points(responses, chain), "harvest_id")
-        .join(errors, "harvest_id", "left")
-        .withColumn("finished", ~F.col("state").isin(*UNFINISHED_STATES))
+        error_code.alias("error_code"),
     )
 
 
@@ -161,7 +153,7 @@ def harvest_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which harvests finished, how many records arrived, and where the others must resume."""
     responses = read_table(spark, data_dir, "oai_responses")
-    return resume_points(responses, page_chain(responses))
+    return harvest_report(responses, page_chain(responses)).drop("endpoint", "set_id", "error_code")
 
 
 def harvest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
