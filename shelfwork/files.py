@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path):
+def locate(spark: SparkSession, path):
+    """Hadoop's file system object for a path, and its path object."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of `path`, with its scheme, as Spark's file sources report it."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
@@ -28,13 +29,13 @@ def input_count(df: DataFrame) -> int:
 def input_bytes(df: DataFrame) -> int:
     """The total length of the files that a DataFrame reads, at one request per file."""
     spark = df.sparkSession
-    located = (_locate(spark, spark._jvm.java.net.URI(uri)) for uri in df.inputFiles())
+    located = (locate(spark, spark._jvm.java.net.URI(uri)) for uri in df.inputFiles())
     return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     # Joining the paths in the JVM takes one call however many there are.
@@ -45,7 +46,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def head(spark: SparkSession, path: str, length: int) -> bytes:
     """The first `length` bytes of a file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readNBytes(length))
@@ -55,14 +56,14 @@ def head(spark: SparkSession, path: str, length: int) -> bytes:
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken."""
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"cannot rename {path} to {new_path}")
 
 
 def create(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(content)

@@ -3,16 +3,19 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 from shelfwork import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @functools.cache
@@ -68,6 +71,8 @@ class Measured:
 def _width(field: StructField) -> Column:
     if isinstance(field.dataType, NumericType | BooleanType):
         return F.lit(8)
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return 24 + 9 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint")
     return 16 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 
 
@@ -81,17 +86,37 @@ def measure_stored(df: DataFrame) -> Measured:
     return Measured(df, *df.agg(*_size(df)).first(), {})
 
 
+def _write_measured(df: DataFrame, path: str, metrics: dict[str, Column]) -> Measured:
+    observation = Observation()
+    named = (metric.alias(name) for name, metric in metrics.items())
+    df.observe(observation, *_size(df), *named).write.parquet(path)
+    figures = observation.get
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    return Measured(table, figures.pop("rows"), figures.pop("bytes"), figures)
+
+
 def measure(df: DataFrame, **metrics: Column) -> Measured:
     """Write `df` to the shared folder and measure its uncompressed size in the same pass.
 
     `metrics` are further aggregates to take. Loops cut their lineage this way: unlike a
     checkpoint, a written table does not inherit size estimates that grow with every join.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "table")
-    observation = Observation()
-    named = (metric.alias(name) for name, metric in metrics.items())
-    df.observe(observation, *_size(df), *named).write.parquet(path)
-    figures = observation.get
-    table = spark.read.schema(df.schema).parquet(path)
-    return Measured(table, figures.pop("rows"), figures.pop("bytes"), figures)
+    return _write_measured(df, fresh_folder(df.sparkSession, "table"), metrics)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], Measured]]:
+    """A function like `measure` for large tables that are needed only inside the block.
+
+    They go to a new folder, which is removed at the end. Meanwhile Spark drops each query's shuffle
+    files when the query ends, so that the steps of a long job do not pile up on the disks.
+    """
+    folder = fresh_folder(spark, "work")
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda df: _write_measured(df, f"{folder}/{uuid.uuid4().hex}", {})
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup_before)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
