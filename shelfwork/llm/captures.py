@@ -91,7 +91,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
             "response.record_type",
             F.col("response.refers_to").alias("original_id"),
             "response.target_uri",
-            F.get("requests.start_line", 0).alias("request_line"),
+            F.substring_index(F.get("requests.start_line", 0), " ", 1).alias("request_method"),
         )
     ).table
     is_revisit = F.col("record_type").eqNullSafe("revisit")
@@ -109,8 +109,8 @@ def archived_pages(captures: DataFrame) -> DataFrame:
         "payload_digest",
         "record_type",
         "refers_to",
+        "request_method",
         "target_uri",
-        "request_line",
     )
 
 
@@ -118,4 +118,5 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the web pages, and describe each by its capture as read back from the archives."""
     pages = spread(read_table(spark, data_dir, "pages"))
     archives = write_archives(pages, fresh_folder(spark, "archives"))
-    return archived_pages(assemble_captures(read_records(archives, with_payload=False)))
+    captures = assemble_captures(read_records(archives, with_payload=False))
+    return archived_pages(captures).drop("target_uri")

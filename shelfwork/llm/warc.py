@@ -1,6 +1,7 @@
 """Writing and reading web archives (WARC 1.1, ISO 28500)."""
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -163,15 +164,14 @@ def _read_record(stream: BinaryIO) -> dict:
 
 def _read_archive(uri: str) -> Iterator[dict]:
     system, path = locate(uri)
-    with io.BufferedReader(system.open_input_stream(path, buffer_size=1 << 20)) as stream:
+    with io.BufferedReader(system.open_input_stream(path, None), 1 << 20) as file:
+        # Unlike Arrow's, this decompressor hands out all members before a damaged one.
+        stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
         try:
             while line := stream.readline(_LINE_BYTES):
                 if line.startswith(b"WARC/"):
                     yield _read_record(stream)
-        except OSError as error:
-            # Damaged compression is the file's fault. Any other failure is left to a task retry.
-            if not re.search("zlib|compressed stream", str(error)):
-                raise
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
             yield {"error": str(error)}
 
 
