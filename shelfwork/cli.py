@@ -44,7 +44,7 @@ from shelfwork.sinks.delivery import SearchCluster
 from shelfwork.sinks.stages import JobFolder, read_stage, write_stage
 from shelfwork.sources.http import HttpTransport
 from shelfwork.sources.manifest import read_manifest
-from shelfwork.sources.marcxml import read_marcxml, stream_delivery
+from shelfwork.sources.marcxml import read_marcxml
 from shelfwork.sources.oai import OaiProvider
 from shelfwork.sources.stop_words import built_in_stop_words, listed_stop_words
 from shelfwork.sources.web import LiveWeb
@@ -341,8 +341,7 @@ def follow_crawl(spark: SparkSession, args: Args) -> None:
 @_command(_path("--input", "folder of MARCXML files"), _STREAM_OUTPUT, _EVERY)
 def follow_deliveries(spark: SparkSession, args: Args) -> None:
     """Load MARCXML exports as they land in a folder."""
-    delivery = stream_delivery(spark, args.input)
-    wait_for(CatalogLoader(spark, args.output).start(delivery, args.every))
+    wait_for(CatalogLoader(spark, args.output).follow(args.input, args.every))
 
 
 @_command(
@@ -406,5 +405,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
         args.run(build_session(f"shelfwork {args.run.__name__}", settings=settings), args)
-    except (FileExistsError, AnalysisException) as error:
+    except (FileExistsError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"shelfwork: {error}") from error

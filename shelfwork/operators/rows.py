@@ -1,15 +1,20 @@
 """Choosing rows and sharing them out among tasks."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfwork import files
 
 # Compressed input per core from which a file scan keeps all cores busy by itself.
 _BYTES_PER_CORE = 4 << 20
+# Rows that Python makes are handed on once they hold about this many characters.
+_BATCH_CHARACTERS = 4 << 20
 
 
 def _cores(df: DataFrame) -> int:
@@ -30,6 +35,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(_cores(df)) if _leaves_cores_idle(df) else df
 
 
+def evenly(df: DataFrame) -> DataFrame:
+    """Shuffle the rows into parts of equal size, at least one for each core."""
+    return df.repartition(_cores(df)) if _leaves_cores_idle(df) else df.hint("rebalance")
+
+
 def gathered(df: DataFrame, column: str) -> DataFrame:
     """Bring equal values together, so that a write partitioned by them makes few files."""
     if _leaves_cores_idle(df):
@@ -52,6 +62,26 @@ def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def flat_map(
+    df: DataFrame, function: Callable[[dict], Iterable[dict]], schema: StructType | str
+) -> DataFrame:
+    """The rows that `function` makes of each row, for work outside Spark such as reading files."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for made in (made for batch in batches for row in batch.to_pylist() for made in function(row)):
+            held.append(made)
+            size += sum(len(v) if isinstance(v, str | bytes) else 64 for v in made.values())
+            if size >= _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
+
+    return df.mapInArrow(apply, schema)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` on the executors while a block runs several actions on it.

@@ -16,9 +16,10 @@ from shelfwork.functions.marc import (
 from shelfwork.functions.marc_json import to_marc_json
 from shelfwork.functions.text import merge_fields
 from shelfwork.operators.rows import spread
-from shelfwork.scratch import fresh_folder
+from shelfwork.scratch import checkpoint, fresh_folder
 from shelfwork.sinks.stages import quarantine_note, stage, write_stage
-from shelfwork.sources.marcxml import is_export, read_delivery, read_marcxml, split_records
+from shelfwork.sources.folders import list_folder
+from shelfwork.sources.marcxml import is_export, read_exports, read_marcxml, split_records
 from shelfwork.sources.tables import read_table
 
 
@@ -38,7 +39,7 @@ def bib_table(
     Nothing is deduplicated, and a broken record is noted for quarantine.
     """
     record = F.col("record")
-    bibs = parse_records(records).select(
+    bibs = records.withColumn("record", parse_marcxml("marcxml")).select(
         *(name for name in records.columns if name != "marcxml"),
         marc_control(record).alias("id"),
         to_marc_json(record).alias("marc"),
@@ -60,8 +61,7 @@ def audit_files(delivery: DataFrame, records: DataFrame) -> DataFrame:
     """
     good = F.col("good")
     counts = (
-        spread(records)
-        .withColumn("good", is_well_formed("marcxml"))
+        records.withColumn("good", is_well_formed("marcxml"))
         .groupBy("file_path")
         .agg(
             F.count_if(good).alias("good_records"),
@@ -75,7 +75,8 @@ def audit_files(delivery: DataFrame, records: DataFrame) -> DataFrame:
 
 def audit_folder(spark: SparkSession, folder: str) -> DataFrame:
     """`audit_files` for a real folder."""
-    return audit_files(read_delivery(spark, folder), read_marcxml(spark, folder))
+    listing = checkpoint(list_folder(spark, folder))
+    return audit_files(listing, read_exports(listing))
 
 
 def preview(table: DataFrame, rows: int = 10) -> DataFrame:

@@ -1,31 +1,46 @@
-"""Cutting a delivery folder of MARCXML exports into records.
+"""Cutting a delivery of MARCXML exports into records.
 
 Records are cut out as text and parsed one by one, so that a broken record never costs its
 neighbours. Spark's XML source would give up on invalid UTF-8 and read each file in one task.
+
+A record runs from a start tag named `record`, under any prefix, to its end tag, or else to the next
+such start tag or the end of the file. Tags inside closed comments and CDATA sections do not count.
+Such a section is closed if its end comes before another of its kind opens.
+
+A large file is shared among tasks, but only at start tags that are proven to lie outside every
+section. Its records are therefore the same at any split size.
 """
 
 import re
-from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shelfwork import files
+from shelfwork.operators.rows import evenly, flat_map
+from shelfwork.scratch import checkpoint, measure
+from shelfwork.sources.folders import list_folder, read_range, shared_out
 
-# Larger files are shared among several tasks.
-WHOLE_FILE_BYTES = 16 << 20
+SPLIT_BYTES = 16 << 20
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_HEAD_BYTES = 1 << 16
-_HEAD_READERS = 16
+_NAME = rb"(?:[^\s<>/:!?]++:)?record(?=[\s/>])"
+_COMMENT = rb"<!--(?:[^<-]++|<(?!!--)|-(?!->))*+-->"
+_CDATA = rb"<!\[CDATA\[(?:[^<\]]++|<(?!!\[CDATA\[)|\](?!\]>))*+\]\]>"
+_SECTION = rb"%s|%s" % (_COMMENT, _CDATA)
+_CONTENT = rb"(?:[^<]++|%s|<(?!/?%s))*+" % (_SECTION, _NAME)
+_START_TAG = re.compile(rb"%s|(<%s)" % (_SECTION, _NAME))
+_RECORD = re.compile(
+    rb"%s|(<%s(?:[^<>]*+(?<=/)>|%s(?:</%s\s*+>)?))" % (_SECTION, _NAME, _CONTENT, _NAME)
+)
 
-_NAME = r"(?:[^\s<>/:!?]++:)?record(?=[\s/>])"
-_COMMENT = r"<!--(?:[^-]++|-(?!-))*+-->"
-_CDATA = r"<!\[CDATA\[(?:[^\]<]++|\](?!\]>)|<(?!!\[CDATA\[))*+\]\]>"
-_CONTENT = rf"(?:[^<]++|{_COMMENT}|{_CDATA}|<(?!/?{_NAME}))*+"
-# A record ends with its end tag, or else where the next one starts or the file ends.
-_RECORD = rf"{_COMMENT}|(<{_NAME}(?:[^<>]*+(?<=/)>|{_CONTENT}(?:</{_NAME}\s*+>)?))"
+# What opens and what closes each kind of section. The dashes of an opening close nothing.
+_MARKS = {
+    "comment": (re.compile(rb"<!--"), re.compile(rb"-->(?<!<!-->)(?<!<!--->)")),
+    "cdata": (re.compile(rb"<!\[CDATA\["), re.compile(rb"\]\]>")),
+}
+# A mark that lies across the border of a range is recognized with this many bytes around it.
+_MARGIN = 16
 
 
 def is_export(file_path: Column | str) -> Column:
@@ -33,95 +48,101 @@ def is_export(file_path: Column | str) -> Column:
     return F.endswith(file_path, F.lit(".xml")) & ~F.contains(file_path, F.lit("/"))
 
 
-def _cut(delivery: DataFrame) -> DataFrame:
-    """Replace the `content` of each export by its records' `marcxml` and their `_place`."""
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    records = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    exports = delivery.where(is_export("file_path"))
-    return exports.select("*", F.posexplode(records).alias("_place", "marcxml")).drop("content")
-
-
-def split_records(delivery: DataFrame, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per record, good or bad, of each export in a table of (file_path, content, ...).
-
-    The record's text replaces `content` as `marcxml`, with U+FFFD for invalid UTF-8. The records
-    of files above `whole_file_bytes` are shuffled, so that many tasks parse them.
-    """
-    is_large = F.octet_length("content") > whole_file_bytes
-    scattered = _cut(delivery.where(is_large)).repartition("file_path", "_place")
-    return _cut(delivery.where(~is_large)).unionByName(scattered).drop("_place")
-
-
-def _delivery_columns(spark: SparkSession, folder: str) -> list[Column]:
-    prefix = f"{files.qualified(spark, folder)}/"
-    return [
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("content"),
-    ]
+def _records(row: dict, content: bytes) -> Iterator[dict]:
+    for found in _RECORD.finditer(content):
+        if found[1]:
+            yield row | {"marcxml": found[1].decode(errors="replace")}
 
 
-def _scan(reader, folder: str) -> DataFrame:
-    # Without the recursive lookup, a subfolder named like `a=b` would hide the folder's own files.
-    return reader.load(folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup="true")
+def _record_schema(rows: DataFrame) -> StructType:
+    return StructType(list(rows.schema)).add("marcxml", "string")
 
 
-def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under a folder as (file_path, delivered_at, content).
+def split_records(delivery: DataFrame) -> DataFrame:
+    """One row per record, good or bad, of each export in a table of (file_path, content, ...).
 
-    Spark does not list empty files or names that start with `_` or `.`, and can read `content`
-    only up to 2 GB.
+    The record's text replaces `content` as `marcxml`, with U+FFFD for invalid UTF-8. Only one task
+    can read a cell, so the records are dealt out evenly for the far costlier parsing.
     """
-    return _scan(spark.read, folder).select(_delivery_columns(spark, folder))
-
-
-def stream_delivery(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """`read_delivery` as a stream of the files that land in the folder, however old they are."""
-    reader = spark.readStream.options(
-        pathGlobFilter="*.xml", maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    schema = _record_schema(delivery.drop("content"))
+    exports = delivery.where(is_export("file_path"))
+    records = flat_map(exports, lambda row: _records(row, row.pop("content") or b""), schema)
+    return evenly(records)
+
+
+def _landmarks(block: dict) -> Iterator[dict]:
+    """A likely start tag in a range of a file, and the outermost marks on both sides of it."""
+    before = min(block["start"], _MARGIN)
+    origin, stop = block["start"] - before, before + block["length"]
+    content = read_range(block["path"], origin, min(stop + _MARGIN, block["file_length"] - origin))
+
+    def landmark(kind: str, place: int, opens: bool | None = None) -> dict:
+        return {"path": block["path"], "start": origin + place, "kind": kind, "opens": opens}
+
+    marks = {
+        kind: sorted(
+            (found.start(), opens)
+            for pattern, opens in zip(patterns, (True, False), strict=True)
+            for found in pattern.finditer(content, before)
+            if found.start() < stop
+        )
+        for kind, patterns in _MARKS.items()
+    }
+    # A first mark that closes may end a section which began in an earlier range.
+    clear_from = max([before, *(own[0][0] for own in marks.values() if own and not own[0][1])])
+    tags = (found.start() for found in _START_TAG.finditer(content, clear_from) if found[1])
+    if (tag := next(tags, stop)) < stop:
+        yield landmark("tag", tag)
+    for kind, own in marks.items():
+        for side in ([m for m in own if m[0] < tag], [m for m in own if m[0] >= tag]):
+            yield from (landmark(kind, *mark) for mark in {*side[:1], *side[-1:]})
+
+
+def _cuts(exports: DataFrame, split_bytes: int) -> DataFrame:
+    """The (path, start) of about one start tag per `split_bytes` that no section can enclose."""
+    file_length = F.col("file_length")
+    blocks = (
+        exports.select("path", F.col("length").alias("file_length"))
+        .where(file_length > split_bytes)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), file_length - 1, F.lit(split_bytes))))
+        .withColumn("length", F.least(F.lit(split_bytes), file_length - F.col("start")))
+    )
+    schema = "path string, start bigint, kind string, opens boolean"
+
+    def may_enclose(kind: str) -> Column:
+        nearest_opens = F.last(F.when(F.col("kind") == kind, F.col("opens")), ignorenulls=True)
+        behind, ahead = (
+            nearest_opens.over(Window.partitionBy("path").orderBy(direction("start")))
+            for direction in (F.asc, F.desc)
+        )
+        return (behind & ~ahead).eqNullSafe(True)
+
+    return (
+        flat_map(shared_out(blocks), _landmarks, schema)
+        .withColumn("enclosed", may_enclose("comment") | may_enclose("cdata"))
+        .where((F.col("kind") == "tag") & (F.col("start") >= split_bytes) & ~F.col("enclosed"))
+        .select("path", "start")
     )
-    return _scan(reader, folder).select(_delivery_columns(spark, folder))
 
 
-def _start_tag(spark: SparkSession, path: str) -> str:
-    """How a file spells the opening of its records, such as `<marc:record`."""
-    head = files.head(spark, path, _HEAD_BYTES).decode(errors="replace")
-    found = re.search(f"<{_NAME}", re.sub(_COMMENT, "", head))
-    return found[0] if found else "<record"
+def read_exports(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The records of the exports in a stored `list_folder`, as (file_path, delivered_at, marcxml).
 
+    A file above `split_bytes` is first searched, in parallel, for places to cut it. Tasks then read
+    their own pieces, so no content is shuffled.
+    """
+    exports = listing.where(is_export("file_path") & (F.col("length") > 0))
+    starts = exports.select("path", F.lit(0).alias("start")).union(_cuts(exports, split_bytes))
+    end = F.coalesce(F.lead("start").over(Window.partitionBy("path").orderBy("start")), "length")
+    pieces = measure(starts.join(exports, "path").withColumn("length", end - F.col("start"))).table
 
-def _read_in_splits(spark: SparkSession, paths: list[str], start_tag: str) -> DataFrame:
-    """Read files as lines that each hold one record, so that Spark can split them anywhere."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    line = F.col("value")
-    is_prolog = line.rlike(r"\A\ufeff?\s*+(?:<|\z)")
-    return spark.read.text(literal_paths, lineSep=start_tag).select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_path"),
-        F.when(is_prolog, line).otherwise(F.concat(F.lit(start_tag), line)).alias("content"),
-    )
+    def read(piece: dict) -> Iterator[dict]:
+        return _records(piece, read_range(piece["path"], piece["start"], piece["length"]))
 
+    schema = _record_schema(pieces.drop("path", "start", "length"))
+    return flat_map(shared_out(pieces), read, schema)
 
-def read_marcxml(
-    spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every record of every export in a folder, as (file_path, marcxml), for files of any size.
 
-    A file above `whole_file_bytes` is divided at its records' start tags, so in such a file that
-    tag must not also stand inside comments or CDATA sections.
-    """
-    listing = _scan(spark.read.option("pathGlobFilter", "*.xml"), folder)
-    file_path, _, content = _delivery_columns(spark, folder)
-    is_large = F.col("length") > whole_file_bytes
-    pieces = listing.where(~is_large).select(file_path, content)
-
-    # These are some of the paths that Spark's own file index already holds; no content is read.
-    large = listing.where(is_large).select("path", file_path).where(is_export("file_path"))
-    paths = sorted(row.path for row in large.collect())
-    by_start_tag = defaultdict(list)
-    with ThreadPoolExecutor(_HEAD_READERS) as pool:
-        for path, tag in zip(paths, pool.map(lambda p: _start_tag(spark, p), paths), strict=True):
-            by_start_tag[tag].append(path)
-    for start_tag, alike in by_start_tag.items():
-        lines = _read_in_splits(spark, alike, start_tag)
-        pieces = pieces.unionByName(lines.withColumn("content", content.cast("binary")))
-    return _cut(pieces).drop("_place")
+def read_marcxml(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Every record of every export in a folder, as (file_path, marcxml), for files of any size."""
+    return read_exports(checkpoint(list_folder(spark, folder)).drop("delivered_at"), split_bytes)

@@ -18,18 +18,22 @@ from shelfwork.plans.catalog.load import bib_table
 from shelfwork.plans.catalog.terms import tokenize_bibs
 from shelfwork.plans.catalog.topics import CATALOG_TARGET, search_documents
 from shelfwork.plans.topics.shared_model import read_shared_model
-from shelfwork.scratch import fresh_folder
+from shelfwork.scratch import fresh_folder, workspace
 from shelfwork.sinks.bulk import BulkFolder, row_actions
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sinks.stages import GrowingTable
-from shelfwork.sources.marcxml import split_records
+from shelfwork.sources.folders import LISTING_SCHEMA, list_folder
+from shelfwork.sources.marcxml import SPLIT_BYTES, is_export, read_exports, split_records
 from shelfwork.sources.stop_words import read_stop_words
 from shelfwork.sources.tables import read_table
-from shelfwork.streaming.running import for_each_batch, replay
+from shelfwork.streaming.running import for_each_batch, repeatedly, replay
 
 
 class CatalogLoader:
-    """Appends the records of arriving files to the table `bibs`, with bad ones in quarantine."""
+    """Appends the records of arriving files to the table `bibs`, with bad ones in quarantine.
+
+    One output takes either a stream of files' contents, or the files of a real folder.
+    """
 
     _SCHEMA = (
         "file_path string, library_code string, delivered_at timestamp, id string, marc string, "
@@ -37,13 +41,36 @@ class CatalogLoader:
     )
 
     def __init__(self, spark: SparkSession, output: str):
+        self.spark = spark
         self.output = output
         self.bibs = GrowingTable(spark, f"{output}/bibs", self._SCHEMA)
+        self.claimed = GrowingTable(spark, f"{output}/files", LISTING_SCHEMA)
 
     def start(self, delivery: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume a stream of files, from `stream_delivery` or in the shape of `marc_files`."""
-        bibs = bib_table(split_records(delivery))
-        return for_each_batch(bibs, self.bibs.append, self.output, every)
+        """Consume a stream in the shape of `marc_files`."""
+
+        def load(contents: DataFrame, batch: int) -> None:
+            self.bibs.append(bib_table(split_records(contents)), batch)
+
+        return for_each_batch(delivery, load, self.output, every)
+
+    def follow(
+        self, folder: str, every: str | None = None, split_bytes: int = SPLIT_BYTES
+    ) -> StreamingQuery:
+        """Load each export that lands in a folder once, whatever its size and age.
+
+        A part's files are stored before its records, so a restarted job loads the same ones.
+        """
+
+        def load_new_files() -> None:
+            with workspace(self.spark) as store:
+                exports = list_folder(self.spark, folder).where(is_export("file_path"))
+                if (new := store(exports.join(self.claimed.read(), "file_path", "left_anti"))).rows:
+                    self.claimed.append(new.table)
+            for part in sorted(set(self.claimed.parts()) - set(self.bibs.parts())):
+                self.bibs.append(bib_table(read_exports(self.claimed.read(part), split_bytes)), part)
+
+        return repeatedly(self.spark, load_new_files, every)
 
     def read(self) -> DataFrame:
         """The records loaded so far, as `bib_table` gives them."""
