@@ -5,7 +5,7 @@ counts alone. Fitted and stored models are applied in the same way, so records t
 agree with those that were tagged when the model was fitted.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.mixtures import top_topics, topic_label
+from shelfwork.operators.count_blocks import as_lists, attributed_tokens, blocks, explained
 from shelfwork.operators.topic_model import TopicModel
 
 TAGS_PER_RECORD = 4
@@ -22,29 +23,6 @@ _TOLERANCE = 0.01
 _MAX_STEPS = 1000
 # This fraction of a token is shared among all topics, which keeps every weight above zero.
 _PRIOR_TOKENS = 0.05
-# Documents are stacked into blocks of about this many numbers, which fit a processor cache.
-_BLOCK_CELLS = 250_000
-
-
-def _blocks(term_ids: pa.Array, counts: pa.Array, topics: int) -> Iterator[tuple]:
-    """Stack documents of similar length: their rows, and zero-padded term ids and counts."""
-    lengths = term_ids.value_lengths().to_numpy().astype(np.int64)
-    starts = np.cumsum(lengths) - lengths
-    flat_ids, flat_counts = term_ids.flatten().to_numpy(), counts.flatten().to_numpy()
-    widths = np.where(lengths > 0, 2 ** np.ceil(np.log2(np.maximum(lengths, 1))), 0).astype(int)
-    for width in np.unique(widths[widths > 0]):
-        alike = np.flatnonzero(widths == width)
-        height = max(1, _BLOCK_CELLS // (width * topics))
-        for first in range(0, len(alike), height):
-            rows = alike[first : first + height]
-            filled = np.arange(width) < lengths[rows, None]
-            cells = np.where(filled, starts[rows, None] + np.arange(width), starts[rows, None])
-            yield rows, flat_ids[cells], flat_counts[cells] * filled.astype(np.float64)
-
-
-def _explained(likelihoods: np.ndarray, mixtures: np.ndarray) -> np.ndarray:
-    """The probability of each document's terms under its mixture."""
-    return (likelihoods @ mixtures[:, :, None])[:, :, 0]
 
 
 def _most_likely_mixtures(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -57,8 +35,8 @@ def _most_likely_mixtures(likelihoods: np.ndarray, counts: np.ndarray) -> np.nda
     mixtures = np.full((documents, topics), 1 / topics)
     active, shares = np.arange(documents), counts / counts.sum(axis=1, keepdims=True)
     for _ in range(_MAX_STEPS):
-        explained = _explained(likelihoods, mixtures[active])
-        gradients = ((shares / explained)[:, None, :] @ likelihoods)[:, 0, :]
+        chances = explained(likelihoods, mixtures[active])
+        gradients = ((shares / chances)[:, None, :] @ likelihoods)[:, 0, :]
         mixtures[active] *= gradients
         going_on = gradients.max(axis=1) > np.exp(_TOLERANCE)
         if not going_on.any():
@@ -69,11 +47,6 @@ def _most_likely_mixtures(likelihoods: np.ndarray, counts: np.ndarray) -> np.nda
     return (mixtures * tokens + _PRIOR_TOKENS / topics) / (tokens + _PRIOR_TOKENS)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def infer_topics(counted: DataFrame, model: TopicModel) -> DataFrame:
     """Add the `mixture` that best explains each document's counts; all zeros if it has none."""
     shared = counted.sparkSession.sparkContext.broadcast(model.probabilities)
@@ -81,9 +54,9 @@ def infer_topics(counted: DataFrame, model: TopicModel) -> DataFrame:
 
     def mixtures(term_ids: pa.Array, counts: pa.Array) -> pa.Array:
         result = np.zeros((len(term_ids), topics))
-        for rows, ids, block_counts in _blocks(term_ids, counts, topics):
+        for rows, ids, block_counts in blocks(term_ids, counts, topics):
             result[rows] = _most_likely_mixtures(shared.value[ids], block_counts)
-        return _as_lists(result)
+        return as_lists(result)
 
     # The flag keeps the optimizer from copying the call into filters, which would infer twice.
     infer = F.arrow_udf(mixtures, "array<double>").asNondeterministic()
@@ -113,10 +86,10 @@ def log_likelihood(counted: DataFrame, model: TopicModel) -> DataFrame:
 
     def totals(term_ids: pa.Array, counts: pa.Array) -> pa.Array:
         result = np.zeros(len(term_ids))
-        for rows, ids, block_counts in _blocks(term_ids, counts, topics):
+        for rows, ids, block_counts in blocks(term_ids, counts, topics):
             likelihoods = shared.value[ids]
-            explained = _explained(likelihoods, _most_likely_mixtures(likelihoods, block_counts))
-            result[rows] = (block_counts * np.log(explained)).sum(axis=1)
+            chances = explained(likelihoods, _most_likely_mixtures(likelihoods, block_counts))
+            result[rows] = (block_counts * np.log(chances)).sum(axis=1)
         return pa.array(result)
 
     return counted.withColumn("log_likelihood", F.arrow_udf(totals, "double")("term_ids", "counts"))
@@ -132,7 +105,7 @@ def assign_topics(counted: DataFrame, model: TopicModel) -> DataFrame:
 
     def best(term_ids: pa.Array, counts: pa.Array) -> pa.Array:
         scores = np.zeros((len(term_ids), topics))
-        for rows, ids, block_counts in _blocks(term_ids, counts, topics):
+        for rows, ids, block_counts in blocks(term_ids, counts, topics):
             scores[rows] = (block_counts[:, None, :] @ shared.value[ids])[:, 0, :]
         highest = topics - 1 - scores.round(9)[:, ::-1].argmax(axis=1)
         return pa.array(highest, pa.int32(), mask=term_ids.value_lengths().to_numpy() == 0)
@@ -141,35 +114,9 @@ def assign_topics(counted: DataFrame, model: TopicModel) -> DataFrame:
     return counted.withColumn("topic", assign("term_ids", "counts"))
 
 
-def expected_counts(counted: DataFrame, model: TopicModel) -> DataFrame:
-    """How many tokens of each term the model attributes to each topic: (place, topic, tokens).
-
-    `place` is the term's position in the model. Each task sums its documents into one matrix.
-    """
-    shared = counted.sparkSession.sparkContext.broadcast(model.probabilities)
-    topics = model.topics
-
-    def task_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros_like(shared.value)
-        for batch in batches:
-            for _, ids, counts in _blocks(*batch.columns, topics):
-                likelihoods = shared.value[ids]
-                mixtures = _most_likely_mixtures(likelihoods, counts)
-                present, columns = np.unique(ids, return_inverse=True)
-                surprise = np.zeros((len(ids), len(present)))
-                cells = np.arange(len(ids))[:, None], columns
-                np.add.at(surprise, cells, counts / _explained(likelihoods, mixtures))
-                totals[present] += shared.value[present] * (surprise.T @ mixtures)
-        seen = np.flatnonzero(totals.any(axis=1))
-        yield pa.record_batch({"place": seen, "totals": _as_lists(totals[seen])})
-
-    return (
-        counted.select("term_ids", "counts")
-        .mapInArrow(task_totals, "place bigint, totals array<double>")
-        .select("place", F.posexplode("totals").alias("topic", "tokens"))
-        .groupBy("place", "topic")
-        .agg(F.sum("tokens").alias("tokens"))
-    )
+def expected_counts(counted: DataFrame, model: TopicModel) -> np.ndarray:
+    """How many tokens of each term the model attributes to each topic, shaped like its weights."""
+    return attributed_tokens(counted, model.probabilities, _most_likely_mixtures)
 
 
 def tag_columns(count: int = TAGS_PER_RECORD) -> list[str]:

@@ -1,20 +1,19 @@
 """Fitting, storing and describing topic models."""
 
 import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.operators.count_blocks import attributed_tokens, explained
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.vocabulary import VOCABULARY_SIZE, choose_terms, count_vectors
-from shelfwork.scratch import checkpoint
+from shelfwork.scratch import measure
 
 log = logging.getLogger(__name__)
 
@@ -23,22 +22,20 @@ TERMS_PER_TOPIC = 20
 # Every task holds the whole model, so its size is checked: this many weights take 160 MB.
 MAX_MODEL_WEIGHTS = 20_000_000
 
-# Mini-batches with fewer term counts, those of about 1,000 catalog records, are too noisy.
-_MIN_BATCH_CELLS = 15_000
-
-# Training work is counted in terms by topics, and a document costs as much as this many terms.
-_WORK_PER_DOCUMENT = 30
-_WORK_FOR_ONE_TASK = 75_000
-_MAX_DOCUMENTS_PER_TASK = 1_000_000
-_COPIES_PER_GROUP = 256
+# The Dirichlet prior of each term in each topic. That of each topic in a document is 1 / topics.
+_TERM_PRIOR = 0.01
+# The mean of the random starting weights, which fade out during the first pass.
+_START_WEIGHT = 0.1
+_DOCUMENT_STEPS = 10
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How to get from tokens to a topic model."""
+    """How to get from tokens to a topic model. Each iteration reads one of `slices` of the rows."""
 
     topics: int
     iterations: int = 20
+    slices: int = 5
     vocabulary_size: int = VOCABULARY_SIZE
     min_documents: int = 1
     min_count: int = 1
@@ -54,7 +51,7 @@ class TopicModel:
     weights: np.ndarray
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "TopicModel":
+    def from_table(cls, table: DataFrame, topics_if_empty: int = 1) -> "TopicModel":
         """Load a table of (term_id, term, weights) after checking its shape and size.
 
         An empty table gives a model that knows no term, and so tags nothing.
@@ -62,7 +59,7 @@ class TopicModel:
         size = F.array_size("weights")
         terms, least, most = table.agg(F.count("*"), F.min(size), F.max(size)).first()
         if terms == 0:
-            return cls([], [], np.ones((0, 1)))
+            return cls([], [], np.ones((0, topics_if_empty)))
         if least != most:
             raise ValueError("all terms of a model must have the same number of weights")
         _check_size(terms, most)
@@ -107,11 +104,6 @@ def _check_size(terms: int, topics: int) -> None:
         raise ValueError(f"{terms} terms by {topics} topics exceed {MAX_MODEL_WEIGHTS} weights")
 
 
-def repeatable(weights: np.ndarray) -> np.ndarray:
-    """Cut summed weights to single precision, which hides the order in which tasks finished."""
-    return weights.astype(np.float32).astype(np.float64, order="C")
-
-
 def describe_topics(model_table: DataFrame, count: int = TERMS_PER_TOPIC) -> DataFrame:
     """Each topic's heaviest terms and their probabilities: (topic, rank, term_id, term, weight)."""
     cells = model_table.select("term_id", "term", F.posexplode("weights").alias("topic", "weight"))
@@ -122,76 +114,61 @@ def describe_topics(model_table: DataFrame, count: int = TERMS_PER_TOPIC) -> Dat
     )
 
 
-def _training_partitions(documents: int, work_per_iteration: float) -> int:
-    """Each task returns a whole matrix per iteration, so tasks grow in size as well as number."""
-    by_work = math.sqrt(work_per_iteration / _WORK_FOR_ONE_TASK)
-    return math.ceil(max(by_work, documents / _MAX_DOCUMENTS_PER_TASK))
+def _exp_digamma(x: np.ndarray) -> np.ndarray:
+    """Within 0.02%: the asymptotic form at x + 2, brought back by the recurrence."""
+    return (x + 1.5 + 1 / (24 * (x + 1.5))) * np.exp(-1 / x - 1 / (x + 1))
 
 
-def _laid_out(counted: DataFrame, partitions: int) -> DataFrame:
-    """The `features` in an arrangement that depends on nothing but their values.
-
-    Equal documents are counted and then dealt out in small groups, so that many copies of one
-    document do not all land in one task.
-    """
-    dealt = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_GROUP)))
-    copies = F.least(F.col("count") - F.col("dealt"), F.lit(_COPIES_PER_GROUP)).cast("int")
-    return (
-        counted.groupBy("features")
-        .count()
-        .withColumn("dealt", dealt)
-        .withColumn("place", F.xxhash64("features", "dealt"))
-        .repartition(partitions, "place")
-        .sortWithinPartitions("place")
-        .select("features", F.explode(F.array_repeat(F.lit(0), copies)))
-    )
+def _variational_weights(likelihoods: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each document's expected log mixture under its variational posterior, as e to that power."""
+    documents, _, topics = likelihoods.shape
+    weights = np.ones((documents, topics))
+    for _ in range(_DOCUMENT_STEPS):
+        gradients = ((counts / explained(likelihoods, weights))[:, None, :] @ likelihoods)[:, 0, :]
+        # With thousands of topics, the weights of a short document would all underflow.
+        weights = _exp_digamma(1 / topics + weights * gradients) + 1e-100
+    return weights
 
 
 def fit_topics(counted: DataFrame, terms: Sequence[str], settings: TopicSettings) -> TopicModel:
-    """Fit latent Dirichlet allocation to `count_vectors`, read twice, by online variational Bayes.
+    """Fit latent Dirichlet allocation to stored `count_vectors`, by incremental variational EM.
 
-    What MLlib learns depends on how the documents are laid out, so they get a fixed layout. The
-    model is then the same on any cluster and for any order of the input. Without any counts, all
-    weights are equal.
+    A hash of their counts deals the documents into disjoint slices. Each iteration shares out the
+    tokens of the next slice anew, and the topics are the sum over all slices (Blei, Ng and Jordan,
+    2003; Neal and Hinton, 1998). So every token of every document weighs the same in the model, at
+    any size, on any cluster and in any order. Without any counts, all weights are equal.
     """
     _check_size(len(terms), settings.topics)
-    training = counted.where(F.col("counted_tokens") > 0)
-    documents, cells = training.agg(F.count("*"), F.sum(F.array_size("term_ids"))).first()
-    log.info("fitting %d topics to %d documents", settings.topics, documents)
-    if documents == 0:
-        return TopicModel(range(len(terms)), terms, np.ones((len(terms), settings.topics)))
-
-    # The mini-batches add up to at least one pass over the corpus.
-    batch_share = min(1.0, max(1 / settings.iterations, _MIN_BATCH_CELLS / cells))
-    work = batch_share * settings.topics * (cells + _WORK_PER_DOCUMENT * documents)
-    fitted = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        seed=settings.seed,
-        subsamplingRate=batch_share,
-        # The default suits thousands of iterations; after twenty it leaves topics mostly random.
-        learningOffset=1.0,
-    ).fit(_laid_out(training, _training_partitions(documents, work)))
-    return TopicModel(range(len(terms)), terms, repeatable(fitted.topicsMatrix().toArray()))
+    shape, slices = (len(terms), settings.topics), min(settings.slices, settings.iterations)
+    slice_of = F.pmod(F.xxhash64("term_ids", "counts"), F.lit(slices))
+    tokens = [np.random.default_rng(settings.seed).exponential(_START_WEIGHT / slices, shape)] * slices
+    for iteration in range(settings.iterations if terms else 0):
+        model = TopicModel(range(len(terms)), terms, _TERM_PRIOR + sum(tokens))
+        due = counted.where(slice_of == iteration % slices)
+        tokens[iteration % slices] = attributed_tokens(due, model.probabilities, _variational_weights)
+    return TopicModel(range(len(terms)), terms, _TERM_PRIOR + sum(tokens))
 
 
 class Fit(NamedTuple):
-    """A model, and the documents that it was fitted to, with counts in place of their tokens."""
+    """A model, and the stored documents that it was fitted to, with their `count_vectors`."""
 
     model: TopicModel
     counted: DataFrame
 
 
-def count_corpus(documents: DataFrame, settings: TopicSettings) -> tuple[list[str], DataFrame]:
+def count_corpus(
+    documents: DataFrame, settings: TopicSettings, keep_tokens: bool = False
+) -> tuple[list[str], DataFrame]:
     """Choose a vocabulary for tokenized documents, which are read twice, and store their counts."""
     terms = choose_terms(documents, settings.vocabulary_size, settings.min_documents)
     log.info("vocabulary of %d terms: %s", len(terms), " ".join(terms))
-    return terms, checkpoint(count_vectors(documents, terms, settings.min_count).drop("tokens"))
+    counted = count_vectors(documents, terms, settings.min_count)
+    return terms, measure(counted if keep_tokens else counted.drop("tokens")).table
 
 
-def learn_topics(documents: DataFrame, settings: TopicSettings) -> Fit:
+def learn_topics(documents: DataFrame, settings: TopicSettings, keep_tokens: bool = False) -> Fit:
     """Run `count_corpus` and `fit_topics`, and log each topic's terms with their ids."""
-    terms, counted = count_corpus(documents, settings)
+    terms, counted = count_corpus(documents, settings, keep_tokens)
     model = fit_topics(counted, terms, settings)
     for topic, places in enumerate(model.heaviest()):
         log.info("topic %d: %s", topic, " ".join(f"{terms[place]}({place})" for place in places))

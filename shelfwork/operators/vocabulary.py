@@ -70,9 +70,8 @@ def choose_terms(
 def count_vectors(documents: DataFrame, terms: Sequence[str], min_count: int = 1) -> DataFrame:
     """Add each document's counts of `terms`, without a shuffle.
 
-    `features` is the sparse vector that MLlib takes; `term_ids` (positions in `terms`, ascending)
-    and `counts` hold the same as lists, and `counted_tokens` is their sum. A count below
-    `min_count` is left out, and a document without counts stays.
+    They are the lists `term_ids` (positions in `terms`, ascending) and `counts`, and their sum
+    `counted_tokens`. A count below `min_count` is left out, and a document without counts stays.
     """
     # MLlib refuses an empty vocabulary, and no token is ever a space.
     vectorizer = CountVectorizerModel.from_vocabulary(
@@ -83,4 +82,4 @@ def count_vectors(documents: DataFrame, terms: Sequence[str], min_count: int = 1
         {"term_ids": vector["indices"], "counts": vector["values"].cast("array<int>")}
     )
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
-    return counted.withColumn("counted_tokens", total)
+    return counted.withColumn("counted_tokens", total).drop("features")

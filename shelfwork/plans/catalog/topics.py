@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfwork.operators.inference import infer_topics, label_topics, log_likelihood, tag_columns
 from shelfwork.operators.rows import spread
 from shelfwork.operators.topic_model import TopicModel, TopicSettings, count_corpus, fit_topics
-from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.plans.catalog.load import bib_table
 from shelfwork.plans.catalog.terms import read_bib_tokens, tokenize_bibs
 from shelfwork.plans.topics.fitting import stage_model
@@ -43,10 +42,9 @@ def _record_columns(bibs: DataFrame) -> list[str]:
     return [name for name in RECORD_COLUMNS if name in bibs.columns]
 
 
-def tag_records(bibs: DataFrame, model: TopicModel, min_count: int = 1) -> DataFrame:
-    """Add counts, `mixture` and the four leading topics to records with `tokens`."""
-    inferred = infer_topics(count_vectors(bibs, model.terms, min_count), model)
-    return label_topics(inferred, model.labels())
+def tag_records(counted: DataFrame, model: TopicModel) -> DataFrame:
+    """Add the `mixture` and the four leading topics to records with `count_vectors`."""
+    return label_topics(infer_topics(counted, model), model.labels())
 
 
 def search_documents(tagged: DataFrame) -> DataFrame:
@@ -69,9 +67,9 @@ def index_with_topics(
     names = _record_columns(bibs)
     tokenized = tokenize_bibs(spread(bibs), stop_words).select(*names, "subjects", "tokens")
     records = job.stage("tokens", lambda: tokenized)
-    model = stage_model(records, settings, job)
+    model, counted = stage_model(records, settings, job, keep_tokens=True)
     bulk = BulkFolder(job.spark, job / "bulk", target)
-    documents = search_documents(tag_records(records, model, settings.min_count))
+    documents = search_documents(tag_records(counted, model))
     bulk.send(row_actions(documents), number=1)
     return bulk
 

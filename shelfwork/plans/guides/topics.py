@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shelfwork.functions.mixtures import best_topic, topic_label
 from shelfwork.operators.inference import infer_topics, mean_mixtures
 from shelfwork.operators.topic_model import TopicModel, TopicSettings, learn_topics
-from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.plans.guides.fetch import stage_pages
 from shelfwork.plans.guides.terms import MIN_COUNT, page_tokens, read_page_tokens
 from shelfwork.plans.guides.text import GUIDE_LAYOUT, PageLayout, page_words
@@ -30,9 +29,9 @@ def _page_columns(pages: DataFrame) -> list[str]:
     return [name for name in PAGE_COLUMNS if name in pages.columns]
 
 
-def page_mixtures(pages: DataFrame, model: TopicModel, min_count: int = MIN_COUNT) -> DataFrame:
-    """Each tokenized page's `counted_tokens`, `mixture`, `best_topic` and that topic's terms."""
-    inferred = infer_topics(count_vectors(pages, model.terms, min_count), model)
+def page_mixtures(pages: DataFrame, model: TopicModel) -> DataFrame:
+    """Each counted page's `counted_tokens`, `mixture`, `best_topic` and that topic's terms."""
+    inferred = infer_topics(pages, model)
     return inferred.withColumn("best_topic", best_topic("mixture")).select(
         *_page_columns(pages),
         "counted_tokens",
@@ -55,8 +54,8 @@ def model_pages(
     """
     names = _page_columns(texts)
     pages = job.stage("tokens", lambda: page_tokens(texts.drop(*FETCH_COLUMNS), stop_words, *names))
-    model = stage_model(pages, settings, job)
-    return job.stage("mixtures", lambda: page_mixtures(pages, model, settings.min_count))
+    model, counted = stage_model(pages, settings, job)
+    return job.stage("mixtures", lambda: page_mixtures(counted, model))
 
 
 def model_manifest(

@@ -3,18 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.topic_model import TopicModel, TopicSettings, describe_topics, learn_topics
+from shelfwork.operators.topic_model import (
+    Fit,
+    TopicModel,
+    TopicSettings,
+    describe_topics,
+    learn_topics,
+)
+from shelfwork.operators.vocabulary import count_vectors
 from shelfwork.sinks.stages import JobFolder
 
 
-def stage_model(documents: DataFrame, settings: TopicSettings, job: JobFolder) -> TopicModel:
-    """Fit topics to tokenized documents, unless the job already has, and give the stored model.
+def stage_model(
+    documents: DataFrame, settings: TopicSettings, job: JobFolder, keep_tokens: bool = False
+) -> Fit:
+    """Fit topics to tokenized documents, unless the job already has; give the model and the counts.
 
     The stage `model` holds the vocabulary with its weights, in the shape of `saved_model`, and
     the stage `topics` lists each topic's heaviest terms with their ids.
     """
-    tokens = documents.select("tokens")
-    saved = job.stage("model", lambda: learn_topics(tokens, settings).model.to_table(job.spark))
+    fit = None
+
+    def learn() -> DataFrame:
+        nonlocal fit
+        fit = learn_topics(documents, settings, keep_tokens)
+        return fit.model.to_table(job.spark)
+
+    saved = job.stage("model", learn)
     term_id = F.col("term_id").cast("int")
     job.stage("topics", lambda: describe_topics(saved).withColumn("term_id", term_id))
-    return TopicModel.from_table(saved)
+    if fit is None:
+        model = TopicModel.from_table(saved, settings.topics)
+        fit = Fit(model, count_vectors(documents, model.terms, settings.min_count))
+    return fit

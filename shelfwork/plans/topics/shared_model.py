@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from shelfwork.functions.text import subject_keys
 from shelfwork.operators.inference import assign_topics, expected_counts, infer_topics
 from shelfwork.operators.ranking import top_per_group
-from shelfwork.operators.topic_model import TopicModel, describe_topics, repeatable
+from shelfwork.operators.topic_model import TopicModel, describe_topics
 from shelfwork.operators.vocabulary import VOCABULARY_SIZE, choose_terms, count_vectors
 from shelfwork.plans.catalog.terms import read_bib_tokens
 from shelfwork.scratch import checkpoint, fresh_folder
 from shelfwork.sinks.stages import JobFolder
 from shelfwork.sources.tables import read_table
 
+SHARED_TOPICS = 100
+
 # A new term starts with this fraction of a topic's mean weight.
 _NEW_TERM_START = 1e-3
 
@@ -73,8 +75,10 @@ def coherence(documents: DataFrame, model: TopicModel) -> DataFrame:
     alone = together.where(F.col("a") == F.col("b")).select("a", F.col("together").alias("holders"))
     is_pair = F.col("a") != F.col("b")
     score = F.when(is_pair, F.ln((F.coalesce("together", F.lit(0)) + 1) / F.col("holders")))
+    topics = documents.sparkSession.range(model.topics).select(F.col("id").cast("int").alias("topic"))
     return (
-        wanted.join(together, ["a", "b"], "left")
+        topics.join(wanted, "topic", "left")
+        .join(together, ["a", "b"], "left")
         .join(alone, "a", "left")
         .groupBy("topic")
         .agg(
@@ -119,23 +123,20 @@ def refresh_model(
     known = set(model.terms)
     chosen = choose_terms(documents, vocabulary_size, min_documents)
     new_terms = [term for term in chosen if term not in known]
-    first_id = max(model.term_ids) + 1
-    starts = np.tile(_NEW_TERM_START * model.weights.mean(axis=0), (len(new_terms), 1))
+    first_id = max(model.term_ids, default=-1) + 1
+    mean_weights = model.weights.mean(axis=0) if model.terms else np.ones(model.topics)
+    starts = np.tile(_NEW_TERM_START * mean_weights, (len(new_terms), 1))
     widened = TopicModel(
         [*model.term_ids, *range(first_id, first_id + len(new_terms))],
         [*model.terms, *new_terms],
         np.vstack([model.weights, starts]),
     )
 
-    # There is at most one row per weight of the model.
-    cells = expected_counts(count_vectors(documents, widened.terms), widened).toArrow()
-    evidence = np.zeros_like(widened.weights)
-    evidence[cells["place"].to_numpy(), cells["topic"].to_numpy()] = cells["tokens"].to_numpy()
-
+    evidence = expected_counts(count_vectors(documents, widened.terms), widened)
     mass, tokens = widened.weights.sum(axis=0), evidence.sum(axis=0)
     allowed = mass * max_drift / (1 - max_drift)
     weights = widened.weights + evidence * allowed / np.maximum(tokens, allowed)
-    return TopicModel(widened.term_ids, widened.terms, repeatable(weights))
+    return TopicModel(widened.term_ids, widened.terms, weights)
 
 
 def model_drift(spark: SparkSession, old: TopicModel, new: TopicModel) -> DataFrame:
@@ -172,7 +173,7 @@ def stage_refresh(documents: DataFrame, model: TopicModel, job: JobFolder) -> Da
 
 def read_shared_model(spark: SparkSession, data_dir: str) -> TopicModel:
     """The table `saved_model` as a model."""
-    return TopicModel.from_table(read_table(spark, data_dir, "saved_model"))
+    return TopicModel.from_table(read_table(spark, data_dir, "saved_model"), SHARED_TOPICS)
 
 
 def saved_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def topic_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = read_shared_model(spark, data_dir)
     job = JobFolder(spark, fresh_folder(spark, "refresh"))
     saved = stage_refresh(read_bib_tokens(spark, data_dir), shared, job)
-    return saved.withColumn("is_new", F.col("term_id") > max(shared.term_ids))
+    return saved.withColumn("is_new", F.col("term_id") > max(shared.term_ids, default=-1))
 
 
 def topic_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:

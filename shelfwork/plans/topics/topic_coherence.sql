@@ -54,5 +54,7 @@ SELECT
     coalesce(pairs, 0) AS pairs,
     coherence,
     count(*) FILTER (WHERE holders = 0) AS unseen_terms
-FROM ranked LEFT JOIN scores USING (topic)
+FROM range(100) AS topics (topic)
+LEFT JOIN ranked USING (topic)
+LEFT JOIN scores USING (topic)
 GROUP BY ALL

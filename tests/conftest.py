@@ -78,8 +78,8 @@ def odd(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
-    for name, build in ROWS.items():
-        write_table(folder / f"{name}.parquet", name, build() if name == "saved_model" else [])
+    for name in ROWS:
+        write_table(folder / f"{name}.parquet", name, [])
     return Tables(folder)
 
 

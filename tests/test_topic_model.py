@@ -7,12 +7,13 @@ import pytest
 from pyspark.ml.feature import CountVectorizer
 
 from shelfwork.functions.mixtures import best_topic
-from shelfwork.operators import topic_model
+from shelfwork.operators import count_blocks, topic_model
 from shelfwork.operators.inference import infer_topics
 from shelfwork.operators.topic_model import TopicModel, TopicSettings, learn_topics
 from shelfwork.operators.vocabulary import build_vocabulary, choose_terms, count_vectors
-from shelfwork.plans.topics.shared_model import refresh_model
-from tests.support import assert_same_rows, table, tuples
+from shelfwork.plans.topics.shared_model import refresh_model, topic_inference, topic_model_refresh
+from tests.odd_tables import ROWS
+from tests.support import assert_same_rows, table, tuples, write_table
 
 SCHEMA = "id int, theme string, tokens array<string>"
 SETTINGS = TopicSettings(topics=3)
@@ -50,6 +51,35 @@ def test_every_copy_of_a_document_counts(spark, corpus):
     assert weights[0].sum() / weights.sum() == pytest.approx(0.5, abs=0.05)
 
 
+def test_every_document_of_a_large_corpus_moves_the_model(spark):
+    draw = random.Random(2)
+    themes = ["map", "song", "ship", "rock"] * 5000
+    rows = [
+        (n, theme, [f"{theme}{k}" for k in draw.sample(range(40), 16)] + [f"mark{n}"] * (n % 25 == 0))
+        for n, theme in enumerate(themes)
+    ]
+    model, counted = learn_topics(table(spark, SCHEMA, rows), TopicSettings(topics=4))
+    assert counted.selectExpr("sum(size(counts))").first()[0] > 300_000
+    marks = [place for place, term in enumerate(model.terms) if term.startswith("mark")]
+    assert model.weights[marks].sum(axis=1) == pytest.approx([1.04] * 800, abs=1e-4)
+
+
+def test_sums_are_the_same_when_executors_combine_them(corpus, monkeypatch):
+    settings = TopicSettings(topics=3, iterations=2)
+    direct = learn_topics(corpus, settings).model
+    monkeypatch.setattr(count_blocks, "_MAX_COLLECTED_CELLS", 0)
+    assert np.array_equal(learn_topics(corpus, settings).model.weights, direct.weights)
+
+
+def test_an_empty_shared_model_keeps_its_hundred_topics(spark, tmp_path):
+    for name in ("stored_bibs", "stop_terms", "saved_model"):
+        write_table(tmp_path / f"{name}.parquet", name, [] if name == "saved_model" else ROWS[name]())
+    mixtures = topic_inference(spark, str(tmp_path)).select("mixture").distinct()
+    assert tuples(mixtures) == [([0.0] * 100,)]
+    refreshed = topic_model_refresh(spark, str(tmp_path)).selectExpr("size(weights)", "is_new")
+    assert tuples(refreshed.distinct()) == [(100, True)]
+
+
 def test_a_model_survives_storage(spark, model):
     loaded = TopicModel.from_table(model.to_table(spark).repartition(3))
     assert loaded.terms == model.terms and np.array_equal(loaded.weights, model.weights)
