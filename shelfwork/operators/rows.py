@@ -1,5 +1,7 @@
 """Choosing rows and sharing them out among tasks."""
 
+import itertools
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -13,8 +15,8 @@ from shelfwork import files
 
 # Compressed input per core from which a file scan keeps all cores busy by itself.
 _BYTES_PER_CORE = 4 << 20
-# Rows that Python makes are handed on once they hold about this many characters.
-_BATCH_CHARACTERS = 4 << 20
+# Rows that Python makes are handed on once they take about this much memory.
+_BATCH_BYTES = 4 << 20
 
 
 def _cores(df: DataFrame) -> int:
@@ -71,10 +73,11 @@ def flat_map(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for made in (made for batch in batches for row in batch.to_pylist() for made in function(row)):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for made in itertools.chain.from_iterable(map(function, rows)):
             held.append(made)
-            size += sum(len(v) if isinstance(v, str | bytes) else 64 for v in made.values())
-            if size >= _BATCH_CHARACTERS:
+            size += sum(map(sys.getsizeof, made.values()))
+            if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)

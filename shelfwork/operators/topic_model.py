@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwork.operators.count_blocks import attributed_tokens, explained
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.vocabulary import VOCABULARY_SIZE, choose_terms, count_vectors
-from shelfwork.scratch import measure
+from shelfwork.scratch import stored
 
 log = logging.getLogger(__name__)
 
@@ -141,11 +141,13 @@ def fit_topics(counted: DataFrame, terms: Sequence[str], settings: TopicSettings
     _check_size(len(terms), settings.topics)
     shape, slices = (len(terms), settings.topics), min(settings.slices, settings.iterations)
     slice_of = F.pmod(F.xxhash64("term_ids", "counts"), F.lit(slices))
-    tokens = [np.random.default_rng(settings.seed).exponential(_START_WEIGHT / slices, shape)] * slices
+    start = np.random.default_rng(settings.seed).exponential(_START_WEIGHT, shape)
+    tokens = [start / slices] * slices
     for iteration in range(settings.iterations if terms else 0):
         model = TopicModel(range(len(terms)), terms, _TERM_PRIOR + sum(tokens))
-        due = counted.where(slice_of == iteration % slices)
-        tokens[iteration % slices] = attributed_tokens(due, model.probabilities, _variational_weights)
+        due = iteration % slices
+        documents = counted.where(slice_of == due)
+        tokens[due] = attributed_tokens(documents, model.probabilities, _variational_weights)
     return TopicModel(range(len(terms)), terms, _TERM_PRIOR + sum(tokens))
 
 
@@ -163,7 +165,7 @@ def count_corpus(
     terms = choose_terms(documents, settings.vocabulary_size, settings.min_documents)
     log.info("vocabulary of %d terms: %s", len(terms), " ".join(terms))
     counted = count_vectors(documents, terms, settings.min_count)
-    return terms, measure(counted if keep_tokens else counted.drop("tokens")).table
+    return terms, stored(counted if keep_tokens else counted.drop("tokens"))
 
 
 def learn_topics(documents: DataFrame, settings: TopicSettings, keep_tokens: bool = False) -> Fit:

@@ -75,7 +75,7 @@ def coherence(documents: DataFrame, model: TopicModel) -> DataFrame:
     alone = together.where(F.col("a") == F.col("b")).select("a", F.col("together").alias("holders"))
     is_pair = F.col("a") != F.col("b")
     score = F.when(is_pair, F.ln((F.coalesce("together", F.lit(0)) + 1) / F.col("holders")))
-    topics = documents.sparkSession.range(model.topics).select(F.col("id").cast("int").alias("topic"))
+    topics = documents.sparkSession.range(model.topics).selectExpr("int(id) AS topic")
     return (
         topics.join(wanted, "topic", "left")
         .join(together, ["a", "b"], "left")
@@ -167,7 +167,8 @@ def stage_refresh(documents: DataFrame, model: TopicModel, job: JobFolder) -> Da
         return refresh_model(checkpoint(documents.select("tokens")), model).to_table(job.spark)
 
     saved = job.stage("model", refreshed)
-    job.stage("drift", lambda: model_drift(job.spark, model, TopicModel.from_table(saved)))
+    updated = TopicModel.from_table(saved, model.topics)
+    job.stage("drift", lambda: model_drift(job.spark, model, updated))
     return saved
 
 

@@ -53,6 +53,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as compressed Parquet, of which a step reads only its columns."""
+    path = fresh_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table that is cheap to read again, with its number of rows and its uncompressed size."""
@@ -69,9 +76,10 @@ class Measured:
 
 
 def _width(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType | BooleanType):
+    kind = field.dataType
+    if isinstance(kind, NumericType | BooleanType):
         return F.lit(8)
-    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         return 24 + 9 * F.coalesce(F.array_size(field.name), F.lit(0)).cast("bigint")
     return 16 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
 

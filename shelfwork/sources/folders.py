@@ -9,7 +9,6 @@ import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -55,8 +55,8 @@ def test_every_document_of_a_large_corpus_moves_the_model(spark):
     draw = random.Random(2)
     themes = ["map", "song", "ship", "rock"] * 5000
     rows = [
-        (n, theme, [f"{theme}{k}" for k in draw.sample(range(40), 16)] + [f"mark{n}"] * (n % 25 == 0))
-        for n, theme in enumerate(themes)
+        (n, t, [f"{t}{k}" for k in draw.sample(range(40), 16)] + [f"mark{n}"] * (n % 25 == 0))
+        for n, t in enumerate(themes)
     ]
     model, counted = learn_topics(table(spark, SCHEMA, rows), TopicSettings(topics=4))
     assert counted.selectExpr("sum(size(counts))").first()[0] > 300_000
@@ -73,7 +73,8 @@ def test_sums_are_the_same_when_executors_combine_them(corpus, monkeypatch):
 
 def test_an_empty_shared_model_keeps_its_hundred_topics(spark, tmp_path):
     for name in ("stored_bibs", "stop_terms", "saved_model"):
-        write_table(tmp_path / f"{name}.parquet", name, [] if name == "saved_model" else ROWS[name]())
+        rows = [] if name == "saved_model" else ROWS[name]()
+        write_table(tmp_path / f"{name}.parquet", name, rows)
     mixtures = topic_inference(spark, str(tmp_path)).select("mixture").distinct()
     assert tuples(mixtures) == [([0.0] * 100,)]
     refreshed = topic_model_refresh(spark, str(tmp_path)).selectExpr("size(weights)", "is_new")

@@ -235,7 +235,8 @@ def test_refresh_keeps_term_ids_and_topic_numbers(tables, results):
     holders = Counter(token for tokens in bib_tokens(tables).values() for token in set(tokens))
     assert {term for term, count in holders.most_common(100) if count > 1} <= set(new)
 
-    moved = sum(np.abs(weights - old.get(term, 0)) for term, weights in new.items()) / 2
+    changes = (np.abs(weights - old.get(term, 0)) for term, weights in new.items())
+    moved = sum(changes, np.zeros(100)) / 2
     assert moved.max() < 0.26
     reported = [(row["topic"], row["drift"]) for row in results["topic_model_drift"]]
     assert_same_rows(reported, enumerate(moved.tolist()))
