@@ -5,21 +5,22 @@ heaviest topics, the filings are sorted, and a row is compared with the rows fil
 work per row is constant, also where a third of the rows are copies of one another.
 
 That search is approximate, so it is checked: a sample of rows is compared with the whole table.
-If too few of their neighbours were found, the search is widened, and in the end it is exact.
+While too few of their neighbours were found, further rounds file each row under random orders of
+the topics that set it apart from the mean. Those are weighted MinHash keys, on which similar rows
+agree also where all rows share their heaviest topics. Every round costs the same per row.
 """
 
 import itertools
 import logging
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.mixtures import top_topics
+from shelfwork.operators.count_blocks import as_lists
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.scratch import checkpoint
 
@@ -30,17 +31,9 @@ _CHECKED_ROWS = 400
 _TILE_ROWS = 4096
 # A topic with less than this share of the heaviest topic's weight does not decide where to file.
 _HEAVY_SHARE = 0.2
-
-
-@dataclass(frozen=True)
-class Sweep:
-    """One search: how many leading topics a row is filed under, and how far it looks each way."""
-
-    topics: int
-    reach: int
-
-
-SWEEPS = (Sweep(topics=3, reach=256), Sweep(topics=5, reach=1024))
+_LEADING_TOPICS = 3
+_RANDOM_ORDERS = 4
+_TOPICS_PER_RANDOM_ORDER = 8
 
 
 def _unit_vectors(points: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -81,35 +74,52 @@ def _blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def _filings(leading: Column, topics: int) -> Column:
-    """The heavy topics in several orders: by weight, and with each other pair of them first."""
-    limit = leading[0]["score"] * _HEAVY_SHARE
-    heavy = F.filter(leading, lambda topic: topic["score"] >= limit)["topic"]
-    orders = [heavy]
-    for first, second in itertools.combinations(range(topics), 2):
-        pair = F.array_compact(F.array(F.get(heavy, second), F.get(heavy, first)))
-        orders.append(F.array_union(pair, heavy))
-    return F.array_distinct(F.array(*orders))
+def _filed_by_weight(points: DataFrame) -> DataFrame:
+    """Each row under its heavy topics: in order of weight, and with each pair of them first."""
+    leading = F.col("leading")
+    heavy = F.filter(leading, lambda topic: topic["score"] >= leading[0]["score"] * _HEAVY_SHARE)
+    orders = [heavy["topic"]]
+    for first, second in itertools.combinations(range(_LEADING_TOPICS), 2):
+        pair = F.array_compact(F.array(F.get(orders[0], second), F.get(orders[0], first)))
+        orders.append(F.array_union(pair, orders[0]))
+    return points.withColumn("leading", top_topics("vector", _LEADING_TOPICS)).select(
+        F.explode(F.array_distinct(F.array(*orders))).alias("filing"),
+        (F.get(leading, 1)["score"] / leading[0]["score"]).alias("balance"),
+        "id",
+        "vector",
+    )
+
+
+def _filed_at_random(points: DataFrame, centre: np.ndarray, seed: int) -> DataFrame:
+    """Each row under several draws of its topics, by their squared excess over `centre`."""
+    waits = np.random.default_rng(seed).exponential(size=(_RANDOM_ORDERS, len(centre)))
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, _TILE_ROWS):
+            ids, vectors = _unit_vectors(block)
+            excess = np.maximum(vectors - centre, 0) ** 2
+            for number, wait in enumerate(waits):
+                drawn = np.argsort(-excess / wait, axis=1, kind="stable")
+                filing = np.insert(drawn[:, :_TOPICS_PER_RANDOM_ORDER], 0, number, axis=1)
+                columns = {"filing": as_lists(filing), "id": ids, "vector": as_lists(vectors)}
+                yield pa.record_batch(columns)
+
+    return points.mapInArrow(file, "filing array<bigint>, id bigint, vector array<double>")
+
 
+def _sweep(filed: DataFrame, reach: int, count: int) -> DataFrame:
+    """Sort by all columns but the vector, and compare each row with at least `reach` each way."""
 
-def _sweep(points: DataFrame, sweep: Sweep, count: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, current = None, None
-        for after in itertools.chain(_blocks(batches, sweep.reach), [None]):
+        for after in itertools.chain(_blocks(batches, reach), [None]):
             if current is not None:
                 around = pa.concat_tables(b for b in (before, current, after) if b is not None)
                 yield _nearest(_unit_vectors(current), _unit_vectors(around), count)
             before, current = current, after
 
-    leading = F.col("leading")
-    filed = points.withColumn("leading", top_topics("vector", sweep.topics)).select(
-        "id",
-        "vector",
-        F.explode(_filings(leading, sweep.topics)).alias("filing"),
-        (F.get(leading, 1)["score"] / leading[0]["score"]).alias("balance"),
-    )
     # With the id last, the ranges can divide any run of equal mixtures among tasks.
-    order = ["filing", "balance", "id"]
+    order = filed.drop("vector").columns
     in_order = filed.repartitionByRange(*order).sortWithinPartitions(*order)
     return in_order.select("id", "vector").mapInArrow(compare, _PAIR_SCHEMA)
 
@@ -119,76 +129,48 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(distinct, ["id"], [F.desc("similarity"), "neighbour"], count)
 
 
-def _exact_for_sample(points: DataFrame, count: int) -> DataFrame | None:
+def _exact_for_sample(points: DataFrame, sample: tuple, count: int) -> DataFrame:
     """The true (id, rank, best) similarities of a fixed number of rows, in one scan."""
-    sample = points.orderBy(F.xxhash64("id")).limit(_CHECKED_ROWS).toArrow()
-    if len(sample) < 2:
-        return None
-    queries = _unit_vectors(sample)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, _TILE_ROWS):
-            yield _nearest(queries, _unit_vectors(block), count)
+            yield _nearest(sample, _unit_vectors(block), count)
 
     pairs = points.mapInArrow(compare, _PAIR_SCHEMA)
     best = top_per_group(pairs, ["id"], [F.desc("similarity")], count)
     return checkpoint(best.select("id", "rank", F.col("similarity").alias("best")))
 
 
-def _exact(queries: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    """Compare every query with every point, in tiles that each keep only their best pairs."""
-    query_parts, point_parts = (math.ceil(df.count() / _TILE_ROWS) or 1 for df in (queries, points))
-
-    def tiles(df: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-        return df.select(
-            F.col("id").alias("id"),
-            F.col("vector").alias("vector"),
-            F.pmod(F.hash("id"), F.lit(own_parts)).alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-        ).groupBy("query_part", "point_part")
-
-    def compare(query_rows: pa.Table, point_rows: pa.Table) -> pa.Table:
-        if not len(query_rows) or not len(point_rows):
-            no_ids = pa.array([], pa.int64())
-            return pa.table({"id": no_ids, "neighbour": no_ids, "similarity": np.empty(0)})
-        return pa.table(_nearest(_unit_vectors(query_rows), _unit_vectors(point_rows), count))
-
-    query_tiles = tiles(queries, "query_part", query_parts, "point_part", point_parts)
-    point_tiles = tiles(points, "point_part", point_parts, "query_part", query_parts)
-    return query_tiles.cogroup(point_tiles).applyInArrow(compare, _PAIR_SCHEMA)
-
-
 def nearest_neighbours(
     points: DataFrame,
     count: int = 5,
     tolerance: float = 0.05,
     recall: float = 0.96,
-    sweeps: tuple[Sweep, ...] = SWEEPS,
+    reach: int = 256,
+    max_rounds: int = 16,
 ) -> DataFrame:
     """The `count` most similar other rows of each row: (id, neighbour, similarity, rank).
 
     `points` has a unique bigint `id` and a `vector` of equal length, not negative and not all
-    zeros; it is read several times. Similarities are true cosines. As measured on a sample, at
-    least the share `recall` of them is within `tolerance` of the exact answer for the same rank.
+    zeros; it is read several times. Similarities are true cosines. The search goes on until, as
+    measured on a sample, the share `recall` of them is within `tolerance` of the exact answer for
+    the same rank. If `max_rounds` do not get there, it logs a warning with the share it reached.
     """
-    exact = _exact_for_sample(points, count)
-    found = None
-    for sweep in sweeps:
-        pairs = _sweep(points, sweep, count)
-        if found is not None:
-            pairs = pairs.unionByName(found.drop("rank"))
-        found = checkpoint(_ranked(pairs, count))
-        if exact is None:
-            return found
+    found = checkpoint(_ranked(_sweep(_filed_by_weight(points), reach, count), count))
+    checked_rows = points.orderBy(F.xxhash64("id")).limit(_CHECKED_ROWS).toArrow()
+    if len(checked_rows) < 2:
+        return found
+    sample = _unit_vectors(checked_rows)
+    exact = _exact_for_sample(points, sample, count)
+    for number in itertools.count(1):
         # The sample has a fixed size.
         checked = found.join(F.broadcast(exact), ["id", "rank"])
         close = checked.where(F.col("similarity") >= F.col("best") - tolerance)
         reached = close.count() / exact.count()
-        log.info("%s reached a recall of %.3f", sweep, reached)
-        if reached >= recall:
+        gives_up = reached < recall and number >= max_rounds
+        level = logging.WARNING if gives_up else logging.INFO
+        log.log(level, "round %d of the neighbour search reached a recall of %.3f", number, reached)
+        if reached >= recall or gives_up:
             return found
-
-    # No cosine exceeds 1, so a row whose last neighbour is that close cannot be improved on.
-    settled = found.where((F.col("rank") == count) & (F.col("similarity") >= 1 - tolerance))
-    unsettled = checkpoint(points.join(settled, "id", "left_anti"))
-    return _ranked(_exact(unsettled, points, count).unionByName(found.drop("rank")), count)
+        pairs = _sweep(_filed_at_random(points, sample[1].mean(axis=0), number), reach, count)
+        found = checkpoint(_ranked(pairs.unionByName(found.drop("rank")), count))

@@ -1,178 +1,115 @@
 """For each seeker, the offers that share most items with it, found exactly without all pairs.
 
-Joining the two sides on the item pairs every seeker of a common item with every offer of it. That
-is avoided by one fact: an offer can only be among a seeker's best if it is among the best-placed
-offers that hold all of the items which the two share. So the search runs over sets of shared
-items, from single items upwards. A set that few seekers or few offers hold is joined directly.
-A crowded set passes on only its best-placed offers, and is then extended by one more item.
+Items are ordered from the rarest up. A pair whose rarest shared item is i can share no more items
+than either side has `left` from i on. So the offers of an item are listed apart by that number, the
+best-placed first, and a seeker reads each list in blocks of growing length. It leaves a list as
+soon as the bound of the next block cannot beat the last of its best so far. A common item comes
+last in every set, bounds the overlap lowest, and is left first.
+
+Seekers with the same items search once, and of offers with the same items only the best few count.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.ranking import top_per_group
-from shelfwork.scratch import Measured, checkpoint, measure
+from shelfwork.operators.sequences import sliced
+from shelfwork.scratch import Measured, measure
 
-# A set is crowded if joining it would give more than this many pairs per row that holds it.
-PAIRS_PER_ROW = 32
-# A seeker's or offer's crowded items are held in one list up to this length.
-ITEMS_PER_LIST = 512
+# The first block is read before there is anything to beat, so it is short.
+_FIRST_BLOCK = 2
+_GROWTH = 8
 _ROWS_PER_TILE = 1024
-
-
-def _set_sizes(seekers: DataFrame, offers: DataFrame, pairs_per_row: int) -> Measured:
-    """For each `key` that both sides hold, how many of each hold it and whether it is crowded."""
-    sides = seekers.select("key", F.lit(True).alias("seeks")).unionByName(
-        offers.select("key", F.lit(False).alias("seeks"))
-    )
-    pairs = F.col("seekers").cast("double") * F.col("offers")
-    sizes = (
-        sides.groupBy("key")
-        .agg(F.count_if("seeks").alias("seekers"), F.count_if(~F.col("seeks")).alias("offers"))
-        .where(pairs > 0)
-        .withColumn("crowded", pairs > pairs_per_row * (F.col("seekers") + F.col("offers")))
-    )
-    return measure(sizes, crowded_pairs=F.sum(F.when(F.col("crowded"), pairs)))
-
-
-def _tiled_join(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    """Join rows that carry their `_set_sizes` on `key`, cutting large sets into tiles."""
-
-    def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_parts = F.ceil(F.col(f"{own}s") / _ROWS_PER_TILE)
-        other_parts = F.ceil(F.col(f"{other}s") / _ROWS_PER_TILE)
-        return side.select(
-            "*",
-            F.pmod(F.xxhash64(own), own_parts).alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other}_part"),
-        ).drop("seekers", "offers", "crowded")
-
-    return tiles(seekers, "seeker", "offer").join(
-        tiles(offers, "offer", "seeker").hint("merge"), ["key", "seeker_part", "offer_part"]
+_LIST = ["item", "offer_left"]
+
+
+@dataclass(frozen=True)
+class Overlaps:
+    """The `best` (seeker, offer, shared, rank), and the number of pairs `compared` to find them."""
+
+    best: DataFrame
+    compared: int
+
+
+def _item_sets(seekers: DataFrame) -> DataFrame:
+    """For each `seeker`, a 128-bit fingerprint of its items as `set`."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in "ab")
+    return seekers.groupBy("seeker").agg(F.struct(*halves).alias("set"))
+
+
+def _offer_lists(offers: DataFrame, count: int) -> DataFrame:
+    """Each offer, with its `items`, once for each `item`, in a `block` and a `tile` of its list."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("commonness", "item")), asc=False)["item"]
+    sets = offers.groupBy("offer").agg(rarest_first.alias("items"))
+    entries = measure(
+        top_per_group(sets, ["items"], [F.desc("offer")], count)
+        .select("offer", "items", F.posexplode("items").alias("place", "item"))
+        .select("offer", "items", "item", (F.size("items") - F.col("place")).alias("offer_left"))
+    ).table
+    numbered = sliced(entries, _LIST, ["offer"]).with_running_total("so_far", F.lit(1)).rows()
+    depth = F.col("count") - F.col("so_far")
+    return lookup(numbered, entries.groupBy(*_LIST).count(), _LIST).select(
+        *entries.columns,
+        F.floor(F.log(float(_GROWTH), 1 + depth * (_GROWTH - 1) / _FIRST_BLOCK)).alias("block"),
+        F.floor(depth / _ROWS_PER_TILE).alias("tile"),
     )
 
 
-def _shared(seekers: DataFrame, offers: DataFrame) -> DataFrame:
-    pairs = _tiled_join(seekers, offers)
-    return pairs.groupBy("seeker", "offer").agg(F.count("*").alias("shared"))
+def _may_beat_last(offer: str) -> Column:
+    most_shared = F.least("seeker_left", "offer_left")
+    bound = F.struct(most_shared.alias("shared"), F.col(offer).alias("offer"))
+    return F.isnull("last") | (bound > F.col("last"))
 
 
-def _split_by_length(side: DataFrame, name: str, limit: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of the members with at most `limit` items, and those of the others."""
-    long = measure(side.groupBy(name).count().where(F.col("count") > limit).select(name))
-    return lookup(side, long, [name], "left_anti"), lookup(side, long, [name], "left_semi")
+def _shared(pairs: DataFrame, wanted: Measured) -> DataFrame:
+    offered = pairs.select("set", "offer", F.explode("items").alias("item"))
+    both = lookup(offered, wanted, ["set", "item"], "left_semi")
+    return both.groupBy("set", "offer").agg(F.count("*").alias("shared"))
 
 
-def _item_lists(side: DataFrame, name: str) -> Measured:
-    items = F.sort_array(F.flatten(F.collect_list("key")))
-    return measure(side.groupBy(name).agg(items.alias(f"{name}_items")))
+def best_overlaps(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
+    """Each seeker's `count` offers with most shared items. Ties go to the greater `offer`.
 
-
-def _extended(sets: DataFrame, name: str) -> DataFrame:
-    """Each set with one more item, taken from those that its holder lists after the `used` ones."""
-    items = F.col(f"{name}_items")
-    later = F.slice(items, F.col("used") + 1, F.array_size(items))
-    return sets.select("*", F.posexplode(later).alias("step", "item")).select(
-        name,
-        items,
-        F.array_append("key", F.col("item")).alias("key"),
-        (F.col("used") + F.col("step") + 1).alias("used"),
-    )
-
-
-def _crowded_candidates(
-    seeker_lists: DataFrame, offer_lists: DataFrame, count: int, pairs_per_row: int, budget: float
-) -> DataFrame | None:
-    """The (seeker, offer) pairs that can be best by crowded items alone.
-
-    Gives None once the sets outnumber `budget`, the pairs that a plain join would make.
+    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both are
+    read several times. An offer may be a struct, and its items must fit in one row.
     """
-    # Offers with the same items differ only in their place, so the best few stand for them all.
-    offer_lists = top_per_group(offer_lists, ["offer_items"], [F.desc("offer")], count).drop("rank")
-    empty_set = {"key": F.array().cast("array<string>"), "used": F.lit(0)}
-    seekers, offers = seeker_lists.withColumns(empty_set), offer_lists.withColumns(empty_set)
-    candidates = None
-    while True:
-        for sets, name in ((seekers, "seeker"), (offers, "offer")):
-            growth = F.sum(F.array_size(f"{name}_items") - F.col("used"))
-            budget -= sets.agg(growth).first()[0] or 0
-        if budget < 0:
-            return None
-
-        seekers, offers = _extended(seekers, "seeker"), _extended(offers, "offer")
-        sizes = _set_sizes(seekers, offers, pairs_per_row)
-        seekers, offers = (checkpoint(lookup(side, sizes, ["key"])) for side in (seekers, offers))
-        best = top_per_group(offers.where("crowded"), ["key"], [F.desc("offer")], count)
-        for pairs in (
-            _tiled_join(seekers.where("NOT crowded"), offers.where("NOT crowded")),
-            lookup(seekers.where("crowded"), best.select("key", "offer"), ["key"]),
-        ):
-            pairs = pairs.select("seeker", "offer")
-            candidates = pairs if candidates is None else candidates.unionByName(pairs)
-        if not sizes.metrics["crowded_pairs"]:
-            return candidates
-        seekers, offers = seekers.where("crowded"), offers.where("crowded")
-
-
-def _shared_with_crowded_items(
-    seekers: DataFrame,
-    offers: DataFrame,
-    count: int,
-    pairs_per_row: int,
-    items_per_list: int,
-    budget: float,
-) -> DataFrame:
-    """The exact overlap of every pair that can be among a seeker's best."""
-    crowded_offers = offers.where("crowded")
-    short_seekers, long_seekers = _split_by_length(
-        seekers.where("crowded"), "seeker", items_per_list
-    )
-    short_offers, long_offers = _split_by_length(crowded_offers, "offer", items_per_list)
-    seeker_lists = _item_lists(short_seekers, "seeker")
-    offer_lists = _item_lists(short_offers, "offer")
-    candidates = _crowded_candidates(
-        seeker_lists.table, offer_lists.table, count, pairs_per_row, budget
-    )
-    if candidates is None:
-        return _shared(seekers, offers)
-
-    # Whatever is not in the lists is counted by joining; the lists add the rest.
-    counted = (
-        _shared(seekers.where("NOT crowded"), offers.where("NOT crowded"))
-        .unionByName(_shared(long_seekers, crowded_offers))
-        .unionByName(_shared(short_seekers, long_offers))
-        .unionByName(candidates.withColumn("shared", F.lit(0)))
-        .groupBy("seeker", "offer")
-        .agg(F.sum("shared").alias("shared"))
-    )
-    listed = lookup(checkpoint(counted), offer_lists, ["offer"], "left")
-    listed = lookup(listed, seeker_lists, ["seeker"], "left")
-    in_lists = F.coalesce(F.array_size(F.array_intersect("seeker_items", "offer_items")), F.lit(0))
-    return listed.select("seeker", "offer", (F.col("shared") + in_lists).alias("shared"))
-
-
-def best_overlaps(
-    seekers: DataFrame,
-    offers: DataFrame,
-    count: int,
-    pairs_per_row: int = PAIRS_PER_ROW,
-    items_per_list: int = ITEMS_PER_LIST,
-) -> DataFrame:
-    """Each seeker's `count` offers with most shared items: (seeker, offer, shared, rank).
-
-    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both
-    are read several times. Ties go to the greater `offer`, which may be a struct. The last two
-    parameters change only the cost, never the result.
-    """
-    seekers = seekers.select("seeker", F.array("item").alias("key"))
-    offers = offers.select("offer", F.array("item").alias("key"))
-    sizes = _set_sizes(seekers, offers, pairs_per_row)
-    seekers, offers = lookup(seekers, sizes, ["key"]), lookup(offers, sizes, ["key"])
-    if budget := sizes.metrics["crowded_pairs"]:
-        shared = _shared_with_crowded_items(
-            checkpoint(seekers), checkpoint(offers), count, pairs_per_row, items_per_list, budget
+    # Negated, so that the commonest item sorts first and a running count is what is left.
+    commonness = measure(offers.groupBy("item").agg((-F.count("*")).alias("commonness")))
+    seekers = lookup(seekers, commonness, ["item"])
+    sets = measure(_item_sets(seekers))
+    distinct = lookup(seekers, sets, ["seeker"]).drop("seeker").distinct()
+    ordered = sliced(distinct, ["set"], ["commonness", "item"])
+    wanted = measure(ordered.with_running_total("seeker_left", F.lit(1)).rows())
+
+    sought = wanted.table.select("item", "commonness").distinct()
+    sought_offers = lookup(offers, sought, ["item"])
+    lists = measure(_offer_lists(sought_offers, count), last_block=F.max("block"))
+    best = _shared(wanted.table.join(lists.table, "item").limit(0), wanted)
+    compared, order = 0, [F.desc("shared"), F.desc("offer")]
+    for number in range((lists.metrics["last_block"] or 0) + 1):
+        block = lists.table.where(F.col("block") == number)
+        tiles = block.groupBy(*_LIST, "tile").agg(F.max("offer").alias("head"))
+        last = F.when(F.count("*") == count, F.min(F.struct("shared", "offer"))).alias("last")
+        probes = (
+            wanted.table.join(best.groupBy("set").agg(last), "set", "left")
+            .transform(lookup, tiles, ["item"])
+            .where(_may_beat_last("head"))
+        )
+        pairs = measure(
+            lookup(probes, block, [*_LIST, "tile"])
+            .where(_may_beat_last("offer"))
+            .select("set", "offer", "items")
+            .distinct()
         )
-    else:
-        shared = _shared(seekers, offers)
-    return top_per_group(shared, ["seeker"], [F.desc("shared"), F.desc("offer")], count)
+        # A later block is bounded by the one before it.
+        if not pairs.rows:
+            break
+        compared += pairs.rows
+        found = best.unionByName(_shared(pairs.table, wanted)).distinct()
+        best = measure(top_per_group(found, ["set"], order, count).drop("rank")).table
+
+    ranked = lookup(sets.table, top_per_group(best, ["set"], order, count), ["set"])
+    return Overlaps(ranked.select("seeker", "offer", "shared", "rank"), compared)

@@ -98,7 +98,7 @@ def reading_lists(pages: DataFrame, bibs: DataFrame, count: int = 10) -> DataFra
         F.struct("loaded_at", "bib_id", "id").alias("offer"),
         F.explode(subject_keys("subjects")).alias("item"),
     )
-    return best_overlaps(checkpoint(guides), checkpoint(records), count).select(
+    return best_overlaps(checkpoint(guides), checkpoint(records), count).best.select(
         F.col("seeker").alias("guide_id"), "rank", "offer.bib_id", "offer.id", "shared"
     )
 

@@ -41,14 +41,14 @@ def shared_terms_within_and_between(topics, term_sets):
     return within[0] / within[1], between[0] / between[1]
 
 
-def neighbour_recall(vectors, rows, count=5, tolerance=0.05):
+def neighbour_recall(vectors, rows, count=5, tolerance=0.05, every=1):
     """Check (id, rank, neighbour, similarity) rows, and give the share that is nearly exact."""
     units = {key: vector / np.linalg.norm(vector) for key, vector in vectors.items()}
     matrix = np.array(list(units.values()))
     found = grouped(sorted(rows), lambda row: row[0])
     assert set(found) <= set(units)
     close = []
-    for place, key in enumerate(units):
+    for place, key in list(enumerate(units))[::every]:
         ranks, neighbours, scores = ([row[n] for row in found[key]] for n in (1, 2, 3))
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= count
         assert len({key, *neighbours}) == len(ranks) + 1

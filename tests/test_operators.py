@@ -1,5 +1,6 @@
 """The general operators against brute force, on skewed rows and with their large-table paths."""
 
+import heapq
 import random
 from collections import Counter
 from itertools import combinations
@@ -12,7 +13,7 @@ from shelfwork.operators.chains import chain_ends, chain_positions
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.cooccurrence import count_pairs
 from shelfwork.operators.lookup import lookup
-from shelfwork.operators.neighbours import Sweep, nearest_neighbours
+from shelfwork.operators.neighbours import nearest_neighbours
 from shelfwork.operators.overlap import best_overlaps
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.rows import in_batches
@@ -146,17 +147,24 @@ def test_pair_counts(spark, piece_size):
     assert_same_rows(counted, [(*pair, count) for pair, count in pairs.items() if count >= 3])
 
 
-@pytest.mark.parametrize(
-    ("common_items", "tuning"),
-    [
-        (4, {"pairs_per_row": 10**6}),
-        (4, {"pairs_per_row": 8}),
-        (4, {"pairs_per_row": 8, "items_per_list": 2}),
-        (40, {"pairs_per_row": 1}),
-    ],
-    ids=["plain join", "crowded sets", "long lists", "too many sets"],
-)
-def test_best_overlaps_are_exact(spark, common_items, tuning):
+def checked_overlaps(spark, seekers, offers, count):
+    """The number of pairs that `best_overlaps` compares to arrive at the brute-force answer."""
+    expected = []
+    for seeker, wanted in enumerate(seekers):
+        best = heapq.nlargest(count, ((len(wanted & held), n) for n, held in enumerate(offers)))
+        expected += [(seeker, n, size, rank) for rank, (size, n) in enumerate(best, 1) if size]
+
+    def side(name, members):
+        rows = [(number, item) for number, held in enumerate(members) for item in held]
+        return table(spark, f"{name} int, item string", rows)
+
+    found = best_overlaps(side("seeker", seekers), side("offer", offers), count)
+    assert_same_rows(found.best, expected)
+    return found.compared
+
+
+@pytest.mark.parametrize("common_items", [4, 40])
+def test_best_overlaps_are_exact(spark, as_if_large, common_items):
     draw = random.Random(6)
 
     def holdings(count):
@@ -166,18 +174,15 @@ def test_best_overlaps_are_exact(spark, common_items, tuning):
             for _ in range(count)
         ]
 
-    seekers, offers = holdings(150), holdings(400)
-    expected = []
-    for seeker, wanted in enumerate(seekers):
-        best = sorted(((len(wanted & held), n) for n, held in enumerate(offers)), reverse=True)[:3]
-        expected += [(seeker, n, size, rank) for rank, (size, n) in enumerate(best, 1) if size]
+    everything = {f"rare {n}" for n in range(1000)}
+    checked_overlaps(spark, [*holdings(150), everything], [everything, *holdings(400)], 3)
 
-    def side(name, members):
-        rows = [(number, item) for number, held in enumerate(members) for item in held]
-        return table(spark, f"{name} int, item string", rows)
 
-    found = best_overlaps(side("seeker", seekers), side("offer", offers), 3, **tuning)
-    assert_same_rows(found, expected)
+def test_widely_shared_items_do_not_pair_everyone(spark):
+    draw, items = random.Random(9), [f"subject {n}" for n in range(36)]
+    seekers = [set(draw.sample(items, draw.randint(8, 16))) for _ in range(200)]
+    offers = [set(draw.sample(items, draw.randint(1, 5))) for _ in range(40_000)]
+    assert checked_overlaps(spark, seekers, offers, 10) < len(seekers) * len(offers) / 15
 
 
 def neighbours_of(spark, matrix, **options):
@@ -192,10 +197,20 @@ def test_neighbours_among_many_copies(spark):
     assert neighbour_recall(*neighbours_of(spark, matrix)) >= 0.93
 
 
-def test_neighbour_search_ends_exact_where_sweeps_fail(spark, as_if_large):
+def test_neighbours_where_all_rows_share_their_leading_topics(spark, caplog):
+    draw, size = np.random.default_rng(8), 40_000
+    matrix = np.zeros((size, 100))
+    matrix[:, :5] = draw.uniform(1.0, 1.2, (size, 5))
+    own_topics = 5 + draw.random((size, 95)).argsort(axis=1)[:, :4]
+    np.put_along_axis(matrix, own_topics, draw.uniform(0.8, 1.0, (size, 4)), axis=1)
+    vectors, rows = neighbours_of(spark, matrix, max_rounds=4)
+    assert neighbour_recall(vectors, rows, every=50) >= 0.9 and "recall" not in caplog.text
+
+
+def test_a_search_that_falls_short_says_so(spark, as_if_large, caplog):
     matrix = np.random.default_rng(8).dirichlet(np.full(40, 0.3), 600)
-    vectors, rows = neighbours_of(spark, matrix, sweeps=(Sweep(1, 3), Sweep(2, 4)))
-    assert neighbour_recall(vectors, rows, tolerance=1e-9) == 1
+    assert 0 < neighbour_recall(*neighbours_of(spark, matrix, reach=3, max_rounds=2)) < 0.96
+    assert "round 2 of the neighbour search" in caplog.text
 
 
 @pytest.mark.parametrize("size", [1, 2])
