@@ -16,6 +16,11 @@ from shelfwork.scratch import checkpoint, measure
 from shelfwork.sources.stop_words import read_stop_words
 from shelfwork.sources.tables import read_table
 
+# A clue's hit rate is taken as if so many more records had it and other subjects.
+_IMAGINED_MISSES = 3
+# To be suggested instead of the commonest subject, votes must be so many times its prior odds.
+_ODDS_TO_BEAT = 2
+
 
 def heading_counts(feed: DataFrame) -> DataFrame:
     """Every full subject heading of the current records, with its records and libraries."""
@@ -59,7 +64,7 @@ def related_subjects(bibs: DataFrame, min_together: int = 2) -> DataFrame:
 
 
 def _best_without_own(leaders: Column) -> Column:
-    """Of two (records, subject), the commoner once the row's own main subject is taken out.
+    """Of some (records, subject), the commonest once the row's own main subject is taken out.
 
     The result is a (lead, subject), where `lead` is minus its number of records; null if no
     record is left.
@@ -75,56 +80,66 @@ def _best_without_own(leaders: Column) -> Column:
 def suggest_subjects(bibs: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """Suggest a main subject for every record, from the words of its titles and notes.
 
-    Each word votes for the main subject that most records with that word have, and weighs the
-    square of its hit rate. A record without votes gets the commonest main subject.
+    The commonest main subject is the default, and the commoner it is, the more it takes to leave
+    it. A record's clues are each of its words, and all of them together, which finds other records
+    of the same work. Each clue votes for the other subject that most records with that clue have.
+    The vote is the square of its smoothed hit rate times its number of words.
 
     Every record is judged by the model of all the other records, so `suggestion` can be compared
     with `main_subject` to measure accuracy. That needs no refit: taking one record out lowers one
-    count by one, so the two leading subjects of a word are enough to find its new leader.
+    count by one, so the three leading subjects of a clue are enough to find its vote.
     """
     tokens = remove_stop_words(tokenize(join_text("titles", "notes")), stop_words)
-    records = checkpoint(
+    records = measure(
         spread(bibs).select(
             "bib_id",
             F.get(subject_keys("subjects"), 0).alias("main_subject"),
-            F.array_distinct(tokens).alias("terms"),
-        )
+            F.sort_array(F.array_distinct(tokens)).alias("terms"),
+        ),
+        labelled=F.count("main_subject"),
     )
-    uses = records.select("bib_id", "main_subject", F.explode("terms").alias("term"))
-    subject = F.col("main_subject").alias("subject")
+    subject, own = F.col("main_subject").alias("subject"), F.isnotnull("main_subject").cast("int")
     commonest_first = [F.desc("records"), "subject"]
     leaders = F.collect_list(F.struct("records", "subject"))
 
-    hits = uses.dropna().groupBy("term", subject).agg(F.count("*").alias("records"))
+    overall = records.table.dropna().groupBy(subject).agg(F.count("*").alias("records"))
+    commonest = checkpoint(overall.orderBy(commonest_first).limit(2).agg(leaders)).scalar()
+    with_default = records.table.withColumn("default", commonest).withColumn(
+        "default", _best_without_own(F.col("default"))
+    )
+    single_words = F.transform("terms", lambda term: F.array(term))
+    clues = F.array_union(single_words, F.array("terms"))
+    uses = with_default.select("bib_id", "main_subject", "default", F.explode(clues).alias("clue"))
+
+    hits = uses.where(own == 1).groupBy("clue", subject).agg(F.count("*").alias("records"))
     rules = (
-        top_per_group(hits, ["term"], commonest_first, 2)
-        .groupBy("term")
+        top_per_group(hits, ["clue"], commonest_first, 3)
+        .groupBy("clue")
         .agg(leaders.alias("leaders"))
-        .join(hits.groupBy("term").agg(F.sum("records").alias("seen")), "term")
+        .join(hits.groupBy("clue").agg(F.sum("records").alias("seen")), "clue")
     )
-    # Counting one more record than was seen keeps rare words modest.
-    seen = F.col("seen") + F.isnull("main_subject").cast("int")
-    weight = F.pow(F.col("vote.lead") / seen, 2).cast("decimal(18,17)")
+    rivals = F.filter("leaders", lambda leader: leader["subject"] != F.col("default.subject"))
+    hit_rate = F.col("vote.lead") / (F.col("seen") - own + _IMAGINED_MISSES)
+    weight = F.pow(hit_rate * F.size("clue"), 2).cast("decimal(28,12)")
     votes = (
-        lookup(uses, rules, ["term"])
-        .withColumn("vote", _best_without_own(F.col("leaders")))
+        lookup(uses, rules, ["clue"])
+        .withColumn("vote", _best_without_own(rivals))
         .select("bib_id", "vote.subject", weight.alias("weight"))
         .groupBy("bib_id", "subject")
         .agg(F.sum("weight").alias("weight"))
         .dropna(subset=["weight"])
         .groupBy("bib_id")
-        .agg(F.min_by("subject", F.struct(-F.col("weight"), "subject")).alias("voted"))
+        .agg(
+            F.min_by("subject", F.struct(-F.col("weight"), "subject")).alias("rival"),
+            F.max("weight").alias("weight"),
+        )
     )
 
-    overall = records.dropna().groupBy(subject).agg(F.count("*").alias("records"))
-    commonest = overall.orderBy(commonest_first).limit(2).agg(leaders).scalar()
-    suggestion = F.coalesce("voted", _best_without_own(F.col("commonest"))["subject"])
-    return (
-        records.join(votes, "bib_id", "left")
-        .withColumn("commonest", commonest)
-        .select(
-            "bib_id", "main_subject", F.when(F.size("terms") > 0, suggestion).alias("suggestion")
-        )
+    share = F.try_divide(-F.col("default.lead"), records.metrics["labelled"] - own)
+    convinces = F.col("weight") * (1 - share) > _ODDS_TO_BEAT * share
+    suggestion = F.when(convinces, F.col("rival")).otherwise(F.col("default.subject"))
+    return with_default.join(votes, "bib_id", "left").select(
+        "bib_id", "main_subject", F.when(F.size("terms") > 0, suggestion).alias("suggestion")
     )
 
 
