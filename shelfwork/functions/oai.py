@@ -4,8 +4,9 @@
 accepts some documents that are not well-formed.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any, NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -41,10 +42,6 @@ PAGE_SCHEMA = "struct<records:bigint,next_token:string,list_size:string,error_co
 RECORD_SCHEMA = (
     "struct<identifier:string,datestamp:string,deleted:boolean,elements:map<string,array<string>>>"
 )
-CONTENTS_SCHEMA = (
-    "struct<records:array<struct<id:string,document:string>>,"
-    "errors:array<struct<code:string,message:string>>>"
-)
 
 
 class Page(NamedTuple):
@@ -56,6 +53,14 @@ class Page(NamedTuple):
     error_code: str | None
 
 
+class Contents(NamedTuple):
+    """What to take from the answers to a `verb`: `read` makes a value of `schema` of their root."""
+
+    verb: str
+    read: Callable[[Element], Any]
+    schema: str
+
+
 def _local_name(element: Element) -> str:
     return element.tag.rpartition("}")[2]
 
@@ -100,22 +105,52 @@ def _record(record: Element) -> tuple:
     )
 
 
-def _document(record: Element) -> str | None:
-    """A record as XML of its own; None if it is nested too deeply to be written."""
+def _document(record: Element) -> str:
+    """A record as XML of its own."""
     record.tail = None
+    # The writer recurses once for each level of nesting.
+    usual_limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(usual_limit + sum(1 for _ in record.iter()))
     try:
         # A parser would read a literal carriage return back as a line feed.
         return ElementTree.tostring(record, encoding="unicode").replace("\r", "&#13;")
-    except RecursionError:
-        return None
+    finally:
+        sys.setrecursionlimit(usual_limit)
 
 
-def read_page(body: str) -> Page | None:
-    """Summarize one response body; None unless it is well-formed XML with the root OAI-PMH."""
-    root = _root(body, "OAI-PMH")
-    if root is None:
-        return None
-    token = _first_child(_children([root], "ListRecords"), "resumptionToken")
+def _documents_and_errors(root: Element) -> tuple:
+    documents = [
+        (_first_child(_children([record], "header"), "identifier").text, _document(record))
+        for record in _listed_records(root)
+    ]
+    return documents, [(error.get("code"), error.text) for error in _children([root], "error")]
+
+
+def _set_entries(root: Element) -> list[tuple]:
+    def text(entry: Element, name: str) -> str | None:
+        return next((child.text or "" for child in _children([entry], name)), None)
+
+    entries = _children(_children([root], "ListSets"), "set")
+    return [(text(entry, "setSpec"), text(entry, "setName")) for entry in entries]
+
+
+NO_CONTENTS = Contents("ListRecords", lambda _: None, "boolean")
+# A page's records in order, each as `parse_record` gives it.
+PARSED_RECORDS = Contents(
+    "ListRecords", lambda root: list(map(_record, _listed_records(root))), f"array<{RECORD_SCHEMA}>"
+)
+# A page's records as XML documents of their own, and its protocol errors.
+RECORD_DOCUMENTS = Contents(
+    "ListRecords",
+    _documents_and_errors,
+    "struct<records:array<struct<id:string,document:string>>,"
+    "errors:array<struct<code:string,message:string>>>",
+)
+SET_ENTRIES = Contents("ListSets", _set_entries, "array<struct<id:string,name:string>>")
+
+
+def _summary(root: Element, verb: str) -> Page:
+    token = _first_child(_children([root], verb), "resumptionToken")
     return Page(
         records=sum(1 for _ in _listed_records(root)),
         next_token=_trimmed_text(token),
@@ -124,36 +159,20 @@ def read_page(body: str) -> Page | None:
     )
 
 
-def page_summary(body: Column | str) -> Column:
-    """The `Page` of each response body, as a struct; null for a body that is no OAI-PMH page."""
-    return parse_documents(body, read_page, PAGE_SCHEMA)
-
-
-def page_records(body: Column | str) -> Column:
-    """The records on each page, in order, each as `parse_record` gives it."""
-
-    def records(text: str) -> list | None:
-        root = _root(text, "OAI-PMH")
-        return None if root is None else [_record(record) for record in _listed_records(root)]
-
-    return parse_documents(body, records, f"array<{RECORD_SCHEMA}>")
-
+def read_page(body: str, verb: str = "ListRecords") -> Page | None:
+    """Summarize one response body; None unless it is well-formed XML with the root OAI-PMH."""
+    root = _root(body, "OAI-PMH")
+    return None if root is None else _summary(root, verb)
 
-def page_contents(body: Column | str) -> Column:
-    """Each page's records as XML documents of their own, and its protocol errors."""
 
-    def standalone(record: Element) -> tuple:
-        header = _first_child([record], "header")
-        return _first_child([header], "identifier").text, _document(record)
+def parse_page(body: Column | str, contents: Contents = NO_CONTENTS) -> Column:
+    """A struct of each response's `page` and `contents`; null if the body is no OAI-PMH page."""
 
-    def contents(text: str) -> tuple | None:
+    def parse(text: str) -> tuple | None:
         root = _root(text, "OAI-PMH")
-        if root is None:
-            return None
-        errors = [(error.get("code"), error.text) for error in _children([root], "error")]
-        return [standalone(record) for record in _listed_records(root)], errors
+        return None if root is None else (_summary(root, contents.verb), contents.read(root))
 
-    return parse_documents(body, contents, CONTENTS_SCHEMA)
+    return parse_documents(body, parse, f"page {PAGE_SCHEMA}, contents {contents.schema}")
 
 
 def parse_record(document: Column | str) -> Column:

@@ -20,10 +20,15 @@ def stage_dc_maps(envelopes: DataFrame, path: str) -> DataFrame:
     return stage(records.select("envelope_id", dc_map("elements").alias("dc"), QUARANTINE), path)
 
 
+def record_elements(envelopes: DataFrame) -> DataFrame:
+    """Each delivered record's (envelope_id, set_id, elements), which the profiles below take."""
+    return extract_dc(oai_records(envelopes)).select("envelope_id", "set_id", "elements")
+
+
 def _element_lists(records: DataFrame) -> DataFrame:
     """One row per record and element, with its `values`; `place` is 0 once in each record."""
     elements = F.posexplode("elements").alias("place", "element", "values")
-    return extract_dc(records).select("envelope_id", "set_id", elements)
+    return records.select("envelope_id", "set_id", elements)
 
 
 def element_values(records: DataFrame) -> DataFrame:
@@ -93,16 +98,16 @@ def dc_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dc_all_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract Dublin Core fields with their repeats, so that every subject survives."""
-    records = delivered_once(oai_records(read_table(spark, data_dir, "oai_envelopes")))
+    records = delivered_once(record_elements(read_table(spark, data_dir, "oai_envelopes")))
     return element_values(records).drop("set_id")
 
 
 def dc_element_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which elements each set uses and how complete they are."""
-    records = delivered_once(oai_records(read_table(spark, data_dir, "oai_envelopes")))
+    records = delivered_once(record_elements(read_table(spark, data_dir, "oai_envelopes")))
     return element_profile(records)
 
 
 def approx_distinct_dc_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different values each element has, to choose facet fields."""
-    return estimate_distinct_values(oai_records(read_table(spark, data_dir, "oai_envelopes")))
+    return estimate_distinct_values(record_elements(read_table(spark, data_dir, "oai_envelopes")))

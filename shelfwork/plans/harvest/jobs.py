@@ -6,7 +6,14 @@ from collections.abc import Collection, Iterator, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.functions.oai import DC_ELEMENTS, dc_columns, dc_map
+from shelfwork.functions.oai import (
+    DC_ELEMENTS,
+    PARSED_RECORDS,
+    RECORD_DOCUMENTS,
+    Contents,
+    dc_columns,
+    dc_map,
+)
 from shelfwork.operators.rows import gathered
 from shelfwork.plans.harvest.envelopes import extract_dc, oai_records
 from shelfwork.plans.harvest.pages import (
@@ -14,7 +21,9 @@ from shelfwork.plans.harvest.pages import (
     chain_envelopes,
     chain_records,
     harvest_report,
+    listed_sets,
     page_chain,
+    parse_pages,
 )
 from shelfwork.scratch import fresh_folder, measure
 from shelfwork.sinks.bulk import BulkFolder, map_actions, row_actions
@@ -45,18 +54,19 @@ _RECORD_SCHEMA = (
 
 
 class _Harvest:
-    """The responses of a provider or a saved log, and the `pages` that they lead to.
+    """The `parsed` responses of a provider or a saved log, and the `pages` that they lead to.
 
     Each run that reaches further pages, as a resumed one may, stores them as one more part and
     writes a new `report`. The jobs deliver part by part, and so never lose or repeat a page.
     """
 
-    def __init__(self, source: OaiProvider | DataFrame, job: JobFolder):
+    def __init__(self, source: OaiProvider | DataFrame, job: JobFolder, contents: Contents):
         live = isinstance(source, OaiProvider)
-        self.responses = harvest_oai(job.spark, source, job / "responses") if live else source
+        responses = harvest_oai(job.spark, source, job / "responses") if live else source
+        self.parsed = parse_pages(responses, contents)
         self.pages = GrowingTable(job.spark, job / "pages", _PAGE_SCHEMA)
 
-        reached = page_chain(self.responses)
+        reached = page_chain(self.parsed)
         if self.pages.parts():
             further = reached.join(self.pages.read(), ["harvest_id", "page_no"], "left_anti")
             if (stored := measure(further)).rows:
@@ -65,7 +75,7 @@ class _Harvest:
             self.pages.append(reached)
 
         name = f"report/part={max(self.pages.parts()):09d}"
-        report = job.stage(name, lambda: harvest_report(self.responses, self.pages.read()))
+        report = job.stage(name, lambda: harvest_report(responses, self.pages.read()))
         if unfinished := report.where(F.col("state").isin(*UNFINISHED_STATES)).count():
             log.warning("%d harvests failed or did not finish; see %s", unfinished, job / name)
 
@@ -89,9 +99,9 @@ def stage_harvest(
     """Harvest a provider, or take saved responses, and store the `records`, one folder per set."""
     schema = ", ".join([_RECORD_SCHEMA, *(f"`{name}` string" for name in elements)])
     records = GrowingTable(job.spark, job / "records", schema, partition_by=["set"])
-    harvest = _Harvest(source, job)
+    harvest = _Harvest(source, job, PARSED_RECORDS)
     for part, pages in harvest.parts_beyond(records.parts()):
-        wide = chain_records(harvest.responses, pages).select(
+        wide = chain_records(harvest.parsed, pages).select(
             "harvest_id",
             "page_no",
             "record_no",
@@ -104,15 +114,30 @@ def stage_harvest(
     return records.read()
 
 
+def stage_sets(source: OaiProvider | DataFrame, job: JobFolder) -> DataFrame:
+    """Ask a provider for its sets, or take saved ListSets responses; store the `listed_sets`."""
+
+    def sets() -> DataFrame:
+        if isinstance(source, OaiProvider):
+            return listed_sets(harvest_oai(job.spark, source.set_list(), job / "set-responses"))
+        return listed_sets(source)
+
+    return job.stage("sets", sets)
+
+
 def stage_envelopes(
     source: OaiProvider | DataFrame, job: JobFolder, first_id: int = 1
 ) -> DataFrame:
-    """Harvest a provider, or take saved responses, and store `envelopes` to merge or stream."""
+    """Harvest a provider, or take saved responses, and store `envelopes` to merge or stream.
+
+    A provider is also asked for its `sets`, whose names go into the envelopes.
+    """
     envelopes = GrowingTable(job.spark, job / "envelopes", SCHEMAS["oai_envelopes"])
-    harvest = _Harvest(source, job)
+    sets = stage_sets(source, job) if isinstance(source, OaiProvider) else None
+    harvest = _Harvest(source, job, RECORD_DOCUMENTS)
     for part, pages in harvest.parts_beyond(envelopes.parts()):
         next_id = first_id + envelopes.read().count()
-        envelopes.append(chain_envelopes(harvest.responses, pages, next_id), part)
+        envelopes.append(chain_envelopes(harvest.parsed, pages, next_id, sets), part)
     return envelopes.read()
 
 
@@ -121,9 +146,9 @@ def index_harvest(
 ) -> BulkFolder:
     """Harvest straight into `bulk` files, each document holding only its record's elements."""
     bulk = BulkFolder(job.spark, job / "bulk", target)
-    harvest = _Harvest(source, job)
+    harvest = _Harvest(source, job, PARSED_RECORDS)
     for part, pages in harvest.parts_beyond(bulk.sendings()):
-        bulk.send(map_actions(chain_records(harvest.responses, pages), dc_map("elements")), part)
+        bulk.send(map_actions(chain_records(harvest.parsed, pages), dc_map("elements")), part)
     return bulk
 
 

@@ -2,37 +2,43 @@
 
 A log holds every attempt: failures, pages fetched twice, and pages that no token leads to. The
 pages of a harvest are those reached from its first page by following resumption tokens.
+
+Each body is parsed once, where it is read. The chain is then found from a few narrow columns.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.functions.oai import page_contents, page_records, page_summary
+from shelfwork.functions.oai import NO_CONTENTS, RECORD_DOCUMENTS, SET_ENTRIES, Contents, parse_page
 from shelfwork.operators.chains import LINKS_PER_TASK, chain_positions
+from shelfwork.operators.lookup import lookup
 from shelfwork.operators.ranking import latest_per_key
 from shelfwork.operators.rows import spread
 from shelfwork.operators.sequences import sliced
-from shelfwork.scratch import checkpoint
+from shelfwork.scratch import checkpoint, stored
 from shelfwork.sources.tables import read_table
 
 UNFINISHED_STATES = ("stopped", "error", "loop")
 
 
-def page_chain(responses: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """One row per page that a harvest reaches, numbered from 1 in `page_no`.
+def parse_pages(responses: DataFrame, contents: Contents = NO_CONTENTS) -> DataFrame:
+    """Store the usable responses, with the `page` and `contents` of their body in its place."""
+    parsed = spread(responses.where(F.col("status") == 200)).select(
+        *responses.drop("status", "body").columns, parse_page("body", contents).alias("parsed")
+    )
+    return stored(parsed.where(F.col("parsed").isNotNull()).select("*", "parsed.*").drop("parsed"))
+
+
+def page_chain(parsed: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """One row per page of `parse_pages` that a harvest reaches, numbered from 1 in `page_no`.
 
     Of the well-formed answers to one token the earliest counts. A chain ends at a page without a
     token, at a token without a usable answer, or before it would request a token again. The
     columns are `harvest_id`, `page_no`, `response_id` and those of `functions.oai.Page`.
     """
-    summaries = (
-        spread(responses.where(F.col("status") == 200))
-        .withColumn("page", page_summary("body"))
-        .where(F.col("page").isNotNull())
-    )
     earliest = F.min_by(F.struct("response_id", "page"), F.struct("requested_at", "response_id"))
     pages = checkpoint(
-        summaries.groupBy("harvest_id", "request_token")
+        parsed.groupBy("harvest_id", "request_token")
         .agg(earliest.alias("answer"))
         .select("harvest_id", "request_token", "answer.response_id", "answer.page.*")
     )
@@ -83,14 +89,43 @@ def harvest_report(responses: DataFrame, chain: DataFrame) -> DataFrame:
     )
 
 
-def _reached_responses(responses: DataFrame, chain: DataFrame) -> DataFrame:
-    return spread(responses).join(chain.select("response_id", "page_no"), "response_id")
+def _reached(parsed: DataFrame, chain: DataFrame) -> DataFrame:
+    return lookup(parsed, chain.select("response_id", "page_no"), ["response_id"])
+
+
+def listed_sets(responses: DataFrame) -> DataFrame:
+    """The sets on the reached pages of a log of ListSets: (endpoint, set_id, name, listings).
+
+    `listings` counts a set's entries, and `name` is that of the last entry that has one.
+    """
+    parsed = parse_pages(responses, SET_ENTRIES)
+    named_at = F.when(F.col("col.name").isNotNull(), F.struct("harvest_id", "page_no", "pos"))
+    return (
+        _reached(parsed, page_chain(parsed))
+        .select("endpoint", "harvest_id", "page_no", F.posexplode("contents"))
+        .where(F.col("col.id").isNotNull())
+        .groupBy("endpoint", F.col("col.id").alias("set_id"))
+        .agg(F.max_by("col.name", named_at).alias("name"), F.count("*").alias("listings"))
+    )
+
+
+def set_holdings(responses: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set of a ListRecords log, with its entry in `listed_sets` and its reached `records`."""
+    chain = page_chain(parse_pages(responses)).select("response_id", "records")
+    return (
+        responses.join(chain, "response_id", "left")
+        .groupBy("endpoint", "set_id")
+        .agg(F.sum("records").alias("records"))
+        .join(sets, ["endpoint", "set_id"], "left")
+        .select("endpoint", "set_id", "name", "listings", "records")
+        .fillna(0)
+    )
 
 
-def chain_records(responses: DataFrame, chain: DataFrame) -> DataFrame:
-    """Every record on the reached pages, parsed, with its place: nothing is deduplicated."""
-    listed = F.posexplode(page_records("body")).alias("place", "record")
-    records = _reached_responses(responses, chain).select("harvest_id", "page_no", "set_id", listed)
+def chain_records(parsed: DataFrame, chain: DataFrame) -> DataFrame:
+    """All `PARSED_RECORDS` on the reached pages, with their places: nothing is deduplicated."""
+    listed = F.posexplode("contents").alias("place", "record")
+    records = _reached(parsed, chain).select("harvest_id", "page_no", "set_id", listed)
     return records.select(
         "harvest_id", "page_no", (F.col("place") + 1).alias("record_no"), "set_id", "record.*"
     )
@@ -103,14 +138,14 @@ def _envelope(part: str, **fields: Column) -> Column:
     return F.struct(*((filled if name == part else F.lit(None)).alias(name) for name in parts))
 
 
-def _page_envelopes(contents: Column, set_id: Column, is_first: Column) -> Column:
+def _page_envelopes(contents: Column, set_id: Column, name: Column, is_first: Column) -> Column:
     def of_record(record: Column) -> Column:
         return _envelope("oai_record", id=record["id"], set_id=set_id, document=record["document"])
 
     def of_error(error: Column) -> Column:
         return _envelope("oai_error", set_id=set_id, code=error["code"], message=error["message"])
 
-    of_set = _envelope("oai_set", id=set_id, name=F.lit(None).cast("string"))
+    of_set = _envelope("oai_set", id=set_id, name=name)
     return F.concat(
         F.array_repeat(of_set, is_first.cast("int")),
         F.transform(contents["records"], of_record),
@@ -118,25 +153,34 @@ def _page_envelopes(contents: Column, set_id: Column, is_first: Column) -> Colum
     )
 
 
-def chain_envelopes(responses: DataFrame, chain: DataFrame, first_id: int = 1) -> DataFrame:
-    """The reached pages as a table in the shape of `oai_envelopes`, for the merges and reports.
+def chain_envelopes(
+    parsed: DataFrame, chain: DataFrame, first_id: int = 1, sets: DataFrame | None = None
+) -> DataFrame:
+    """The `RECORD_DOCUMENTS` of the reached pages as `oai_envelopes`, for the merges and reports.
 
-    Each harvest gives an envelope for its set, and each page one per record and per error. The
-    ids count on from `first_id` in the order of arrival.
+    Each harvest gives an envelope for its set, named as in the `listed_sets` if those are given,
+    and each page one per record and per error. The ids count on from `first_id` by arrival.
     """
-    arrival = ["requested_at", "response_id"]
-    parsed = _reached_responses(responses, chain).withColumn("contents", page_contents("body"))
-    envelopes = _page_envelopes(F.col("contents"), F.col("set_id"), F.col("page_no") == 1)
-    pages = sliced(checkpoint(parsed.select(*arrival, envelopes.alias("envelopes"))), [], arrival)
-    count = F.array_size("envelopes")
-    return (
-        pages.with_running_total("so_far", count)
+    is_first = F.col("page_no") == 1
+    count = F.col("page.records") + F.array_size("contents.errors") + is_first.cast("int")
+    sizes = parsed.join(chain.select("response_id", "page_no"), "response_id").select(
+        "response_id", "requested_at", "page_no", "endpoint", "set_id", count.alias("count")
+    )
+    if sets is None:
+        sizes = sizes.withColumn("name", F.lit(None).cast("string"))
+    else:
+        sizes = lookup(sizes, sets, ["endpoint", "set_id"], "left")
+    numbered = (
+        sliced(stored(sizes), [], ["requested_at", "response_id"])
+        .with_running_total("so_far", F.col("count"))
         .rows()
-        .select(
-            (first_id + F.col("so_far") - count).alias("first_on_page"),
-            "requested_at",
-            F.posexplode("envelopes").alias("place", "envelope"),
-        )
+        .withColumn("first_on_page", first_id + F.col("so_far") - F.col("count"))
+        .select("response_id", "page_no", "name", "first_on_page")
+    )
+    envelopes = _page_envelopes(F.col("contents"), F.col("set_id"), F.col("name"), is_first)
+    return (
+        lookup(parsed, numbered, ["response_id"])
+        .select("first_on_page", "requested_at", F.posexplode(envelopes).alias("place", "envelope"))
         .select(
             (F.col("first_on_page") + F.col("place")).alias("envelope_id"),
             F.col("requested_at").alias("harvested_at"),
@@ -147,16 +191,17 @@ def chain_envelopes(responses: DataFrame, chain: DataFrame, first_id: int = 1) -
 
 def harvest_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each harvest's resumption tokens through the saved responses."""
-    return page_chain(read_table(spark, data_dir, "oai_responses")).drop("list_size")
+    return page_chain(parse_pages(read_table(spark, data_dir, "oai_responses"))).drop("list_size")
 
 
 def harvest_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which harvests finished, how many records arrived, and where the others must resume."""
     responses = read_table(spark, data_dir, "oai_responses")
-    return harvest_report(responses, page_chain(responses)).drop("endpoint", "set_id", "error_code")
+    report = harvest_report(responses, page_chain(parse_pages(responses)))
+    return report.drop("endpoint", "set_id", "error_code")
 
 
 def harvest_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the saved responses into one envelope per record, set and protocol error."""
-    responses = read_table(spark, data_dir, "oai_responses")
-    return chain_envelopes(responses, page_chain(responses))
+    parsed = parse_pages(read_table(spark, data_dir, "oai_responses"), RECORD_DOCUMENTS)
+    return chain_envelopes(parsed, page_chain(parsed))

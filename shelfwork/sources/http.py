@@ -5,20 +5,23 @@ authentication or answer from somewhere else.
 """
 
 import functools
+import select
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from http.client import HTTPException
+from http.client import HTTPConnection, HTTPException, HTTPResponse, HTTPSConnection
 from typing import NamedTuple
-from urllib.parse import quote, urljoin
+from urllib.parse import quote, urljoin, urlsplit
 
 # The statuses of failures that pass: a timeout, a full queue, a server that is away.
 PASSING_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+REDIRECT_STATUSES = frozenset({301, 302, 303, 307, 308})
 
 # Characters that keep their meaning in a URL and must not be escaped again.
 _URL_SYNTAX = "%/:=&?~#+!$,;'@()*[]"
 _READ_BYTES = 1 << 16
+_KEPT_CONNECTIONS = 16
 
 
 class Request(NamedTuple):
@@ -58,9 +61,44 @@ class Retries:
             yield attempt + 1
 
 
+class _KeptConnections(urllib.request.BaseHandler):
+    """Keeps a connection open to each recent host. Proxied requests go to the usual handlers."""
+
+    handler_order = 400
+
+    def __init__(self) -> None:
+        self._kept: dict[tuple[str, str], HTTPConnection] = {}
+
+    def http_open(self, request: urllib.request.Request) -> HTTPResponse | None:
+        if request.host != urlsplit(request.full_url).netloc:
+            return None
+        key, connect = (request.type, request.host), HTTPConnection
+        if request.type == "https":
+            connect = HTTPSConnection
+        connection = self._kept.pop(key, None) or connect(request.host, timeout=request.timeout)
+        self._kept[key] = connection
+        if len(self._kept) > _KEPT_CONNECTIONS:
+            self._kept.pop(next(iter(self._kept))).close()
+        # An idle connection only becomes readable when the server ends it. Closed, it opens anew.
+        if connection.sock is not None and select.select([connection.sock], [], [], 0)[0]:
+            connection.close()
+        headers = dict(request.header_items())
+        connection.request(request.get_method(), request.selector, request.data, headers)
+        return connection.getresponse()
+
+    https_open = http_open
+
+    def close(self) -> None:
+        while self._kept:
+            self._kept.popitem()[1].close()
+
+
 @dataclass(frozen=True)
 class HttpTransport:
-    """HTTP and HTTPS with a time limit per request. Redirects are reported, not followed."""
+    """HTTP and HTTPS with a time limit per request. Redirects are reported, not followed.
+
+    Each task gets its own copy, which reuses its connections from request to request.
+    """
 
     timeout_seconds: float = 30.0
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -69,6 +107,7 @@ class HttpTransport:
         """URLs come from the data, so schemes such as `file` deliberately have no handler."""
         return [
             urllib.request.ProxyHandler(),
+            self._connections,
             urllib.request.HTTPHandler(),
             urllib.request.HTTPSHandler(),
             urllib.request.UnknownHandler(),
@@ -77,7 +116,11 @@ class HttpTransport:
     def __call__(self, request: Request) -> Reply:
         try:
             return self._send(request)
-        except (HTTPException, ValueError) as error:
+        except (HTTPException, OSError, ValueError) as error:
+            # The rest of an unfinished answer must not be taken for the next one.
+            self._connections.close()
+            if isinstance(error, OSError):
+                raise
             raise ConnectionError(f"{type(error).__name__}: {error}") from error
 
     def _send(self, request: Request) -> Reply:
@@ -104,6 +147,10 @@ class HttpTransport:
                 int(retry_after) if retry_after.isdecimal() else 0,
             )
 
+    @functools.cached_property
+    def _connections(self) -> _KeptConnections:
+        return _KeptConnections()
+
     @functools.cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
         opener = urllib.request.OpenerDirector()

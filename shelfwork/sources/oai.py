@@ -9,7 +9,7 @@ import itertools
 import logging
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from urllib.parse import urlencode
 
@@ -23,7 +23,14 @@ from shelfwork.functions.oai import read_page
 from shelfwork.operators.ranking import latest_per_key
 from shelfwork.scratch import measure
 from shelfwork.sinks.stages import GrowingTable
-from shelfwork.sources.http import HttpTransport, Request, Retries, Transport
+from shelfwork.sources.http import (
+    PASSING_STATUSES,
+    REDIRECT_STATUSES,
+    HttpTransport,
+    Request,
+    Retries,
+    Transport,
+)
 from shelfwork.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -32,6 +39,7 @@ _LOG_SCHEMA = f"{SCHEMAS['oai_responses']}, usable boolean, next_token string"
 # A response id is its harvest's id times this, plus the request's number within the harvest.
 _IDS_PER_HARVEST = 1 << 32
 _MAX_PAUSE_SECONDS = 600
+_MAX_REDIRECTS = 10
 
 
 @dataclass(frozen=True)
@@ -45,26 +53,37 @@ class OaiProvider:
     retries: Retries = Retries()
     connections: int = 8
     pages_per_pass: int = 500
+    verb: str = "ListRecords"
+
+    def set_list(self) -> "OaiProvider":
+        """The same provider, asked for the list of its sets instead of their records."""
+        return replace(self, verb="ListSets", sets=[None])
 
     def page_url(self, set_id: str | None, token: str | None) -> str:
-        """The ListRecords request for a set's first page, or for the page after a token."""
+        """The request for a set's first page, or for the page after a token."""
         if token is not None:
             arguments = {"resumptionToken": token}
+        elif self.verb == "ListSets":
+            arguments = {}
         elif set_id is not None:
             arguments = {"metadataPrefix": self.metadata_prefix, "set": set_id}
         else:
             arguments = {"metadataPrefix": self.metadata_prefix}
         joint = "&" if "?" in self.endpoint else "?"
-        return f"{self.endpoint}{joint}{urlencode({'verb': 'ListRecords', **arguments})}"
+        return f"{self.endpoint}{joint}{urlencode({'verb': self.verb, **arguments})}"
 
 
 def _get(provider: OaiProvider, url: str) -> tuple[int | None, str | None]:
-    """The status and body of one attempt, after any pause that a busy provider asks for."""
-    try:
-        reply = provider.transport(Request(url))
-    except OSError:
-        return None, None
-    time.sleep(min(reply.retry_after_seconds, _MAX_PAUSE_SECONDS))
+    """The status and body of one attempt, after any redirects and pauses that it is asked for."""
+    for _ in range(1 + _MAX_REDIRECTS):
+        try:
+            reply = provider.transport(Request(url))
+        except OSError:
+            return None, None
+        time.sleep(min(reply.retry_after_seconds, _MAX_PAUSE_SECONDS))
+        if reply.status not in REDIRECT_STATUSES or reply.location is None:
+            break
+        url = reply.location
     return reply.status, reply.body
 
 
@@ -78,7 +97,7 @@ def _follow(provider: OaiProvider, harvest: dict) -> Iterator[dict]:
         for _ in provider.retries:
             requested_at = datetime.now(UTC)
             status, body = _get(provider, provider.page_url(harvest["set_id"], token))
-            page = read_page(body) if status == 200 and body else None
+            page = read_page(body, provider.verb) if status == 200 and body else None
             yield {
                 "response_id": next(response_ids),
                 "harvest_id": harvest["harvest_id"],
@@ -91,7 +110,8 @@ def _follow(provider: OaiProvider, harvest: dict) -> Iterator[dict]:
                 "usable": page is not None,
                 "next_token": page and page.next_token,
             }
-            if page is not None:
+            # A served page that is cut off may come whole next time; a refusal will not change.
+            if page is not None or status not in (None, 200, *PASSING_STATUSES):
                 break
         if page is None or page.next_token is None:
             return
