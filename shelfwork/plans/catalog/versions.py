@@ -73,7 +73,8 @@ class CatalogStore:
 
     def merge(self, feed: DataFrame, batch: int | str) -> bool:
         """Insert, update and delete records. Order and repetition of batches do not matter."""
-        return self.table.merge(bib_versions(feed, *cleaned_text_lists(F.col("record"))), batch)
+        versions = bib_versions(feed, *cleaned_text_lists(F.col("record")))
+        return self.table.fold_and_merge(versions, batch)
 
     def read(self) -> DataFrame:
         """The records that are not deleted."""

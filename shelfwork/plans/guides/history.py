@@ -71,7 +71,7 @@ class PageHistory:
         )
         # Texts go first: until their sightings follow, no reader looks for them.
         with cached(digested):
-            self.texts.merge(digested.select("digest", "words"), batch)
+            self.texts.merge(self.texts.fold(digested.select("digest", "words")), batch)
             return self.sightings.merge(digested.drop("words"), batch)
 
     def read(self) -> DataFrame:

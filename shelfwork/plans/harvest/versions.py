@@ -56,7 +56,7 @@ class RecordStore:
         header = ("id", "envelope_id", "set_id", "datestamp", "deleted")
         versions = record_versions(oai_records(envelopes))
         rows = versions.select(*header, *dc_columns("elements"), QUARANTINE)
-        return self.table.merge(rows, batch)
+        return self.table.fold_and_merge(rows, batch)
 
     def read(self) -> DataFrame:
         """The records that are not deleted."""
@@ -65,10 +65,10 @@ class RecordStore:
 
 def field_changes(envelopes: DataFrame) -> DataFrame:
     """One row per version and element whose value differs from the version just before."""
-    versions = accepted_rows(record_versions(delivered_once(oai_records(envelopes))))
-    values = checkpoint(versions.select("id", *VERSION_ORDER, dc_map("elements").alias("dc")))
+    versions = accepted_rows(record_versions(oai_records(envelopes)))
+    values = versions.select("id", *VERSION_ORDER, dc_map("elements").alias("dc"))
     successions = (
-        sliced(values, ["id"], VERSION_ORDER)
+        sliced(checkpoint(delivered_once(values)), ["id"], VERSION_ORDER)
         .with_previous("previous", F.struct("envelope_id", "dc"))
         .rows()
     )

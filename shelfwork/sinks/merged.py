@@ -6,7 +6,14 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork import files
-from shelfwork.sinks.stages import is_finished, read_stages, write_stage
+from shelfwork.operators.rows import cached
+from shelfwork.sinks.stages import (
+    accepted_rows,
+    is_finished,
+    quarantined_rows,
+    read_stages,
+    write_stage,
+)
 
 _SNAPSHOT = "snapshot"
 
@@ -56,6 +63,12 @@ class MergedTable:
             self.compact()
         return True
 
+    def fold_and_merge(self, rows: DataFrame, batch: int | str) -> bool:
+        """`merge` rows with quarantine notes after folding them, so that no read meets repeats."""
+        with cached(rows):
+            folded, rejects = self.fold(accepted_rows(rows)), quarantined_rows(rows)
+            return self.merge(folded.unionByName(rejects, allowMissingColumns=True), batch)
+
     def batch_path(self, batch: int | str) -> str | None:
         """The stage that holds a batch, if it has been merged."""
         attempts = (part for part in self._parts() if _label(part) == _batch_label(batch))
