@@ -32,6 +32,7 @@ _MARKUP = re.compile(
 )
 _START_TAG = re.compile(rf"<[^\s/>]*+({_TAG_REST})", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", _FLAGS)
+_NUMERIC_REFERENCE = re.compile(r"&#(?:(\d{1,99}+)(?!\d)|x([\da-f]++));?", _FLAGS)
 
 
 class Region(NamedTuple):
@@ -41,7 +42,16 @@ class Region(NamedTuple):
     id: str | None = None
 
 
+def _kept_character(reference: re.Match) -> str:
+    """The control character or noncharacter that browsers keep and `unescape` would drop."""
+    if unescape(reference[0]):
+        return reference[0]
+    return chr(int(reference[1]) if reference[1] else int(reference[2], 16))
+
+
 def _decoded(text: str) -> str:
+    if "&#" in text:
+        text = _NUMERIC_REFERENCE.sub(_kept_character, text)
     try:
         return unescape(text)
     except ValueError:

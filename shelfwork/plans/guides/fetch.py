@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.chains import chain_ends
 from shelfwork.operators.lookup import lookup
+from shelfwork.plans.guides.text import GUIDE_LAYOUT, PageLayout, page_words
 from shelfwork.scratch import fresh_folder, measure
 from shelfwork.sinks.stages import JobFolder, stage_all
-from shelfwork.sources.http import PASSING_STATUSES
-from shelfwork.sources.manifest import MANIFEST_FIELDS, parse_manifest
+from shelfwork.sources.http import PASSING_STATUSES, REDIRECT_STATUSES
+from shelfwork.sources.manifest import (
+    MANIFEST_FIELDS,
+    extra_column,
+    find_extra_keys,
+    parse_manifest,
+)
 from shelfwork.sources.tables import read_table
-from shelfwork.sources.web import LiveWeb, crawl, fetch_urls, url_answers, url_host
-
-REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+from shelfwork.sources.web import FETCH_COLUMNS, LiveWeb, crawl, fetch_urls, url_answers, url_host
 
 
 def stage_pages(manifest: DataFrame, web: LiveWeb | DataFrame, job: JobFolder) -> DataFrame:
@@ -31,6 +35,14 @@ def stage_pages(manifest: DataFrame, web: LiveWeb | DataFrame, job: JobFolder) -
     return job.stage("pages", pages)
 
 
+def stage_page_text(
+    manifest: DataFrame, web: LiveWeb | DataFrame, job: JobFolder, layout: PageLayout = GUIDE_LAYOUT
+) -> DataFrame:
+    """Run `stage_pages`, and store the manifest's columns with each page's `words` as `text`."""
+    pages = stage_pages(manifest, web, job)
+    return job.stage("text", lambda: page_words(pages, layout).drop(*FETCH_COLUMNS))
+
+
 def host_report(responses: DataFrame) -> DataFrame:
     """Per host: its attempts by kind of answer, its distinct urls and its mean response time."""
     status = F.col("status")
@@ -114,6 +126,25 @@ def guide_fetch_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_pages(manifest, responses, JobFolder(spark, fresh_folder(spark, "fetch")))
 
 
+def manifest_extra_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all further manifest keys through to the text, and tell which pages are complete."""
+    lines = read_table(spark, data_dir, "manifest_lines")
+    keys = find_extra_keys(lines)
+    texts = stage_page_text(
+        parse_manifest(lines, keys),
+        read_table(spark, data_dir, "web_responses"),
+        JobFolder(spark, fresh_folder(spark, "page-text")),
+    )
+    return texts.select(
+        "line_id",
+        "url",
+        "words",
+        F.lit(keys).cast("array<string>").alias("extra_names"),
+        F.array(*map(extra_column, keys)).cast("array<string>").alias("extra_values"),
+        F.array_min(F.array(*map(F.isnotnull, texts.columns))).alias("kept"),
+    )
+
+
 def fetch_host_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each web host answered the crawl, to find slow, broken and moved sites."""
     return host_report(read_table(spark, data_dir, "web_responses"))

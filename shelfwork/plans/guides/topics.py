@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.mixtures import best_topic, topic_label
 from shelfwork.operators.inference import infer_topics, mean_mixtures
 from shelfwork.operators.topic_model import TopicModel, TopicSettings, learn_topics
-from shelfwork.plans.guides.fetch import stage_pages
+from shelfwork.plans.guides.fetch import stage_page_text
 from shelfwork.plans.guides.terms import MIN_COUNT, page_tokens, read_page_tokens
 from shelfwork.plans.guides.text import GUIDE_LAYOUT, PageLayout, page_words
 from shelfwork.plans.topics.fitting import stage_model
@@ -66,10 +66,8 @@ def model_manifest(
     settings: TopicSettings = GUIDE_TOPICS,
     layout: PageLayout = GUIDE_LAYOUT,
 ) -> DataFrame:
-    """Run `stage_pages`, store the pages' `text`, and run `model_pages`, as one restartable job."""
-    pages = stage_pages(manifest, web, job)
-    texts = job.stage("text", lambda: page_words(pages, layout).drop(*FETCH_COLUMNS))
-    return model_pages(texts, stop_words, job, settings)
+    """Run `stage_page_text` and `model_pages` as one restartable job."""
+    return model_pages(stage_page_text(manifest, web, job, layout), stop_words, job, settings)
 
 
 def guide_profiles(pages: DataFrame, settings: TopicSettings = GUIDE_TOPICS) -> DataFrame:

@@ -1,6 +1,9 @@
 """The page manifest: a JSON Lines list of the guide pages to fetch."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.parsing import STRICT_JSON, is_complete_json
@@ -14,6 +17,15 @@ MANIFEST_FIELDS = {
     "page_name": "string",
     "url": "string",
 }
+MAX_EXTRA_KEYS = 2000
+
+# Keys whose columns the fetch and the text extraction fill themselves.
+_DERIVED_KEYS = ("content", "words")
+# Other columns of the guide stages, which a further key must not take.
+_OWN_COLUMNS = "attempts error fetch_id line_id quarantine rows state status tokens".split()
+_ESCAPED = "extra_"
+# What comes before the next number outside a string, and that number.
+_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][\d.eE+-]*+)'
 
 
 def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -24,15 +36,33 @@ def read_manifest_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_manifest(lines: DataFrame, extra_fields: dict[str, str] | None = None) -> DataFrame:
-    """Read each line against the manifest's schema: (line_id, state, its fields, quarantine).
+def extra_column(key: str) -> str:
+    """The column for a further key: the key itself, if that is a plain and free lower-case name.
 
-    `state` is `blank`, `accepted` or `rejected`. A line is accepted if it is one complete JSON
-    object whose values fit their types; only such a line has values. A rejected line is noted for
-    quarantine with its text. `extra_fields` maps further keys to their Spark types.
+    Any other key gets the prefix `extra_`, and its other characters are written as `_<hex>_`. So
+    no two keys share a column, though column names ignore case.
     """
-    fields = MANIFEST_FIELDS | (extra_fields or {})
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
+    if re.fullmatch(rf"(?!{_ESCAPED})[a-z][a-z0-9_]*", key) and key not in _OWN_COLUMNS:
+        return key
+    return _ESCAPED + re.sub("[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", key)
+
+
+def _texts(json_text: Column) -> Column:
+    """An object's (key, value) as text, the last one first. A number keeps its own spelling."""
+
+    def entries(text: Column) -> Column:
+        return F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON))
+
+    def unless_nested(plain: Column, quoted: Column) -> Column:
+        return F.when(plain["value"].rlike(r"\A[\[{]"), plain).otherwise(quoted)
+
+    numbers_quoted = F.regexp_replace(json_text, _NUMBER, '$1"$2"')
+    return F.reverse(F.zip_with(entries(json_text), entries(numbers_quoted), unless_nested))
+
+
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add each line's `state`, and if it is accepted its typed `entry` and its `texts`."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in MANIFEST_FIELDS.items())
     entry = F.from_json("json_text", f"{schema}, _corrupt_record string", STRICT_JSON)
     fits = F.col("entry._corrupt_record").isNull() & is_complete_json("json_text")
     state = (
@@ -40,21 +70,47 @@ def parse_manifest(lines: DataFrame, extra_fields: dict[str, str] | None = None)
         .when(fits, "accepted")
         .otherwise("rejected")
     )
+    values = {"entry": F.col("entry"), "texts": _texts(F.col("json_text"))}
+    stated = lines.withColumn("entry", entry).withColumn("state", state)
     accepted = F.col("state") == "accepted"
-    return (
-        lines.withColumn("entry", entry)
-        .withColumn("state", state)
-        .select(
-            "line_id",
-            "state",
-            *(F.when(accepted, F.col("entry")[name]).alias(name) for name in fields),
-            quarantine_note(F.when(F.col("state") == "rejected", "rejected"), "json_text"),
-        )
+    return stated.withColumns({name: F.when(accepted, value) for name, value in values.items()})
+
+
+def find_extra_keys(lines: DataFrame) -> list[str]:
+    """The further keys of all accepted lines, in code point order. Too many are an error."""
+    keys = _with_states(lines).select(F.explode("texts.key").alias("key"))
+    further = keys.where(~F.col("key").isin(*MANIFEST_FIELDS, *_DERIVED_KEYS)).distinct()
+    found = [key for (key,) in further.orderBy("key").take(MAX_EXTRA_KEYS + 1)]
+    if len(found) > MAX_EXTRA_KEYS:
+        raise ValueError(f"the manifest has more than {MAX_EXTRA_KEYS} different keys")
+    return found
+
+
+def parse_manifest(lines: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Read each line against the manifest's schema: (line_id, state, its fields, quarantine).
+
+    `state` is `blank`, `accepted` or `rejected`. A line is accepted if it is one complete JSON
+    object whose values fit their types; only such a line has values. A rejected line is noted for
+    quarantine with its text. Each of the `extra_keys` gets its `extra_column` of text, in which
+    lists and objects are JSON. Of a repeated key the last counts.
+    """
+
+    def text(key: str) -> Column:
+        return F.get("texts.value", (F.array_position("texts.key", key) - 1).cast("int"))
+
+    return _with_states(lines).select(
+        "line_id",
+        "state",
+        *(
+            (text(name) if kind == "string" else F.col("entry")[name]).alias(name)
+            for name, kind in MANIFEST_FIELDS.items()
+        ),
+        *(text(key).alias(extra_column(key)) for key in extra_keys),
+        quarantine_note(F.when(F.col("state") == "rejected", "rejected"), "json_text"),
     )
 
 
-def read_manifest(
-    spark: SparkSession, path: str, extra_fields: dict[str, str] | None = None
-) -> DataFrame:
-    """`parse_manifest` applied to JSON Lines files."""
-    return parse_manifest(read_manifest_lines(spark, path), extra_fields)
+def read_manifest(spark: SparkSession, path: str, extra_columns: bool = False) -> DataFrame:
+    """`parse_manifest` applied to JSON Lines files, on request with all their further keys."""
+    lines = read_manifest_lines(spark, path)
+    return parse_manifest(lines, find_extra_keys(lines) if extra_columns else ())

@@ -8,13 +8,12 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfwork.operators.lookup import salted_join
-from shelfwork.operators.ranking import top_per_group
 from shelfwork.scratch import measure
 from shelfwork.sinks.stages import GrowingTable
 from shelfwork.sources.http import HttpTransport, Request, Retries, Transport
@@ -45,11 +44,6 @@ def url_host(url: Column | str) -> Column:
     return F.when(F.contains(url, F.lit("://")), host)
 
 
-def distinct_attempts(responses: DataFrame) -> DataFrame:
-    """A log in the shape of `web_responses`, without the rows that it holds twice."""
-    return responses.dropDuplicates(["request_id"])
-
-
 def url_answers(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """What each URL of a log answered: (url, attempts, status, redirect_to, body, failure).
 
@@ -57,10 +51,10 @@ def url_answers(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataF
     Otherwise the status is null and `failure` is that of the last of them. Any of the last three
     columns may be left out of the log, and is then left out of the result.
     """
-    in_time = ["requested_at", "request_id"]
-    distinct = distinct_attempts(responses)
-    attempts = top_per_group(distinct, ["url"], in_time, max_attempts, rank="attempts")
+    # Copies of a row share its rank, so they need no shuffle of their own to be dropped.
+    rank = F.dense_rank().over(Window.partitionBy("url").orderBy("requested_at", "request_id"))
     answered, number = F.col("status").isNotNull(), F.col("attempts")
+    attempts = responses.withColumn("attempts", rank).where(number <= max_attempts)
     details = {"redirect_to": answered, "body": answered, "failure": ~answered}
     kept = [
         F.when(applies, F.col(name)).alias(name)
@@ -102,7 +96,7 @@ def _request_urls(urls: DataFrame, web: LiveWeb, ids_from: int) -> DataFrame:
     lane = F.pmod(F.xxhash64("url"), F.lit(web.connections_per_host))
     tasks = urls.sparkSession.sparkContext.defaultParallelism
     first_id = ids_from + F.monotonically_increasing_id() * web.retries.attempts
-    by_host = urls.repartition(tasks, url_host("url"), lane)
+    by_host = urls.repartition(tasks, url_host("url"), lane).sortWithinPartitions("url")
     return by_host.select("url", first_id.alias("first_id")).mapInArrow(request, schema)
 
 
@@ -131,11 +125,12 @@ def fetch_urls(
 
     Only status 200 gives content, redirects are not followed, and failed pages keep their row.
     """
-    outcomes = url_answers(responses.drop("redirect_to"), max_attempts).select(
+    served = responses.withColumn("body", F.when(F.col("status") == 200, F.col("body")))
+    outcomes = url_answers(served.drop("redirect_to"), max_attempts).select(
         F.col("url").alias(url_col),
         "attempts",
         "status",
-        F.when(F.col("status") == 200, F.col("body")).alias("content"),
+        F.col("body").alias("content"),
         F.col("failure").alias("error"),
     )
     fetched = salted_join(df, outcomes, [url_col], "left").fillna({"attempts": 0})

@@ -159,6 +159,13 @@ def test_broken_markup_is_read_in_linear_time(spark, junk):
     assert all(text.startswith("start") for text in found)
 
 
+def test_references_to_control_characters_are_kept(spark):
+    page = "<p>ab&#1;cd&#x7F;&#xfffe&#0;&#38;#1;&#128;"
+    regions = {"p": Region("p")}
+    (found,) = evaluate(spark, [page], "string", lambda html: extract_html(html, regions))
+    assert found["p"] == "ab\x01cd\x7f\ufffe\ufffd&#1;€"
+
+
 def test_ties_go_to_the_higher_topic(spark):
     mixtures = [[0.05, 0.4, 0.1, 0.3, 0.15], [0.1, 0.3, 0.3, 0.1, 0.2], [0.0] * 5, [0.7, 0.3], None]
     leading = evaluate(spark, mixtures, "array<double>", lambda c: top_topics(c)["topic"])

@@ -6,11 +6,14 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.expected import harvest
+from shelfwork.plans.catalog.subjects import suggest_subjects
+from shelfwork.sources.tables import read_table
+from tests.expected import guides, harvest
 from tests.expected.common import clean_subjects, grouped, ranked, stop_words, word_tokens, xml_root
 from tests.expected.topics import bib_tokens, neighbour_recall
-from tests.support import arrow_table, values
+from tests.support import arrow_table, assert_same_rows, tuples, values
 
 
 @pytest.mark.queries("approx_distinct_dc_values")
@@ -92,12 +95,33 @@ def suggestion_from(others, terms):
     """Fit the voting model to (subject, terms) examples and apply it to one record's terms."""
     if not terms or not others:
         return None
+    _, default, records = ranked(Counter(subject for subject, _ in others), 1)[0]
+    clues = [(1, [subject for subject, held in others if term in held]) for term in terms]
+    if len(terms) > 1:
+        clues.append((len(terms), [subject for subject, held in others if held == terms]))
     votes = Counter()
-    for term in terms:
-        if subjects := Counter(subject for subject, held in others if term in held):
-            _, subject, hits = ranked(subjects, 1)[0]
-            votes[subject] += round(Decimal(repr((hits / (subjects.total() + 1)) ** 2)), 17)
-    return ranked(votes or Counter(subject for subject, _ in others), 1)[0][1]
+    for words, subjects in clues:
+        if rivals := Counter(subject for subject in subjects if subject != default):
+            _, subject, hits = ranked(rivals, 1)[0]
+            votes[subject] += round(Decimal(repr((hits / (len(subjects) + 3) * words) ** 2)), 12)
+    share = records / len(others)
+    convincing = {s: vote for s, vote in votes.items() if float(vote) * (1 - share) > 2 * share}
+    return ranked(Counter(convincing), 1)[0][1] if convincing else default
+
+
+def assert_beats_the_commonest(rows):
+    judged = [row[1:] for row in rows if None not in row]
+    if len(judged) >= 500:
+        always_commonest = max(Counter(subject for subject, _ in judged).values())
+        assert sum(subject == suggestion for subject, suggestion in judged) > always_commonest
+
+
+@pytest.mark.parametrize("percent", [10, 33])
+def test_suggestions_beat_a_subject_that_ignores_the_words(spark, sample, percent):
+    is_relabelled = F.pmod(F.xxhash64("bib_id"), F.lit(100)) < percent
+    subjects = F.when(is_relabelled, F.lit(["general"])).otherwise(F.col("subjects"))
+    bibs = read_table(spark, sample.path, "stored_bibs").withColumn("subjects", subjects)
+    assert_beats_the_commonest(tuples(suggest_subjects(bibs, stop_words(sample, "catalog"))))
 
 
 @pytest.mark.queries("subject_suggestions")
@@ -116,11 +140,7 @@ def test_suggestions_equal_a_refit_without_the_record(tables, results):
         others = [record for key, record in records.items() if key != bib_id and record[0]]
         assert main_subject == records[bib_id][0]
         assert suggestion == suggestion_from(others, records[bib_id][1])
-
-    judged = [row[1:] for row in rows if None not in row]
-    if len(judged) >= 500:
-        always_commonest = max(Counter(subject for subject, _ in judged).values())
-        assert sum(subject == suggestion for subject, suggestion in judged) > always_commonest
+    assert_beats_the_commonest(rows)
 
 
 @pytest.mark.queries("harvest_envelopes")
@@ -169,3 +189,23 @@ def test_repairs_follow_from_fetches_and_redirects(tables, results):
             expected[row["line_id"]] = "dead", None
     rows = results["manifest_repairs"]
     assert {row["line_id"]: (row["verdict"], row["next_url"]) for row in rows} == expected
+
+
+@pytest.mark.queries("guide_fetch_to_stage", "manifest_extra_columns")
+def test_further_manifest_keys_are_carried(tables, results):
+    lines = {row["line_id"]: row["json_text"] for row in tables["manifest_lines"]}
+    pages = {page["line_id"]: page for page in results["guide_fetch_to_stage"]}
+    objects = {line_id: json.loads(lines[line_id]) for line_id in pages}
+    known = ("guide_id", "guide_name", "page_id", "page_name", "url")
+    names = sorted(set().union(*objects.values()) - {*known, "content", "words"})
+
+    def text(value):
+        return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+
+    expected = []
+    for line_id, page in pages.items():
+        words = guides.words(page["content"])
+        extras = [text(objects[line_id].get(name)) for name in names]
+        kept = None not in (*map(page.get, known), words, *extras)
+        expected.append((line_id, page["url"], words, names, extras, kept))
+    assert_same_rows(values(results["manifest_extra_columns"]), expected)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwork.operators.ranking import latest_per_key, top_per_group
 from shelfwork.queries import all_queries
+from shelfwork.sources.tables import read_table
+from shelfwork.sources.web import fetch_urls
 from tests.odd_tables import ROWS
 from tests.support import write_table
 
@@ -75,3 +77,51 @@ def test_frequent_keys_shrink_before_the_shuffle(spark, plan_of):
     rows = spark.range(0, 100_000, 1, 2).withColumn("key", F.col("id") % 2)
     assert "partial_max_by" in plan_of(latest_per_key(rows, ["key"], ["id"]))
     assert "1000, Partial" in plan_of(top_per_group(rows, ["key"], ["id"], 1000))
+
+
+@pytest.fixture
+def all_plans(spark, many_files, plan_of, monkeypatch):
+    """The plans of a query's result and of every table that it stores on the way."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(action):
+        return lambda df: (plans.append(plan_of(df)), action(df))[1]
+
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    return lambda name: "".join([plan_of(all_queries()[name](spark, many_files)), *plans])
+
+
+def shuffled_columns(plans):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plans, re.MULTILINE)
+    return re.findall(r"(\w+)#", " ".join(inputs))
+
+
+@pytest.mark.parametrize("name", ["harvest_envelopes", "harvest_to_index", "harvest_to_stage"])
+def test_pages_are_parsed_once_and_their_bodies_never_shuffled(as_if_large, all_plans, name):
+    plans = all_plans(name)
+    assert plans.count("parse_batch(body") == 1
+    assert "response_id" in shuffled_columns(plans) and "body" not in shuffled_columns(plans)
+
+
+@pytest.mark.parametrize("name", ["harvest_envelopes", "harvest_to_index"])
+def test_records_stay_in_place_while_the_chain_can_be_broadcast(all_plans, name):
+    assert not {"contents", "document"} & set(shuffled_columns(all_plans(name)))
+
+
+@pytest.mark.parametrize("name", ["dc_all_values", "dc_element_profile", "dc_field_changes"])
+def test_copies_are_dropped_after_parsing(as_if_large, all_plans, name):
+    columns = shuffled_columns(all_plans(name))
+    assert "envelope_id" in columns and not {"document", "oai_record"} & set(columns)
+
+
+def test_only_served_bodies_are_shuffled_and_only_once(spark, many_files, plan_of):
+    pages = spark.range(1000).selectExpr("string(id) AS url")
+    plan = plan_of(fetch_urls(pages, read_table(spark, many_files, "web_responses")))
+    assert nodes(plan, "Exchange") == 2 and shuffled_columns(plan).count("body") == 1
+    served = re.search(r"status#\d+ = 200\) THEN body#\d+ END AS (body#\d+)", plan)[1]
+    assert re.search(rf"Exchange\nInput .*{served}", plan)
+
+
+def test_delivered_files_are_scanned_once(all_plans):
+    assert len(re.findall("ReadSchema: .*content", all_plans("catalog_load"))) == 1
