@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import functools
 import inspect
 import json
 import logging
@@ -22,7 +23,7 @@ from shelfwork.plans.catalog.topics import (
     index_with_topics,
 )
 from shelfwork.plans.catalog.versions import CatalogStore
-from shelfwork.plans.guides.fetch import stage_pages
+from shelfwork.plans.guides.fetch import stage_page_text, stage_pages
 from shelfwork.plans.guides.history import PageHistory
 from shelfwork.plans.guides.text import stage_text
 from shelfwork.plans.guides.topics import GUIDE_TOPICS, model_manifest, model_pages
@@ -33,14 +34,14 @@ from shelfwork.plans.harvest.jobs import (
     index_stage,
     stage_envelopes,
     stage_harvest,
+    stage_sets,
 )
 from shelfwork.plans.harvest.versions import RecordStore
-from shelfwork.plans.search.indexing import deliver
 from shelfwork.plans.topics.shared_model import stage_refresh
 from shelfwork.queries import all_queries
 from shelfwork.session import build_session
 from shelfwork.sinks.bulk import BulkFolder
-from shelfwork.sinks.delivery import SearchCluster
+from shelfwork.sinks.delivery import Delivery, SearchCluster
 from shelfwork.sinks.stages import JobFolder, read_stage, write_stage
 from shelfwork.sources.http import HttpTransport
 from shelfwork.sources.manifest import read_manifest
@@ -60,7 +61,9 @@ Store = RecordStore | CatalogStore | PageHistory
 
 _COMMANDS: dict[Command, Sequence[Option]] = {}
 # The options that a resumed job may change, because its stages do not depend on them.
-_FREE_ON_RESUME = "conf connections headers nodes output require_index resume timeout".split()
+_FREE_ON_RESUME = (
+    "conf connections headers nodes output require_index resume timeout without_types".split()
+)
 
 
 def _command(*options: Option) -> Callable[[Command], Command]:
@@ -100,8 +103,25 @@ def _stop_word_options(parser: argparse.ArgumentParser) -> None:
 
 def _topic_options(parser: argparse.ArgumentParser) -> None:
     _stop_word_options(parser)
-    for name in ("--topics", "--iterations", "--vocabulary-size", "--min-documents", "--seed"):
-        parser.add_argument(name, type=int)
+    for name in ("topics", "iterations", "slices", "vocabulary-size", "min-documents", "seed"):
+        parser.add_argument(f"--{name}", type=int)
+
+
+def _cluster_options(parser: argparse.ArgumentParser, required: bool = False) -> None:
+    option = parser.add_argument_group("posting to a search cluster").add_argument
+    option("--nodes", nargs="+", required=required, help="base URLs of the cluster")
+    option("--connections", type=int, default=32, help="requests in flight at once")
+    option("--timeout", type=float, default=120.0, help="seconds allowed per request")
+    option("--headers", type=Path, help="JSON file of request headers, such as Authorization")
+    option("--require-index", help="stop unless this index exists, rather than let it be created")
+    option("--without-types", action="store_true", help="for servers that have no mapping types")
+
+
+def _manifest_options(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--manifest", metavar="PATH", required=True, help="JSON Lines that list the pages")
+    option("--responses", metavar="PATH", help="recorded web responses to use")
+    option("--timeout", type=float, default=30.0, help="seconds allowed per request")
 
 
 def _merge_options(parser: argparse.ArgumentParser) -> None:
@@ -112,16 +132,15 @@ def _merge_options(parser: argparse.ArgumentParser) -> None:
 
 _OUTPUT = _path("--output", "folder to write; an existing one is refused")
 _RESUME = _option("--resume", "go on in the output of a stopped run", action="store_true")
-_MANIFEST = _path("--manifest", "JSON Lines file or folder that lists the pages")
-_RECORDED_WEB = _option("--responses", "recorded web responses to use", metavar="PATH")
-_TIMEOUT = _option("--timeout", "seconds allowed per request", type=float, default=30.0)
+_EXTRA_COLUMNS = _option("--extra-columns", "keep all further manifest keys", action="store_true")
 _STREAM_OUTPUT = _path("--output", "folder for the results and the stream's progress")
 _EVERY = _option("--every", "keep running and look for input this often, such as '5 minutes'")
 
 
 def _harvest_source(spark: SparkSession, args: Args) -> OaiProvider | DataFrame:
     if args.endpoint:
-        return OaiProvider(args.endpoint, args.sets or [None], args.metadata_prefix)
+        sets = args.sets or [None]
+        return OaiProvider(args.endpoint, sets, args.metadata_prefix, HttpTransport())
     responses = read_stage(spark, args.responses)
     return responses.where(responses["set_id"].isin(args.sets)) if args.sets else responses
 
@@ -132,6 +151,26 @@ def _web(spark: SparkSession, args: Args) -> LiveWeb | DataFrame:
     return LiveWeb(HttpTransport(args.timeout))
 
 
+def _cluster(args: Args) -> SearchCluster | None:
+    if not args.nodes:
+        return None
+    headers = json.loads(args.headers.read_text()) if args.headers else {}
+    cluster = SearchCluster(
+        tuple(args.nodes),
+        HttpTransport(args.timeout, headers),
+        connections=args.connections,
+        mapping_types=not args.without_types,
+    )
+    if args.require_index and not cluster.has_index(args.require_index):
+        raise SystemExit(f"shelfwork: the index {args.require_index} does not exist")
+    return cluster
+
+
+def _post(bulk: BulkFolder, cluster: SearchCluster | None, output: str) -> None:
+    if cluster is not None:
+        Delivery(bulk, output).post_all(cluster)
+
+
 def _stop_words(spark: SparkSession, args: Args, list_name: str) -> frozenset[str]:
     further = {word.lower() for word in args.stop_words}
     if args.stop_terms:
@@ -161,10 +200,17 @@ def harvest(spark: SparkSession, args: Args) -> None:
     stage_harvest(_harvest_source(spark, args), _job(spark, args), [*DC_ELEMENTS, *args.elements])
 
 
-@_command(_provider_options, _OUTPUT, _RESUME, _target(DIRECT_TARGET))
+@_command(_provider_options, _OUTPUT, _RESUME, _target(DIRECT_TARGET), _cluster_options)
 def harvest_to_index(spark: SparkSession, args: Args) -> None:
-    """Harvest OAI-PMH sets straight into bulk files."""
-    index_harvest(_harvest_source(spark, args), _job(spark, args), args.target)
+    """Harvest OAI-PMH sets straight into bulk files, and post them if nodes are given."""
+    source, cluster = _harvest_source(spark, args), _cluster(args)
+    _post(index_harvest(source, _job(spark, args), args.target), cluster, args.output)
+
+
+@_command(_provider_options, _OUTPUT, _RESUME)
+def harvest_sets(spark: SparkSession, args: Args) -> None:
+    """Harvest the list of a provider's sets, and store them with their names."""
+    stage_sets(_harvest_source(spark, args), _job(spark, args))
 
 
 @_command(
@@ -178,10 +224,18 @@ def harvest_envelopes(spark: SparkSession, args: Args) -> None:
     stage_envelopes(_harvest_source(spark, args), _job(spark, args), args.first_id)
 
 
-@_command(_MANIFEST, _RECORDED_WEB, _TIMEOUT, _OUTPUT, _RESUME)
+@_command(_manifest_options, _EXTRA_COLUMNS, _OUTPUT, _RESUME)
 def fetch_guides(spark: SparkSession, args: Args) -> None:
     """Fetch the pages of a manifest and store them, failed ones included."""
-    stage_pages(read_manifest(spark, args.manifest), _web(spark, args), _job(spark, args))
+    manifest = read_manifest(spark, args.manifest, args.extra_columns)
+    stage_pages(manifest, _web(spark, args), _job(spark, args))
+
+
+@_command(_manifest_options, _OUTPUT, _RESUME)
+def manifest_text(spark: SparkSession, args: Args) -> None:
+    """Run fetch-guides and guide-text as one job, with a column for every key of the manifest."""
+    manifest = read_manifest(spark, args.manifest, extra_columns=True)
+    stage_page_text(manifest, _web(spark, args), _job(spark, args))
 
 
 @_command(_path("--input", "stored pages"), _OUTPUT)
@@ -197,11 +251,11 @@ def guide_topics(spark: SparkSession, args: Args) -> None:
     model_pages(texts, stop_words, _job(spark, args), _settings(args, GUIDE_TOPICS))
 
 
-@_command(_MANIFEST, _RECORDED_WEB, _TIMEOUT, _topic_options, _OUTPUT, _RESUME)
+@_command(_manifest_options, _EXTRA_COLUMNS, _topic_options, _OUTPUT, _RESUME)
 def guides(spark: SparkSession, args: Args) -> None:
     """Run fetch-guides, guide-text and guide-topics as one job."""
     model_manifest(
-        read_manifest(spark, args.manifest),
+        read_manifest(spark, args.manifest, args.extra_columns),
         _web(spark, args),
         _stop_words(spark, args, "guides"),
         _job(spark, args),
@@ -229,28 +283,32 @@ def load_marc(spark: SparkSession, args: Args) -> None:
     _path("--input", "bibliographic table"),
     _topic_options,
     _target(CATALOG_TARGET),
+    _cluster_options,
     _OUTPUT,
     _RESUME,
 )
 def catalog_topics(spark: SparkSession, args: Args) -> None:
     """Fit topics to a bibliographic table and write topic-tagged bulk files."""
     bibs, stop_words = read_stage(spark, args.input), _stop_words(spark, args, "catalog")
-    settings = _settings(args, CATALOG_TOPICS)
-    index_with_topics(bibs, stop_words, _job(spark, args), args.target, settings)
+    settings, cluster = _settings(args, CATALOG_TOPICS), _cluster(args)
+    bulk = index_with_topics(bibs, stop_words, _job(spark, args), args.target, settings)
+    _post(bulk, cluster, args.output)
 
 
 @_command(
     _path("--input", "folder of MARCXML files"),
     _topic_options,
     _target(CATALOG_TARGET),
+    _cluster_options,
     _OUTPUT,
     _RESUME,
 )
 def catalog(spark: SparkSession, args: Args) -> None:
     """Run load-marc and catalog-topics as one job."""
     records, stop_words = read_marcxml(spark, args.input), _stop_words(spark, args, "catalog")
-    settings = _settings(args, CATALOG_TOPICS)
-    index_marcxml(records, stop_words, _job(spark, args), args.target, settings)
+    settings, cluster = _settings(args, CATALOG_TOPICS), _cluster(args)
+    bulk = index_marcxml(records, stop_words, _job(spark, args), args.target, settings)
+    _post(bulk, cluster, args.output)
 
 
 @_command(
@@ -271,30 +329,25 @@ def refresh_model(spark: SparkSession, args: Args) -> None:
     _path("--bulk", "folder of bulk files to add a sending to"),
     _target(STAGED_TARGET),
     _option("--id-column", "column with document ids, so that a rerun replaces documents"),
+    _cluster_options,
 )
 def index(spark: SparkSession, args: Args) -> None:
-    """Write every row of a stage as a document to bulk files."""
-    index_stage(args.input, BulkFolder(spark, args.bulk, args.target), args.id_column)
+    """Write every row of a stage as a document to bulk files, and post them if nodes are given."""
+    bulk, cluster = BulkFolder(spark, args.bulk, args.target), _cluster(args)
+    sending = index_stage(args.input, bulk, args.id_column)
+    if cluster is not None:
+        Delivery(bulk, f"{args.bulk}/delivery").post(sending, cluster)
 
 
 @_command(
     _path("--bulk", "folder of bulk files"),
-    _option("--nodes", "base URLs of the search cluster", nargs="+", required=True),
-    _option("--connections", "requests in flight at once", type=int, default=32),
-    _option("--timeout", "seconds allowed per request", type=float, default=120.0),
-    _option("--headers", "JSON file of request headers, such as Authorization", type=Path),
-    _option("--require-index", "stop unless this index exists, rather than let it be created"),
+    functools.partial(_cluster_options, required=True),
     _OUTPUT,
     _RESUME,
 )
 def post(spark: SparkSession, args: Args) -> None:
     """Post bulk files to a search cluster, and store a receipt for every document."""
-    headers = json.loads(args.headers.read_text()) if args.headers else {}
-    transport = HttpTransport(args.timeout, headers)
-    cluster = SearchCluster(tuple(args.nodes), transport, connections=args.connections)
-    if args.require_index and not cluster.has_index(args.require_index):
-        raise SystemExit(f"shelfwork: the index {args.require_index} does not exist")
-    deliver(BulkFolder(spark, args.bulk), cluster, _job(spark, args))
+    _post(BulkFolder(spark, args.bulk), _cluster(args), _job(spark, args).path)
 
 
 def _merge(spark: SparkSession, args: Args, store: Store) -> None:
@@ -321,14 +374,19 @@ def merge_crawl(spark: SparkSession, args: Args) -> None:
     _merge(spark, args, PageHistory(spark, args.store))
 
 
-@_command(_path("--input", "folder of envelopes"), _target(DIRECT_TARGET), _STREAM_OUTPUT, _EVERY)
+@_command(
+    _path("--input", "folder of envelopes"),
+    _target(DIRECT_TARGET),
+    _cluster_options,
+    _STREAM_OUTPUT,
+    _EVERY,
+)
 def follow_harvest(spark: SparkSession, args: Args) -> None:
     """Keep an index and the daily counts in step with arriving envelopes."""
     envelopes = stream_table(spark, args.input, "oai_envelopes")
-    wait_for(
-        HarvestIndexer(spark, f"{args.output}/index", args.target).start(envelopes, args.every),
-        HarvestProgress(spark, f"{args.output}/daily").start(envelopes, args.every),
-    )
+    indexer = HarvestIndexer(spark, f"{args.output}/index", args.target, _cluster(args))
+    progress = HarvestProgress(spark, f"{args.output}/daily")
+    wait_for(indexer.start(envelopes, args.every), progress.start(envelopes, args.every))
 
 
 @_command(_path("--input", "folder of fetched guide pages"), _STREAM_OUTPUT, _EVERY)
@@ -349,6 +407,7 @@ def follow_deliveries(spark: SparkSession, args: Args) -> None:
     _path("--model", "stored model"),
     _stop_word_options,
     _target(CATALOG_TARGET),
+    _cluster_options,
     _STREAM_OUTPUT,
     _EVERY,
 )
@@ -356,8 +415,8 @@ def follow_catalog(spark: SparkSession, args: Args) -> None:
     """Tag and index arriving records, and keep the vocabulary current."""
     bibs = stream_table(spark, args.input, "stored_bibs")
     model = TopicModel.from_table(read_stage(spark, args.model))
-    stop_words = _stop_words(spark, args, "catalog")
-    tagger = TopicTagger(spark, f"{args.output}/index", model, stop_words, args.target)
+    stop_words, cluster = _stop_words(spark, args, "catalog"), _cluster(args)
+    tagger = TopicTagger(spark, f"{args.output}/index", model, stop_words, args.target, cluster)
     vocabulary = RunningVocabulary(spark, f"{args.output}/vocabulary", stop_words)
     wait_for(tagger.start(bibs, args.every), vocabulary.start(bibs, args.every))
 

@@ -19,14 +19,8 @@ from shelfwork.sinks.bulk import (
     row_actions,
     unpack_payloads,
 )
-from shelfwork.sinks.delivery import SearchCluster, post_payloads
-from shelfwork.sinks.stages import (
-    JobFolder,
-    accepted_rows,
-    quarantine_note,
-    quarantined_rows,
-    stage,
-)
+from shelfwork.sinks.delivery import Delivery
+from shelfwork.sinks.stages import accepted_rows, quarantine_note, quarantined_rows, stage
 from shelfwork.sources.tables import read_table
 
 BIB_DOCUMENT = ("bib_id", "id", "titles", "subjects", "notes")
@@ -59,19 +53,6 @@ def index_stored_json(stored: DataFrame, bulk: BulkFolder) -> int:
         return bulk.send(json_actions(latest, "record_json", "id"), rejects=rejects)
 
 
-def deliver(bulk: BulkFolder, cluster: SearchCluster, job: JobFolder) -> list[str]:
-    """Post every sending that the job has no receipts for, in order; give the receipts' paths.
-
-    A sending's receipts are a stage, with the documents that did not arrive in its quarantine.
-    """
-    paths = []
-    for number in bulk.sendings():
-        name = f"receipts-{number:09d}"
-        job.stage(name, lambda n=number: post_payloads(pack_payloads(bulk.entries(n)), cluster))
-        paths.append(job / name)
-    return paths
-
-
 def index_upsert_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the stored catalog under its record ids, twice, and give the index that results."""
     bibs = read_table(spark, data_dir, "stored_bibs")
@@ -102,3 +83,15 @@ def index_bulk_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = entries.withColumn("bytes", (F.octet_length("entry") + 1).cast("bigint"))
     names = F.from_json("body", "bib_id bigint, id string")
     return parse_entries(sized).withColumn("names", names).select("names.*", "batch", "bytes")
+
+
+def index_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every stored record under its row id, and tell by the recorded replies how it fared."""
+    folder = fresh_folder(spark, "delivery")
+    bulk = BulkFolder(spark, f"{folder}/bulk", CATALOG_TARGET)
+    bibs = read_table(spark, data_dir, "stored_bibs").select(*BIB_DOCUMENT)
+    replies = read_table(spark, data_dir, "index_replies")
+    delivery = Delivery(bulk, folder)
+    number = bulk.send(row_actions(bibs, "bib_id"))
+    delivery.record(number, replies.withColumn("doc_id", F.col("bib_id").cast("string")))
+    return delivery.receipts().drop("action", "sending")

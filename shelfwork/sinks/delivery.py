@@ -1,8 +1,11 @@
-"""Posting bulk payloads to a search cluster.
+"""Getting bulk files into a search cluster, with a stored receipt for every action.
 
-A bulk request can succeed while single items fail, so every item's reply is checked. A document
-that fails is set aside, but a cluster that is unreachable or refuses access fails the job. Tasks
-may run twice, so only documents with ids are sure to be indexed exactly once.
+A bulk request can succeed while single items fail, so every item's reply is checked. A receipt's
+`outcome` is `delivered`, `rejected` for good, or `failed` if the last attempt met a failure that
+may pass. The last two are quarantined with their entry, so that they can be mended and sent again.
+A cluster that is unreachable, refuses access or refuses everything fails the job instead.
+
+Tasks may run twice, so only documents with ids are sure to be indexed exactly once.
 """
 
 import json
@@ -12,32 +15,41 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfwork.sinks.bulk import ENTRY_PATTERN
-from shelfwork.sinks.stages import quarantine_note
+from shelfwork import files
+from shelfwork.operators.rows import flat_map
+from shelfwork.sinks.bulk import ENTRY_PATTERN, BulkFolder, pack_payloads, parse_entries
+from shelfwork.sinks.stages import is_finished, quarantine_note, write_once, write_stage
 from shelfwork.sources.http import PASSING_STATUSES, HttpTransport, Request, Retries, Transport
 
-# With these statuses a request is malformed or too large. Halving it finds the entries at fault.
-_PAYLOAD_REFUSED = (400, 413)
-_RECEIPT_SCHEMA = (
-    "batch string, doc_id string, outcome string, status int, attempts int, error string, "
-    "entry string"
+MAX_ATTEMPTS = 6
+RECEIPT_SCHEMA = (
+    "doc_id string, action string, outcome string, status int, attempts int, error string"
 )
 
+_MALFORMED, _TOO_LARGE = 400, 413
+# If this many entries from all over a malformed payload are each refused, no entry is at fault.
+_PROBES = 8
+# The mapping type in an action line, after the index that comes before it.
+_TYPE_PATTERN = r'\A(\{"\w+":\{"_index":"(?:[^"\\]|\\.)*+"),"_type":"(?:[^"\\]|\\.)*+"'
+
 
 @dataclass(frozen=True)
 class SearchCluster:
-    """Where to post. Tasks take turns among the `nodes`, and use no address but these."""
+    """Where to post. Tasks take turns among the `nodes`, and use no address but these.
+
+    Receipts are stored whenever each connection has posted up to `payloads_per_receipt` payloads.
+    Without `mapping_types`, the type of a target is left out, as newer servers demand.
+    """
 
     nodes: tuple[str, ...]
     transport: Transport = field(default_factory=lambda: HttpTransport(timeout_seconds=120))
-    retries: Retries = Retries(attempts=6, wait_seconds=1.0, backoff=2.0)
+    retries: Retries = Retries(MAX_ATTEMPTS, wait_seconds=1.0, backoff=2.0)
     connections: int = 32
+    payloads_per_receipt: int = 64
+    mapping_types: bool = True
 
     def has_index(self, index: str) -> bool:
         """Whether an index exists. A cluster creates a missing one at its first document."""
@@ -51,7 +63,11 @@ class _ItemReply(NamedTuple):
     outcome: str
     status: int | None
     error: str | None
-    doc_id: str | None = None
+    given_id: str | None = None
+
+
+class _Refused(Exception):
+    """A whole request was malformed or too large. The arguments are its status and message."""
 
 
 def _item_reply(item: dict) -> _ItemReply:
@@ -60,11 +76,11 @@ def _item_reply(item: dict) -> _ItemReply:
     already_gone = verb == "delete" and status == 404
     if 200 <= status < 300 or already_gone:
         return _ItemReply("delivered", status, None, result.get("_id"))
-    outcome = "undelivered" if status in PASSING_STATUSES else "rejected"
+    outcome = "failed" if status in PASSING_STATUSES else "rejected"
     return _ItemReply(outcome, status, json.dumps(result.get("error")))
 
 
-def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
+def _request(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
     """Send one request and give a reply for each entry, or None where there was none."""
     payload = "".join(f"{entry}\n" for entry in entries)
     request = Request(f"{node.rstrip('/')}/_bulk", payload, "application/x-ndjson")
@@ -72,11 +88,8 @@ def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemRe
         reply = cluster.transport(request)
     except OSError:
         return [None] * len(entries)
-    if reply.status in _PAYLOAD_REFUSED:
-        if len(entries) == 1:
-            return [_ItemReply("rejected", reply.status, reply.body)]
-        half = len(entries) // 2
-        return _post(cluster, node, entries[:half]) + _post(cluster, node, entries[half:])
+    if reply.status in (_MALFORMED, _TOO_LARGE):
+        raise _Refused(reply.status, reply.body)
     if reply.status != 200 and reply.status not in PASSING_STATUSES:
         raise ConnectionError(f"{node} answers bulk requests with status {reply.status}")
     try:
@@ -86,49 +99,172 @@ def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemRe
     return replies if len(replies) == len(entries) else [None] * len(entries)
 
 
+def _halving(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
+    """`_request`, halving refused requests until the entries at fault stand alone."""
+    try:
+        return _request(cluster, node, entries) if entries else []
+    except _Refused as refusal:
+        if len(entries) == 1:
+            return [_ItemReply("rejected", *refusal.args)]
+    return _in_halves(cluster, node, entries)
+
+
+def _in_halves(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
+    half = len(entries) // 2
+    return _halving(cluster, node, entries[:half]) + _halving(cluster, node, entries[half:])
+
+
+def _post(cluster: SearchCluster, node: str, entries: list[str]) -> list[_ItemReply | None]:
+    """`_halving`, unless a few probes show that the cluster refuses every request alike."""
+    if len(entries) < _PROBES:
+        return _halving(cluster, node, entries)
+    try:
+        return _request(cluster, node, entries)
+    except _Refused as refusal:
+        status, message = refusal.args
+
+    probed: dict[int, _ItemReply | None] = {}
+    for place in (len(entries) * number // _PROBES for number in range(_PROBES)):
+        try:
+            (probed[place],) = _request(cluster, node, [entries[place]])
+            break
+        except _Refused as refusal:
+            probed[place] = _ItemReply("rejected", *refusal.args)
+    else:
+        raise ConnectionError(f"{node} refuses every bulk request with status {status}: {message}")
+    rest = iter(_in_halves(cluster, node, [e for n, e in enumerate(entries) if n not in probed]))
+    return [probed[place] if place in probed else next(rest) for place in range(len(entries))]
+
+
 def _receipts(cluster: SearchCluster, batch: str, payload: str) -> Iterator[dict]:
     """Post one payload, sending again only the items whose failure may pass."""
     waiting = re.findall(ENTRY_PATTERN, payload)
+    if not cluster.mapping_types:
+        waiting = [re.sub(_TYPE_PATTERN, r"\1", entry) for entry in waiting]
     for attempt in cluster.retries:
         node = cluster.nodes[(zlib.crc32(batch.encode()) + attempt) % len(cluster.nodes)]
         replies = list(zip(waiting, _post(cluster, node, waiting), strict=True))
         can_retry, waiting = attempt < cluster.retries.attempts, []
         for entry, reply in replies:
-            if reply is None or (reply.outcome == "undelivered" and can_retry):
+            if reply is None or (reply.outcome == "failed" and can_retry):
                 waiting.append(entry)
             else:
-                kept = None if reply.outcome == "delivered" else entry
-                yield reply._asdict() | {"batch": batch, "attempts": attempt, "entry": kept}
+                kept = entry.partition("\n")[0] if reply.outcome == "delivered" else entry
+                yield reply._asdict() | {"attempts": attempt, "entry": kept}
         if not waiting:
             return
     raise ConnectionError(f"no usable answer from {', '.join(cluster.nodes)}")
 
 
-def post_payloads(payloads: DataFrame, cluster: SearchCluster) -> DataFrame:
-    """Post each payload and give one receipt per entry. Every action on the result posts anew.
+def _as_receipts(outcomes: DataFrame) -> DataFrame:
+    note = quarantine_note(F.nullif("outcome", F.lit("delivered")), "entry")
+    return outcomes.select("doc_id", "action", "outcome", "status", "attempts", "error", note)
 
-    The columns are (batch, doc_id, outcome, status, attempts, error, quarantine). `outcome` is
-    `delivered`, `rejected` for good, or `undelivered` after the last attempt. The last two are
-    noted for quarantine with their entry, so that they can be mended and sent again.
-    """
-    schema = StructType.fromDDL(_RECEIPT_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, payload in zip(batch["batch"], batch["payload"], strict=True):
-                receipts = list(_receipts(cluster, name.as_py(), payload.as_py()))
-                yield pa.RecordBatch.from_pylist(receipts, arrow_schema)
+def _with_addresses(entries: DataFrame) -> DataFrame:
+    parsed = parse_entries(entries.withColumn("whole", F.col("entry")))
+    return parsed.drop("target", "body").withColumnRenamed("whole", "entry")
 
+
+def post_payloads(payloads: DataFrame, cluster: SearchCluster) -> DataFrame:
+    """Post each stored payload and give one receipt per entry. Every action on them posts anew."""
+    schema = "given_id string, outcome string, status int, attempts int, error string, entry string"
     senders = payloads.select("batch", "payload").coalesce(cluster.connections)
-    action_line = F.from_json(F.substring_index("entry", "\n", 1), "map<string,map<string,string>>")
-    sent_id = F.try_element_at(F.map_values(action_line)[0], F.lit("_id"))
-    return senders.mapInArrow(post, schema).select(
-        "batch",
-        F.coalesce("doc_id", sent_id).alias("doc_id"),
-        "outcome",
-        "status",
-        "attempts",
-        "error",
-        quarantine_note(F.nullif("outcome", F.lit("delivered")), "entry"),
+    outcomes = _with_addresses(flat_map(senders, lambda row: _receipts(cluster, **row), schema))
+    return _as_receipts(outcomes.withColumn("doc_id", F.coalesce("given_id", "doc_id")))
+
+
+def recorded_receipts(
+    entries: DataFrame, replies: DataFrame, max_attempts: int = MAX_ATTEMPTS
+) -> DataFrame:
+    """One receipt per entry, from a log in the shape of `index_replies` that also has `doc_id`.
+
+    A document's distinct replies, by time and then by id, are its attempts. Their status is the
+    item's if the request was served, and else the request's. The first of up to `max_attempts`
+    whose status is neither missing nor a passing failure decides. If none does, the document has
+    failed, with the status and error of its last attempt; without replies it has had none.
+    """
+    status = F.when(F.col("request_status") == 200, F.col("item_status")).otherwise(
+        F.col("request_status")
     )
+    in_time = Window.partitionBy("doc_id").orderBy("replied_at", "reply_id")
+    number = F.col("attempts")
+    is_final = F.col("status").isNotNull() & ~F.col("status").isin(*PASSING_STATUSES)
+    precedence = F.when(is_final, number).otherwise(2 * max_attempts + 1 - number)
+    deciding = (
+        replies.where(F.col("doc_id").isNotNull())
+        .withColumns({"status": status, "attempts": F.dense_rank().over(in_time)})
+        .where(number <= max_attempts)
+        .groupBy("doc_id")
+        .agg(F.min_by(F.struct("status", "attempts", "error"), precedence).alias("reply"))
+        .select("doc_id", "reply.*")
+    )
+    already_gone = (F.col("action") == "delete") & (F.col("status") == 404)
+    arrived = F.col("status").between(200, 299) | already_gone
+    verdict = {
+        "outcome": F.when(arrived, "delivered").when(is_final, "rejected").otherwise("failed"),
+        "attempts": F.coalesce(number, F.lit(0)),
+        "error": F.when(arrived, None).otherwise(F.col("error")),
+    }
+    answered = _with_addresses(entries).join(deciding, "doc_id", "left")
+    return _as_receipts(answered.withColumns(verdict))
+
+
+class Delivery:
+    """The packed `payloads` and the `receipts` of a folder of bulk files, kept under `path`.
+
+    The receipts are one stage, partitioned by `sending` and `group`. A stopped run goes on with the
+    first group of payloads that has none.
+    """
+
+    def __init__(self, bulk: BulkFolder, path: str):
+        self.spark = bulk.spark
+        self.bulk = bulk
+        self.payloads_path = f"{path}/payloads"
+        self.receipts_path = f"{path}/receipts"
+
+    def post_all(self, cluster: SearchCluster) -> None:
+        """Post, in order, whatever has no receipts yet."""
+        for number in self.bulk.sendings():
+            self.post(number, cluster)
+
+    def post(self, number: int, cluster: SearchCluster) -> None:
+        """Pack a sending with all cores, and post the groups of its payloads that lack receipts."""
+        if is_finished(self.spark, self._receipts(number)):
+            return
+        task, place = (F.split("batch", "-")[part].cast("int") for part in (0, 1))
+        group = F.format_string(
+            "tasks%06d-turn%04d",
+            F.floor(task / cluster.connections),
+            F.floor(place / cluster.payloads_per_receipt),
+        )
+
+        def pack(path: str) -> None:
+            payloads = pack_payloads(self.bulk.entries(number))
+            write_stage(payloads.withColumn("group", group), path, ["group"])
+
+        packed = f"{self.payloads_path}/sending={number}"
+        write_once(self.spark, packed, pack)
+        for name in files.children(self.spark, packed):
+            if name.startswith("group="):
+                reader = self.spark.read.schema("batch string, payload string")
+                receipts = post_payloads(reader.parquet(f"{packed}/{name}"), cluster)
+                self._store(receipts, number, name)
+        files.create(self.spark, f"{self._receipts(number)}/_SUCCESS", b"")
+
+    def record(self, number: int, replies: DataFrame) -> None:
+        """Store a sending's `recorded_receipts` unless they exist."""
+        self._store(recorded_receipts(self.bulk.entries(number), replies), number, "group=recorded")
+
+    def receipts(self) -> DataFrame:
+        """Every stored receipt, the quarantined ones too, with the number of its `sending`."""
+        paths = [self.receipts_path] * files.exists(self.spark, self.receipts_path)
+        stored = self.spark.read.schema(f"{RECEIPT_SCHEMA}, sending bigint").parquet(*paths)
+        return stored.drop("group", "rows")
+
+    def _receipts(self, number: int) -> str:
+        return f"{self.receipts_path}/sending={number}"
+
+    def _store(self, receipts: DataFrame, number: int, group: str) -> None:
+        folder = f"{self._receipts(number)}/{group}"
+        write_once(self.spark, folder, lambda path: write_stage(receipts, path))

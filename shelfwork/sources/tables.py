@@ -46,6 +46,11 @@ SCHEMAS = {
     "saved_model": "term_id bigint, term string, weights array<double>",
     # Named stop word lists.
     "stop_terms": "list_name string, term string",
+    # What a search cluster answered, one row per document and attempt. Rows may come twice.
+    "index_replies": (
+        "reply_id bigint, bib_id bigint, envelope_id bigint, replied_at timestamp, "
+        "request_status int, item_status int, error string"
+    ),
     # Plain texts.
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     # Ordinary web pages.

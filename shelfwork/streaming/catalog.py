@@ -20,6 +20,7 @@ from shelfwork.plans.catalog.topics import CATALOG_TARGET, search_documents
 from shelfwork.plans.topics.shared_model import read_shared_model
 from shelfwork.scratch import fresh_folder, workspace
 from shelfwork.sinks.bulk import BulkFolder, row_actions
+from shelfwork.sinks.delivery import Delivery, SearchCluster
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sinks.stages import GrowingTable
 from shelfwork.sources.folders import LISTING_SCHEMA, list_folder
@@ -68,7 +69,8 @@ class CatalogLoader:
                 if (new := store(exports.join(self.claimed.read(), "file_path", "left_anti"))).rows:
                     self.claimed.append(new.table)
             for part in sorted(set(self.claimed.parts()) - set(self.bibs.parts())):
-                self.bibs.append(bib_table(read_exports(self.claimed.read(part), split_bytes)), part)
+                records = read_exports(self.claimed.read(part), split_bytes)
+                self.bibs.append(bib_table(records), part)
 
         return repeatedly(self.spark, load_new_files, every)
 
@@ -108,7 +110,10 @@ class RunningVocabulary:
 
 
 class TopicTagger:
-    """Tags arriving records with a fixed model, storing their `mixtures` and `bulk` files."""
+    """Tags arriving records with a fixed model, storing their `mixtures` and `bulk` files.
+
+    Given a `cluster`, each batch is also posted there.
+    """
 
     _SCHEMA = (
         "bib_id bigint, id string, subjects array<string>, tokens array<string>, "
@@ -122,8 +127,10 @@ class TopicTagger:
         model: TopicModel,
         stop_words: Collection[str],
         target: str = CATALOG_TARGET,
+        cluster: SearchCluster | None = None,
     ):
         self.output = output
+        self.cluster = cluster
         self.model = model
         self.stop_words = stop_words
         self.mixtures = GrowingTable(spark, f"{output}/mixtures", self._SCHEMA)
@@ -141,6 +148,8 @@ class TopicTagger:
         self.mixtures.append(inferred, batch)
         tagged = label_topics(self.mixtures.read(batch), self.model.labels())
         self.bulk.send(row_actions(search_documents(tagged)), batch)
+        if self.cluster is not None:
+            Delivery(self.bulk, self.output).post(batch, self.cluster)
 
     def read(self) -> DataFrame:
         """The records so far, each with its `known_tokens`, its `mixture` and its four tags."""

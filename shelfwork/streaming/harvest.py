@@ -6,14 +6,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.oai import dc_map
 from shelfwork.operators.lookup import lookup
+from shelfwork.operators.ranking import latest_per_key
 from shelfwork.operators.rows import cached
 from shelfwork.plans.harvest.envelopes import delivered_once, oai_records
 from shelfwork.plans.harvest.jobs import DIRECT_TARGET, listed_fields
 from shelfwork.plans.harvest.versions import VERSION_ORDER, latest_versions, record_versions
 from shelfwork.scratch import fresh_folder, measure_stored
 from shelfwork.sinks.bulk import BulkFolder, json_actions
+from shelfwork.sinks.delivery import Delivery, SearchCluster
 from shelfwork.sinks.merged import MergedTable
-from shelfwork.sinks.stages import QUARANTINE, accepted_rows, quarantined_rows
+from shelfwork.sinks.stages import QUARANTINE, accepted_rows, quarantined_rows, read_stage
+from shelfwork.sources.tables import read_table
 from shelfwork.streaming.running import for_each_batch, replay, state_on_disk
 
 _SECONDS_PER_DAY = 86_400
@@ -23,12 +26,21 @@ class HarvestIndexer:
     """Keeps an index in step with a stream of envelopes: a sending of changes for each batch.
 
     The table `versions` remembers what was last sent for each id, so that repeated and outdated
-    versions send nothing.
+    versions send nothing. Given a `cluster`, each sending is posted before the next batch starts.
+    A log in the shape of `index_replies` can stand for the cluster.
     """
 
-    def __init__(self, spark: SparkSession, output: str, target: str = DIRECT_TARGET):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        target: str = DIRECT_TARGET,
+        cluster: SearchCluster | DataFrame | None = None,
+    ):
         self.output = output
+        self.cluster = cluster
         self.bulk = BulkFolder(spark, f"{output}/bulk", target)
+        self.delivery = Delivery(self.bulk, output)
         schema = "id string, datestamp string, envelope_id bigint"
         self.versions = MergedTable(spark, f"{output}/versions", schema, latest_versions)
 
@@ -52,15 +64,35 @@ class HarvestIndexer:
             )
             # The sending goes first. If the batch comes again, either it exists and is skipped, or
             # the versions are still as they were and it comes out the same.
-            self.bulk.send(json_actions(newer, "body", "id"), batch, quarantined_rows(parsed))
-            self.versions.merge(arrived.drop("body"), batch)
+            with cached(newer):
+                self.bulk.send(json_actions(newer, "body", "id"), batch, quarantined_rows(parsed))
+                self.versions.merge(newer.drop("body", "sent"), batch)
+        self._deliver(batch)
+
+    def _deliver(self, batch: int) -> None:
+        if isinstance(self.cluster, SearchCluster):
+            self.delivery.post(batch, self.cluster)
+        elif self.cluster is not None:
+            sent = read_stage(self.bulk.spark, self.versions.batch_path(batch))
+            ids = sent.select("envelope_id", F.col("id").alias("doc_id"))
+            self.delivery.record(batch, self.cluster.join(ids, "envelope_id"))
+
+    def _with_envelope_ids(self, last: DataFrame) -> DataFrame:
+        sources = self.versions.read().select(F.col("id").alias("doc_id"), "envelope_id")
+        return last.join(sources, "doc_id")
 
     def read(self) -> DataFrame:
         """The last action for each document: (doc_id, action, envelope_id, body)."""
-        sources = self.versions.read().select(F.col("id").alias("doc_id"), "envelope_id")
-        last = self.bulk.last_actions().join(sources, "doc_id")
+        last = self._with_envelope_ids(self.bulk.last_actions())
         return last.select("doc_id", "action", "envelope_id", "body")
 
+    def last_receipts(self) -> DataFrame:
+        """For each document, the receipt of its last action, with that version's `envelope_id`."""
+        last = latest_per_key(self.delivery.receipts(), ["doc_id"], ["sending"])
+        return self._with_envelope_ids(last).select(
+            "doc_id", "action", "envelope_id", "outcome", "status", "attempts", "error"
+        )
+
 
 def _daily_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("set_id", "day").agg(
@@ -116,6 +148,14 @@ def stream_harvest_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexer.read().select("doc_id", "action", "envelope_id", *listed_fields("body"))
 
 
+def stream_harvest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the arriving envelopes into the search cluster, and tell which records got there."""
+    replies = read_table(spark, data_dir, "index_replies")
+    indexer = HarvestIndexer(spark, fresh_folder(spark, "harvest-delivery"), cluster=replies)
+    indexer.start(replay(spark, data_dir, "oai_envelopes")).awaitTermination()
+    return indexer.last_receipts()
+
+
 def stream_harvest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count records and errors per set and day while the envelopes arrive."""
     progress = HarvestProgress(spark, fresh_folder(spark, "harvest-progress"))

@@ -82,8 +82,8 @@ def for_each_batch(
     )
 
 
-def repeatedly(spark: SparkSession, step: Callable[[], object], every: str | None) -> StreamingQuery:
-    """Start a stream that runs `step` once, or `every` interval. The step keeps its own progress."""
+def repeatedly(spark: SparkSession, step: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Start a stream that runs `step` once or `every` interval. The step keeps its own progress."""
     ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
     return for_each_batch(ticks, lambda *_: step(), fresh_folder(spark, "ticks"), every)
 

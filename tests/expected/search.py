@@ -44,3 +44,21 @@ def guide_reading_lists(tables):
         matches = [(len(held & wanted), *record) for held, *record in records if held & wanted]
         for rank, (shared, _, *record) in enumerate(sorted(matches, reverse=True)[:10], 1):
             yield guide_id, rank, *record, shared
+
+
+def stream_harvest_delivery(tables):
+    distinct = {row["reply_id"]: row for row in tables["index_replies"]}.values()
+    in_time = sorted(distinct, key=lambda row: (row["replied_at"], row["reply_id"]))
+    replies = grouped(in_time, lambda row: row["envelope_id"])
+    for doc_id, action, envelope_id, *_ in harvest.stream_harvest_to_index(tables):
+        receipt = "failed", None, 0, None
+        for attempt, reply in enumerate(replies[envelope_id][:6], 1):
+            status = reply["item_status" if reply["request_status"] == 200 else "request_status"]
+            if status in range(200, 300) or (action, status) == ("delete", 404):
+                receipt = "delivered", status, attempt, None
+                break
+            if status not in (None, 408, 429, 500, 502, 503, 504):
+                receipt = "rejected", status, attempt, reply["error"]
+                break
+            receipt = "failed", status, attempt, reply["error"]
+        yield doc_id, action, envelope_id, *receipt

@@ -280,6 +280,29 @@ def stop_terms():
     return [(name, term) for name, terms in lists.items() for term in terms.split()]
 
 
+def index_replies():
+    busy, taken, cut_off = (200, 429, "Full"), (200, 201, None), (200, None, "Cut off")
+    histories = [
+        [(200, 200, "A copy lags"), (200, 400, "Too late")],
+        [(None, None, "Timed out"), (504, 201, None), cut_off, taken],
+        [(200, 404, "Not there")],
+        [*[busy] * 5, taken],
+        [*[busy] * 6, taken],
+        [busy, (503, None, "")],
+        [(413, None, "Too large"), taken],
+        [cut_off],
+        [],
+    ]
+    replies = [
+        (*ids, at(attempt // 2), *reply)
+        for number in range(200)
+        for ids in ((number, None), (None, number), (None, None))
+        for attempt, reply in enumerate(histories[number % len(histories)])
+    ]
+    rows = [(reply_id, *reply) for reply_id, reply in enumerate(replies)]
+    return [*reversed(rows), *rows[::3]]
+
+
 def documents():
     texts = [None, "", "The ...", "Été d'été été, mill_race 42", "ÉTÉ été mill", "mill river"]
     return [(n, text, ["fr", None][n % 4 // 3], "s", 0) for n, text in enumerate(texts * 3)]
@@ -310,6 +333,7 @@ ROWS = {
         received_mixtures,
         saved_model,
         stop_terms,
+        index_replies,
         documents,
         pages,
     )

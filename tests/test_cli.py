@@ -4,14 +4,18 @@ import logging
 
 import pytest
 
+from shelfwork import cli
 from shelfwork.cli import main
 from shelfwork.sinks.bulk import BulkFolder
 from shelfwork.sinks.stages import read_quarantine, read_stage
+from shelfwork.sources.http import Reply
 from shelfwork.streaming.catalog import CatalogLoader
 from shelfwork.streaming.harvest import HarvestIndexer
 from tests import odd_tables
 from tests.expected import catalog, harvest
-from tests.support import assert_same_rows, tuples
+from tests.samples import oai_page, titled
+from tests.support import assert_same_rows, tuples, write_table
+from tests.transports import Recording, all_accepted
 
 SMALL_MODEL = "--topics 4 --iterations 2"
 
@@ -32,6 +36,25 @@ def stored(spark, tmp_path):
     return lambda name: read_stage(spark, str(tmp_path / name))
 
 
+@pytest.fixture
+def network(tmp_path, monkeypatch):
+    """Let the jobs talk to a made-up provider and a search cluster that takes everything."""
+
+    def answer(request, _):
+        if request.url.endswith("/_bulk"):
+            return all_accepted(request)
+        if "verb=ListRecords" in request.url:
+            return Reply(200, oai_page(titled("a", "A"), titled("b", "B")))
+        listed = "<set><setSpec>songs</setSpec></set><resumptionToken>more</resumptionToken>"
+        if request.url.endswith("?verb=ListSets&resumptionToken=more"):
+            listed = "<set><setSpec>maps</setSpec><setName>Maps &amp; plans</setName></set>"
+        return Reply(200, f"<OAI-PMH><ListSets>{listed}</ListSets></OAI-PMH>")
+
+    transport = Recording(tmp_path / "requests", answer)
+    monkeypatch.setattr(cli, "HttpTransport", lambda *_: transport)
+    return transport
+
+
 def written_at(folder):
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
@@ -61,6 +84,50 @@ def test_harvest_envelopes_feed_the_merge_and_the_stream(spark, tmp_path, run, s
     assert_same_rows(current.select("id", "envelope_id"), indexed.select("doc_id", "envelope_id"))
 
 
+def test_sets_get_the_names_that_their_provider_lists(run, stored, network):
+    run("harvest-sets --endpoint http://oai.invalid --output ~/list")
+    names = stored("list/sets").select("set_id", "name")
+    assert_same_rows(names, [("songs", None), ("maps", "Maps & plans")])
+    run("harvest-envelopes --endpoint http://oai.invalid --sets maps --output ~/out")
+    announced = stored("out/envelopes").select("oai_set.*").dropna()
+    assert tuples(announced) == [("maps", "Maps & plans")]
+
+
+@pytest.mark.parametrize(
+    ("command", "bulk", "receipts"),
+    [
+        ("harvest-to-index --endpoint http://oai.invalid --output", "bulk", "receipts"),
+        (f"catalog --input ~/delivery {SMALL_MODEL} --output", "bulk", "receipts"),
+        ("index --input @/stop_terms.parquet --bulk", "", "delivery/receipts"),
+        ("follow-harvest --input ~/oai_envelopes --output", "index/bulk", "index/receipts"),
+        (
+            "follow-catalog --input ~/stored_bibs --model @/saved_model.parquet --output",
+            "index/bulk",
+            "index/receipts",
+        ),
+    ],
+    ids=lambda value: value.partition(" ")[0],
+)
+def test_jobs_end_in_the_index(spark, tmp_path, run, network, command, bulk, receipts):
+    for name in ("oai_envelopes", "stored_bibs"):
+        write_table(tmp_path / name / "rows.parquet", name, odd_tables.ROWS[name]())
+    run(f"{command} ~/out --nodes http://search.invalid --without-types")
+    actions = BulkFolder(spark, str(tmp_path / "out" / bulk)).actions()
+    receipted = read_stage(spark, str(tmp_path / "out" / receipts))
+    assert_same_rows(receipted.select("action", "doc_id"), actions.select("action", "doc_id"))
+    posted = "".join(request.body or "" for request in network.requests())
+    assert posted.count('"_index"') == actions.count() > 0 and '"_type"' not in posted
+
+
+def test_further_manifest_keys_become_columns(run, stored):
+    source = "--manifest ~/manifest.json --responses @/web_responses.parquet"
+    run(f"manifest-text {source} --output ~/out")
+    for name in ("pages", "text"):
+        assert tuples(stored(f"out/{name}").select("more").dropna()) == [("[{}]",)]
+    run(f"guides {source} --extra-columns {SMALL_MODEL} --output ~/whole")
+    assert stored("whole/mixtures").isEmpty()
+
+
 def test_guide_steps_equal_the_whole_job(run, stored, caplog):
     source = "--manifest ~/manifest.json --responses @/web_responses.parquet"
     run(f"fetch-guides {source} --output ~/fetched")

@@ -6,13 +6,17 @@ from pathlib import Path
 import duckdb
 import pytest
 
-import shelfwork
+from shelfwork import plans, streaming
 from shelfwork.queries import all_queries
 from shelfwork.sources.tables import SCHEMAS, table_path
 from tests.expected import catalog, guides, harvest, search
 from tests.support import assert_same_rows, values
 
-SQL_FILES = {path.stem: path for path in Path(shelfwork.__file__).parent.rglob("*.sql")}
+SQL_FILES = {
+    path.stem: path
+    for package in (plans, streaming)
+    for path in Path(package.__file__).parent.rglob("*.sql")
+}
 BRUTE_FORCE = {
     name: getattr(module, name)
     for module in (harvest, guides, catalog, search)

@@ -1,5 +1,7 @@
 """Merges and streams: any order, any replay and any restart must give the same rows."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,9 @@ from shelfwork.plans.harvest.versions import RecordStore
 from shelfwork.plans.search.discovery import index_unified, unified_documents
 from shelfwork.plans.search.indexing import index_bibs, index_stored_json
 from shelfwork.sinks.bulk import BulkFolder
+from shelfwork.sinks.delivery import SearchCluster
 from shelfwork.sinks.stages import read_quarantine
+from shelfwork.sources.http import Reply
 from shelfwork.streaming.catalog import CatalogLoader, RunningVocabulary, TopicTagger
 from shelfwork.streaming.guides import CurrentTexts
 from shelfwork.streaming.harvest import HarvestIndexer, HarvestProgress
@@ -19,6 +23,7 @@ from tests.expected import catalog, guides, harvest
 from tests.odd_tables import ROWS
 from tests.samples import at, dc_record, envelope, marc_record, titled
 from tests.support import assert_same_rows, failing, table, tuples, write_table
+from tests.transports import Recording, all_accepted
 
 
 @pytest.mark.parametrize(
@@ -151,3 +156,30 @@ def test_only_newer_versions_are_sent(spark, tmp_path, monkeypatch):
     )
     rejects = read_quarantine(spark, indexer.bulk.rejects_path(2))
     assert tuples(rejects.select("id", "reason", "raw")) == [("c", "malformed", "<")]
+
+
+def test_a_stream_posts_each_action_once_across_stops(spark, tmp_path):
+    def arrive(name, answer, *rows):
+        write_table(tmp_path / f"in/{name}.parquet", "oai_envelopes", rows)
+        cluster = SearchCluster(("http://search.invalid",), Recording(tmp_path / name, answer))
+        indexer = HarvestIndexer(spark, str(tmp_path / "out"), cluster=cluster)
+        wait_for(indexer.start(stream_table(spark, str(tmp_path / "in"), "oai_envelopes")))
+        return indexer, "".join(request.body for request in cluster.transport.requests())
+
+    first = envelope(1, "a", titled("a", "A", "2024-02-01"))
+    with pytest.raises(StreamingQueryException, match="status 401"):
+        arrive("refused", lambda *_: Reply(401), first)
+    _, posted = arrive("resumed", all_accepted, envelope(2, "b", titled("b", "B")))
+    assert re.findall(r'"_id":"(\w)"', posted) == ["a", "b"]
+
+    # As if the job had died after storing its receipts but before Spark recorded the batch.
+    for record in (tmp_path / "out/progress/commits").glob("*1*"):
+        record.unlink()
+    late = envelope(3, "a", titled("a", "Older"))
+    deletion = envelope(4, "b", dc_record("b", "2024-03-01", deleted=True))
+    indexer, posted = arrive("replayed", all_accepted, first, late, deletion)
+    assert re.findall(r'"_id":"(\w)"', posted) == ["b"]
+    assert_same_rows(
+        indexer.last_receipts().drop("status", "attempts", "error"),
+        [("a", "index", 1, "delivered"), ("b", "delete", 4, "delivered")],
+    )

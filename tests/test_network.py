@@ -2,10 +2,12 @@
 
 import io
 import json
+import os
+import re
+import socket
 import urllib.request
 from collections import Counter
 from http.client import HTTPResponse
-from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import parse_qs, urlsplit
 
@@ -14,38 +16,23 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from shelfwork.plans.guides.fetch import stage_pages
-from shelfwork.plans.harvest.jobs import read_report, stage_harvest
-from shelfwork.plans.search.indexing import deliver
-from shelfwork.sinks.bulk import BulkFolder
-from shelfwork.sinks.delivery import SearchCluster
+from shelfwork.plans.harvest.jobs import read_report, stage_envelopes, stage_harvest
+from shelfwork.sinks.bulk import BulkFolder, row_actions
+from shelfwork.sinks.delivery import Delivery, SearchCluster
 from shelfwork.sinks.stages import JobFolder, read_quarantine, read_stage
 from shelfwork.sources.http import HttpTransport, Reply, Request, Retries
 from shelfwork.sources.manifest import parse_manifest
 from shelfwork.sources.oai import OaiProvider, harvest_oai
 from shelfwork.sources.web import LiveWeb
-from tests.samples import oai_error, oai_page, titled
+from tests.samples import at, dc_record, oai_error, oai_page, titled
 from tests.support import assert_same_rows, table, tuples
+from tests.transports import Recording, all_accepted
 
 ENDPOINT = "http://oai.invalid"
+NODES = ("http://one.invalid",)
 AT_ONCE = Retries(attempts=3, wait_seconds=0)
 
 
-class Recording:
-    """A transport that notes each request in a file, and tells `answer` how often it has come."""
-
-    def __init__(self, path: Path, answer):
-        self.path, self.answer = path, answer
-        path.touch()
-
-    def requests(self) -> list[Request]:
-        return [Request(*json.loads(line)) for line in self.path.read_text().splitlines()]
-
-    def __call__(self, request: Request) -> Reply:
-        with self.path.open("a") as notes:
-            notes.write(json.dumps(request) + "\n")
-        return self.answer(request, self.requests().count(request))
-
-
 def provider_answer(request, times):
     arguments = {name: value for name, (value,) in parse_qs(urlsplit(request.url).query).items()}
     assert arguments.pop("verb") == "ListRecords"
@@ -93,6 +80,28 @@ def test_live_harvest_pages_retries_and_resumes(spark, tmp_path):
     assert len(transport.requests()) == before + 1
 
 
+def test_a_harvest_follows_redirects_and_does_not_retry_refusals(spark, tmp_path):
+    def moved(request, times):
+        if "set=circle" in request.url:
+            return Reply(302, location=request.url)
+        if request.url.startswith(ENDPOINT):
+            return Reply(301, location=request.url.replace(ENDPOINT, "https://new.invalid"))
+        return Reply(404) if "set=gone" in request.url else provider_answer(request, times)
+
+    transport = Recording(tmp_path / "requests", moved)
+    provider = OaiProvider(ENDPOINT, ["a", "gone", "circle"], "oai_dc", transport, AT_ONCE)
+    responses = harvest_oai(spark, provider, str(tmp_path / "log")).select("set_id", "status")
+    assert_same_rows(responses, [("a", 200), ("gone", 404), ("circle", 302)])
+
+
+def test_a_deeply_nested_record_keeps_its_document(spark, tmp_path):
+    deep = dc_record("deep", more="<about>" * 5000 + "bottom" + "</about>" * 5000)
+    saved = table(spark, "oai_responses", [(1, 1, ENDPOINT, "a", None, at(0), 200, oai_page(deep))])
+    envelopes = stage_envelopes(saved, JobFolder(spark, str(tmp_path / "job")))
+    ((document,),) = tuples(envelopes.select("oai_record.document").dropna())
+    assert document.count("about>") == 10_000 and "bottom" in document
+
+
 def test_a_log_of_other_sets_is_refused(spark, tmp_path):
     transport = Recording(tmp_path / "requests", provider_answer)
     log_folder = str(tmp_path / "log")
@@ -162,9 +171,10 @@ def test_delivery_checks_every_item(spark, tmp_path):
     bulk.send(table(spark, "doc_id string, body string", actions).coalesce(1))
     transport = Recording(tmp_path / "requests", cluster_answer)
     cluster = SearchCluster(("http://one.invalid/",), transport, Retries(4, wait_seconds=0))
-    job = JobFolder(spark, str(tmp_path / "job"))
+    delivery = Delivery(bulk, str(tmp_path / "job"))
 
-    (receipts,) = deliver(bulk, cluster, job)
+    delivery.post_all(cluster)
+    receipts = delivery.receipts_path
     assert_same_rows(
         read_stage(spark, receipts).select("doc_id", "attempts"),
         [("a", 2), ("b", 2), ("busy", 3), ("gone", 2)],
@@ -173,22 +183,73 @@ def test_delivery_checks_every_item(spark, tmp_path):
         read_quarantine(spark, receipts).select("doc_id", "status", "attempts", "reason", "raw"),
         [
             ("bad", 400, 2, "rejected", '{"index":{"_index":"books","_id":"bad"}}\n{}'),
-            ("never", 503, 4, "undelivered", '{"index":{"_index":"books","_id":"never"}}\n{}'),
+            ("never", 503, 4, "failed", '{"index":{"_index":"books","_id":"never"}}\n{}'),
         ],
     )
     sent = transport.requests()
-    assert deliver(bulk, cluster, job) == [receipts] and transport.requests() == sent
+    delivery.post_all(cluster)
+    assert transport.requests() == sent and delivery.receipts().count() == len(actions)
 
 
 @pytest.mark.parametrize(("status", "complaint"), [(401, "status 401"), (503, "no usable answer")])
 def test_an_unusable_cluster_leaves_the_sending_to_a_later_run(spark, tmp_path, status, complaint):
     bulk = BulkFolder(spark, str(tmp_path / "bulk"), "books")
     bulk.send(table(spark, "doc_id string, body string", [("a", "{}")]))
-    job, nodes = JobFolder(spark, str(tmp_path / "job")), ("http://one.invalid",)
+    delivery = Delivery(bulk, str(tmp_path / "job"))
     with pytest.raises(PythonException, match=complaint):
-        deliver(bulk, SearchCluster(nodes, lambda _: Reply(status), AT_ONCE), job)
-    (receipts,) = deliver(bulk, SearchCluster(nodes, lambda sent: cluster_answer(sent, 1)), job)
-    assert tuples(read_stage(spark, receipts).select("doc_id", "outcome")) == [("a", "delivered")]
+        delivery.post_all(SearchCluster(NODES, lambda _: Reply(status), AT_ONCE))
+    assert delivery.receipts().isEmpty()
+    delivery.post_all(SearchCluster(NODES, lambda sent: cluster_answer(sent, 1)))
+    assert tuples(delivery.receipts().select("doc_id", "outcome")) == [("a", "delivered")]
+
+
+def numbered_delivery(spark, tmp_path, documents):
+    """A sending of documents without ids, which a second posting would double."""
+    bulk = BulkFolder(spark, str(tmp_path / "bulk"), "books/record")
+    bulk.send(row_actions(spark.range(0, documents, 1, 1)))
+    return Delivery(bulk, str(tmp_path / "job"))
+
+
+def posted_numbers(transport):
+    return [int(n) for request in transport.requests() for n in re.findall(r"\d+", request.body)]
+
+
+def test_a_stopped_sending_posts_no_receipted_payload_again(spark, tmp_path):
+    def until_stopped(request, _):
+        return Reply(401) if '{"id":2000}' in request.body else all_accepted(request)
+
+    delivery = numbered_delivery(spark, tmp_path, 3500)
+    first = Recording(tmp_path / "first", until_stopped)
+    with pytest.raises(PythonException, match="status 401"):
+        delivery.post_all(SearchCluster(NODES, first, payloads_per_receipt=2))
+    second = Recording(tmp_path / "second", all_accepted)
+    delivery.post_all(SearchCluster(NODES, second))
+    assert sorted(posted_numbers(second)) == list(range(2000, 3500))
+    assert delivery.receipts().where("outcome = 'delivered'").count() == 3500
+
+
+def test_a_cluster_that_refuses_everything_fails_the_job_early(spark, tmp_path):
+    def without_types(request, _):
+        return Reply(400, "unknown _type") if '"_type"' in request.body else all_accepted(request)
+
+    delivery = numbered_delivery(spark, tmp_path, 1000)
+    transport = Recording(tmp_path / "requests", without_types)
+    with pytest.raises(PythonException, match="refuses every bulk request.*unknown _type"):
+        delivery.post_all(SearchCluster(NODES, transport))
+    assert len(transport.requests()) < 10
+    delivery.post_all(SearchCluster(NODES, transport, mapping_types=False))
+    assert delivery.receipts().where("outcome = 'delivered'").count() == 1000
+
+
+def test_entries_that_spoil_a_request_are_singled_out(spark, tmp_path):
+    def picky(request, _):
+        return Reply(400) if re.search(r'"id":(0|1|77)\}', request.body) else all_accepted(request)
+
+    delivery = numbered_delivery(spark, tmp_path, 100)
+    delivery.post_all(SearchCluster(NODES, Recording(tmp_path / "requests", picky)))
+    rejected = read_quarantine(spark, delivery.receipts_path).selectExpr("split(raw, '\n')[1]")
+    assert_same_rows(rejected, [(f'{{"id":{number}}}',) for number in (0, 1, 77)])
+    assert delivery.receipts().count() == 100
 
 
 def test_a_missing_index_can_be_detected():
@@ -232,6 +293,27 @@ def test_http_posts_bodies_with_headers():
     assert {("X-team", "maps"), ("Content-type", "text/plain")} <= set(seen[0].header_items())
 
 
+def test_http_reuses_a_connection_until_the_server_ends_it(monkeypatch):
+    opened = []
+
+    def connect(address, *_):
+        quiet_end, far_end = os.pipe()
+        opened.append((address[0], far_end))
+        return SimpleNamespace(
+            fileno=lambda: quiet_end,
+            makefile=lambda _: io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 2\r\n\r\nok"),
+            **dict.fromkeys(("close", "sendall", "setsockopt"), lambda *_: None),
+        )
+
+    monkeypatch.setattr(socket, "create_connection", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    transport = HttpTransport()
+    assert {transport(Request(f"http://{host}.invalid/")).body for host in "aabab"} == {"ok"}
+    os.close(opened[0][1])
+    transport(Request("http://a.invalid/"))
+    assert [host for host, _ in opened] == ["a.invalid", "b.invalid", "a.invalid"]
+
+
 def test_http_has_a_time_limit_for_the_whole_answer():
     with pytest.raises(TimeoutError):
         canned(b"HTTP/1.1 200 OK\r\n\r\nslow", [], timeout_seconds=0)(Request("http://a.invalid"))
