@@ -1,14 +1,8 @@
-"""Binary files that tasks read and write themselves, a piece at a time.
-
-Spark lists the files. Tasks open them through Arrow, so they must lie where Arrow reaches from
-every executor: a shared mount, HDFS, S3, Google Cloud Storage or Azure.
-"""
+"""Listing binary files, and writing them from tasks so that a lost executor does no harm."""
 
 import itertools
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -16,25 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork import files
-from shelfwork.scratch import measure
-
-
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+from shelfwork.scratch import stored
+from shelfwork.sources.folders import locate
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The `path` and `length` of the files below a folder, except empty and hidden ones."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path", "length")
-
-
-def shared_out(work: DataFrame, task_bytes: int = 128 << 20) -> DataFrame:
-    """Deal out rows that each stand for `length` bytes of reading, which Spark cannot foresee."""
-    count, total = work.agg(F.count("*"), F.sum("length")).first()
-    cores = work.sparkSession.sparkContext.defaultParallelism
-    return work.repartition(min(count, max(2 * cores, total // task_bytes))) if count else work
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(folder, "binaryFile").select("path", "length")
 
 
 def write_files(
@@ -77,7 +60,7 @@ def write_files(
             yield batch
 
     listing = "name string, length bigint"
-    accepted = measure(rows.mapInArrow(write, listing)).table
-    revealed = measure(accepted.mapInArrow(reveal, listing)).table
+    accepted = stored(rows.mapInArrow(write, listing))
+    revealed = stored(accepted.mapInArrow(reveal, listing))
     files.create(spark, f"{folder}/_SUCCESS", b"")
     return revealed.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"), "length")

@@ -158,7 +158,8 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table `benchmark`: the test items that training data must not contain."""
-    return spark.read.schema("item_id bigint, text string").parquet(table_path(data_dir, "benchmark"))
+    path = table_path(data_dir, "benchmark")
+    return spark.read.schema("item_id bigint, text string").parquet(path)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def merge_skip(
 def divide_skip(
     lists: Sequence[InvertedList], threshold: int, next_wanted: NextWanted
 ) -> Iterator[tuple[int, int]]:
-    """The same as `merge_skip`, for lists that come longest first, without merging the long ones."""
+    """What `merge_skip` gives, for lists that come longest first, without merging the long ones."""
     if not lists:
         return
     allowance = threshold / (_PROBE_COST * math.log2(len(lists[0].ids)) + 1)

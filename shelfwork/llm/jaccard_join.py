@@ -110,7 +110,7 @@ def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFram
 
 
 def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set's short lists. `reach` is its overlap with a set that has this and all longer ones."""
+    """Each set's short lists. `reach` counts a list and all of the set's longer ones."""
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     lengths = postings.groupBy("shingle").count().where(F.col("count") > 1)
     longest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
@@ -180,7 +180,8 @@ def _search_cell(seats: pa.Table, settings: JoinSettings) -> pa.Table:
 
         links = []
         if is_open.any():
-            for other, shared in divide_skip(lists_of[asker], int(needed[is_open].min()), next_open):
+            threshold = int(needed[is_open].min())
+            for other, shared in divide_skip(lists_of[asker], threshold, next_open):
                 if shared >= needed[other]:
                     links.append((set_ids[other], shared / (both[other] - shared)))
                     if not settings.every_link:
@@ -225,7 +226,7 @@ def _visits(searched: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
 
 
 def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Linked set ids `a` and `b` with their `similarity`: enough to connect what all links would."""
+    """Linked sets `a` and `b` with their `similarity`: enough to connect what all links would."""
     short_lists = store(_short_lists(sets, settings.percent)).table
     groups = store(_groups(short_lists, store)).table
     residents = store(_in_cells(groups, settings.cell_shingles, store)).table

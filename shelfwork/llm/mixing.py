@@ -130,10 +130,10 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as their `plan_mix` says."""
-    on = ["key", "source"]
     taken = plan.where(F.col("copies") > 0).select("key", _source_key().alias("source"), "copies")
-    rows = packed(docs, key=document_key(), source=_source_key()).join(taken.hint("shuffle_hash"), on)
-    return unpacked(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+    rows = packed(docs, key=document_key(), source=_source_key())
+    planned = rows.join(taken.hint("shuffle_hash"), ["key", "source"])
+    return unpacked(planned.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

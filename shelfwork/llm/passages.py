@@ -77,7 +77,8 @@ def scan_passages(text: Column, lexicon: Mapping[str, float], gap_penalty: float
     A word scores the positive log-odds of its term in the lexicon, or else loses `gap_penalty`. A
     passage has its `start` and `end` in code points, and the sum of its scores as `log_odds`.
     """
-    terms, log_odds = pa.array(lexicon.keys(), pa.string()), pa.array(lexicon.values(), pa.float64())
+    terms = pa.array(lexicon.keys(), pa.string())
+    log_odds = pa.array(lexicon.values(), pa.float64())
 
     def passages_of(text: str, places: np.ndarray, scores: np.ndarray) -> list[tuple]:
         highs = np.cumsum(scores) - gap_penalty * (places - np.arange(len(places)))

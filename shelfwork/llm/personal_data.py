@@ -116,7 +116,8 @@ class Recognizer:
                 yield self.kind, start, position, self._score(text, start, position)
 
     def _score(self, text: str, start: int, end: int) -> float:
-        before, after = text[max(start - _CONTEXT_BEFORE, 0) : start], text[end : end + _CONTEXT_AFTER]
+        before = text[max(start - _CONTEXT_BEFORE, 0) : start]
+        after = text[end : end + _CONTEXT_AFTER]
         nearby = set(_LETTERS.findall(f"{before} {after}".lower()))
         bonus = _CONTEXT_BONUS if nearby.intersection(self.context.split()) else 0
         penalty = _CONTEXT_PENALTY if nearby & _IMPERSONAL else 0

@@ -37,7 +37,7 @@ class Rules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_duplicate_line_percent: int = 50
+    max_dup_line_percent: int = 50
     max_symbols_per_word: float = 0.5
     max_host_failure_rate: float = 0.5
     host_margin: float = 2.0
@@ -48,7 +48,7 @@ class Rules:
         return {
             "short": words < self.min_words,
             "repetitive": 100 * signals["n_repeat_words"] > self.max_repeat_word_percent * words,
-            "duplicate_lines": 100 * signals["n_dup_lines"] > self.max_duplicate_line_percent * lines,
+            "duplicate_lines": 100 * signals["n_dup_lines"] > self.max_dup_line_percent * lines,
             "symbols": signals["n_symbols"] > self.max_symbols_per_word * words,
         }
 

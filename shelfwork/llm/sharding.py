@@ -72,11 +72,11 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id") ->
     lane = F.shiftright(F.shiftright(order, 32) * lanes, 32)
     placed = packed(docs, shard=shard_of(F.col(key), shards), lane=lane, order=order)
 
-    lanes_so_far = Window.partitionBy("shard").orderBy("lane")
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
     first_slots = (
         placed.groupBy("shard", "lane")
         .count()
-        .select("shard", "lane", (F.sum("count").over(lanes_so_far) - F.col("count")).alias("first"))
+        .select("shard", "lane", rows_before.alias("first"))
     )
     in_lane = Window.partitionBy("shard", "lane").orderBy("order", "row.doc_id")
     numbered = (

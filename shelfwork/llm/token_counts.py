@@ -8,13 +8,13 @@ scan over the blocks tells each how many documents came before, and where the la
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.binary_files import locate, shared_out
+from shelfwork.operators.rows import flat_map
 from shelfwork.operators.sequences import sliced
-from shelfwork.scratch import measure
+from shelfwork.scratch import stored
+from shelfwork.sources.folders import read_range, shared_out
 
 _BLOCK_ENDS = "path string, offset bigint, file_tokens bigint, ends array<bigint>"
 
@@ -35,22 +35,16 @@ def _blocks(token_files: DataFrame, width: int, block_tokens: int) -> DataFrame:
 def _block_ends(blocks: DataFrame, separator: int, dtype: np.dtype) -> DataFrame:
     """The blocks in which documents end, with those places. The end of a file ends one too."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (row for batch in batches for row in batch.to_pylist()):
-            system, path = locate(block["path"])
-            with system.open_input_file(path) as file:
-                content = file.read_at(block["length"], block["offset"] * dtype.itemsize)
-            if len(content) < block["length"]:
-                raise OSError(f"{block['path']} is shorter than when it was listed")
-            tokens = np.frombuffer(content, dtype)
-            ends = np.flatnonzero(tokens == separator) + block["offset"]
-            if block["offset"] + len(tokens) == block["file_tokens"] and tokens[-1] != separator:
-                ends = np.append(ends, block["file_tokens"])
-            if len(ends):
-                place = {name: [block[name]] for name in ("path", "offset", "file_tokens")}
-                yield pa.record_batch({**place, "ends": [ends]})
+    def scan(block: dict) -> Iterator[dict]:
+        content = read_range(block["path"], block["offset"] * dtype.itemsize, block["length"])
+        tokens = np.frombuffer(content, dtype)
+        ends = np.flatnonzero(tokens == separator) + block["offset"]
+        if block["offset"] + len(tokens) == block["file_tokens"] and tokens[-1] != separator:
+            ends = np.append(ends, block["file_tokens"])
+        if len(ends):
+            yield block | {"ends": ends}
 
-    return shared_out(blocks).mapInArrow(scan, _BLOCK_ENDS)
+    return flat_map(shared_out(blocks), scan, _BLOCK_ENDS)
 
 
 def count_tokens(
@@ -71,7 +65,7 @@ def count_tokens(
         raise ValueError(f"the separator {separator} does not fit the type {dtype}")
     blocks = _blocks(token_files, token_type.itemsize, block_tokens)
     stitched = (
-        sliced(measure(_block_ends(blocks, separator, token_type)).table, ["path"], ["offset"])
+        sliced(stored(_block_ends(blocks, separator, token_type)), ["path"], ["offset"])
         .with_running_total("ended", F.size("ends"))
         .with_previous("earlier_end", F.array_max("ends"))
         .rows()
@@ -79,7 +73,10 @@ def count_tokens(
     before = F.array_prepend("ends", F.coalesce("earlier_end", F.lit(-1)))
     bounds = F.arrays_zip(F.slice(before, 1, F.size("ends")).alias("before"), "ends")
     return stitched.select(
-        "path", "file_tokens", (F.col("ended") - F.size("ends")).alias("first"), F.posexplode(bounds)
+        "path",
+        "file_tokens",
+        (F.col("ended") - F.size("ends")).alias("first"),
+        F.posexplode(bounds),
     ).select(
         "path",
         (F.col("first") + F.col("pos")).alias("position"),

@@ -191,7 +191,8 @@ def fit_toxicity(
     """
     with workspace(docs.sparkSession) as store:
         examples = store(_examples(docs, labels, settings)).table
-        *held_out, lexicon = _lexicons(store(_word_counts(examples, settings.folds)).table, settings)
+        word_counts = store(_word_counts(examples, settings.folds)).table
+        *held_out, lexicon = _lexicons(word_counts, settings)
         fold_scans = (
             examples.where(F.col("fold") == fold).select(
                 "toxic", scan_passages(F.col("text"), terms, settings.gap_penalty).alias("scan")

@@ -15,11 +15,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from shelfwork.llm.binary_files import locate, shared_out, write_files
+from shelfwork.llm.binary_files import write_files
 from shelfwork.operators.lookup import lookup
+from shelfwork.operators.rows import flat_map
+from shelfwork.sources.folders import locate, shared_out
 
 RECORD_SCHEMA = (
     "path string, position bigint, record_id string, record_type string, target_uri string, "
@@ -28,12 +28,13 @@ RECORD_SCHEMA = (
     "payload binary, error string"
 )
 
+_HTTP_REQUEST = "application/http; msgtype=request"
+_HTTP_RESPONSE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _LINE_BYTES = 1 << 20
-_BATCH_BYTES = 8 << 20
 
 
 def _record(headers: dict[str, str], block: bytes, level: int) -> bytes:
@@ -62,7 +63,7 @@ def _capture(page: dict, date: str, level: int) -> bytes:
             "Content-Type": content_type,
         }
 
-    response = headers("response", "application/http; msgtype=response")
+    response = headers("response", _HTTP_RESPONSE)
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     response["WARC-Payload-Digest"] = f"sha1:{digest}"
     message = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -78,7 +79,7 @@ def _capture(page: dict, date: str, level: int) -> bytes:
     request = f"GET {path or '/'} HTTP/1.1\r\nHost: {host}\r\n\r\n"
     fields = "" if page["page_id"] is None else f"page-id: {page['page_id']}\r\n"
     return (
-        _record(headers("request", "application/http; msgtype=request") | link, request.encode(), level)
+        _record(headers("request", _HTTP_REQUEST) | link, request.encode(), level)
         + _record(response, message, level)
         + _record(headers("metadata", "application/warc-fields") | link, fields.encode(), level)
     )
@@ -108,17 +109,18 @@ def write_archives(
     keyed = pages.select("page_id", "url", payload.alias("payload")).withColumns(
         {"capture": capture, "content": F.coalesce(content, capture)}
     )
+    greatest = F.max(F.struct("page_id", "capture"))["capture"]
     originals = (
         keyed.groupBy("content")
-        .agg(F.max(F.struct("page_id", "capture"))["capture"].alias("original"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+        .agg(greatest.alias("original"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batch: pa.RecordBatch) -> Iterator[bytes]:
         return (_capture(page, date, level) for page in batch.to_pylist())
 
-    rows = lookup(keyed, originals.drop("n"), ["content"], "left").drop("content")
+    rows = lookup(keyed, originals.drop("copies"), ["content"], "left").drop("content")
     return write_files(rows, folder, ".warc.gz", encode, file_bytes)
 
 
@@ -184,19 +186,11 @@ def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
     with only its place and an `error`, and reading goes on at the next record if there is one.
     Each file is streamed by one task, a record at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, held_bytes = [], 0
-        for uri in (uri for batch in batches for uri in batch["path"].to_pylist()):
-            for position, record in enumerate(_read_archive(uri)):
-                if not with_payload:
-                    record.pop("payload", None)
-                held.append(record | {"path": uri, "position": position})
-                held_bytes += 2000 + len(record.get("payload", b""))
-                if held_bytes >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, schema)
-                    held, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(held, schema)
-
-    return shared_out(archives.select("path", "length").dropna()).mapInArrow(read, RECORD_SCHEMA)
+
+    def read(archive: dict) -> Iterator[dict]:
+        for position, record in enumerate(_read_archive(archive["path"])):
+            if not with_payload:
+                record.pop("payload", None)
+            yield record | {"path": archive["path"], "position": position}
+
+    return flat_map(shared_out(archives.select("path", "length").dropna()), read, RECORD_SCHEMA)

@@ -35,7 +35,8 @@ def split_words(texts: pa.Array) -> Words:
     ids = encoded.indices.to_numpy().astype(np.int64)
     is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[ids]
     owners = pc.list_parent_indices(lists).to_numpy()[is_word]
-    return Words(encoded.dictionary, ids[is_word], owners, np.bincount(owners, minlength=len(texts)))
+    counts = np.bincount(owners, minlength=len(texts))
+    return Words(encoded.dictionary, ids[is_word], owners, counts)
 
 
 def pieces(texts: pa.Array) -> Iterator[slice]:

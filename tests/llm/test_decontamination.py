@@ -38,7 +38,8 @@ def test_equals_brute_force_for_items_and_documents_of_all_sizes(spark, as_if_la
     draw = random.Random(1)
     items = [prose(f"item {size}", size) for size in (5, 6, 9, 14, 24, 40, 100, 700)]
     texts = [
-        f"{prose(n, draw.choice([0, 9, 300]))} {edited(item, n, draw.randrange(len(item) // 30 + 2))}"
+        f"{prose(n, draw.choice([0, 9, 300]))} "
+        f"{edited(item, n, draw.randrange(len(item) // 30 + 2))}"
         for n, item in enumerate(items * 25)
     ]
     texts += [f"{prose(1, 50_000)} {items[0]} {prose(2, 50_000)}", " ".join(items), prose(3, 500)]
@@ -50,7 +51,8 @@ def test_equals_brute_force_for_items_and_documents_of_all_sizes(spark, as_if_la
         if 100 * len(own & item) >= percent * len(item)
     ]
     settings = LeakSettings(min_containment=percent / 100)
-    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), settings)
+    docs = documents(spark, enumerate(texts))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)), settings)
     assert_same_rows(leaks.select("key.doc_id", "item_id", "containment"), expected)
 
 
@@ -68,7 +70,8 @@ def test_odd_rows(spark):
     item = "What is the capital of the moon, and why?"
     items = benchmark(spark, [(2, item), (2, item), (1, item), (3, "Yes"), (4, None), (None, "?!")])
     quoted = "Quiz: WHAT is the\ncapital of the Moon -- and why"
-    rows = [(1, quoted), (1, quoted), (1, "yes we can"), (None, item), (2, None), (3, ""), (4, "yes.")]
+    rows = [(1, quoted), (1, quoted), (1, "yes we can"), (None, item)]
+    rows += [(2, None), (3, ""), (4, "yes.")]
     docs = with_clashing_columns(documents(spark, rows))
     leaks = find_leaks(docs, items)
     flagged = flag_leaks(docs, leaks)

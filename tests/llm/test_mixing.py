@@ -25,7 +25,8 @@ def exact_targets(sizes):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate(ordered)}
     targets, left = {}, Fraction(3, 2) * sum(sizes.values())
     while weights:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        per_weight = left / sum(weights.values())
+        shares = {source: per_weight * weight for source, weight in weights.items()}
         if not (full := [source for source in shares if shares[source] > 2 * sizes[source]]):
             return targets | shares
         for source in full:
@@ -58,7 +59,7 @@ def test_the_sample_meets_its_targets(spark, sample):
 @pytest.fixture
 def odd_rows():
     draw = random.Random(1)
-    sources = ["hot"] * 4 + ["B", "a", "é", "\U0001f600", "￿", "", None]
+    sources = ["hot"] * 4 + ["B", "a", "é", "\U0001f600", "\uffff", "", None]
     return [
         *((n, prose(n, draw.randrange(1, 90)), draw.choice(sources)) for n in range(600)),
         *[(7000, prose(1, 9), "hot")] * 3,

@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     span_digest_row,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, dicts, tuples, write_table
+from tests.support import assert_same_rows, dicts, write_table
 
 
 def is_card(value):
@@ -57,8 +57,8 @@ def test_base_spans_of_the_sample(spark, sample):
 
 
 def test_base_spans_of_jumbled_texts(spark, tmp_path):
-    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(55)", "0255.", "256.", "1.", "7", "é\U0001f600"]
-    parts += ["4111 1111 1111 1111", "555 0100", "\n", "version ", "order ", "٣"]
+    parts = ["a@b.c", "_x", "@", ".", "-", " ", "+1", "(55)", "0255.", "256.", "1.", "7"]
+    parts += ["4111 1111 1111 1111", "555 0100", "\n", "version ", "order ", "٣", "é\U0001f600"]
     draw = random.Random(1)
     rows = [(n, "".join(draw.choices(parts, k=30))) for n in range(3000)]
     rows += [rows[0], (None, "a@b.cd"), (-1, None), (-2, "")]
@@ -69,7 +69,7 @@ def test_base_spans_of_jumbled_texts(spark, tmp_path):
 def found_in(spark, texts):
     rows = sorted(dicts(find_personal_data(documents(spark, enumerate(texts)))), key=str)
     return {
-        row["text"]: [(span["kind"], row["text"][span["start"] : span["end"]]) for span in row["spans"]]
+        row["text"]: [(s["kind"], row["text"][s["start"] : s["end"]]) for s in row["spans"]]
         for row in rows
     }
 
@@ -114,6 +114,7 @@ def test_long_runs_take_linear_time(unit):
 def test_masking(spark):
     rows = [(1, "é write a@b.cd or 1.2.3.4@b.cd!"), (2, None), (3, ""), (4, "nothing")]
     masked = mask_spans(find_personal_data(with_clashing_columns(documents(spark, rows))))
-    assert_same_rows(masked.select("doc_id", "text"), [(1, "é write [EMAIL] or [EMAIL]!"), *rows[1:]])
+    expected = [(1, "é write [EMAIL] or [EMAIL]!"), *rows[1:]]
+    assert_same_rows(masked.select("doc_id", "text"), expected)
     assert_clashing_columns_survive(masked)
     assert mask_spans(find_personal_data(documents(spark, []))).isEmpty()

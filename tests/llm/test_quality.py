@@ -29,7 +29,8 @@ def signals(text):
     lines = [line for line in (text or "").split("\n") if words(line)]
     triples = list(zip(listed, listed[1:], listed[2:], strict=False))
     counts = Counter(triples)
-    covered = {n + step for n, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)}
+    starts = [n for n, triple in enumerate(triples) if counts[triple] > 1]
+    covered = {start + step for start in starts for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     repeats = len(lines) - len(set(lines))
     return len(listed), len("".join(listed)), symbols, len(lines), repeats, len(covered)
@@ -39,7 +40,7 @@ def test_signals_of_odd_texts(spark, as_if_large):
     texts = [
         *(None, "", " \n\n \n", "one", "a b", "a a a", "a a a a", "a b c a b c", "a b c", "a b c"),
         "x\n\nx\n x\nx\r\n \n \nx",
-        "no break\x1cfile\x85next\x0b\x0c\U0001f600é \x00 <#>",
+        "no\u00a0break\x1cfile\x85next\x0b\x0c\U0001f600é \x00 <#>",
         prose(1, 400_000) + " " + prose(1, 10),
     ]
     checked = check_rules(documents(spark, enumerate(texts)))
@@ -72,7 +73,8 @@ def hosts_with(spark, **counts):
 
 def test_a_host_needs_evidence_to_be_rejected(spark, as_if_large):
     ordinary = {f"host{n}": (n % 5 + 2, 30) for n in range(30)}
-    docs = hosts_with(spark, farm=(45, 5), unlucky=(2, 1), unknown=(50, 1), hot=(60, 540), **ordinary)
+    special = {"farm": (45, 5), "unlucky": (2, 1), "unknown": (50, 1), "hot": (60, 540)}
+    docs = hosts_with(spark, **special, **ordinary)
     checked = check_rules(docs)
     hosts = judge_hosts(checked)
     assert tuples(hosts.where("NOT host_kept").select("host")) == [("farm",)]
@@ -102,7 +104,7 @@ def test_the_prior_is_recovered(spark):
 def test_kept_rows_are_unchanged(spark):
     good, symbols = prose(1, 50), prose(2, 50).replace(" ", "## ")
     rows = [(1, good), (1, good), (1, None), (None, good), (2, symbols), (3, prose(3, 49))]
-    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "7 AS kept", "8 AS N_WORDS")
+    docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "7 kept", "8 N_WORDS")
     kept = keep_quality(docs)
     assert_same_rows(kept.select("doc_id", "kept", "N_WORDS"), [(1, 7, 8), (1, 7, 8), (None, 7, 8)])
     assert_clashing_columns_survive(kept)

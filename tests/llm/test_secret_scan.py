@@ -48,7 +48,7 @@ def test_base_spans_of_the_sample(spark, sample):
 
 
 def test_base_spans_of_jumbled_texts(spark, tmp_path, as_if_large):
-    parts = ["ToKen", "api_key", "secret", "toKen", "=", ": ", '"', "'", " ", "\n", "AKIA"]
+    parts = ["ToKen", "api_key", "secret", "to\u212aen", "=", ": ", '"', "'", " ", "\n", "AKIA"]
     parts += ["0123abcd", "X7Y8Z9Q", "é\U0001f600", "/", "."]
     draw = random.Random(1)
     rows = [(n, "".join(draw.choices(parts, k=40))) for n in range(1500)]

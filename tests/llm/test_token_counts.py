@@ -22,7 +22,9 @@ def walk(name, tokens):
         yield name, position, start, len(tokens) - start, False
 
 
-@pytest.mark.parametrize(("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<i4", 10**6)])
+@pytest.mark.parametrize(
+    ("dtype", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 64), ("<i4", 10**6)]
+)
 def test_equals_a_walk_at_any_block_size(spark, tmp_path, as_if_large, dtype, block_tokens):
     mixed = np.random.default_rng(1).choice([SEPARATOR, 0x0100, 0x0001, 9], 400).tolist()
     contents = {

@@ -29,7 +29,8 @@ def best_segments(scores, offset=0):
     if total <= 0:
         return []
     found = (offset + start, offset + end - 1, total)
-    return [*best_segments(scores[:start], offset), found, *best_segments(scores[end:], offset + end)]
+    before, after = best_segments(scores[:start], offset), best_segments(scores[end:], offset + end)
+    return [*before, found, *after]
 
 
 @given(st.lists(st.integers(-6, 6), max_size=25))
@@ -76,7 +77,7 @@ def model(spark, examples):
 
 
 def test_every_burst_is_found_in_a_very_long_text(spark, model):
-    bursts = ["Zulp, w1 VEXMOR w2 grobnak-zulp vexmor zulp", "grobnakish zulp zulp vexmor zulp zulp"]
+    bursts = ["Zulp, w1 VEXMOR w2 grobnak-zulp vexmor zulp", "grobnakish" + " zulp" * 5]
     long = f"é {prose(1, 30_000)} {bursts[0]}! {prose(2, 30_000)} ({bursts[1]}) {prose(3, 500)}"
     scattered = " zulp ".join(prose(n, 5000) for n in range(12))
     texts = [long, scattered, prose(4, 100), "", None]
