@@ -3,8 +3,8 @@
 A set of n shingles can only link with sets that are on at least T = similarity * n of its inverted
 lists. The join is a T-occurrence search for each set, in four steps:
 
-1. Screen. A document with more than n - T shingles that no other has cannot link. Part of the hash
-   range is enough to show that for most. Of the others, equal sets become one.
+1. Screen. A text with more than n - T shingles that no other text has links only with its copies.
+   Part of the hash range is enough to show that for most. Of the others, equal sets become one.
 2. Divide. Each set puts its T - 1 longest lists aside. Two sets that link meet on one of the short
    lists that remain, so passages which many documents share bring none of them together.
 3. Gather. Each short list is led by its most typical set, and the lists of one leader form a group.
@@ -78,19 +78,21 @@ class NearDuplicates:
 
 
 def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Each row's `key`, `size` and `fingerprint`, with its `shingles` if it may link at all."""
+    """Each row's `key`, `size` and `fingerprint`, with its `shingles` if it passes the screen."""
     spare = 100 - settings.percent
-    texts = docs.select(document_key().alias("key"), "text").withColumn("row", F.xxhash64("key"))
+    texts = docs.select(document_key().alias("key"), "text").select("*", "key.text_hash")
     sample = shingle_set(F.col("text"), settings.width, share=2 * max(spare, 1) / 100)
     own_counts = store(
-        texts.select("row", sample.alias("sample"))
-        .select("row", F.explode("sample").alias("shingle"))
+        texts.select("text_hash", sample.alias("sample"))
+        .select("text_hash", F.explode("sample").alias("shingle"))
         .groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.max("row").alias("row"))
-        .where(F.col("holders") == 1)
-        .groupBy("row")
+        .agg(F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("last_holder"))
+        .where(F.col("text_hash") == F.col("last_holder"))
+        .groupBy("text_hash")
         .agg(F.count("*").alias("own"))
     ).table
+    # The texts are joined by document, which spreads the copies of one text over all tasks.
+    own_counts = store(texts.drop("text").distinct().join(own_counts, "text_hash")).table
 
     size = F.size("shingles")
     may_link = 100 * F.coalesce("own", F.lit(0)) <= spare * size.cast("bigint")
@@ -98,7 +100,7 @@ def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFram
     content = F.col("shingles"), F.when(size == 0, F.col("key"))
     fingerprint = F.struct(*(F.xxhash64(F.lit(half), *content).alias(half) for half in "ab"))
     return (
-        texts.join(own_counts.hint("shuffle_hash"), "row", "left")
+        texts.join(own_counts.hint("shuffle_hash"), "key", "left")
         .withColumn("shingles", shingle_set(F.col("text"), settings.width))
         .select(
             "key",
@@ -109,10 +111,10 @@ def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFram
     )
 
 
-def _short_lists(sets: DataFrame, percent: int) -> DataFrame:
+def _short_lists(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each set's short lists. `reach` counts a list and all of the set's longer ones."""
     postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    lengths = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    lengths = store(postings.groupBy("shingle").count().where(F.col("count") > 1)).table
     longest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
     return (
         postings.join(lengths.hint("shuffle_hash"), "shingle")
@@ -227,7 +229,7 @@ def _visits(searched: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
 
 def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Linked sets `a` and `b` with their `similarity`: enough to connect what all links would."""
-    short_lists = store(_short_lists(sets, settings.percent)).table
+    short_lists = store(_short_lists(sets, settings.percent, store)).table
     groups = store(_groups(short_lists, store)).table
     residents = store(_in_cells(groups, settings.cell_shingles, store)).table
     residents = residents.withColumn("joined", F.col("set_id") == F.col("leader"))
