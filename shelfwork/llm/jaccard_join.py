@@ -41,8 +41,6 @@ _SEARCHED = (
     "links array<struct<partner:bigint,similarity:double>>"
 )
 _ARROW_LINKS = pa.list_(pa.struct({"partner": pa.int64(), "similarity": pa.float64()}))
-# What a set takes of a cell beyond its shingles. It bounds the number of very small sets.
-_SET_OVERHEAD = 64
 
 
 @dataclass(frozen=True)
@@ -50,16 +48,18 @@ class JoinSettings:
     """Documents link if their shingles of `width` words have a similarity of `percent` or more.
 
     With `every_link`, connected sets are compared too. The groups stay the same, but the links of
-    a group, and the work, then grow with the square of its different sets.
+    a group, and the work, then grow with the square of its different sets. A cell holds about
+    `cell_shingles` and `cell_sets` at most; these two change only the cost.
     """
 
     width: int = 5
     percent: int = 80
     every_link: bool = False
     cell_shingles: int = 250_000
+    cell_sets: int = 64
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.percent <= 100 or self.cell_shingles < 1:
+        if min(self.width, self.cell_shingles, self.cell_sets) < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"settings out of range: {self}")
 
 
@@ -138,21 +138,22 @@ def _groups(short_lists: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _volume() -> Column:
-    return F.sum(F.col("size") + _SET_OVERHEAD)
+def _volume(settings: JoinSettings) -> Column:
+    """The room that some sets take in cells, counted in shingles."""
+    return F.sum(F.greatest("size", F.lit(settings.cell_shingles // settings.cell_sets)))
 
 
-def _in_cells(groups: DataFrame, cell_shingles: int, store: Store) -> DataFrame:
+def _in_cells(groups: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Add the `part` of its group that each set lies in. Parts follow the sets' sizes."""
     sizes_so_far = Window.partitionBy("leader").orderBy("size")
     offsets = store(
         groups.groupBy("leader", "size")
-        .agg(_volume().alias("volume"))
+        .agg(_volume(settings).alias("volume"))
         .withColumn("offset", F.sum("volume").over(sizes_so_far) - F.col("volume"))
     ).table
     place = F.col("offset") + F.pmod(F.xxhash64("set_id"), "volume")
     return groups.join(offsets, ["leader", "size"]).select(
-        "leader", F.floor(place / cell_shingles).alias("part"), "set_id", "size", "reach"
+        "leader", F.floor(place / settings.cell_shingles).alias("part"), "set_id", "size", "reach"
     )
 
 
@@ -231,7 +232,7 @@ def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Linked sets `a` and `b` with their `similarity`: enough to connect what all links would."""
     short_lists = store(_short_lists(sets, settings.percent, store)).table
     groups = store(_groups(short_lists, store)).table
-    residents = store(_in_cells(groups, settings.cell_shingles, store)).table
+    residents = store(_in_cells(groups, settings, store)).table
     residents = residents.withColumn("joined", F.col("set_id") == F.col("leader"))
     cells = store(
         residents.groupBy(*_CELL).agg(
@@ -250,7 +251,7 @@ def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
 
     visits = store(_visits(searched, cells, settings.percent))
     if visits.rows:
-        turn_count = F.ceil(_volume() / settings.cell_shingles).alias("turns")
+        turn_count = F.ceil(_volume(settings) / settings.cell_shingles).alias("turns")
         turns = store(visits.table.groupBy(*_CELL).agg(turn_count)).table
         own_turn = F.pmod(F.xxhash64("set_id"), "turns")
         every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
