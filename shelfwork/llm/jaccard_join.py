@@ -10,10 +10,12 @@ lists. The join is a T-occurrence search for each set, in four steps:
 3. Gather. Each short list is led by its most typical set, and the lists of one leader form a group.
    Groups are cut into cells of bounded size, each with a copy of the leader.
 4. Search. A task indexes a cell and runs DivideSkip for its sets. Those that end up apart from the
-   leader then visit the group's other cells.
+   leader then visit the group's other cells, more of them in each round, until they are connected
+   with it or have seen them all.
 
 Sets that are already connected are not compared. A large group of near copies thus costs about as
-much as its documents, and is spread over many tasks. Shingles are compared by 64-bit hashes.
+much as its documents, and is spread over many tasks. Only sets that just miss the threshold with
+all of a large group are compared with all of it. Shingles are compared by 64-bit hashes.
 """
 
 import functools
@@ -30,12 +32,14 @@ from shelfwork.llm.divide_skip import divide_skip, invert
 from shelfwork.llm.shingles import shingle_set
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.lookup import lookup
-from shelfwork.scratch import Measured, measure, workspace
+from shelfwork.scratch import Measured, stored, workspace
 
 Store = Callable[[DataFrame], Measured]
 
 _CELL = ["leader", "part"]
 _SEAT = [*_CELL, "turn", "set_id", "reach", "joined", "asks", "answers"]
+_VISIT_GROWTH = 8
+_PARITY_BITS = 1024
 _SEARCHED = (
     "leader bigint, part bigint, set_id bigint, size int, reach int, joined boolean, "
     "links array<struct<partner:bigint,similarity:double>>"
@@ -123,13 +127,16 @@ def _short_lists(sets: DataFrame, percent: int, store: Store) -> DataFrame:
     )
 
 
-def _groups(short_lists: DataFrame, store: Store) -> DataFrame:
+def _groups(short_lists: DataFrame, percent: int, store: Store) -> DataFrame:
     """One row per set and `leader` of some of its short lists."""
     typical = F.struct(F.col("reach") / F.col("size"), "set_id")
+    # The smaller of two linked sets reaches at least as far as it would need with an equal one.
+    may_be_smaller = (100.0 + percent) * F.col("reach") >= 2.0 * percent * F.col("size")
+    is_useful = (F.count("*") > 1) & F.bool_or(may_be_smaller)
     leaders = store(
         short_lists.groupBy("shingle")
-        .agg(F.max_by("set_id", typical).alias("leader"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+        .agg(F.max_by("set_id", typical).alias("leader"), is_useful.alias("is_useful"))
+        .where("is_useful")
     ).table
     return (
         short_lists.join(leaders, "shingle")
@@ -143,20 +150,27 @@ def _volume(settings: JoinSettings) -> Column:
     return F.sum(F.greatest("size", F.lit(settings.cell_shingles // settings.cell_sets)))
 
 
-def _in_cells(groups: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Add the `part` of its group that each set lies in. Parts follow the sets' sizes."""
+def _size_runs(groups: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The `offset` and `volume` of each group's sets of one size, laid out by rising size."""
     sizes_so_far = Window.partitionBy("leader").orderBy("size")
-    offsets = store(
+    return (
         groups.groupBy("leader", "size")
         .agg(_volume(settings).alias("volume"))
         .withColumn("offset", F.sum("volume").over(sizes_so_far) - F.col("volume"))
-    ).table
-    place = F.col("offset") + F.pmod(F.xxhash64("set_id"), "volume")
-    return groups.join(offsets, ["leader", "size"]).select(
-        "leader", F.floor(place / settings.cell_shingles).alias("part"), "set_id", "size", "reach"
     )
 
 
+def _part_at(place: Column, settings: JoinSettings) -> Column:
+    return F.floor(place / settings.cell_shingles)
+
+
+def _parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of bits for each set. Two sets differ in at least as many elements as their rows do."""
+    cells = np.repeat(np.arange(len(sizes)), sizes) * _PARITY_BITS + elements % _PARITY_BITS
+    is_odd = np.bincount(cells, minlength=len(sizes) * _PARITY_BITS) % 2 == 1
+    return np.packbits(is_odd).view(np.uint64).reshape(len(sizes), -1)
+
+
 def _search_cell(seats: pa.Table, settings: JoinSettings) -> pa.Table:
     """Let each set that `asks` search among the earlier ones that `answer`.
 
@@ -170,13 +184,16 @@ def _search_cell(seats: pa.Table, settings: JoinSettings) -> pa.Table:
         seats[name].to_numpy().astype(np.int64) for name in ("set_id", "size", "reach")
     )
     joined, asks, answers = (seats[name].to_numpy() for name in ("joined", "asks", "answers"))
-    lists_of = invert(seats["shingles"].combine_chunks().flatten().to_numpy(), sizes)
+    elements = seats["shingles"].combine_chunks().flatten().to_numpy()
+    lists_of, parities = invert(elements, sizes), _parities(elements, sizes)
     components = np.where(joined, 0, np.arange(len(sizes)))
 
     def links_of(asker: int) -> list[tuple[int, float]]:
         both = sizes[:asker] + sizes[asker]
         needed = -(-settings.percent * both // (100 + settings.percent))
-        is_open = answers[:asker] & (np.minimum(reach[:asker], reach[asker]) >= needed)
+        differing = np.bitwise_count(parities[:asker] ^ parities[asker]).sum(axis=1, dtype=np.int64)
+        most_shared = np.minimum(np.minimum(reach[:asker], reach[asker]), (both - differing) // 2)
+        is_open = answers[:asker] & (most_shared >= needed)
 
         def next_open(start: int) -> int | None:
             return start + int(is_open[start:].argmax()) if is_open[start:].any() else None
@@ -193,7 +210,7 @@ def _search_cell(seats: pa.Table, settings: JoinSettings) -> pa.Table:
         return links
 
     links = pa.array([links_of(asker) for asker in np.flatnonzero(asks)], _ARROW_LINKS)
-    now_joined = pa.array(components == components[0])
+    now_joined = pa.array(np.isin(components, components[joined]))
     result = seats.select([*_CELL, "set_id", "size", "reach"]).append_column("joined", now_joined)
     return result.filter(asks).append_column("links", links)
 
@@ -214,57 +231,84 @@ def _with_constants(df: DataFrame, **values: int | bool | None) -> DataFrame:
     return df.withColumns({name: F.lit(value) for name, value in values.items()})
 
 
-def _visits(searched: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
-    """Seats for the sets that are apart from their leader, in the cells whose sizes suit them."""
-    size, reach = F.col("size").cast("bigint"), F.col("reach").cast("bigint")
+def _home_seats(
+    groups: DataFrame, size_runs: DataFrame, settings: JoinSettings, store: Store
+) -> list[DataFrame]:
+    """A seat for each set in one `part` of its group, and one for the leader in every other."""
+    place = F.col("offset") + F.pmod(F.xxhash64("set_id"), "volume")
+    seat = {"part": _part_at(place, settings), "joined": F.col("set_id") == F.col("leader")}
+    residents = store(groups.join(size_runs, ["leader", "size"]).withColumns(seat)).table
+    leaders = (
+        residents.groupBy(*_CELL)
+        .agg(F.bool_or("joined").alias("has_leader"))
+        .where(~F.col("has_leader"))
+        .withColumn("set_id", F.col("leader"))
+    )
+    return [
+        _with_constants(seats, turn=0, asks=True, answers=True)
+        for seats in (residents, _with_constants(leaders, reach=None, joined=True))
+    ]
+
+
+def _strays(searched: DataFrame, size_runs: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets apart from their leader, and the `span` of parts from `first` that suit them."""
+    apart, kind = searched.where(~F.col("joined")), ["leader", "size", "reach"]
+    size, other_size = F.col("size").cast("bigint"), F.col("other_size")
+    most_shared = F.least("reach", other_size).cast("bigint")
+    first = _part_at(F.min("offset"), settings)
+    last = _part_at(F.max(F.col("offset") + F.col("volume")) - 1, settings)
+    spans = (
+        apart.select(kind)
+        .distinct()
+        .join(size_runs.withColumnRenamed("size", "other_size"), "leader")
+        .where((100 + settings.percent) * most_shared >= settings.percent * (size + other_size))
+        .groupBy(kind)
+        .agg(first.alias("first"), (last - first + 1).alias("span"))
+    )
     return (
-        searched.where(~F.col("joined"))
-        .withColumnRenamed("part", "home")
-        .join(cells, "leader")
-        .where(F.col("part") != F.col("home"))
-        .where((100 + percent) * reach >= percent * (size + F.col("least_size")))
-        .where(100.0 * F.col("greatest_size") >= percent * size)
-        .select(*_CELL, "set_id", "size", "reach", "joined")
+        apart.join(spans, kind)
+        .where((F.col("span") > 1) | (F.col("first") != F.col("part")))
+        .select(*kind, "set_id", F.col("part").alias("home"), "first", "span")
     )
 
 
+def _visiting_seats(
+    strays: DataFrame, searched: DataFrame, steps: range, settings: JoinSettings, store: Store
+) -> list[DataFrame]:
+    """Seats for some steps of each stray's round trip, and for the hosts in each turn of guests."""
+    step = F.explode(F.sequence(F.lit(steps.start), F.least("span", F.lit(steps.stop)) - 1))
+    part = F.col("first") + F.pmod(F.col("step") + F.hash("set_id"), "span")
+    visits = strays.withColumn("step", step).withColumn("part", part).where("part != home")
+    turn_count = F.ceil(_volume(settings) / settings.cell_shingles).alias("turns")
+    turns = store(visits.groupBy(*_CELL).agg(turn_count)).table
+    guests = visits.join(turns, _CELL).withColumn("turn", F.pmod(F.xxhash64("set_id"), "turns"))
+    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
+    hosts = searched.join(turns, _CELL).withColumn("turn", every_turn)
+    return [
+        _with_constants(guests, joined=False, asks=True, answers=False),
+        _with_constants(hosts, asks=False, answers=True),
+    ]
+
+
 def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Linked sets `a` and `b` with their `similarity`: enough to connect what all links would."""
     short_lists = store(_short_lists(sets, settings.percent, store)).table
-    groups = store(_groups(short_lists, store)).table
-    residents = store(_in_cells(groups, settings, store)).table
-    residents = residents.withColumn("joined", F.col("set_id") == F.col("leader"))
-    cells = store(
-        residents.groupBy(*_CELL).agg(
-            F.min("size").alias("least_size"),
-            F.max("size").alias("greatest_size"),
-            F.bool_or("joined").alias("has_leader"),
-        )
-    ).table
-
-    leaders = cells.where(~F.col("has_leader")).withColumn("set_id", F.col("leader"))
-    at_home = [
-        _with_constants(seats, turn=0, asks=True, answers=True)
-        for seats in (residents, _with_constants(leaders, reach=None, joined=True))
-    ]
-    searched = store(_search(at_home, sets, settings)).table
-
-    visits = store(_visits(searched, cells, settings.percent))
-    if visits.rows:
-        turn_count = F.ceil(_volume(settings) / settings.cell_shingles).alias("turns")
-        turns = store(visits.table.groupBy(*_CELL).agg(turn_count)).table
-        own_turn = F.pmod(F.xxhash64("set_id"), "turns")
-        every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
-        guests = visits.table.join(turns, _CELL).withColumn("turn", own_turn)
-        hosts = searched.join(turns, _CELL).withColumn("turn", every_turn)
-        abroad = [
-            _with_constants(guests, asks=True, answers=False),
-            _with_constants(hosts, asks=False, answers=True),
-        ]
-        searched = searched.union(_search(abroad, sets, settings))
+    groups = store(_groups(short_lists, settings.percent, store)).table
+    size_runs = store(_size_runs(groups, settings)).table
+    searched = store(_search(_home_seats(groups, size_runs, settings, store), sets, settings)).table
+
+    found, steps = searched, range(_VISIT_GROWTH)
+    strays = store(_strays(searched, size_runs, settings))
+    while strays.rows:
+        seats = _visiting_seats(strays.table, searched, steps, settings, store)
+        visited = store(_search(seats, sets, settings)).table
+        found = found.union(visited)
+        unfinished = strays.table.where(F.col("span") > steps.stop)
+        strays = store(unfinished.join(visited.where("joined"), ["leader", "set_id"], "left_anti"))
+        steps = range(steps.stop, steps.stop * _VISIT_GROWTH)
 
     ends = F.least("set_id", "partner").alias("a"), F.greatest("set_id", "partner").alias("b")
-    return searched.select("set_id", F.inline("links")).select(*ends, "similarity").distinct()
+    return found.select("set_id", F.inline("links")).select(*ends, "similarity").distinct()
 
 
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> NearDuplicates:
@@ -282,9 +326,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
             .agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
             .withColumn("set_id", F.monotonically_increasing_id())
         ).table
-        links = measure(_links(sets, settings, store)).table
+        links = stored(_links(sets, settings, store))
         nodes = sets.select("set_id", "fingerprint", "key")
-        nodes = measure(connected_components(nodes, links, "set_id")).table
+        nodes = stored(connected_components(nodes, links, "set_id"))
 
         group = F.struct("component", F.when(F.isnull("component"), F.col("fingerprint")))
         grouped = store(
@@ -295,7 +339,7 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
         keepers = grouped.groupBy("group").agg(
             F.min("key").alias("keeper"), F.count("*").alias("component_size")
         )
-        members = measure(lookup(grouped, store(keepers), ["group"]).drop("group")).table
+        members = stored(lookup(grouped, store(keepers), ["group"]).drop("group"))
 
     for end, name in (("a", "left"), ("b", "right")):
         links = links.join(nodes.select(F.col("set_id").alias(end), F.col("key").alias(name)), end)
