@@ -7,10 +7,14 @@ Nargesian, Pu and Miller, "LSH Ensemble", 2016):
 
 1. Items are partitioned by their number of shingles, in powers of two.
 2. An item's signature is its k least shingle hashes. Each partition gets the least k at which its
-   largest item is all but sure to show a leak.
+   largest item is all but sure to show a leak. Wording that many items share stays out of their
+   signatures where it can, or else a document with that wording would have to meet them all.
 3. A document's sketch is its least hashes too, as far up as the signatures of the partitions that
    it is large enough to contain. It thus grows with the document, and length costs no recall.
 4. A document and an item whose sketch and signature meet are compared in full.
+
+A Bloom filter of bounded size keeps nearly all of the sketches out of the join, so the corpus is
+not shuffled even if the benchmark is too large to broadcast.
 """
 
 import math
@@ -22,12 +26,16 @@ from pyspark.sql import functions as F
 from shelfwork.llm.columns import document_key, let, packed, read_documents, unpacked
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.rows import with_computed
-from shelfwork.scratch import measure
+from shelfwork.scratch import measure, stored
 from shelfwork.sources.tables import table_path
 
 # Case and punctuation often change when an item is quoted, so only letters and digits count.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITIONS = 32
+# A shingle that more items than this have is shared wording, such as an instruction.
+_MAX_ITEMS_PER_OWN_SHINGLE = 16
+# The Bloom filter has up to two to this power words of 64 bits.
+_FILTER_WORD_BITS = 22
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole shingle.
 _ROUNDING = 1e-9
 
@@ -71,25 +79,44 @@ def _shingles(text: Column, width: int) -> Column:
 
 def _signed_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """Each distinct item that has words, with its shingles, its partition and its signature."""
-    shingles = F.sort_array(F.array_distinct(_shingles(F.col("text"), settings.width)))
+    shingles = F.explode(_shingles(F.col("text"), settings.width)).alias("hash")
+    postings = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", shingles)
+    postings = stored(postings.distinct())
+    wording = postings.groupBy("hash").count().where(F.col("count") > _MAX_ITEMS_PER_OWN_SHINGLE)
+    own_first = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
+
     size = F.size("item_shingles")
+    needed = F.ceil(size * settings.min_containment - _ROUNDING).cast("int")
     partition = F.ceil(F.log2(size)).cast("int")
     lengths = F.lit([settings.signature_length(2**number) for number in range(_PARTITIONS)])
+    # Without its shared wording a signature is no fair sample, so it must be too long to miss.
+    length = F.when(F.col("has_wording"), size - needed + 1).otherwise(lengths[partition])
     return (
-        with_computed(benchmark.select("item_id", "text"), "item_shingles", shingles)
-        .where(size > 0)
+        postings.join(wording, "hash", "left")
+        .groupBy("item", "item_id")
+        .agg(own_first.alias("item_shingles"), (F.count("count") > 0).alias("has_wording"))
         .select(
-            F.xxhash64("item_id", "item_shingles").alias("item"),
+            "item",
             "item_id",
             "item_shingles",
-            F.ceil(size * settings.min_containment - _ROUNDING).alias("needed"),
+            needed.alias("needed"),
             partition.alias("partition"),
-            F.slice("item_shingles", 1, lengths[partition]).alias("signature"),
+            F.slice("item_shingles", 1, length).alias("signature"),
         )
-        .distinct()
     )
 
 
+def _bloom_filtered(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose `hash` is that of some member, and a few others."""
+    value, one = F.col("hash"), F.lit(1).cast("bigint")
+    word = F.shiftright(value, 18).bitwiseAND((1 << _FILTER_WORD_BITS) - 1)
+    a, b, c = (F.call_function("shiftleft", one, F.shiftright(value, n) % 64) for n in (0, 6, 12))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    words = F.broadcast(members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    is_present = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(words, is_present, "left_semi")
+
+
 def _sketches(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """One row per document and hash that is low enough to meet an item which the document fits."""
     partitions = items.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("signature")))
@@ -116,8 +143,9 @@ def find_leaks(
     texts = docs.select(document_key().alias("key"), "text")
     items = measure(_signed_items(benchmark, settings))
     signatures = items.table.select("item", F.explode("signature").alias("hash"))
-    hits = lookup(_sketches(texts, items.table, settings.width), signatures, ["hash"])
-    candidates = measure(hits.groupBy("key").agg(F.collect_set("item").alias("items"))).table
+    likely = stored(_bloom_filtered(_sketches(texts, items.table, settings.width), signatures))
+    hits = lookup(likely, signatures, ["hash"])
+    candidates = stored(hits.groupBy("key").agg(F.collect_set("item").alias("items")))
 
     suspects = texts.join(candidates, "key").dropDuplicates(["key"])
     pairs = with_computed(suspects, "shingles", _shingles(F.col("text"), settings.width)).select(
@@ -143,7 +171,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
     flagged = (
         packed(docs, key=document_key())
-        .join(measure(per_document).table, "key", "left")
+        .join(stored(per_document), "key", "left")
         .fillna({"n_items": 0, "containment": 0.0})
         .withColumn("contaminated", F.col("n_items") > 0)
     )
@@ -152,7 +180,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_leaks` does not name, unchanged."""
-    leaked = measure(leaks.select("key").distinct()).table
+    leaked = stored(leaks.select("key").distinct())
     return unpacked(packed(docs, key=document_key()).join(leaked, "key", "left_anti"))
 
 

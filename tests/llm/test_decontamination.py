@@ -7,6 +7,7 @@ import pytest
 
 from shelfwork.llm.decontamination import (
     LeakSettings,
+    _signed_items,
     benchmark_leaks,
     drop_leaks,
     find_leaks,
@@ -56,6 +57,16 @@ def test_equals_brute_force_for_items_and_documents_of_all_sizes(spark, as_if_la
     assert_same_rows(leaks.select("key.doc_id", "item_id", "containment"), expected)
 
 
+def test_shared_wording_is_kept_out_of_signatures_and_still_counts(spark):
+    instruction = prose("instruction", 24)
+    items = benchmark(spark, [(n, f"{instruction} {prose(n, 30)}") for n in range(200)])
+    signatures = _signed_items(items, LeakSettings()).selectExpr("explode(signature)")
+    assert signatures.groupBy("col").count().where("count = 200").isEmpty()
+    docs = documents(spark, [(n, f"{instruction} {prose(7, n)}") for n in (0, 4, 5, 30)])
+    leaks = find_leaks(docs, items).select("key.doc_id", "item_id", "containment")
+    assert_same_rows(leaks, [(5, 7, 0.5), (30, 7, 1.0)])
+
+
 @pytest.mark.parametrize("share", [0.3, 0.5, 0.8, 1.0])
 def test_signatures_keep_the_miss_rate_for_every_size_in_a_partition(share):
     settings = LeakSettings(min_containment=share)
