@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.warc import read_records, write_archives
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.rows import spread
-from shelfwork.scratch import fresh_folder, measure
+from shelfwork.scratch import fresh_folder, stored
 from shelfwork.sources.tables import read_table
 
 _ANSWERS = ("response", "revisit", "resource")
@@ -25,8 +25,11 @@ def _owners(records: DataFrame) -> DataFrame:
     named = records.select("record_id", F.explode("concurrent_to").alias("other"))
     ties = named.union(named.select("other", "record_id"))
     answers = records.where(F.col("record_type").isin(*_ANSWERS))
-    direct = ties.join(answers.select(F.col("record_id").alias("other")), "other", "left_semi")
-    direct = direct.select("record_id", F.col("other").alias("capture_id"))
+    direct = (
+        ties.join(answers.select(F.col("record_id").alias("other")), "other", "left_semi")
+        .groupBy("record_id")
+        .agg(F.min("other").alias("capture_id"))
+    )
     indirect = ties.join(direct.withColumnRenamed("record_id", "other"), "other").drop("other")
     return (
         direct.withColumn("steps", F.lit(1))
@@ -36,7 +39,7 @@ def _owners(records: DataFrame) -> DataFrame:
     )
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, companions_per_row: int = 10_000) -> DataFrame:
     """One nested row per capture in the rows of `read_records`, which are read once and stored.
 
     The columns are `capture_id`, the struct `response` (which may be a revisit or a resource), and
@@ -46,28 +49,35 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     it is a capture of its own with a null response.
 
     Records with the same id count once. Damaged records, those without an id and those of other
-    types, such as `warcinfo`, are in no capture.
+    types, such as `warcinfo`, are in no capture. So that no row grows without bound, a capture
+    with more than `companions_per_row` such records goes on in further rows without a response.
+    The column `part` numbers them, and is 0 in all other rows.
     """
     record_id, record_type = F.col("record_id"), F.col("record_type")
     usable = records.where(record_id.isNotNull()).select(*_DESCRIPTION, *_CONTENT, "concurrent_to")
-    stored = measure(usable).table
+    usable = stored(usable)
+    owners = stored(_owners(usable))
+    parts = F.ceil(F.count("*") / companions_per_row).alias("parts")
+    crowded = owners.groupBy("capture_id").agg(parts).where(F.col("parts") > 1)
+    part = F.coalesce(F.pmod(F.xxhash64(record_id), "parts"), F.lit(0))
 
     def listed(kind: str) -> Column:
         return F.sort_array(F.collect_set(F.when(record_type == kind, F.struct(*_DESCRIPTION))))
 
     companions = (
-        stored.where(record_type.isin(*_COMPANIONS.values()))
-        .join(_owners(stored), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", record_id).alias("capture_id"))
+        usable.where(record_type.isin(*_COMPANIONS.values()))
+        .join(lookup(owners, crowded, ["capture_id"], "left"), "record_id", "left")
+        .groupBy(F.coalesce("capture_id", record_id).alias("capture_id"), part.alias("part"))
         .agg(*(listed(kind).alias(name) for name, kind in _COMPANIONS.items()))
     )
     answers = (
-        stored.where(record_type.isin(*_ANSWERS))
+        usable.where(record_type.isin(*_ANSWERS))
         .groupBy(record_id.alias("capture_id"))
         .agg(F.min(F.struct(*_DESCRIPTION, *_CONTENT)).alias("response"))
+        .withColumn("part", F.lit(0).cast("bigint"))
     )
     never_null = {name: F.coalesce(name, F.array()) for name in _COMPANIONS}
-    return answers.join(companions, "capture_id", "full").withColumns(never_null)
+    return answers.join(companions, ["capture_id", "part"], "full").withColumns(never_null)
 
 
 def metadata_field(name: str) -> Column:
@@ -82,7 +92,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
     A revisit gets the size and digest of the payload that it stands for, and that page's id as
     `refers_to`. They are null if that capture is not among `captures`.
     """
-    pages = measure(
+    pages = stored(
         captures.select(
             "capture_id",
             metadata_field("page-id").try_cast("bigint").alias("page_id"),
@@ -93,7 +103,7 @@ def archived_pages(captures: DataFrame) -> DataFrame:
             "response.target_uri",
             F.substring_index(F.get("requests.start_line", 0), " ", 1).alias("request_method"),
         )
-    ).table
+    )
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits = pages.where(is_revisit).drop("payload_bytes", "payload_digest")
     originals = pages.select(

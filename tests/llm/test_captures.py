@@ -107,6 +107,15 @@ def test_records_are_tied_in_either_direction_and_across_files(spark, tmp_path,
     )
 
 
+def test_a_crowded_capture_goes_on_in_further_rows(spark, tmp_path):
+    notes = [record("metadata", f"m{number}", "r") for number in range(500)]
+    (tmp_path / "a.warc").write_bytes(b"".join([record("response", "r"), *notes]))
+    captures = assemble_captures(read_records(list_files(spark, str(tmp_path))), 50)
+    rows = sorted(tuples(captures.select("part", "response.record_id", F.size("metadata"))))
+    assert [row[1] for row in rows] == ["<r>", *[None] * (len(rows) - 1)]
+    assert sum(row[2] for row in rows) == 500 and max(row[2] for row in rows) < 80
+
+
 def test_damage_costs_only_the_damaged_records(spark, tmp_path):
     # Deliberately corrupted archives, made up for the test.
     first, last = record("response", "first"), record("response", "last", block=prose(1, 99))
