@@ -14,7 +14,7 @@ from shelfwork.llm.columns import WORD
 from shelfwork.llm.words import map_texts, split_words
 
 # A term is a whole word, or a stem of one of these lengths followed by the mark.
-STEM_LENGTHS = (8, 7, 6, 5, 4)
+STEM_LENGTHS = (8, 7, 6, 5, 4, 3)
 STEM_MARK = "*"
 
 _SCAN = "n_words bigint, passages array<struct<start:int,end:int,log_odds:double>>"

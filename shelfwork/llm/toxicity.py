@@ -37,8 +37,8 @@ class ToxicitySettings:
     max_examples: int = 50_000
     max_terms: int = 100_000
     prior: float = 2.0
-    min_log_odds: float = 2.5
-    min_support: float = 16.0
+    min_log_odds: float = 3.0
+    min_support: float = 12.0
     gap_penalty: float = 0.05
     folds: int = 5
 
