@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.columns import packed, read_documents, unpacked
 from shelfwork.llm.words import Words, map_texts, split_words
 from shelfwork.operators.lookup import lookup
-from shelfwork.scratch import measure
+from shelfwork.scratch import stored
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -136,11 +136,11 @@ def judge_hosts(checked: DataFrame, rules: Rules = Rules(), host: str = "source"
     `host` names the column with the domain. Rows where it is null count towards no host.
     """
     failures = F.count_if(F.size("broken_rules") > 0)
-    hosts = measure(
+    hosts = stored(
         checked.groupBy(F.col(host).alias("host"))
         .agg(F.count("*").alias("documents"), failures.alias("failures"))
         .where(F.col("host").isNotNull())
-    ).table
+    )
     mean, weight = fit_beta_prior(hosts)
     evidence = F.col("documents") + weight
     rate = (F.col("failures") + mean * weight) / evidence
@@ -174,8 +174,8 @@ def keep_quality(docs: DataFrame, rules: Rules = Rules(), host: str = "source")
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its quality signals and the verdict on it and on its source."""
     checked = check_rules(read_documents(spark, data_dir))
-    stored = measure(checked.select("doc_id", "source", *SIGNALS, "broken_rules")).table
-    return with_verdicts(stored, judge_hosts(stored)).select(
+    signals = stored(checked.select("doc_id", "source", *SIGNALS, "broken_rules"))
+    return with_verdicts(signals, judge_hosts(signals)).select(
         "doc_id",
         "n_words",
         "word_chars",

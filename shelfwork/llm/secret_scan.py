@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfwork.llm.columns import document_key, let, packed, read_documents, unpacked
 from shelfwork.llm.randomness import infer_encoding, randomness_p_value, rejection_limits
 from shelfwork.llm.spans import span_summary
-from shelfwork.scratch import measure
+from shelfwork.scratch import stored
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def find_secrets(
     if min_length < 8:
         raise ValueError("tokens of fewer than 8 characters cannot be tested for randomness")
     shapes = [*KNOWN_SHAPES, Shape(_RANDOM, f"[A-Za-z0-9+/_-]{{{min_length},}}")]
-    tested = measure(_tested(_located_matches(docs, shapes))).table
+    tested = stored(_tested(_located_matches(docs, shapes)))
 
     tokens = tested.select(*_STRATA, "p_value", "token_hash").dropna().distinct()
     # There are at most 64 length classes for each of a few encodings.
@@ -129,7 +129,7 @@ def find_secrets(
         .groupBy("key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "shape", span)))["span"].alias("spans"))
     )
-    scanned = packed(docs, key=document_key()).join(measure(found).table, "key", "left")
+    scanned = packed(docs, key=document_key()).join(stored(found), "key", "left")
     return unpacked(scanned.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 
