@@ -7,6 +7,7 @@ soon as the bound of the next block cannot beat the last of its best so far. A c
 last in every set, bounds the overlap lowest, and is left first.
 
 Seekers with the same items search once, and of offers with the same items only the best few count.
+Where all lists are short, reading them whole is cheaper than all of this, and still linear.
 """
 
 from dataclasses import dataclass
@@ -70,26 +71,21 @@ def _shared(pairs: DataFrame, wanted: Measured) -> DataFrame:
     return both.groupBy("set", "offer").agg(F.count("*").alias("shared"))
 
 
-def best_overlaps(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
-    """Each seeker's `count` offers with most shared items. Ties go to the greater `offer`.
+def _ranked(shared: DataFrame, seeker: str, count: int) -> DataFrame:
+    return top_per_group(shared, [seeker], [F.desc("shared"), F.desc("offer")], count)
 
-    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both are
-    read several times. An offer may be a struct, and its items must fit in one row.
-    """
-    # Negated, so that the commonest item sorts first and a running count is what is left.
-    commonness = measure(offers.groupBy("item").agg((-F.count("*")).alias("commonness")))
-    seekers = lookup(seekers, commonness, ["item"])
+
+def _by_pruning(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
+    """Read the lists block by block. The rows of both sides carry their item's `commonness`."""
     sets = measure(_item_sets(seekers))
     distinct = lookup(seekers, sets, ["seeker"]).drop("seeker").distinct()
     ordered = sliced(distinct, ["set"], ["commonness", "item"])
     wanted = measure(ordered.with_running_total("seeker_left", F.lit(1)).rows())
 
-    sought = wanted.table.select("item", "commonness").distinct()
-    sought_offers = lookup(offers, sought, ["item"])
-    lists = measure(_offer_lists(sought_offers, count), last_block=F.max("block"))
+    lists = measure(_offer_lists(offers, count), last_block=F.max("block"))
     best = _shared(wanted.table.join(lists.table, "item").limit(0), wanted)
-    compared, order = 0, [F.desc("shared"), F.desc("offer")]
-    for number in range((lists.metrics["last_block"] or 0) + 1):
+    compared = 0
+    for number in range(lists.metrics["last_block"] + 1):
         block = lists.table.where(F.col("block") == number)
         tiles = block.groupBy(*_LIST, "tile").agg(F.max("offer").alias("head"))
         last = F.when(F.count("*") == count, F.min(F.struct("shared", "offer"))).alias("last")
@@ -109,7 +105,34 @@ def best_overlaps(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps
             break
         compared += pairs.rows
         found = best.unionByName(_shared(pairs.table, wanted)).distinct()
-        best = measure(top_per_group(found, ["set"], order, count).drop("rank")).table
+        best = measure(_ranked(found, "set", count).drop("rank")).table
 
-    ranked = lookup(sets.table, top_per_group(best, ["set"], order, count), ["set"])
+    ranked = lookup(sets.table, _ranked(best, "set", count), ["set"])
     return Overlaps(ranked.select("seeker", "offer", "shared", "rank"), compared)
+
+
+def best_overlaps(
+    seekers: DataFrame, offers: DataFrame, count: int, pairs_per_row: int = 32
+) -> Overlaps:
+    """Each seeker's `count` offers with most shared items. Ties go to the greater `offer`.
+
+    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both are
+    read several times. An offer may be a struct, and its items must fit in one row. The lists are
+    read whole if that makes at most `pairs_per_row` pairs per row; the result is the same.
+    """
+    sides = seekers.select("item", F.lit(1).alias("seeks")).union(offers.select("item", F.lit(0)))
+    seeking, offering = F.sum("seeks"), F.count("*") - F.sum("seeks")
+    # Commonness is negated, so that a running count in its order is the number of items left.
+    items = sides.groupBy("item").agg(
+        (-offering).alias("commonness"),
+        (seeking.cast("double") * offering).alias("pairs"),
+        F.count("*").alias("holders"),
+    )
+    items = measure(items.where("pairs > 0"), pairs=F.sum("pairs"), holders=F.sum("holders"))
+    pairs, holders = (items.metrics[name] or 0 for name in ("pairs", "holders"))
+    if pairs <= pairs_per_row * holders:
+        paired = lookup(offers, seekers, ["item"])
+        shared = paired.groupBy("seeker", "offer").agg(F.count("*").alias("shared"))
+        return Overlaps(_ranked(shared, "seeker", count), int(pairs))
+    commonness = items.renamed(item="item", commonness="commonness")
+    return _by_pruning(*(lookup(side, commonness, ["item"]) for side in (seekers, offers)), count)

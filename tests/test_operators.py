@@ -147,7 +147,7 @@ def test_pair_counts(spark, piece_size):
     assert_same_rows(counted, [(*pair, count) for pair, count in pairs.items() if count >= 3])
 
 
-def checked_overlaps(spark, seekers, offers, count):
+def checked_overlaps(spark, seekers, offers, count, **tuning):
     """The number of pairs that `best_overlaps` compares to arrive at the brute-force answer."""
     expected = []
     for seeker, wanted in enumerate(seekers):
@@ -158,13 +158,13 @@ def checked_overlaps(spark, seekers, offers, count):
         rows = [(number, item) for number, held in enumerate(members) for item in held]
         return table(spark, f"{name} int, item string", rows)
 
-    found = best_overlaps(side("seeker", seekers), side("offer", offers), count)
+    found = best_overlaps(side("seeker", seekers), side("offer", offers), count, **tuning)
     assert_same_rows(found.best, expected)
     return found.compared
 
 
-@pytest.mark.parametrize("common_items", [4, 40])
-def test_best_overlaps_are_exact(spark, as_if_large, common_items):
+@pytest.mark.parametrize(("common_items", "pairs_per_row"), [(4, 10**6), (4, 0), (40, 0)])
+def test_best_overlaps_are_exact(spark, as_if_large, common_items, pairs_per_row):
     draw = random.Random(6)
 
     def holdings(count):
@@ -175,7 +175,8 @@ def test_best_overlaps_are_exact(spark, as_if_large, common_items):
         ]
 
     everything = {f"rare {n}" for n in range(1000)}
-    checked_overlaps(spark, [*holdings(150), everything], [everything, *holdings(400)], 3)
+    seekers, offers = [*holdings(150), everything], [everything, *holdings(400)]
+    checked_overlaps(spark, seekers, offers, 3, pairs_per_row=pairs_per_row)
 
 
 def test_widely_shared_items_do_not_pair_everyone(spark):
