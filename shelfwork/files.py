@@ -1,5 +1,7 @@
 """Folder bookkeeping through the session's Hadoop file systems (local, HDFS, object stores)."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,15 +35,21 @@ def input_bytes(df: DataFrame) -> int:
     return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
+def matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to a folder, that match a glob; none if it does not exist."""
+    system, location = locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
     # Joining the paths in the JVM takes one call however many there are.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    if paths is None:
+        return []
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0") if path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder does not exist."""
+    return matches(spark, folder, "*")
 
 
 def head(spark: SparkSession, path: str, length: int) -> bytes:

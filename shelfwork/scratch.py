@@ -75,6 +75,9 @@ class Measured:
         return replace(self, table=self.table.select(*columns))
 
 
+Store = Callable[[DataFrame], Measured]
+
+
 def _width(field: StructField) -> Column:
     kind = field.dataType
     if isinstance(kind, NumericType | BooleanType):
@@ -113,7 +116,7 @@ def measure(df: DataFrame, **metrics: Column) -> Measured:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], Measured]]:
+def workspace(spark: SparkSession) -> Iterator[Store]:
     """A function like `measure` for large tables that are needed only inside the block.
 
     They go to a new folder, which is removed at the end. Meanwhile Spark drops each query's shuffle

@@ -245,11 +245,9 @@ class Delivery:
 
         packed = f"{self.payloads_path}/sending={number}"
         write_once(self.spark, packed, pack)
-        for name in files.children(self.spark, packed):
-            if name.startswith("group="):
-                reader = self.spark.read.schema("batch string, payload string")
-                receipts = post_payloads(reader.parquet(f"{packed}/{name}"), cluster)
-                self._store(receipts, number, name)
+        reader = self.spark.read.schema("batch string, payload string")
+        for name in files.matches(self.spark, packed, "group=*"):
+            self._store(post_payloads(reader.parquet(f"{packed}/{name}"), cluster), number, name)
         files.create(self.spark, f"{self._receipts(number)}/_SUCCESS", b"")
 
     def record(self, number: int, replies: DataFrame) -> None:

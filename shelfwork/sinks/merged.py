@@ -77,7 +77,7 @@ class MergedTable:
     def read(self) -> DataFrame:
         """The table as of the last finished merge."""
         live = self._live()
-        rows = read_stages(self.spark, [self._folder(part) for part in live], self.schema)
+        rows = read_stages(self.spark, self.path, live, self.schema)
         return rows if all(_label(part) == _SNAPSHOT for part in live) else self.fold(rows)
 
     def compact(self) -> None:

@@ -9,7 +9,7 @@ pass, as the two tables `rows=accepted` and `rows=quarantined`.
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ QUARANTINE = "quarantine"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _SPLIT, _ACCEPTED, _QUARANTINED = "rows", "accepted", "quarantined"
+_PART = "part={:09d}"
 
 
 def quarantine_note(reason: Column, raw: Column | str) -> Column:
@@ -50,8 +51,7 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def finished_children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the finished folders in a folder."""
-    names = files.children(spark, folder)
-    return [name for name in names if is_finished(spark, f"{folder}/{name}")]
+    return [mark.partition("/")[0] for mark in files.matches(spark, folder, "*/_SUCCESS")]
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
@@ -125,14 +125,15 @@ def stage_all(df: DataFrame, path: str) -> DataFrame:
     return _scan(df.sparkSession, path, df.schema).drop(QUARANTINE, _SPLIT)
 
 
-def read_stages(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """The accepted rows of several stages; an empty table if there are none."""
+def read_stages(spark: SparkSession, parent: str, names: Iterable[str], schema: str) -> DataFrame:
+    """The accepted rows of the named stages in a folder; an empty table if there are none."""
+    halves = set(files.matches(spark, parent, f"*/{_SPLIT}={{{_ACCEPTED},{_QUARANTINED}}}"))
     folders = []
-    for path in paths:
-        if files.exists(spark, f"{path}/{_SPLIT}={_ACCEPTED}"):
-            folders.append(f"{path}/{_SPLIT}={_ACCEPTED}")
-        elif not files.exists(spark, f"{path}/{_SPLIT}={_QUARANTINED}"):
-            folders.append(path)
+    for name in names:
+        if f"{name}/{_SPLIT}={_ACCEPTED}" in halves:
+            folders.append(f"{parent}/{name}/{_SPLIT}={_ACCEPTED}")
+        elif f"{name}/{_SPLIT}={_QUARANTINED}" not in halves:
+            folders.append(f"{parent}/{name}")
     # The recursive lookup keeps Spark from reading folder names as partition columns.
     return spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
@@ -197,7 +198,7 @@ class GrowingTable:
 
     def part_path(self, number: int) -> str:
         """The stage that holds a part."""
-        return f"{self.path}/part={number:09d}"
+        return f"{self.path}/{_PART.format(number)}"
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Store the rows as the next part, or as the part `number` unless that exists."""
@@ -209,4 +210,4 @@ class GrowingTable:
     def read(self, number: int | None = None) -> DataFrame:
         """The accepted rows of one part, or of all."""
         numbers = self.parts() if number is None else [number]
-        return read_stages(self.spark, [self.part_path(n) for n in numbers], self.schema)
+        return read_stages(self.spark, self.path, map(_PART.format, numbers), self.schema)

@@ -60,12 +60,14 @@ class CatalogLoader:
     ) -> StreamingQuery:
         """Load each export that lands in a folder once, whatever its size and age.
 
-        A part's files are stored before its records, so a restarted job loads the same ones.
+        A part's files are stored before its records, so a restarted job loads the same ones. A file
+        must be complete when it gets its name, as for any of Spark's file streams.
         """
 
         def load_new_files() -> None:
             with workspace(self.spark) as store:
-                exports = list_folder(self.spark, folder).where(is_export("file_path"))
+                listing = list_folder(self.spark, folder)
+                exports = listing.where(is_export("file_path") & (F.col("length") > 0))
                 if (new := store(exports.join(self.claimed.read(), "file_path", "left_anti"))).rows:
                     self.claimed.append(new.table)
             for part in sorted(set(self.claimed.parts()) - set(self.bibs.parts())):
