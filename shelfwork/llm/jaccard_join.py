@@ -1,80 +1,32 @@
 """An exact self-join of documents by the Jaccard similarity of their word shingles.
 
-A set of n shingles can only link with sets that are on at least T = similarity * n of its inverted
-lists. The join is a T-occurrence search for each set, in four steps:
-
-1. Screen. A text with more than n - T shingles that no other text has links only with its copies.
-   Part of the hash range is enough to show that for most. Of the others, equal sets become one.
-2. Divide. Each set puts its T - 1 longest lists aside. Two sets that link meet on one of the short
-   lists that remain, so passages which many documents share bring none of them together.
-3. Gather. Each short list is led by its most typical set, and the lists of one leader form a group.
-   Groups are cut into cells of bounded size, each with a copy of the leader.
-4. Search. A task indexes a cell and runs DivideSkip for its sets. Those that end up apart from the
-   leader then visit the group's other cells, more of them in each round, until they are connected
-   with it or have seen them all.
-
-Sets that are already connected are not compared. A large group of near copies thus costs about as
-much as its documents, and is spread over many tasks. Only sets that just miss the threshold with
-all of a large group are compared with all of it. Shingles are compared by 64-bit hashes.
+Most texts have so many shingles of their own that they can link with nothing but their copies. A
+screen shows that from a part of the hash range. Of the other texts, equal sets become one, and
+`link_search` finds the links among those by T-occurrence search. Texts and shingles are compared by
+64-bit hashes, and sets by 128-bit ones.
 """
 
-import functools
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm.columns import document_key, packed, read_documents, unpacked
-from shelfwork.llm.divide_skip import divide_skip, invert
+from shelfwork.llm.link_search import JoinSettings, find_links
 from shelfwork.llm.shingles import shingle_set
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.lookup import lookup
-from shelfwork.scratch import Measured, stored, workspace
-
-Store = Callable[[DataFrame], Measured]
-
-_CELL = ["leader", "part"]
-_SEAT = [*_CELL, "turn", "set_id", "reach", "joined", "asks", "answers"]
-_VISIT_GROWTH = 8
-_PARITY_BITS = 1024
-_SEARCHED = (
-    "leader bigint, part bigint, set_id bigint, size int, reach int, joined boolean, "
-    "links array<struct<partner:bigint,similarity:double>>"
-)
-_ARROW_LINKS = pa.list_(pa.struct({"partner": pa.int64(), "similarity": pa.float64()}))
-
-
-@dataclass(frozen=True)
-class JoinSettings:
-    """Documents link if their shingles of `width` words have a similarity of `percent` or more.
-
-    With `every_link`, connected sets are compared too. The groups stay the same, but the links of
-    a group, and the work, then grow with the square of its different sets. A cell holds about
-    `cell_shingles` and `cell_sets` at most; these two change only the cost.
-    """
-
-    width: int = 5
-    percent: int = 80
-    every_link: bool = False
-    cell_shingles: int = 250_000
-    cell_sets: int = 64
-
-    def __post_init__(self) -> None:
-        if min(self.width, self.cell_shingles, self.cell_sets) < 1 or not 0 < self.percent <= 100:
-            raise ValueError(f"settings out of range: {self}")
+from shelfwork.scratch import Store, stored, workspace
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """The result of `jaccard_join`. Documents are named by their `document_key`.
 
-    `members` has one row per input row: `key`, `n_shingles`, `keeper` (the least key that its links
-    reach, its own included) and `component_size` (the rows with that keeper). `links` has the
-    verified pairs `left`, `right` and their `similarity`; the least document of equal sets stands
-    for them all.
+    `members` has one row per input row: `key`, `n_shingles`, `fingerprint` (equal for equal sets),
+    `keeper` (the least key that its links reach, its own included) and `component_size` (the rows
+    with that keeper). `links` has the verified pairs `left`, `right` and their `similarity`, in
+    which the least document of a fingerprint stands for them all.
     """
 
     members: DataFrame
@@ -115,202 +67,6 @@ def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFram
     )
 
 
-def _short_lists(sets: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each set's short lists. `reach` counts a list and all of the set's longer ones."""
-    postings = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    lengths = store(postings.groupBy("shingle").count().where(F.col("count") > 1)).table
-    longest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
-    return (
-        postings.join(lengths.hint("shuffle_hash"), "shingle")
-        .select("shingle", "set_id", "size", F.row_number().over(longest_first).alias("reach"))
-        .where(100.0 * F.col("reach") >= float(percent) * F.col("size"))
-    )
-
-
-def _groups(short_lists: DataFrame, percent: int, store: Store) -> DataFrame:
-    """One row per set and `leader` of some of its short lists."""
-    typical = F.struct(F.col("reach") / F.col("size"), "set_id")
-    # The smaller of two linked sets reaches at least as far as it would need with an equal one.
-    may_be_smaller = (100.0 + percent) * F.col("reach") >= 2.0 * percent * F.col("size")
-    is_useful = (F.count("*") > 1) & F.bool_or(may_be_smaller)
-    leaders = store(
-        short_lists.groupBy("shingle")
-        .agg(F.max_by("set_id", typical).alias("leader"), is_useful.alias("is_useful"))
-        .where("is_useful")
-    ).table
-    return (
-        short_lists.join(leaders, "shingle")
-        .groupBy("leader", "set_id", "size")
-        .agg(F.max("reach").alias("reach"))
-    )
-
-
-def _volume(settings: JoinSettings) -> Column:
-    """The room that some sets take in cells, counted in shingles."""
-    return F.sum(F.greatest("size", F.lit(settings.cell_shingles // settings.cell_sets)))
-
-
-def _size_runs(groups: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The `offset` and `volume` of each group's sets of one size, laid out by rising size."""
-    sizes_so_far = Window.partitionBy("leader").orderBy("size")
-    return (
-        groups.groupBy("leader", "size")
-        .agg(_volume(settings).alias("volume"))
-        .withColumn("offset", F.sum("volume").over(sizes_so_far) - F.col("volume"))
-    )
-
-
-def _part_at(place: Column, settings: JoinSettings) -> Column:
-    return F.floor(place / settings.cell_shingles)
-
-
-def _parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A row of bits for each set. Two sets differ in at least as many elements as their rows do."""
-    cells = np.repeat(np.arange(len(sizes)), sizes) * _PARITY_BITS + elements % _PARITY_BITS
-    is_odd = np.bincount(cells, minlength=len(sizes) * _PARITY_BITS) % 2 == 1
-    return np.packbits(is_odd).view(np.uint64).reshape(len(sizes), -1)
-
-
-def _search_cell(seats: pa.Table, settings: JoinSettings) -> pa.Table:
-    """Let each set that `asks` search among the earlier ones that `answer`.
-
-    Sets that are `joined` are known to be connected with the leader. The others come after them,
-    the most typical first, so that a set's first link tends to connect it with most of the cell.
-    """
-    seats = seats.sort_by(
-        [(name, "descending") for name in ("answers", "joined", "typical", "set_id")]
-    )
-    set_ids, sizes, reach = (
-        seats[name].to_numpy().astype(np.int64) for name in ("set_id", "size", "reach")
-    )
-    joined, asks, answers = (seats[name].to_numpy() for name in ("joined", "asks", "answers"))
-    elements = seats["shingles"].combine_chunks().flatten().to_numpy()
-    lists_of, parities = invert(elements, sizes), _parities(elements, sizes)
-    components = np.where(joined, 0, np.arange(len(sizes)))
-
-    def links_of(asker: int) -> list[tuple[int, float]]:
-        both = sizes[:asker] + sizes[asker]
-        needed = -(-settings.percent * both // (100 + settings.percent))
-        differing = np.bitwise_count(parities[:asker] ^ parities[asker]).sum(axis=1, dtype=np.int64)
-        most_shared = np.minimum(np.minimum(reach[:asker], reach[asker]), (both - differing) // 2)
-        is_open = answers[:asker] & (most_shared >= needed)
-
-        def next_open(start: int) -> int | None:
-            return start + int(is_open[start:].argmax()) if is_open[start:].any() else None
-
-        links = []
-        if is_open.any():
-            threshold = int(needed[is_open].min())
-            for other, shared in divide_skip(lists_of[asker], threshold, next_open):
-                if shared >= needed[other]:
-                    links.append((set_ids[other], shared / (both[other] - shared)))
-                    if not settings.every_link:
-                        components[components == components[asker]] = components[other]
-                        is_open[components[:asker] == components[other]] = False
-        return links
-
-    links = pa.array([links_of(asker) for asker in np.flatnonzero(asks)], _ARROW_LINKS)
-    now_joined = pa.array(np.isin(components, components[joined]))
-    result = seats.select([*_CELL, "set_id", "size", "reach"]).append_column("joined", now_joined)
-    return result.filter(asks).append_column("links", links)
-
-
-def _search(seats: list[DataFrame], sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Bring the shingles to their seats, and search each cell, once for each `turn` it has."""
-    return (
-        functools.reduce(DataFrame.union, (part.select(_SEAT) for part in seats))
-        .join(sets.select("set_id", "size", "shingles"), "set_id")
-        .withColumn("reach", F.coalesce("reach", "size"))
-        .withColumn("typical", F.col("reach") / F.col("size"))
-        .groupBy(*_CELL, "turn")
-        .applyInArrow(lambda cell: _search_cell(cell, settings), _SEARCHED)
-    )
-
-
-def _with_constants(df: DataFrame, **values: int | bool | None) -> DataFrame:
-    return df.withColumns({name: F.lit(value) for name, value in values.items()})
-
-
-def _home_seats(
-    groups: DataFrame, size_runs: DataFrame, settings: JoinSettings, store: Store
-) -> list[DataFrame]:
-    """A seat for each set in one `part` of its group, and one for the leader in every other."""
-    place = F.col("offset") + F.pmod(F.xxhash64("set_id"), "volume")
-    seat = {"part": _part_at(place, settings), "joined": F.col("set_id") == F.col("leader")}
-    residents = store(groups.join(size_runs, ["leader", "size"]).withColumns(seat)).table
-    leaders = (
-        residents.groupBy(*_CELL)
-        .agg(F.bool_or("joined").alias("has_leader"))
-        .where(~F.col("has_leader"))
-        .withColumn("set_id", F.col("leader"))
-    )
-    return [
-        _with_constants(seats, turn=0, asks=True, answers=True)
-        for seats in (residents, _with_constants(leaders, reach=None, joined=True))
-    ]
-
-
-def _strays(searched: DataFrame, size_runs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets apart from their leader, and the `span` of parts from `first` that suit them."""
-    apart, kind = searched.where(~F.col("joined")), ["leader", "size", "reach"]
-    size, other_size = F.col("size").cast("bigint"), F.col("other_size")
-    most_shared = F.least("reach", other_size).cast("bigint")
-    first = _part_at(F.min("offset"), settings)
-    last = _part_at(F.max(F.col("offset") + F.col("volume")) - 1, settings)
-    spans = (
-        apart.select(kind)
-        .distinct()
-        .join(size_runs.withColumnRenamed("size", "other_size"), "leader")
-        .where((100 + settings.percent) * most_shared >= settings.percent * (size + other_size))
-        .groupBy(kind)
-        .agg(first.alias("first"), (last - first + 1).alias("span"))
-    )
-    return (
-        apart.join(spans, kind)
-        .where((F.col("span") > 1) | (F.col("first") != F.col("part")))
-        .select(*kind, "set_id", F.col("part").alias("home"), "first", "span")
-    )
-
-
-def _visiting_seats(
-    strays: DataFrame, searched: DataFrame, steps: range, settings: JoinSettings, store: Store
-) -> list[DataFrame]:
-    """Seats for some steps of each stray's round trip, and for the hosts in each turn of guests."""
-    step = F.explode(F.sequence(F.lit(steps.start), F.least("span", F.lit(steps.stop)) - 1))
-    part = F.col("first") + F.pmod(F.col("step") + F.hash("set_id"), "span")
-    visits = strays.withColumn("step", step).withColumn("part", part).where("part != home")
-    turn_count = F.ceil(_volume(settings) / settings.cell_shingles).alias("turns")
-    turns = store(visits.groupBy(*_CELL).agg(turn_count)).table
-    guests = visits.join(turns, _CELL).withColumn("turn", F.pmod(F.xxhash64("set_id"), "turns"))
-    every_turn = F.explode(F.sequence(F.lit(0), F.col("turns") - 1))
-    hosts = searched.join(turns, _CELL).withColumn("turn", every_turn)
-    return [
-        _with_constants(guests, joined=False, asks=True, answers=False),
-        _with_constants(hosts, asks=False, answers=True),
-    ]
-
-
-def _links(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """Linked sets `a` and `b` with their `similarity`: enough to connect what all links would."""
-    short_lists = store(_short_lists(sets, settings.percent, store)).table
-    groups = store(_groups(short_lists, settings.percent, store)).table
-    size_runs = store(_size_runs(groups, settings)).table
-    searched = store(_search(_home_seats(groups, size_runs, settings, store), sets, settings)).table
-
-    found, steps = searched, range(_VISIT_GROWTH)
-    strays = store(_strays(searched, size_runs, settings))
-    while strays.rows:
-        seats = _visiting_seats(strays.table, searched, steps, settings, store)
-        visited = store(_search(seats, sets, settings)).table
-        found = found.union(visited)
-        unfinished = strays.table.where(F.col("span") > steps.stop)
-        strays = store(unfinished.join(visited.where("joined"), ["leader", "set_id"], "left_anti"))
-        steps = range(steps.stop, steps.stop * _VISIT_GROWTH)
-
-    ends = F.least("set_id", "partner").alias("a"), F.greatest("set_id", "partner").alias("b")
-    return found.select("set_id", F.inline("links")).select(*ends, "similarity").distinct()
-
-
 def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> NearDuplicates:
     """Link similar documents, and group those that links connect.
 
@@ -326,14 +82,17 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
             .agg(F.min("key").alias("key"), F.first("shingles").alias("shingles"))
             .withColumn("set_id", F.monotonically_increasing_id())
         ).table
-        links = stored(_links(sets, settings, store))
+        links = stored(find_links(sets, settings, store))
         nodes = sets.select("set_id", "fingerprint", "key")
         nodes = stored(connected_components(nodes, links, "set_id"))
 
         group = F.struct("component", F.when(F.isnull("component"), F.col("fingerprint")))
         grouped = store(
             rows.join(nodes.drop("key"), "fingerprint", "left").select(
-                "key", F.col("size").cast("bigint").alias("n_shingles"), group.alias("group")
+                "key",
+                F.col("size").cast("bigint").alias("n_shingles"),
+                "fingerprint",
+                group.alias("group"),
             )
         ).table
         keepers = grouped.groupBy("group").agg(
@@ -347,6 +106,25 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
     return NearDuplicates(members, links.select(*ordered, "similarity"))
 
 
+def count_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """The members of `jaccard_join` with `n_links`: how many other rows each links with.
+
+    Copies are counted, not paired. Different sets need `every_link`, with the cost that it has.
+    """
+    found = jaccard_join(docs, replace(settings, every_link=True))
+    by_set = found.members.groupBy("fingerprint")
+    sets = stored(by_set.agg(F.min("key").alias("left"), F.count("*").alias("rows")))
+    # A set counts as linked with itself, which brings in its own copies.
+    partners = (
+        found.links.select("left", "right")
+        .union(found.links.select("right", "left"))
+        .union(sets.select("left", F.col("left").alias("right")))
+        .join(sets.select(F.col("left").alias("right"), "rows"), "right")
+    )
+    totals = partners.groupBy("left").agg((F.sum("rows") - 1).alias("n_links")).join(sets, "left")
+    return lookup(found.members, totals.select("fingerprint", "n_links"), ["fingerprint"])
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One unchanged row for each group of `jaccard_join`: that with the least id."""
     members = jaccard_join(docs, settings).members
