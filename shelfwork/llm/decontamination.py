@@ -13,8 +13,8 @@ Nargesian, Pu and Miller, "LSH Ensemble", 2016):
    it is large enough to contain. It thus grows with the document, and length costs no recall.
 4. A document and an item whose sketch and signature meet are compared in full.
 
-A Bloom filter of bounded size keeps nearly all of the sketches out of the join, so the corpus is
-not shuffled even if the benchmark is too large to broadcast.
+Bloom filters keep nearly all sketches and clean texts out of the joins, so the corpus is not
+shuffled even if the benchmark or its leaks are too many to broadcast.
 """
 
 import math
@@ -23,9 +23,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork.llm.bloom import bloom_split
 from shelfwork.llm.columns import document_key, let, packed, read_documents, unpacked
 from shelfwork.operators.lookup import lookup
-from shelfwork.operators.rows import with_computed
 from shelfwork.scratch import measure, stored
 from shelfwork.sources.tables import table_path
 
@@ -34,8 +34,6 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITIONS = 32
 # A shingle that more items than this have is shared wording, such as an instruction.
 _MAX_ITEMS_PER_OWN_SHINGLE = 16
-# The Bloom filter has up to two to this power words of 64 bits.
-_FILTER_WORD_BITS = 22
 # Keeps a product such as 0.7 * 10 from being rounded up to the next whole shingle.
 _ROUNDING = 1e-9
 
@@ -106,17 +104,6 @@ def _signed_items(benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     )
 
 
-def _bloom_filtered(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose `hash` is that of some member, and a few others."""
-    value, one = F.col("hash"), F.lit(1).cast("bigint")
-    word = F.shiftright(value, 18).bitwiseAND((1 << _FILTER_WORD_BITS) - 1)
-    a, b, c = (F.call_function("shiftleft", one, F.shiftright(value, n) % 64) for n in (0, 6, 12))
-    bits = a.bitwiseOR(b).bitwiseOR(c)
-    words = F.broadcast(members.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
-    is_present = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(words, is_present, "left_semi")
-
-
 def _sketches(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
     """One row per document and hash that is low enough to meet an item which the document fits."""
     partitions = items.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("signature")))
@@ -143,18 +130,24 @@ def find_leaks(
     texts = docs.select(document_key().alias("key"), "text")
     items = measure(_signed_items(benchmark, settings))
     signatures = items.table.select("item", F.explode("signature").alias("hash"))
-    likely = stored(_bloom_filtered(_sketches(texts, items.table, settings.width), signatures))
-    hits = lookup(likely, signatures, ["hash"])
-    candidates = stored(hits.groupBy("key").agg(F.collect_set("item").alias("items")))
+    sketches = _sketches(texts, items.table, settings.width)
+    likely, _ = bloom_split(sketches, signatures, F.col("hash"))
+    pairs = lookup(stored(likely), signatures, ["hash"]).select("key", "item").distinct()
+    listed = F.collect_list(F.struct("item_id", "item_shingles", "needed")).alias("items")
+    candidates = stored(lookup(pairs, items, ["item"]).groupBy("key").agg(listed))
 
-    suspects = texts.join(candidates, "key").dropDuplicates(["key"])
-    pairs = with_computed(suspects, "shingles", _shingles(F.col("text"), settings.width)).select(
-        "key", "shingles", F.explode("items").alias("item")
-    )
-    shared = F.size(F.array_intersect("shingles", "item_shingles"))
+    def verified(shingles: Column) -> Column:
+        def leak(item: Column) -> Column:
+            shared = F.size(F.array_intersect(shingles, item["item_shingles"]))
+            return item.withField("shared", shared)
+
+        return F.filter(F.transform("items", leak), lambda item: item["shared"] >= item["needed"])
+
+    suspects, _ = bloom_split(texts, candidates, F.xxhash64("key"))
     return (
-        with_computed(lookup(pairs, items, ["item"]), "shared", shared)
-        .where(F.col("shared") >= F.col("needed"))
+        suspects.dropDuplicates(["key"])
+        .join(candidates, "key")
+        .select("key", F.inline(let(_shingles(F.col("text"), settings.width), verified)))
         .select("key", "item_id", (F.col("shared") / F.size("item_shingles")).alias("containment"))
     )
 
@@ -181,7 +174,8 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of `docs` that `find_leaks` does not name, unchanged."""
     leaked = stored(leaks.select("key").distinct())
-    return unpacked(packed(docs, key=document_key()).join(leaked, "key", "left_anti"))
+    suspects, clean = bloom_split(packed(docs, key=document_key()), leaked, F.xxhash64("key"))
+    return unpacked(clean.unionByName(suspects.join(leaked, "key", "left_anti")))
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
