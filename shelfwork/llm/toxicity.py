@@ -83,13 +83,12 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) ->
     Texts with the same least shingle are likely copies. Only one of them is an example, or else
     every word of a much copied text would seem to decide its label.
     """
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(settings.max_examples)
-    )
+    marks = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
+    marks = marks.agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # A generous first cut, so that the one task that takes the lowest draws sees few others.
+    likely = marks.where(draw * marks.count() <= 2 * settings.max_examples + 100)
+    sample = likely.orderBy(draw, "doc_id").limit(settings.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     labelled = labelled.withColumn("family", F.array_min(shingle_set(F.col("text"), 5)))
     fold = F.pmod(F.xxhash64("family"), F.lit(settings.folds))
