@@ -61,6 +61,33 @@ def as_if_large(configure):
     configure(AS_IF_LARGE)
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df):
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
+
+
+@pytest.fixture
+def plans_so_far(spark, plan_of, monkeypatch):
+    """The plan of a result, and those of all tables that the test has stored on the way."""
+    plans, frame = [], type(spark.range(0))
+
+    def noting(action):
+        def note_and_act(df):
+            if df.sparkSession is spark:
+                plans.append(plan_of(df))
+            return action(df)
+
+        return note_and_act
+
+    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
+    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
+    return lambda result: "".join([plan_of(result), *plans])
+
+
 @pytest.fixture(scope="session")
 def sample(pytestconfig):
     name = pytestconfig.getoption("--sample", "sf0.01")

@@ -2,6 +2,7 @@
 
 import functools
 import math
+import re
 from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
@@ -99,6 +100,12 @@ def write_table(path: Path, schema: str, rows: Iterable[tuple]) -> None:
     pq.write_table(arrow_table(schema, rows), path)
 
 
+def shuffled_columns(plans: str) -> list[str]:
+    """The name of each column that enters a shuffle in formatted plans."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plans, re.MULTILINE)
+    return re.findall(r"(\w+)#", " ".join(inputs))
+
+
 def failing(df: DataFrame) -> DataFrame:
     """The same columns, but any action on them fails, as a job that is stopped would."""
     return df.where(F.raise_error(F.lit("made-up failure")).isNull())

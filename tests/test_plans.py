@@ -10,16 +10,7 @@ from shelfwork.queries import all_queries
 from shelfwork.sources.tables import read_table
 from shelfwork.sources.web import fetch_urls
 from tests.odd_tables import ROWS
-from tests.support import write_table
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df):
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+from tests.support import shuffled_columns, write_table
 
 
 @pytest.fixture(scope="module")
@@ -80,21 +71,8 @@ def test_frequent_keys_shrink_before_the_shuffle(spark, plan_of):
 
 
 @pytest.fixture
-def all_plans(spark, many_files, plan_of, monkeypatch):
-    """The plans of a query's result and of every table that it stores on the way."""
-    plans, frame = [], type(spark.range(0))
-
-    def noting(action):
-        return lambda df: (plans.append(plan_of(df)), action(df))[1]
-
-    monkeypatch.setattr(frame, "write", property(noting(frame.write.fget)))
-    monkeypatch.setattr(frame, "checkpoint", noting(frame.checkpoint))
-    return lambda name: "".join([plan_of(all_queries()[name](spark, many_files)), *plans])
-
-
-def shuffled_columns(plans):
-    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plans, re.MULTILINE)
-    return re.findall(r"(\w+)#", " ".join(inputs))
+def all_plans(spark, many_files, plans_so_far):
+    return lambda name: plans_so_far(all_queries()[name](spark, many_files))
 
 
 @pytest.mark.parametrize("name", ["harvest_envelopes", "harvest_to_index", "harvest_to_stage"])
