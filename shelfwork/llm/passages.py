@@ -83,7 +83,8 @@ def scan_passages(text: Column, lexicon: Mapping[str, float], gap_penalty: float
     def passages_of(text: str, places: np.ndarray, scores: np.ndarray) -> list[tuple]:
         highs = np.cumsum(scores) - gap_penalty * (places - np.arange(len(places)))
         rises = zip(places.tolist(), (highs - scores).tolist(), highs.tolist(), strict=True)
-        words = list(re.finditer(WORD, text))
+        scoring = set(places.tolist())
+        words = {n: word for n, word in enumerate(re.finditer(WORD, text)) if n in scoring}
         return [
             (words[found.first].start(), words[found.last].end(), found.high - found.low)
             for found in maximal_segments(rises)

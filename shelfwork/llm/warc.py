@@ -106,7 +106,8 @@ def write_archives(
     content = F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
     capture = F.to_json(F.struct("page_id", "url", F.xxhash64("payload").alias("payload")))
     # A small page gets a key of its own, which finds no original and crowds no task.
-    keyed = pages.select("page_id", "url", payload.alias("payload")).withColumns(
+    url = F.make_valid_utf8("url").alias("url")
+    keyed = pages.select("page_id", url, payload.alias("payload")).withColumns(
         {"capture": capture, "content": F.coalesce(content, capture)}
     )
     greatest = F.max(F.struct("page_id", "capture"))["capture"]
