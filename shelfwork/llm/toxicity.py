@@ -68,11 +68,16 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log-odds of being toxic are `intercept` plus `slope` times its evidence."""
+    """A lexicon, and how the evidence of its passages turns into the chance of being toxic.
+
+    Any text may be toxic in ways that no passage shows, with the chance `unseen`. The log-odds that
+    its passages make it so are `intercept` plus `slope` times their evidence.
+    """
 
     lexicon: dict[str, float]
     gap_penalty: float
     law: ExtremeValueLaw
+    unseen: float
     intercept: float
     slope: float
 
@@ -161,10 +166,13 @@ def _fit_law(clean_scans: DataFrame, floor: float) -> ExtremeValueLaw:
     return ExtremeValueLaw((passages + 1) / (words + 1), (passages + 1) / (total_excess + 1), floor)
 
 
-def _fit_logistic(scans: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]:
-    """Intercept and slope, by Newton's method on a histogram of at most a few thousand rows."""
+def _fit_chances(scans: DataFrame, law: ExtremeValueLaw) -> tuple[float, float, float]:
+    """The unseen share, intercept and slope, from a histogram of at most a few thousand rows."""
     histogram = scans.groupBy(F.round(law.evidence(F.col("scan")), 2), "toxic").count().collect()
     evidence, is_toxic, counts = np.array(sorted(histogram), float).reshape(-1, 3).T
+    missed = counts * is_toxic * (evidence == 0)
+    unseen = missed.sum() / (counts @ (evidence == 0) + 1)
+    counts = counts - missed
     # Platt's targets keep the fit finite where the evidence separates the classes.
     toxic, clean = counts @ is_toxic, counts @ (1 - is_toxic)
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
@@ -175,7 +183,7 @@ def _fit_logistic(scans: DataFrame, law: ExtremeValueLaw) -> tuple[float, float]
         gradient = features @ (counts * (chances - targets)) + _RIDGE * weights
         curvature = features * (counts * chances * (1 - chances)) @ features.T + _RIDGE * np.eye(2)
         weights -= np.linalg.solve(curvature, gradient)
-    return float(weights[0]), float(weights[1])
+    return float(unseen), float(weights[0]), float(weights[1])
 
 
 def fit_toxicity(
@@ -200,7 +208,7 @@ def fit_toxicity(
         )
         scans = store(functools.reduce(DataFrame.union, fold_scans)).table
         law = _fit_law(scans.where(~F.col("toxic")), settings.min_log_odds)
-        return ToxicityModel(lexicon, settings.gap_penalty, law, *_fit_logistic(scans, law))
+        return ToxicityModel(lexicon, settings.gap_penalty, law, *_fit_chances(scans, law))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0.05) -> DataFrame:
@@ -218,7 +226,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     log_odds = model.intercept + model.slope * model.law.evidence(F.col("scan"))
     tested = F.transform("scan.passages", with_p_value)
     significant = F.filter(tested, lambda passage: passage["p_value"] <= max_p_value)
-    scored = scanned.withColumns({"score": 1 / (1 + F.exp(-log_odds)), "passages": significant})
+    score = 1 - (1 - model.unseen) / (1 + F.exp(log_odds))
+    scored = scanned.withColumns({"score": score, "passages": significant})
     return unpacked(scored, "score", "passages")
 
 
