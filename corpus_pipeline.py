@@ -3,8 +3,10 @@
     python corpus_pipeline.py TABLES OUTPUT
 
 TABLES holds `documents.parquet` and `benchmark.parquet`. Each stage works on all that the one
-before has kept, and is stored as Parquet, so a lost executor costs only part of one stage. Stages
-take null values, repeated rows, extra columns and empty tables as their operators describe.
+before has kept, and is stored as Parquet, so a lost executor costs only part of one stage.
+
+Every stage reads whole texts, takes nulls in any column, passes further columns through whatever
+they are called, and leaves an empty table empty.
 """
 
 import argparse
@@ -22,27 +24,42 @@ from shelfwork.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, as empty ones do, or come from a bad source."""
+    """Drop the documents that break a quality rule or come from a source that mostly does.
+
+    Null and empty texts are too short. A null source is never rejected. Repeated rows all stay.
+    """
     return keep_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are 80% alike, and keep it once."""
+    """Keep the least id of each group of documents whose five-word shingles are 80% alike.
+
+    A null id is the greatest. Wordless texts are alike to none, but a repeated row stays only once.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that hold half or more of the five-word shingles of a benchmark item.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_leaks(docs, find_leaks(docs, read_benchmark(spark, sf_dir)))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or double documents until the sources have the weights 3, 1, 2, ... in words."""
+    """Leave out or double documents until the sources have the weights 3, 1, 2, ... in words.
+
+    The null source comes last. Repeated rows get equally many copies, and a copy keeps its id.
+    """
     return apply_mix(docs, plan_mix(docs, repeating_weights(docs)))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's `shard`, of 40, and its `slot` there."""
+    """Add each row's `shard`, of 40, and its `slot` there, in place of columns of those names.
+
+    Rows with the same id, or with none, share a shard and get a slot each.
+    """
     return assign_shards(docs)
 
 
