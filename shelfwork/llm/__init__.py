@@ -2,8 +2,9 @@
 
 Operators take a table of documents with the columns `doc_id` and `text`. Ids may be null or
 repeated. Where an operator adds columns, they replace input columns of the same name, and all
-other columns pass through whatever they are called.
+other columns pass through whatever they are called. Texts of any length are read whole, and an
+empty table gives an empty result with the usual columns.
 
-Each module ends with its ready-made query, a function of `(spark, data_dir)`. Nothing else in the
-library imports this package.
+An operator's ready-made query, a function of `(spark, data_dir)`, stands at the end of its module.
+Nothing else in the library imports this package.
 """

@@ -51,7 +51,8 @@ def assemble_captures(records: DataFrame, companions_per_row: int = 10_000) -> D
     Records with the same id count once. Damaged records, those without an id and those of other
     types, such as `warcinfo`, are in no capture. So that no row grows without bound, a capture
     with more than `companions_per_row` such records goes on in further rows without a response.
-    The column `part` numbers them, and is 0 in all other rows.
+    The column `part` numbers them, and is 0 in all other rows. Further input columns are ignored,
+    and no records give no captures.
     """
     record_id, record_type = F.col("record_id"), F.col("record_type")
     usable = records.where(record_id.isNotNull()).select(*_DESCRIPTION, *_CONTENT, "concurrent_to")

@@ -125,7 +125,7 @@ def find_leaks(
     The columns are `key` (see `document_key`), `item_id` and the exact `containment`. A text with
     fewer words than a shingle is one shingle, so such an item matches only a document of just
     its words. Null and wordless texts match nothing. Repeated rows of either table count once,
-    and if either is empty there are no leaks.
+    and if either is empty there are no leaks. A containment of exactly the least share is a leak.
     """
     texts = docs.select(document_key().alias("key"), "text")
     items = measure(_signed_items(benchmark, settings))
@@ -155,7 +155,8 @@ def find_leaks(
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add `contaminated`, `n_items`, and the `item_id` and `containment` of the fullest leak.
 
-    Ties go to the least item id. A clean document has no item and a containment of 0.
+    Ties go to the least item id. A clean document has no item and a containment of 0. Every row
+    stays, and the added columns replace their namesakes.
     """
     per_document = leaks.groupBy("key").agg(
         F.count("*").alias("n_items"),

@@ -72,7 +72,8 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
 
     `shingle_set` defines a text's set. A null or wordless text links with nothing. Rows with the
     same id and text are copies of one document. Rows that share only their id, or have none, are
-    different documents. A similarity of exactly `percent` links. No rows give no members.
+    different documents. A similarity of exactly `percent` links. Other columns are ignored, and an
+    empty table has no members.
     """
     with workspace(docs.sparkSession) as store:
         rows = store(_screened(docs, settings, store)).table

@@ -79,8 +79,9 @@ def plan_mix(
     There is one row per document: `key` (see `document_key`), `source`, `size`, `rows`,
     `source_size`, `target`, `inclusion` (its chance) and `copies`. Repeated rows are drawn
     together: `rows` counts them, and each gets `copies`. No source misses its target by more than
-    half of one such document. Documents of size 0 get only the whole passes. The draw depends on
-    nothing but the rows and the seed, and no rows give no plan.
+    half of one such document. Null and empty texts have size 0, and get only the whole passes. Tied
+    ranks go by id, so the draw depends on nothing but the rows and the seed. Other columns are
+    ignored, and an empty table gives an empty plan.
     """
     size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
     preference = F.greatest(F.log1p(size) if preference is None else preference, F.lit(0.0))

@@ -225,7 +225,8 @@ def find_personal_data(
     """Add `spans`: the `kind`, `start`, `end` and `score` of the personal data in each whole text.
 
     Spans are ordered by start, then by recognizer, and those of different kinds may overlap. A
-    null or empty text has none. Rows are scanned one by one where they are read, and all stay.
+    null or empty text has none. Rows are scanned one by one where they are read, and all stay,
+    repeated ones too. An input column `spans` is replaced, and an empty table stays empty.
     """
 
     @F.arrow_udf(_SPANS)

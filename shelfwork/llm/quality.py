@@ -99,7 +99,8 @@ def check_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     `word_chars` counts the code points in words, and `n_symbols` those of `#*$%&|<>`. `n_lines`
     counts the lines with a word, and `n_dup_lines` those that equal an earlier one.
     `n_repeat_words` counts the words in three-word windows that occur more than once. A null or
-    empty text has only zeros, and so is short.
+    empty text has only zeros, and so is short. A text exactly at a limit keeps the rule. The added
+    columns replace their namesakes.
     """
     result_type = ", ".join(f"{name} bigint" for name in SIGNALS)
     measured = packed(docs, signals=map_texts(F.col("text"), _signals, result_type))
@@ -133,7 +134,8 @@ def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
 def judge_hosts(checked: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
     """One row per `host` of `check_rules`' rows: `documents`, `failures`, `host_rate`, `host_kept`.
 
-    `host` names the column with the domain. Rows where it is null count towards no host.
+    `host` names the column with the domain. Rows where it is null count towards no host, repeated
+    rows count each time, and an empty table has no hosts.
     """
     failures = F.count_if(F.size("broken_rules") > 0)
     hosts = stored(
@@ -153,7 +155,8 @@ def with_verdicts(checked: DataFrame, hosts: DataFrame, host: str = "source") ->
     """Add `host_rate`, `host_kept` and `kept` to `check_rules`' rows, from `judge_hosts`' table.
 
     A document is kept if it breaks no rule and its host is kept. A null or unknown host has no
-    rate and is kept. Every row stays, repeated ones too.
+    rate and is kept, and so is one exactly at the limit. Every row stays, repeated ones too, and
+    the added columns replace their namesakes.
     """
     verdicts = hosts.select("host", "host_rate", "host_kept")
     judged = (

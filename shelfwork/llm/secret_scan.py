@@ -112,7 +112,8 @@ def find_secrets(
 
     Spans are ordered by start, then as in `KNOWN_SHAPES` with `random` last, and those of different
     kinds may overlap. Only `random` ones have an encoding and a p-value. A null or empty text has
-    no spans. Every row stays, repeated ones too.
+    no spans. Every row stays, repeated ones too. An input column `spans` is replaced, and an empty
+    table stays empty.
     """
     if min_length < 8:
         raise ValueError("tokens of fewer than 8 characters cannot be tested for randomness")

@@ -61,7 +61,8 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id") ->
     """Add each row's `shard`, by the column `key`, and its `slot` there, gapless from 0.
 
     Slots follow a hash of `doc_id`, so a shard is shuffled, and its remaining rows keep their order
-    when shards are added. Rows with the same id, or with none, get neighbouring slots.
+    when shards are added. Rows with the same id, or with none, get neighbouring slots. Texts play
+    no part. The two columns replace their namesakes, and an empty table stays empty.
 
     No task numbers a whole shard, however large. Shards are cut into lanes by ranges of the hash,
     and a lane starts where the earlier ones end. For that the keys of `docs` are read twice, and

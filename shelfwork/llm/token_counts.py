@@ -58,7 +58,8 @@ def count_tokens(
 
     Neighbouring separators enclose a document of no tokens. Tokens after a file's last separator
     are a document that is not terminated, and bytes that make no whole token are ignored. Empty
-    files and rows with a null have no documents, and a file that is listed twice counts once.
+    files and rows with a null have no documents, and a file that is listed twice counts once. Other
+    columns are ignored, and no files give no rows.
     """
     token_type = np.dtype(dtype)
     if not np.iinfo(token_type).min <= separator <= np.iinfo(token_type).max:

@@ -215,7 +215,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, max_p_value: float = 0
     """Add `score`, the chance that each whole text is toxic, and its significant `passages`.
 
     A passage has `start` and `end` in code points, `log_odds` and `p_value`. Only the text counts.
-    A null or empty one has no passages, and scores like any other without. Every row stays.
+    A null or empty one has no passages, and scores like any other without. Every row stays,
+    repeated ones too. The two columns replace their namesakes, and an empty table stays empty.
     """
 
     def with_p_value(passage: Column) -> Column:

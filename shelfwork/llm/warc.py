@@ -100,7 +100,8 @@ def write_archives(
     the others become revisits of it. `level` is that of gzip.
 
     A null html is empty, a null url is `about:blank`, and a null id is left out. Record ids follow
-    from the page, so repeated rows give repeated records. Other columns are not archived.
+    from the page, so repeated rows give repeated records. Of different pages with the same greatest
+    id, one is stored. Other columns are not archived, and no pages give no files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     content = F.when(F.octet_length("payload") >= min_revisit_bytes, F.sha2("payload", 256))
