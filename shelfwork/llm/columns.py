@@ -27,9 +27,10 @@ def document_key() -> Column:
 
     It is never null, and it sorts by id with null ids last.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    # Stored keys have nullable fields. If these had not, joins would cast them and shuffle again.
+    unnamed = F.nullif(F.isnull("doc_id"), F.lit(None))
+    text_hash = F.nullif(F.xxhash64("text"), F.lit(None))
+    return F.struct(unnamed.alias("unnamed"), "doc_id", text_hash.alias("text_hash"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

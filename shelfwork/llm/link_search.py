@@ -10,7 +10,7 @@ lists. The search is exact, and has three steps:
    cell is called a seat.
 3. Search. A task indexes a cell and runs DivideSkip for its sets, past those that size, reach or
    parity bits rule out. Strays, which end up apart from the leader, then visit the group's other
-   cells, more of them in each round, until they are connected with it or have seen them all.
+   cells, more of them in each pass, until they are connected with it or have seen them all.
 
 Sets that are already connected are not compared. A large group of near copies thus costs about as
 much as its documents, and is spread over many tasks. Only sets that just miss the threshold with
@@ -223,7 +223,7 @@ def _strays(searched: DataFrame, size_runs: DataFrame, settings: JoinSettings) -
 def _visiting_seats(
     strays: DataFrame, searched: DataFrame, steps: range, settings: JoinSettings, store: Store
 ) -> list[DataFrame]:
-    """Seats for some steps of each stray's round trip, and for the hosts in each turn of guests."""
+    """Seats for some steps of each stray's tour, and for the hosts in each turn of guests."""
     step = F.explode(F.sequence(F.lit(steps.start), F.least("span", F.lit(steps.stop)) - 1))
     part = F.col("first") + F.pmod(F.col("step") + F.hash("set_id"), "span")
     visits = strays.withColumn("step", step).withColumn("part", part).where("part != home")
