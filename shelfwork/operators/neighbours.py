@@ -5,9 +5,9 @@ heaviest topics, the filings are sorted, and a row is compared with the rows fil
 work per row is constant, also where a third of the rows are copies of one another.
 
 That search is approximate, so it is checked: a sample of rows is compared with the whole table.
-While too few of their neighbours were found, further rounds file each row under random orders of
+While too few of their neighbours were found, further sweeps file each row under random orders of
 the topics that set it apart from the mean. Those are weighted MinHash keys, on which similar rows
-agree also where all rows share their heaviest topics. Every round costs the same per row.
+agree also where all rows share their heaviest topics. Every sweep costs the same per row.
 """
 
 import itertools
@@ -147,14 +147,14 @@ def nearest_neighbours(
     tolerance: float = 0.05,
     recall: float = 0.96,
     reach: int = 256,
-    max_rounds: int = 16,
+    max_sweeps: int = 16,
 ) -> DataFrame:
     """The `count` most similar other rows of each row: (id, neighbour, similarity, rank).
 
     `points` has a unique bigint `id` and a `vector` of equal length, not negative and not all
     zeros; it is read several times. Similarities are true cosines. The search goes on until, as
     measured on a sample, the share `recall` of them is within `tolerance` of the exact answer for
-    the same rank. If `max_rounds` do not get there, it logs a warning with the share it reached.
+    the same rank. If `max_sweeps` do not get there, it logs a warning with the share it reached.
     """
     found = checkpoint(_ranked(_sweep(_filed_by_weight(points), reach, count), count))
     checked_rows = points.orderBy(F.xxhash64("id")).limit(_CHECKED_ROWS).toArrow()
@@ -167,9 +167,9 @@ def nearest_neighbours(
         checked = found.join(F.broadcast(exact), ["id", "rank"])
         close = checked.where(F.col("similarity") >= F.col("best") - tolerance)
         reached = close.count() / exact.count()
-        gives_up = reached < recall and number >= max_rounds
+        gives_up = reached < recall and number >= max_sweeps
         level = logging.WARNING if gives_up else logging.INFO
-        log.log(level, "round %d of the neighbour search reached a recall of %.3f", number, reached)
+        log.log(level, "sweep %d of the neighbour search reached a recall of %.3f", number, reached)
         if reached >= recall or gives_up:
             return found
         pairs = _sweep(_filed_at_random(points, sample[1].mean(axis=0), number), reach, count)

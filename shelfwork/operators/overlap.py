@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.sequences import sliced
-from shelfwork.scratch import Measured, measure
+from shelfwork.scratch import Measured, measure, stored
 
 # The first block is read before there is anything to beat, so it is short.
 _FIRST_BLOCK = 2
@@ -36,20 +36,21 @@ class Overlaps:
 
 
 def _item_sets(seekers: DataFrame) -> DataFrame:
-    """For each `seeker`, a 128-bit fingerprint of its items as `set`."""
+    """For each `seeker`, the number of its items and a 128-bit fingerprint of them, as `set`."""
     halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in "ab")
-    return seekers.groupBy("seeker").agg(F.struct(*halves).alias("set"))
+    fingerprint = F.struct(F.count("*").alias("size"), *halves)
+    return seekers.groupBy("seeker").agg(fingerprint.alias("set"))
 
 
 def _offer_lists(offers: DataFrame, count: int) -> DataFrame:
-    """Each offer, with its `items`, once for each `item`, in a `block` and a `tile` of its list."""
+    """Each offer, with its `size`, once for each `item`, in a `block` and a `tile` of its list."""
     rarest_first = F.sort_array(F.collect_list(F.struct("commonness", "item")), asc=False)["item"]
     sets = offers.groupBy("offer").agg(rarest_first.alias("items"))
-    entries = measure(
+    entries = stored(
         top_per_group(sets, ["items"], [F.desc("offer")], count)
-        .select("offer", "items", F.posexplode("items").alias("place", "item"))
-        .select("offer", "items", "item", (F.size("items") - F.col("place")).alias("offer_left"))
-    ).table
+        .select("offer", F.size("items").alias("size"), F.posexplode("items").alias("pos", "item"))
+        .select("offer", "size", "item", (F.col("size") - F.col("pos")).alias("offer_left"))
+    )
     numbered = sliced(entries, _LIST, ["offer"]).with_running_total("so_far", F.lit(1)).rows()
     depth = F.col("count") - F.col("so_far")
     return lookup(numbered, entries.groupBy(*_LIST).count(), _LIST).select(
@@ -65,10 +66,17 @@ def _may_beat_last(offer: str) -> Column:
     return F.isnull("last") | (bound > F.col("last"))
 
 
-def _shared(pairs: DataFrame, wanted: Measured) -> DataFrame:
-    offered = pairs.select("set", "offer", F.explode("items").alias("item"))
-    both = lookup(offered, wanted, ["set", "item"], "left_semi")
-    return both.groupBy("set", "offer").agg(F.count("*").alias("shared"))
+def _shared(pairs: DataFrame, wanted: Measured, offered: Measured) -> DataFrame:
+    """Count each pair's shared items, by looking up those of its smaller side in the other."""
+    is_short_offer = F.col("size") <= F.col("set.size")
+    of_offers = lookup(pairs.where(is_short_offer), offered, ["offer"])
+    of_seekers = lookup(pairs.where(~is_short_offer), wanted, ["set"]).select(of_offers.columns)
+    return (
+        lookup(of_offers, wanted, ["set", "item"], "left_semi")
+        .unionByName(lookup(of_seekers, offered, ["offer", "item"], "left_semi"))
+        .groupBy("set", "offer")
+        .agg(F.count("*").alias("shared"))
+    )
 
 
 def _ranked(shared: DataFrame, seeker: str, count: int) -> DataFrame:
@@ -83,8 +91,9 @@ def _by_pruning(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
     wanted = measure(ordered.with_running_total("seeker_left", F.lit(1)).rows())
 
     lists = measure(_offer_lists(offers, count), last_block=F.max("block"))
-    best = _shared(wanted.table.join(lists.table, "item").limit(0), wanted)
-    compared = 0
+    offered = lists.renamed(offer="offer", item="item")
+    no_pairs = wanted.table.join(offered.table, "item").limit(0)
+    best, compared = no_pairs.select("set", "offer", F.lit(0).alias("shared")), 0
     for number in range(lists.metrics["last_block"] + 1):
         block = lists.table.where(F.col("block") == number)
         tiles = block.groupBy(*_LIST, "tile").agg(F.max("offer").alias("head"))
@@ -97,14 +106,14 @@ def _by_pruning(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
         pairs = measure(
             lookup(probes, block, [*_LIST, "tile"])
             .where(_may_beat_last("offer"))
-            .select("set", "offer", "items")
+            .select("set", "offer", "size")
             .distinct()
         )
         # A later block is bounded by the one before it.
         if not pairs.rows:
             break
         compared += pairs.rows
-        found = best.unionByName(_shared(pairs.table, wanted)).distinct()
+        found = best.unionByName(_shared(pairs.table, wanted, offered)).distinct()
         best = measure(_ranked(found, "set", count).drop("rank")).table
 
     ranked = lookup(sets.table, _ranked(best, "set", count), ["set"])

@@ -158,8 +158,9 @@ def checked_overlaps(spark, seekers, offers, count, **tuning):
         rows = [(number, item) for number, held in enumerate(members) for item in held]
         return table(spark, f"{name} int, item string", rows)
 
-    found = best_overlaps(side("seeker", seekers), side("offer", offers), count, **tuning)
-    assert_same_rows(found.best, expected)
+    nested = side("offer", offers).selectExpr("struct(offer AS number) AS offer", "item")
+    found = best_overlaps(side("seeker", seekers), nested, count, **tuning)
+    assert_same_rows(found.best.select("seeker", "offer.number", "shared", "rank"), expected)
     return found.compared
 
 
@@ -204,14 +205,14 @@ def test_neighbours_where_all_rows_share_their_leading_topics(spark, caplog):
     matrix[:, :5] = draw.uniform(1.0, 1.2, (size, 5))
     own_topics = 5 + draw.random((size, 95)).argsort(axis=1)[:, :4]
     np.put_along_axis(matrix, own_topics, draw.uniform(0.8, 1.0, (size, 4)), axis=1)
-    vectors, rows = neighbours_of(spark, matrix, max_rounds=4)
+    vectors, rows = neighbours_of(spark, matrix, max_sweeps=4)
     assert neighbour_recall(vectors, rows, every=50) >= 0.9 and "recall" not in caplog.text
 
 
 def test_a_search_that_falls_short_says_so(spark, as_if_large, caplog):
     matrix = np.random.default_rng(8).dirichlet(np.full(40, 0.3), 600)
-    assert 0 < neighbour_recall(*neighbours_of(spark, matrix, reach=3, max_rounds=2)) < 0.96
-    assert "round 2 of the neighbour search" in caplog.text
+    assert 0 < neighbour_recall(*neighbours_of(spark, matrix, reach=3, max_sweeps=2)) < 0.96
+    assert "sweep 2 of the neighbour search" in caplog.text
 
 
 @pytest.mark.parametrize("size", [1, 2])
