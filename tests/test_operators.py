@@ -2,6 +2,7 @@
 
 import heapq
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -206,13 +207,13 @@ def test_neighbours_where_all_rows_share_their_leading_topics(spark, caplog):
     own_topics = 5 + draw.random((size, 95)).argsort(axis=1)[:, :4]
     np.put_along_axis(matrix, own_topics, draw.uniform(0.8, 1.0, (size, 4)), axis=1)
     vectors, rows = neighbours_of(spark, matrix, max_sweeps=4)
-    assert neighbour_recall(vectors, rows, every=50) >= 0.9 and "recall" not in caplog.text
+    assert neighbour_recall(vectors, rows, every=50) >= 0.9 and "WARNING" not in caplog.text
 
 
 def test_a_search_that_falls_short_says_so(spark, as_if_large, caplog):
     matrix = np.random.default_rng(8).dirichlet(np.full(40, 0.3), 600)
     assert 0 < neighbour_recall(*neighbours_of(spark, matrix, reach=3, max_sweeps=2)) < 0.96
-    assert "sweep 2 of the neighbour search" in caplog.text
+    assert re.search("WARNING .* sweep 2 of the neighbour search", caplog.text)
 
 
 @pytest.mark.parametrize("size", [1, 2])
