@@ -228,6 +228,15 @@ def test_a_stopped_sending_posts_no_receipted_payload_again(spark, tmp_path):
     assert delivery.receipts().where("outcome = 'delivered'").count() == 3500
 
 
+def test_an_empty_sending_posts_nothing(spark, tmp_path):
+    delivery = numbered_delivery(spark, tmp_path, 0)
+    delivery.bulk.send(row_actions(spark.range(7, 8)))
+    transport = Recording(tmp_path / "requests", all_accepted)
+    delivery.post_all(SearchCluster(NODES, transport))
+    assert posted_numbers(transport) == [7] and len(transport.requests()) == 1
+    assert tuples(delivery.receipts().select("sending", "outcome")) == [(2, "delivered")]
+
+
 def test_a_cluster_that_refuses_everything_fails_the_job_early(spark, tmp_path):
     def without_types(request, _):
         return Reply(400, "unknown _type") if '"_type"' in request.body else all_accepted(request)
