@@ -30,13 +30,15 @@ class ToxicitySettings:
 
     It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, and
     holds at most `max_terms` terms. `prior` is the Dirichlet pseudo-count of a term, shared by the
-    classes as their words are. A term needs log-odds of `min_log_odds`, and a likelihood ratio
-    statistic of `min_support`. Every other word lowers a passage's score by `gap_penalty`.
+    classes as their words are. A term needs `min_uses` in toxic texts, log-odds of `min_log_odds`
+    and a likelihood ratio statistic of `min_support`. Every other word lowers a passage's score by
+    `gap_penalty`.
     """
 
     max_examples: int = 50_000
     max_terms: int = 100_000
     prior: float = 2.0
+    min_uses: int = 3
     min_log_odds: float = 3.0
     min_support: float = 12.0
     gap_penalty: float = 0.05
@@ -128,7 +130,7 @@ def _lexicons(words: DataFrame, settings: ToxicitySettings) -> list[dict[str, fl
             for count, expected in ((toxic, share), (clean, 1 - share))
         )
         is_telling = (log_odds >= settings.min_log_odds) & (support >= settings.min_support)
-        return F.when(is_telling, log_odds), support
+        return F.when(is_telling & (toxic >= settings.min_uses), log_odds), support
 
     word = F.col("term")
     stems = (

@@ -93,6 +93,12 @@ def test_copies_and_odd_labels_do_not_change_the_model(spark, as_if_large, examp
     assert fitted(spark, examples[::-1] + copies + odd) == model
 
 
+def test_a_rare_class_does_not_make_all_its_words_toxic(spark):
+    clean = [(n, prose(n, 200), 0) for n in range(1000)]
+    toxic = [(-n, f"zulp {n}once {prose(-n, 5)}", 1) for n in range(1, 5)]
+    assert {term.rstrip("*") for term in fitted(spark, clean + toxic).lexicon} == {"zul", "zulp"}
+
+
 def test_the_sample_and_the_lexicon_are_bounded(spark, examples):
     assert len(fitted(spark, examples, ToxicitySettings(max_terms=2)).lexicon) == 2
     assert not fitted(spark, examples, ToxicitySettings(max_examples=3)).lexicon
