@@ -1,6 +1,7 @@
 """Choosing rows and sharing them out among tasks."""
 
 import itertools
+import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from shelfwork import files
 
@@ -50,9 +51,22 @@ def gathered(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def _hashable_parts(value: Column, kind: DataType) -> Iterator[Column]:
+    if not re.search(r"map<|variant(?!:)", kind.simpleString()):
+        yield value
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield from _hashable_parts(value[field.name], field.dataType)
+
+
 def row_hash(df: DataFrame) -> Column:
-    """A hash of each row to salt keys with. Unlike a random salt, it survives a task's retry."""
-    return F.xxhash64(*(f"`{name}`" for name, kind in df.dtypes if "map<" not in kind))
+    """A hash of each row to salt keys with. Unlike a random salt, it survives a task's retry.
+
+    Maps and variants, which Spark cannot hash, are left out, but not the fields beside them.
+    """
+    columns = (F.col("`{}`".format(name.replace("`", "``"))) for name in df.columns)
+    parts = map(_hashable_parts, columns, (field.dataType for field in df.schema))
+    return F.xxhash64(*itertools.chain.from_iterable(parts))
 
 
 def with_computed(df: DataFrame, name: str, value: Column) -> DataFrame:

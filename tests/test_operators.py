@@ -220,3 +220,15 @@ def test_a_search_that_falls_short_says_so(spark, as_if_large, caplog):
 def test_neighbours_in_tiny_tables(spark, size):
     vectors, rows = neighbours_of(spark, np.eye(3)[:size])
     assert len(rows) == size * (size - 1) and neighbour_recall(vectors, rows) == 1
+
+
+def test_a_frequent_key_is_split_by_the_fields_beside_a_map(spark, as_if_large, configure):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    rows = spark.range(2000).selectExpr(
+        "'hot' AS key",
+        "struct(id, map(1, 2) AS pairs, parse_json('1') AS variant) AS row",
+        "array(map(1, 2)) AS `a.b`",
+        "1 AS `a``b`",
+    )
+    joined = lookup(rows, table(spark, "key string, value int", [("hot", 1)]), ["key"])
+    assert joined.count() == 2000 and largest_task_share(joined) < 0.3
