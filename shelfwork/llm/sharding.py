@@ -9,10 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.columns import packed, unpacked
+from shelfwork.operators.rows import row_hash
+from shelfwork.operators.sequences import sliced
+from shelfwork.scratch import measure, stored
 from shelfwork.sources.tables import read_table
 
 SHARDS = 40
 
+_LANE = ["shard", "lane"]
+# A lane of up to this many rows is not worth cutting.
+_MIN_LANE_ROOM = 1000
 # The multiplier of the paper's 64-bit linear congruential generator.
 _MULTIPLIER = 2862933555777941757
 _LOW_BITS = (1 << 32) - 1
@@ -57,35 +63,56 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump_hash(F.xxhash64(key.cast("string")), shards)
 
 
+def _number_lanes(placed: DataFrame, lanes: DataFrame) -> DataFrame:
+    """Give the rows their `slot`, each lane in one task."""
+    place = F.row_number().over(Window.partitionBy(*_LANE).orderBy("order"))
+    numbered = placed.withColumn("place", place).join(lanes, _LANE, "left")
+    return numbered.select("row", "shard", (F.col("first") + F.col("place") - 1).alias("slot"))
+
+
+def _number_slices(placed: DataFrame) -> DataFrame:
+    """The same for rows that carry their lane's `first` slot, in slices that many tasks share."""
+    # A stored serial number lets a slice end among equal rows, and stays the same in a retry.
+    distinct = stored(placed.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = sliced(distinct, _LANE, ["order", "serial"]).with_running_total("place", F.lit(1))
+    slot = F.col("first") + F.col("place") - 1
+    return numbered.rows().select("row", "shard", slot.alias("slot"))
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id") -> DataFrame:
     """Add each row's `shard`, by the column `key`, and its `slot` there, gapless from 0.
 
     Slots follow a hash of `doc_id`, so a shard is shuffled, and its remaining rows keep their order
-    when shards are added. Rows with the same id, or with none, get neighbouring slots. Texts play
-    no part. The two columns replace their namesakes, and an empty table stays empty.
+    when shards are added. Rows with the same id, or with none, get neighbouring slots, in the order
+    of a hash of their columns. Null, empty and long texts are placed like any other. The two
+    columns replace their namesakes, and an empty table stays empty.
 
     No task numbers a whole shard, however large. Shards are cut into lanes by ranges of the hash,
-    and a lane starts where the earlier ones end. For that the keys of `docs` are read twice, and
-    must be the same both times.
+    and a lane starts where the earlier ones end. A lane that one id crowds is cut further, which
+    changes no slot. `docs` is read more than once, and must be the same each time.
     """
-    lanes = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = F.xxhash64(F.lit("slot"), "doc_id")
-    lane = F.shiftright(F.shiftright(order, 32) * lanes, 32)
-    placed = packed(docs, shard=shard_of(F.col(key), shards), lane=lane, order=order)
-
-    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
-    first_slots = (
-        placed.groupBy("shard", "lane")
-        .count()
-        .select("shard", "lane", rows_before.alias("first"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.xxhash64(F.lit("slot"), "doc_id")
+    placed = packed(
+        docs,
+        shard=shard_of(F.col(key), shards),
+        lane=F.shiftright(F.shiftright(draw, 32) * tasks, 32),
+        order=F.struct(draw.alias("draw"), "doc_id", row_hash(docs).alias("content")),
     )
-    in_lane = Window.partitionBy("shard", "lane").orderBy("order", "row.doc_id")
-    numbered = (
-        placed.withColumn("place", F.row_number().over(in_lane) - 1)
-        .join(first_slots, ["shard", "lane"], "left")
-        .withColumn("slot", F.col("first") + F.col("place"))
+    rows_before = F.sum("count").over(Window.partitionBy("shard").orderBy("lane")) - F.col("count")
+    lanes = measure(
+        placed.groupBy(_LANE).count().withColumn("first", rows_before),
+        total=F.sum("count"),
+        fullest=F.max("count"),
     )
-    return unpacked(numbered, "shard", "slot")
+    room = max(2 * (lanes.metrics["total"] or 0) // tasks, _MIN_LANE_ROOM)
+    if (lanes.metrics["fullest"] or 0) <= room:
+        return unpacked(_number_lanes(placed, lanes.table), "shard", "slot")
+
+    # Each of these holds the share of two tasks, so they are fewer than the tasks.
+    crowded = F.broadcast(lanes.table.where(F.col("count") > room))
+    numbered = _number_lanes(placed.join(crowded, _LANE, "left_anti"), lanes.table)
+    return unpacked(numbered.union(_number_slices(placed.join(crowded, _LANE))), "shard", "slot")
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

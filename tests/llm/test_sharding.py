@@ -70,6 +70,26 @@ def test_a_hot_key_is_numbered_by_many_tasks(spark, as_if_large, configure):
     assert max(Counter(row["task"] for row in rows).values()) < 700
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [[(None, str(n)) for n in range(3000)], [(7, "copy")] * 3000],
+    ids=["no ids", "one row repeated"],
+)
+def test_a_hot_id_is_numbered_alike_by_one_task_and_by_many(spark, as_if_large, configure, crowd):
+    docs = with_clashing_columns(documents(spark, [*crowd, *((n, "text") for n in range(3000))]))
+    columns = ["doc_id", "text", "shard", "slot"]
+    configure({"spark.sql.shuffle.partitions": "1"})
+    by_one_task = dicts(assign_shards(docs, 2).select(columns))
+    assert_gapless(by_one_task)
+
+    configure({"spark.sql.shuffle.partitions": "16"})
+    placed = assign_shards(docs, 2)
+    rows = dicts(placed.select(*columns, F.spark_partition_id().alias("task")))
+    assert max(Counter(row.pop("task") for row in rows).values()) < 1200
+    assert_same_rows(rows, by_one_task)
+    assert_clashing_columns_survive(placed)
+
+
 def test_other_columns_pass_through(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a")])).withColumn("Slot", F.lit("old"))
     placed = assign_shards(docs, 1)
