@@ -46,9 +46,10 @@ def _screened(docs: DataFrame, settings: JoinSettings, store: Store) -> DataFram
         .where(F.col("text_hash") == F.col("last_holder"))
         .groupBy("text_hash")
         .agg(F.count("*").alias("own"))
-    ).table
+    )
     # The texts are joined by document, which spreads the copies of one text over all tasks.
-    own_counts = store(texts.drop("text").distinct().join(own_counts, "text_hash")).table
+    keys = store(texts.drop("text").distinct()).table
+    own_counts = store(lookup(keys, own_counts, ["text_hash"]).drop("text_hash")).table
 
     size = F.size("shingles")
     may_link = 100 * F.coalesce("own", F.lit(0)) <= spare * size.cast("bigint")
@@ -86,10 +87,11 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Ne
         links = stored(find_links(sets, settings, store))
         nodes = sets.select("set_id", "fingerprint", "key")
         nodes = stored(connected_components(nodes, links, "set_id"))
+        components = store(nodes.select("fingerprint", "component"))
 
         group = F.struct("component", F.when(F.isnull("component"), F.col("fingerprint")))
         grouped = store(
-            rows.join(nodes.drop("key"), "fingerprint", "left").select(
+            lookup(rows.drop("shingles"), components, ["fingerprint"], "left").select(
                 "key",
                 F.col("size").cast("bigint").alias("n_shingles"),
                 "fingerprint",
