@@ -1,25 +1,25 @@
 """Writing and reading web archives (WARC 1.1, ISO 28500)."""
 
 import base64
-import gzip
 import hashlib
-import io
+import itertools
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork.llm.binary_files import write_files
+from shelfwork.llm.warc_records import likely_start, records_from
 from shelfwork.operators.lookup import lookup
 from shelfwork.operators.rows import flat_map
-from shelfwork.sources.folders import locate, shared_out
+from shelfwork.scratch import measure, stored
+from shelfwork.sources.folders import shared_out
 
 RECORD_SCHEMA = (
     "path string, position bigint, record_id string, record_type string, target_uri string, "
@@ -33,8 +33,10 @@ _HTTP_RESPONSE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HOST_AND_PATH = re.compile(r"(?:[^:/?#]+://(?:[^/?#@]*@)?([^/?#]*))?([^#]*)")
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
-_LINE_BYTES = 1 << 20
+_WALKED = (
+    "path string, file_length bigint, start bigint, stop bigint, length bigint, entry bigint, "
+    "exit bigint, records bigint"
+)
 
 
 def _record(headers: dict[str, str], block: bytes, level: int) -> bytes:
@@ -126,73 +128,75 @@ def write_archives(
     return write_files(rows, folder, ".warc.gz", encode, file_bytes)
 
 
-def _named_fields(head: bytes) -> list[tuple[str, str]]:
-    """The `name: value` lines, unfolded, with names in lower case."""
-    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
-    parts = (line.partition(":") for line in lines)
-    return [(name.strip().lower(), value.strip()) for name, colon, value in parts if colon]
-
-
-def _read_record(stream: BinaryIO) -> dict:
-    """The record whose version line has just been read."""
-    head = []
-    while (line := stream.readline(_LINE_BYTES)).strip(b"\r\n"):
-        head.append(line)
-    fields = _named_fields(b"".join(head))
-    headers = dict(fields)
-    if not re.fullmatch("[0-9]{1,9}", length := headers.get("content-length", "")):
-        return {"error": "no usable Content-Length"}
-    if len(payload := stream.read(int(length))) < int(length):
-        return {"error": "the file ends inside a record"}
-
-    record = {
-        "record_id": headers.get("warc-record-id"),
-        "record_type": headers.get("warc-type"),
-        "target_uri": headers.get("warc-target-uri", "").strip("<>") or None,
-        "date": headers.get("warc-date"),
-        "concurrent_to": [value for name, value in fields if name == "warc-concurrent-to"],
-        "refers_to": headers.get("warc-refers-to"),
-        "fields": [],
-    }
-    content_type = headers.get("content-type", "").lower()
-    if content_type.startswith("application/http"):
-        message, payload = [*_BLANK_LINE.split(payload, maxsplit=1), b""][:2]
-        start_line, _, http_headers = message.partition(b"\n")
-        record["start_line"] = start_line.strip().decode(errors="replace")
-        record["fields"] = _named_fields(http_headers)
-    elif content_type.startswith("application/warc-fields"):
-        record["fields"], payload = _named_fields(payload), b""
-    digest = hashlib.sha1(payload).hexdigest()
-    return record | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
-
-
-def _read_archive(uri: str) -> Iterator[dict]:
-    system, path = locate(uri)
-    with io.BufferedReader(system.open_input_stream(path, None), 1 << 20) as file:
-        # Unlike Arrow's, this decompressor hands out all members before a damaged one.
-        stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
-        try:
-            while line := stream.readline(_LINE_BYTES):
-                if line.startswith(b"WARC/"):
-                    yield _read_record(stream)
-        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-            yield {"error": str(error)}
-
-
-def read_records(archives: DataFrame, with_payload: bool = True) -> DataFrame:
+def _walk(part: dict) -> Iterator[dict]:
+    """Count a range's records from its `entry`, and find its `exit`: the first record beyond it."""
+    path, stop = part["path"], part["stop"]
+    entry = likely_start(path, part["start"], stop) if part["entry"] is None else part["entry"]
+    count, beyond = 0, stop
+    if entry < stop:
+        for beyond, _ in itertools.chain(records_from(path, entry), [(part["file_length"], None)]):
+            if beyond is not None and beyond >= stop:
+                break
+            count += 1
+    yield part | {"entry": entry, "exit": beyond, "records": count}
+
+
+def _ranges(archives: DataFrame, range_bytes: int) -> DataFrame:
+    """The files' byte ranges, each with its first record's byte `entry` and position `first`.
+
+    A payload can look like records, so a task only guesses where the first one of its range is. The
+    guess holds if the earlier ranges lead to the same byte. If not, the range is walked again.
+    """
+    start, stop, entry = F.col("start"), F.col("stop"), F.col("entry")
+    file_length = F.col("file_length")
+    ranges = (
+        archives.select("path", F.col("length").alias("file_length"))
+        .where(F.col("path").isNotNull() & (file_length > 0))
+        .distinct()
+        .withColumn("start", F.explode(F.sequence(F.lit(0), file_length - 1, F.lit(range_bytes))))
+        .withColumn("stop", F.least(start + range_bytes, file_length))
+        .withColumns({"length": stop - start, "entry": F.when(start == 0, start)})
+    )
+    whole_files = ranges.where(file_length <= range_bytes).withColumn("first", F.lit(0))
+    unproven = measure(ranges.where(file_length > range_bytes))
+    if not unproven.rows:
+        return whole_files
+
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.least(F.greatest(F.max("exit").over(earlier), start), stop)
+    agreeing = archives.sparkSession.createDataFrame([], _WALKED)
+    while unproven.rows:
+        walked = stored(agreeing.union(flat_map(shared_out(unproven.table), _walk, _WALKED)))
+        checked = walked.withColumn("reached", reached)
+        agreeing = checked.where("entry = reached").drop("reached")
+        unproven = measure(checked.where("entry != reached").withColumn("entry", F.col("reached")))
+    numbered = walked.withColumn("first", F.coalesce(F.sum("records").over(earlier), F.lit(0)))
+    return whole_files.unionByName(numbered.where(entry < stop).drop("exit", "records"))
+
+
+def read_records(
+    archives: DataFrame, with_payload: bool = True, range_bytes: int = 1 << 31
+) -> DataFrame:
     """The records of the plain or gzipped files that `archives` lists by `path` and `length`.
 
     The columns are those of `RECORD_SCHEMA`. `start_line` and `fields` are the head of an HTTP
     message, or the fields of a metadata record. The payload is what follows, as it was stored, and
-    its size and hexadecimal SHA-1 come from the bytes that were read. A damaged record gives a row
-    with only its place and an `error`, and reading goes on at the next record if there is one.
-    Each file is streamed by one task, a record at a time.
+    its size and hexadecimal SHA-1 come from the bytes that were read. A damaged record or gzip
+    member gives a row with only its place and an `error`, and reading goes on at the next one. An
+    empty file has no records, and a file that is listed twice counts once.
+
+    Tasks stream ranges of `range_bytes`, which changes no row. A file with several ranges is read
+    twice, so the default leaves archives of the customary gigabyte whole. A gzip member cannot be
+    cut: a file that was compressed in one piece is left to one task.
     """
 
-    def read(archive: dict) -> Iterator[dict]:
-        for position, record in enumerate(_read_archive(archive["path"])):
+    def read(part: dict) -> Iterator[dict]:
+        records = records_from(part["path"], part["entry"])
+        for position, (offset, record) in enumerate(records, part["first"]):
+            if offset is not None and offset >= part["stop"]:
+                return
             if not with_payload:
                 record.pop("payload", None)
-            yield record | {"path": archive["path"], "position": position}
+            yield record | {"path": part["path"], "position": position}
 
-    return flat_map(shared_out(archives.select("path", "length").dropna()), read, RECORD_SCHEMA)
+    return flat_map(shared_out(_ranges(archives, range_bytes)), read, RECORD_SCHEMA)

@@ -134,3 +134,42 @@ def test_damage_costs_only_the_damaged_records(spark, tmp_path):
         ("length.warc", 0, None, False),
         ("length.warc", 1, "<last>", True),
     ]
+
+
+def test_reading_goes_on_behind_a_damaged_gzip_member(spark, tmp_path):
+    members = [gzip.compress(record("response", n, block=prose(n, 99))) for n in range(5)]
+    # Deliberately corrupted members, made up for the test.
+    members[1] = members[1][:60] + bytes(20) + members[1][80:]
+    members[3] = b"junk" + members[3] + bytes(50)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    listed = list_files(spark, str(tmp_path))
+    records = read_records(listed.union(listed)).orderBy("position")
+    found = [name for (name,) in tuples(records.select("record_id"))]
+    assert found == ["<0>", None, "<2>", None, "<3>", "<4>"]
+
+
+@pytest.mark.parametrize("range_bytes", [333, 5000])
+def test_records_are_the_same_in_ranges_of_any_size(spark, tmp_path, range_bytes):
+    def archive(name, content):
+        head = f"WARC/1.1\r\nWARC-Record-ID: <{name}>\r\nContent-Length: {len(content)}\r\n\r\n"
+        return head.encode() + content + b"\r\n\r\n"
+
+    # Archives inside archives, a false length and a corrupted member, made up for the test.
+    inner = [record("response", f"inner{n}", block=prose(n, 30)) for n in range(40)]
+    records = [record("response", n, block=prose(n, 7 * n)) for n in range(60)]
+    records[10] = archive("plain", b"".join(inner))
+    records[20] = archive("gzipped", b"".join(map(gzip.compress, inner)))
+    records[30] = archive("boastful", b"WARC/1.1\r\nContent-Length: 9000\r\n\r\n" * 200)
+    members = [gzip.compress(own, compresslevel=0) for own in records]
+    members[40] = members[40][:-8] + bytes(8)
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "one.warc.gz").write_bytes(gzip.compress(b"".join(records), compresslevel=0))
+    (tmp_path / "small.warc").write_bytes(records[0])
+
+    listed = list_files(spark, str(tmp_path))
+    whole, cut = tuples(read_records(listed)), read_records(listed, range_bytes=range_bytes)
+    assert len(whole) == 3 * 60 + 1
+    assert_same_rows(cut, whole)
+    tasks = cut.select("path", F.spark_partition_id().alias("task")).distinct()
+    assert tasks.where(F.col("path").endswith("members.warc.gz")).count() > 1
