@@ -21,6 +21,7 @@ from shelfwork.scratch import stored
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = r"[#*$%&|<>]"
+_URL_HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(?:www\.)?(\[[^\]/]*\]|[^\s:/?#]*)"
 _WINDOW_WORDS = 3
 # The weight of the prior, in documents, stays within these bounds.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 1e6
@@ -109,6 +110,15 @@ def check_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return unpacked(measured.select("row", "signals.*", broken_rules), *SIGNALS, "broken_rules")
 
 
+def url_domain(url: Column) -> Column:
+    """The host of a url, to judge pages by: in lower case, without `www.`, user, port or last dot.
+
+    It is null for a null url and for one that names no host.
+    """
+    host = F.rtrim(F.regexp_extract(F.lower(url), _URL_HOST, 1), F.lit("."))
+    return F.nullif(host, F.lit(""))
+
+
 def fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:
     """The mean and the weight in documents of the beta law behind the hosts' failure rates.
 

@@ -12,6 +12,7 @@ from shelfwork.llm.quality import (
     host_quality,
     judge_hosts,
     keep_quality,
+    url_domain,
     with_verdicts,
 )
 from tests.llm.corpus import (
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words,
 )
-from tests.support import assert_same_rows, dicts, table, tuples
+from tests.support import assert_same_rows, dicts, evaluate, table, tuples
 
 
 def signals(text):
@@ -114,3 +115,18 @@ def test_kept_rows_are_unchanged(spark):
 
 def test_no_documents_keep_none(spark):
     assert keep_quality(documents(spark, [])).isEmpty()
+
+
+def test_urls_of_one_site_have_one_domain(spark):
+    domains = {
+        "https://example.org": "example.org",
+        " HTTP://user:word@WWW.Example.org.:8080/a b?to=x@y.invalid": "example.org",
+        "//example.org#top": "example.org",
+        "http://news.example.org/": "news.example.org",
+        "http://[2001:db8::1]:80/": "[2001:db8::1]",
+        "/page?from=http://example.org": None,
+        "file:///page": None,
+        "": None,
+        None: None,
+    }
+    assert evaluate(spark, list(domains), "string", url_domain) == list(domains.values())
