@@ -1,6 +1,6 @@
 """From raw documents to a filtered, deduplicated, decontaminated, mixed and sharded corpus.
 
-    python corpus_pipeline.py TABLES OUTPUT
+    python corpus_pipeline.py TABLES OUTPUT [--resume]
 
 TABLES holds `documents.parquet` and `benchmark.parquet`. Each stage works on all that the one
 before has kept, and is stored as Parquet, so a lost executor costs only part of one stage.
@@ -10,9 +10,11 @@ they are called, and leaves an empty table empty.
 """
 
 import argparse
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork import files
 from shelfwork.llm.columns import read_documents
 from shelfwork.llm.decontamination import drop_leaks, find_leaks, read_benchmark
 from shelfwork.llm.jaccard_join import drop_near_duplicates
@@ -21,6 +23,7 @@ from shelfwork.llm.quality import keep_quality
 from shelfwork.llm.sharding import assign_shards
 from shelfwork.scratch import fresh_folder
 from shelfwork.session import build_session
+from shelfwork.sinks.stages import JobFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,16 +75,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the table `documents`, and give the last one's rows.
 
-    Each stage is written to a folder of its name in `output`, by default in the shared folder.
+    Each stage is written to a folder of its name in `output`, by default in the shared folder. An
+    existing `output` is refused, unless `resume` says that a run over the same tables left it.
+    Its finished stages are then read instead of computed.
     """
-    output = output or fresh_folder(spark, "corpus")
+    description = f"corpus of {files.qualified(spark, sf_dir)}"
+    job = JobFolder(spark, output or fresh_folder(spark, "corpus"), resume, description)
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        docs = job.stage(name, functools.partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -89,8 +96,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for the stages")
+    parser.add_argument("--resume", action="store_true", help="go on after the finished stages")
     arguments = parser.parse_args()
-    rows = run(build_session("corpus-pipeline"), arguments.tables, arguments.output).count()
+    spark = build_session("corpus-pipeline")
+    rows = run(spark, arguments.tables, arguments.output, arguments.resume).count()
     print(f"{rows} rows in {arguments.output}/{STAGES[-1][0]}")
 
 

@@ -12,7 +12,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import tuples, write_table
+from tests.support import failing, tuples, write_table
 
 ITEM = prose("item", 30)
 EACH_STAGE = pytest.mark.parametrize("stage", dict(STAGES).values(), ids=dict(STAGES))
@@ -59,3 +59,23 @@ def test_stages_take_odd_rows(spark, folder, stage):
 def test_an_empty_corpus_stays_empty(spark, folder):
     write_table(folder / "documents.parquet", "documents", [])
     assert run(spark, str(folder)).isEmpty()
+
+
+def test_a_stopped_run_goes_on_after_its_finished_stages(spark, folder, monkeypatch):
+    def stopped(spark, docs, sf_dir):
+        return failing(docs)
+
+    rows = [(n, prose(n, 40 * n), "en", "web", 0) for n in range(4)]
+    write_table(folder / "documents.parquet", "documents", rows)
+    tables, output = str(folder), str(folder / "out")
+    first, last = STAGES[0], STAGES[-1]
+    monkeypatch.setattr("corpus_pipeline.STAGES", [first, (last[0], stopped)])
+    with pytest.raises(Exception, match="made-up failure"):
+        run(spark, tables, output)
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [(first[0], stopped), last])
+    with pytest.raises(FileExistsError, match="resume"):
+        run(spark, tables, output)
+    with pytest.raises(FileExistsError, match="another job"):
+        run(spark, f"{tables}/other", output, resume=True)
+    assert sorted(tuples(run(spark, tables, output, resume=True).select("doc_id"))) == [(2,), (3,)]
