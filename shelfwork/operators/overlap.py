guide_reading_lists: match small subject sets by their subsets

Symptom: Ten times the guides and records took twenty times the shuffle (4.2 to 85.2 MB) and 187 times the rows read.
Evidence: Pruning cannot leave a subject while a guide's tenth record shares only one, so it still paired guides with records of common subjects and recounted the pairs block by block, in 218 stages.
Fix: For sets of up to eight subjects, keep the ten newest records of each subset and join guides to those, which is exact and linear; larger sets are still joined or pruned as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 742 -> 456 s, shuffle 1.07 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.20 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 336 -> 110 MB; at 6 GB of input CPU 2018 -> 1074 s, shuffle 9.48 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 1.33 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 373 -> 428 MB; with hot keys, at 1 GB of input CPU 692 -> 474 s, shuffle 1.04 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.21 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 269 -> 135 MB.

@@ -1,15 +1,22 @@
 """For each seeker, the offers that share most items with it, found exactly without all pairs.
 
-Items are ordered from the rarest up. A pair whose rarest shared item is i can share no more items
-than either side has `left` from i on. So the offers of an item are listed apart by that number, the
-best-placed first, and a seeker reads each list in blocks of growing length. It leaves a list as
-soon as the bound of the next block cannot beat the last of its best so far. A common item comes
-last in every set, bounds the overlap lowest, and is left first.
+Seekers and offers with few items meet by their subsets. An offer that is among a seeker's best is
+also among the greatest offers that hold all the items the two share, since each of those shares at
+least as many. So a seeker needs only the first few offers of each subset, however many hold it.
+
+Larger sets have too many subsets, and are searched by pruning instead. Items are ordered from the
+rarest up. A pair whose rarest shared item is i can share no more items than either side has `left`
+from i on. So the offers of an item are listed apart by that number, the best-placed first, and a
+seeker reads each list in blocks of growing length. It leaves a list as soon as the bound of the
+next block cannot beat the last of its best so far. A common item comes last in every set, bounds
+the overlap lowest, and is left first. Seekers with the same items search once, and of offers with
+the same items only the best few count.
 
-Seekers with the same items search once, and of offers with the same items only the best few count.
 Where all lists are short, reading them whole is cheaper than all of this, and still linear.
 """
 
+import functools
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -120,15 +127,8 @@ def _by_pruning(seekers: DataFrame, offers: DataFrame, count: int) -> Overlaps:
     return Overlaps(ranked.select("seeker", "offer", "shared", "rank"), compared)
 
 
-def best_overlaps(
-    seekers: DataFrame, offers: DataFrame, count: int, pairs_per_row: int = 32
-) -> Overlaps:
-    """Each seeker's `count` offers with most shared items. Ties go to the greater `offer`.
-
-    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both are
-    read several times. An offer may be a struct, and its items must fit in one row. The lists are
-    read whole if that makes at most `pairs_per_row` pairs per row; the result is the same.
-    """
+def _common_items(seekers: DataFrame, offers: DataFrame) -> Measured:
+    """The items that both sides hold, measured with the `pairs` and `holders` of all of them."""
     sides = seekers.select("item", F.lit(1).alias("seeks")).union(offers.select("item", F.lit(0)))
     seeking, offering = F.sum("seeks"), F.count("*") - F.sum("seeks")
     # Commonness is negated, so that a running count in its order is the number of items left.
@@ -137,11 +137,94 @@ def best_overlaps(
         (seeking.cast("double") * offering).alias("pairs"),
         F.count("*").alias("holders"),
     )
-    items = measure(items.where("pairs > 0"), pairs=F.sum("pairs"), holders=F.sum("holders"))
-    pairs, holders = (items.metrics[name] or 0 for name in ("pairs", "holders"))
-    if pairs <= pairs_per_row * holders:
+    return measure(items.where("pairs > 0"), pairs=F.sum("pairs"), holders=F.sum("holders"))
+
+
+def _lists_are_short(items: Measured, pairs_per_row: int) -> bool:
+    return not items.rows or items.metrics["pairs"] <= pairs_per_row * items.metrics["holders"]
+
+
+def _by_lists(
+    seekers: DataFrame, offers: DataFrame, items: Measured, count: int, pairs_per_row: int
+) -> Overlaps:
+    """Read the lists of the `_common_items`: whole if they are short, and else by pruning."""
+    if _lists_are_short(items, pairs_per_row):
         paired = lookup(offers, seekers, ["item"])
         shared = paired.groupBy("seeker", "offer").agg(F.count("*").alias("shared"))
-        return Overlaps(_ranked(shared, "seeker", count), int(pairs))
+        return Overlaps(_ranked(shared, "seeker", count), int(items.metrics["pairs"] or 0))
     commonness = items.renamed(item="item", commonness="commonness")
     return _by_pruning(*(lookup(side, commonness, ["item"]) for side in (seekers, offers)), count)
+
+
+def _sorted_items(rows: DataFrame, holder: str) -> DataFrame:
+    return rows.groupBy(holder).agg(F.sort_array(F.collect_list("item")).alias("items"))
+
+
+def _subsets(sets: DataFrame, longest: int) -> DataFrame:
+    """Replace each row's `items` by every `subset` of one up to `longest` of them, in order."""
+    choices = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 1)
+    subset = F.filter("items", lambda _, place: F.getbit("choice", place) == 1)
+    return (
+        sets.withColumn("choice", F.explode(choices))
+        .where(F.bit_count("choice") <= longest)
+        .withColumn("subset", subset)
+        .drop("items", "choice")
+    )
+
+
+def _by_subsets(seekers: DataFrame, offer_sets: DataFrame, count: int) -> Overlaps:
+    """Pair each seeker with the `count` greatest offers of each subset of its items."""
+    seeker_sets = measure(_sorted_items(seekers, "seeker"), longest=F.max(F.size("items")))
+    longest = seeker_sets.metrics["longest"] or 0
+    wanted, offered = _subsets(seeker_sets.table, longest), _subsets(offer_sets, longest)
+    greatest = top_per_group(offered, ["subset"], [F.desc("offer")], count).drop("rank")
+    heads = measure(greatest.join(wanted.groupBy("subset").count(), "subset"), pairs=F.sum("count"))
+    # This can count too few items only for an offer that `count` others beat anyway.
+    shared = (
+        lookup(wanted, heads, ["subset"])
+        .groupBy("seeker", "offer")
+        .agg(F.max(F.size("subset")).cast("bigint").alias("shared"))
+    )
+    return Overlaps(_ranked(shared, "seeker", count), heads.metrics["pairs"] or 0)
+
+
+def _by_set_size(
+    seekers: DataFrame, offers: DataFrame, count: int, pairs_per_row: int
+) -> list[Overlaps]:
+    """Searches that cover each pair once: by subsets if both sets are small, and else by lists."""
+    # A set is large from the size at which it has more subsets than its rows may make pairs.
+    large = next(size for size in itertools.count(1) if 2**size - 1 > pairs_per_row * size)
+    offer_is_large = F.size("items") >= large
+    offer_sets = measure(_sorted_items(offers, "offer"), large=F.count_if(offer_is_large))
+    large_seekers = measure(seekers.groupBy("seeker").count().where(F.col("count") >= large))
+
+    small_seekers, rest = seekers, []
+    if large_seekers.rows:
+        small_seekers = lookup(seekers, large_seekers, ["seeker"], "left_anti")
+        rest.append((lookup(seekers, large_seekers, ["seeker"], "left_semi"), offers))
+    if offer_sets.metrics["large"]:
+        large_offers = offer_sets.table.where(offer_is_large)
+        rest.append((small_seekers, large_offers.select("offer", F.explode("items").alias("item"))))
+    return [
+        _by_subsets(small_seekers, offer_sets.table.where(~offer_is_large), count),
+        *(_by_lists(*sides, _common_items(*sides), count, pairs_per_row) for sides in rest),
+    ]
+
+
+def best_overlaps(
+    seekers: DataFrame, offers: DataFrame, count: int, pairs_per_row: int = 32
+) -> Overlaps:
+    """Each seeker's `count` offers with most shared items. Ties go to the greater `offer`.
+
+    `seekers` holds distinct (seeker, item) rows and `offers` distinct (offer, item) rows; both are
+    read several times. An offer may be a struct, and its items must fit in one row. Lists are read
+    whole, and a set's subsets are listed, if that makes at most `pairs_per_row` rows of each row;
+    the result is the same.
+    """
+    items = _common_items(seekers, offers)
+    if _lists_are_short(items, pairs_per_row):
+        return _by_lists(seekers, offers, items, count, pairs_per_row)
+    sides = (lookup(side.dropna(), items, ["item"], "left_semi") for side in (seekers, offers))
+    parts = _by_set_size(*map(stored, sides), count, pairs_per_row)
+    found = functools.reduce(DataFrame.unionByName, (part.best.drop("rank") for part in parts))
+    return Overlaps(_ranked(found, "seeker", count), sum(part.compared for part in parts))

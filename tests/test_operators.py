@@ -19,9 +19,11 @@ from shelfwork.operators.overlap import best_overlaps
 from shelfwork.operators.ranking import top_per_group
 from shelfwork.operators.rows import in_batches
 from shelfwork.operators.sequences import sliced
+from shelfwork.plans.search.discovery import reading_lists
 from shelfwork.scratch import measure
 from tests.expected.common import grouped
 from tests.expected.topics import neighbour_recall
+from tests.samples import at
 from tests.support import assert_same_rows, table, tuples
 
 
@@ -165,7 +167,7 @@ def checked_overlaps(spark, seekers, offers, count, **tuning):
     return found.compared
 
 
-@pytest.mark.parametrize(("common_items", "pairs_per_row"), [(4, 10**6), (4, 0), (40, 0)])
+@pytest.mark.parametrize(("common_items", "pairs_per_row"), [(4, 10**6), (4, 7), (4, 0), (40, 0)])
 def test_best_overlaps_are_exact(spark, as_if_large, common_items, pairs_per_row):
     draw = random.Random(6)
 
@@ -188,6 +190,47 @@ def test_widely_shared_items_do_not_pair_everyone(spark):
     assert checked_overlaps(spark, seekers, offers, 10) < len(seekers) * len(offers) / 15
 
 
+def test_pairs_of_small_sets_grow_no_faster_than_the_sets(spark):
+    draw, items = random.Random(3), [f"subject {n}" for n in range(40)]
+
+    def holdings(count):
+        return [{"everywhere", *draw.sample(items, draw.randint(0, 2))} for _ in range(count)]
+
+    seekers, offers = holdings(300), [set(draw.sample(items, 4)) for _ in range(4000)]
+    compared = checked_overlaps(spark, seekers, holdings(2000) + offers, 3)
+    assert compared <= 3 * sum(2 ** len(wanted) - 1 for wanted in seekers)
+
+
+def test_large_and_small_sets_are_ranked_together(spark):
+    draw, items = random.Random(4), [f"subject {n}" for n in range(24)]
+
+    def holdings(count):
+        sizes = [draw.randint(0, 4) for _ in range(count)] + [8, 9, 24]
+        return [set(draw.sample(items, size)) for size in draw.sample(sizes, len(sizes))]
+
+    checked_overlaps(spark, holdings(800), holdings(2000), 5)
+
+
+def test_crowded_reading_lists_with_nulls_ties_and_repeats(spark):
+    def page(guide, subjects):
+        return guide, f'<meta name="DC.Subject" content="{subjects}">'
+
+    pages = [page(guide, "Maps, , Rivers") for guide in range(100)]
+    pages += [pages[0], page(None, "Maps"), page(100, ""), page(101, "Unheld"), (102, None)]
+    bibs = [(n, f"r{n}", at(1), ["maps"]) for n in range(200)]
+    bibs += 2 * [(200, "undated", None, ["Maps", "maps.", None, "", "rivers"])]
+    bibs += [(201, name, at(2), ["maps", "rivers"]) for name in (None, "")]
+    bibs += [(202, "r199", at(2), None), (203, "r198", at(2), [])]
+    lists = reading_lists(
+        table(spark, "guide_id bigint, content string", pages),
+        table(spark, "bib_id bigint, id string, loaded_at timestamp, subjects array<string>", bibs),
+        count=3,
+    )
+    best = [(1, 200, "undated", 2), (2, 197, "r197", 1), (3, 196, "r196", 1)]
+    assert_same_rows(lists, [(guide, *row) for guide in range(100) for row in best])
+    assert dict(lists.dtypes)["shared"] == "bigint"
+
+
 def neighbours_of(spark, matrix, **options):
     points = table(spark, "id bigint, vector array<double>", enumerate(matrix.tolist()))
     found = nearest_neighbours(points, **options).select("id", "rank", "neighbour", "similarity")
