@@ -12,10 +12,12 @@ import json
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork import files
@@ -174,6 +176,29 @@ def post_payloads(payloads: DataFrame, cluster: SearchCluster) -> DataFrame:
     return _as_receipts(outcomes.withColumn("doc_id", F.coalesce("given_id", "doc_id")))
 
 
+def _attempt_number(key: str) -> Column:
+    return F.dense_rank().over(Window.partitionBy(key).orderBy("replied_at", "reply_id"))
+
+
+@contextmanager
+def replies_by(replies: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Read a log in the shape of `index_replies` once, for a block that often joins it on `key`.
+
+    Only the replies that count as attempts are kept. They lie on the executors' disks, partitioned
+    and sorted by `key`, so that no join has to shuffle them again.
+    """
+    attempts = (
+        replies.where(F.col(key).isNotNull())
+        .withColumn("attempts", _attempt_number(key))
+        .where(F.col("attempts") <= MAX_ATTEMPTS)
+        .select(key, "reply_id", "replied_at", "request_status", "item_status", "error")
+    )
+    try:
+        yield attempts.persist(StorageLevel.DISK_ONLY)
+    finally:
+        attempts.unpersist()
+
+
 def recorded_receipts(
     entries: DataFrame, replies: DataFrame, max_attempts: int = MAX_ATTEMPTS
 ) -> DataFrame:
@@ -187,13 +212,12 @@ def recorded_receipts(
     status = F.when(F.col("request_status") == 200, F.col("item_status")).otherwise(
         F.col("request_status")
     )
-    in_time = Window.partitionBy("doc_id").orderBy("replied_at", "reply_id")
     number = F.col("attempts")
     is_final = F.col("status").isNotNull() & ~F.col("status").isin(*PASSING_STATUSES)
     precedence = F.when(is_final, number).otherwise(2 * max_attempts + 1 - number)
     deciding = (
         replies.where(F.col("doc_id").isNotNull())
-        .withColumns({"status": status, "attempts": F.dense_rank().over(in_time)})
+        .withColumns({"status": status, "attempts": _attempt_number("doc_id")})
         .where(number <= max_attempts)
         .groupBy("doc_id")
         .agg(F.min_by(F.struct("status", "attempts", "error"), precedence).alias("reply"))

@@ -13,7 +13,7 @@ from shelfwork.plans.harvest.jobs import DIRECT_TARGET, listed_fields
 from shelfwork.plans.harvest.versions import VERSION_ORDER, latest_versions, record_versions
 from shelfwork.scratch import fresh_folder, measure_stored
 from shelfwork.sinks.bulk import BulkFolder, json_actions
-from shelfwork.sinks.delivery import Delivery, SearchCluster
+from shelfwork.sinks.delivery import Delivery, SearchCluster, replies_by
 from shelfwork.sinks.merged import MergedTable
 from shelfwork.sinks.stages import QUARANTINE, accepted_rows, quarantined_rows, read_stage
 from shelfwork.sources.tables import read_table
@@ -27,7 +27,8 @@ class HarvestIndexer:
 
     The table `versions` remembers what was last sent for each id, so that repeated and outdated
     versions send nothing. Given a `cluster`, each sending is posted before the next batch starts.
-    A log in the shape of `index_replies` can stand for the cluster.
+    A log in the shape of `index_replies` can stand for the cluster. Every batch is joined to it,
+    so a long one should come through `replies_by`.
     """
 
     def __init__(
@@ -151,8 +152,9 @@ def stream_harvest_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_harvest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the arriving envelopes into the search cluster, and tell which records got there."""
     replies = read_table(spark, data_dir, "index_replies")
-    indexer = HarvestIndexer(spark, fresh_folder(spark, "harvest-delivery"), cluster=replies)
-    indexer.start(replay(spark, data_dir, "oai_envelopes")).awaitTermination()
+    with replies_by(replies, "envelope_id") as log:
+        indexer = HarvestIndexer(spark, fresh_folder(spark, "harvest-delivery"), cluster=log)
+        indexer.start(replay(spark, data_dir, "oai_envelopes")).awaitTermination()
     return indexer.last_receipts()
 
 

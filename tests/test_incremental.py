@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shelfwork.operators.topic_model import TopicModel
 from shelfwork.plans.catalog.versions import CatalogStore
@@ -15,9 +16,10 @@ from shelfwork.sinks.bulk import BulkFolder
 from shelfwork.sinks.delivery import SearchCluster
 from shelfwork.sinks.stages import read_quarantine
 from shelfwork.sources.http import Reply
+from shelfwork.sources.tables import read_table
 from shelfwork.streaming.catalog import CatalogLoader, RunningVocabulary, TopicTagger
 from shelfwork.streaming.guides import CurrentTexts
-from shelfwork.streaming.harvest import HarvestIndexer, HarvestProgress
+from shelfwork.streaming.harvest import HarvestIndexer, HarvestProgress, stream_harvest_delivery
 from shelfwork.streaming.running import stream_table, wait_for
 from tests.expected import catalog, guides, harvest
 from tests.odd_tables import ROWS
@@ -183,3 +185,36 @@ def test_a_stream_posts_each_action_once_across_stops(spark, tmp_path):
         indexer.last_receipts().drop("status", "attempts", "error"),
         [("a", "index", 1, "delivered"), ("b", "delete", 4, "delivered")],
     )
+
+
+def counting(df, counter):
+    """The same rows, but each adds one to the accumulator `counter` whenever it is read."""
+    count = F.udf(lambda: counter.add(1), "boolean").asNondeterministic()
+    return df.where(count().isNull())
+
+
+def test_recorded_replies_are_read_once_for_all_batches(spark, tmp_path, monkeypatch):
+    arrivals = [[(1, "a"), (2, "b"), (2, "b")], [(3, "c"), (4, None)], [(5, "a"), (6, "d")]]
+    for batch, arrived in enumerate(arrivals):
+        rows = [envelope(number, name, titled(name or "", "Title")) for number, name in arrived]
+        write_table(tmp_path / f"oai_envelopes.parquet/{batch}.parquet", "oai_envelopes", rows)
+    # Replies made up for the test: copies, a seventh attempt, no status and no envelope.
+    answers = [(1, 201), (5, None), (5, 400), *6 * [(2, 429)], (2, 201), (None, 201)]
+    answers += [*5 * [(3, 503)], (3, 200)]
+    rows = [(n, None, to, at(1), 200, status, f"e{n}") for n, (to, status) in enumerate(answers)]
+    write_table(tmp_path / "index_replies.parquet", "index_replies", 2 * rows)
+
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(
+        "shelfwork.streaming.harvest.read_table", lambda *args: counting(read_table(*args), reads)
+    )
+    assert_same_rows(
+        stream_harvest_delivery(spark, str(tmp_path)),
+        [
+            ("a", "index", 5, "rejected", 400, 2, "e2"),
+            ("b", "index", 2, "failed", 429, 6, "e8"),
+            ("c", "index", 3, "delivered", 200, 6, None),
+            ("d", "index", 6, "failed", None, 0, None),
+        ],
+    )
+    assert reads.value == 2 * len(rows)
