@@ -58,13 +58,20 @@ def salted_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Broadcast the table if its measured size is within the session's limit, else `salted_join`.
 
-    A table that is not yet measured is written to the shared folder for that.
+    A table that is not yet measured is written to the shared folder for that. If `rows` are known
+    to have `unique_keys`, there is nothing to salt, and they are read only once.
     """
     measured = table if isinstance(table, Measured) else measure(table)
     if measured.bytes <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(measured.table), list(on), how)
+    if unique_keys:
+        return rows.join(measured.table.hint("merge"), list(on), how)
     return salted_join(rows, measured.table, on, how)

@@ -74,6 +74,10 @@ class Measured:
         columns = (F.col(old).alias(new) for old, new in names.items())
         return replace(self, table=self.table.select(*columns))
 
+    def distinct(self) -> "Measured":
+        """Each row once. The measured rows and size still bound them."""
+        return replace(self, table=self.table.distinct())
+
 
 Store = Callable[[DataFrame], Measured]
 

@@ -56,8 +56,8 @@ class HarvestIndexer:
         with cached(parsed):
             arrived = accepted_rows(parsed)
             # For a small batch, the stored versions are only scanned and not shuffled.
-            ids = measure_stored(arrived.select("id").distinct())
-            sent = lookup(self.versions.read(), ids, ["id"], "left_semi")
+            ids = measure_stored(arrived.select("id")).distinct()
+            sent = lookup(self.versions.read(), ids, ["id"], "left_semi", unique_keys=True)
             newer = (
                 latest_versions(arrived)
                 .join(sent.select("id", version.alias("sent")), "id", "left")

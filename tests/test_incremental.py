@@ -218,3 +218,28 @@ def test_recorded_replies_are_read_once_for_all_batches(spark, tmp_path, monkeyp
         ],
     )
     assert reads.value == 2 * len(rows)
+
+
+def test_a_large_batch_reads_the_sent_versions_once(spark, as_if_large, tmp_path, monkeypatch):
+    indexer = HarvestIndexer(spark, str(tmp_path / "out"))
+
+    def arrive(name, *versions):
+        rows = [envelope(n, key, titled("x", "Title", datestamp)) for n, key, datestamp in versions]
+        write_table(tmp_path / f"in/{name}.parquet", "oai_envelopes", rows)
+        wait_for(indexer.start(stream_table(spark, str(tmp_path / "in"), "oai_envelopes")))
+
+    first = (1, "a", "2024-02-01"), (2, "b", ""), (3, "", "")
+    arrive("first", *first)
+    reads, stored = spark.sparkContext.accumulator(0), indexer.versions.read()
+    with monkeypatch.context() as patch:
+        patch.setattr(indexer.versions, "read", lambda: counting(stored, reads))
+        arrive("second", *first, (4, "a", ""), (5, None, ""), *20 * [(6, "b", "")], (7, "c", ""))
+
+    assert_same_rows(
+        indexer.bulk.actions().select("sending", "doc_id"),
+        [(1, "a"), (1, "b"), (1, ""), (2, "b"), (2, "c")],
+    )
+    assert_same_rows(
+        indexer.read().select("doc_id", "envelope_id"), [("a", 1), ("b", 6), ("", 3), ("c", 7)]
+    )
+    assert reads.value == len(first)
